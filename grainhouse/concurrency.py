@@ -1,7 +1,8 @@
 """Submit independent Spark actions side by side, so that small ones don't idle the cluster."""
 
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
+from functools import partial
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,22 +11,27 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-MAX_CONCURRENT_ACTIONS = 12
 
+def start(spark: SparkSession, action: Callable[[], Result]) -> Future[Result]:
+    """Begin an action in a thread that inherits the caller's job group and scheduler pool."""
+    pool = ThreadPoolExecutor(1)
+    future = pool.submit(inheritable_thread_target(spark)(action))
+    pool.shutdown(wait=False)
+    return future
 
-def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Run ``action`` for every item and return the results in order.
 
-    Each thread inherits the caller's job group and scheduler pool. If an action fails, the others
-    finish before its error is raised.
-    """
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+def results(futures: Iterable[Future[Result]]) -> list[Result]:
+    """The results in order. If an action failed, the others finish before its error is raised."""
+    futures = list(futures)
+    wait(futures)
     return [future.result() for future in futures]
 
 
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
-    """Run different actions side by side and return their results in order."""
-    return map_concurrently(spark, lambda action: action(), actions)
+    """Run a handful of actions side by side and return their results in order."""
+    return results(start(spark, action) for action in actions)
+
+
+def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run an action for each of a handful of items side by side and return the results in order."""
+    return run_concurrently(spark, *[partial(action, item) for item in items])

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from grainhouse.concurrency import run_concurrently
@@ -14,59 +14,76 @@ from grainhouse.incremental.merge import part_names, rewrite_parts
 from grainhouse.models.facts import with_dimension_key
 from grainhouse.models.lineage import INVENTORY_FACT
 from grainhouse.models.warehouse import Source, Warehouse
-from grainhouse.operators.ordered import greatest_per_key
+from grainhouse.operators.grouping import greatest_per_key
 from grainhouse.sources.literals import literal_frame
 from grainhouse.sources.schemas import ITEM_CHANGES
-from grainhouse.sources.store import PART, TableStore
+from grainhouse.sources.store import PART, Snapshot, TableStore
 
 STORED_FACT = f"marts/{INVENTORY_FACT}"
 LOAD_LOG = "meta/inventory_loads"
 
+_EXTRACT = "inventory_cost_txn"
 _LOAD_LOG_SCHEMA = "load_no int, extract_date date, row_count bigint"
 _RESOLVED = "resolved"
 
 
-def load_new_extracts(warehouse: Warehouse, store: TableStore, through: date | None = None) -> int | None:
-    """Add the extracts through a date that aren't loaded yet, and return the load's number, if any.
+class InventoryLoader:
+    """Adds a source's inventory extracts to the stored fact, each of them once.
 
     A load is one part of the fact, so earlier loads are neither read nor rewritten. It is logged
-    last: a stopped load leaves no entry, and its rerun gets the same number and replaces the part.
+    last: a stopped load leaves no entry, and whatever it wrote is dropped by the next one.
     """
-    source = warehouse["inventory_cost_txn"]
-    delivered = dict(source.groupBy("extract_date").count().collect())
-    return _load(warehouse, store, delivered, through)
-
-
-def _load(warehouse: Warehouse, store: TableStore, delivered: dict[date, int], through: date | None) -> int | None:
-    # After a full rebuild the fact no longer consists of the logged loads, and loading starts over.
-    is_continued = store.exists(LOAD_LOG) and set(store.parts(LOAD_LOG)) <= set(store.parts(STORED_FACT))
-    log = store.read(LOAD_LOG).collect() if is_continued else []
-    loaded = {entry.extract_date: entry.row_count for entry in log}
-    if altered := sorted(str(day) for day, rows in loaded.items() if delivered.get(day, rows) != rows):
-        raise DataQualityError(f"Extracts have changed since they were loaded: {', '.join(altered)}")
-    pending = sorted(day for day in delivered if day not in loaded and day <= (through or date.max))
-    if not pending:
-        return None
-
-    load_no = 1 + max((entry.load_no for entry in log), default=0)
-    extract_date = F.col("extract_date")
-    in_between = [day for day in loaded if pending[0] < day < pending[-1]]
-    new_rows = warehouse["inventory_cost_txn"].where(
-        extract_date.between(pending[0], pending[-1]) & ~extract_date.isin(in_between)
-    )
-    fact_rows = warehouse.with_tables({"inventory_cost_txn": new_rows}).derive(INVENTORY_FACT)
-    entries = literal_frame(store.spark, [(load_no, day, delivered[day]) for day in pending], _LOAD_LOG_SCHEMA)
-    drafts = run_concurrently(
-        store.spark,
-        lambda: store.draft(STORED_FACT, fact_rows.withColumn("load_no", F.lit(load_no)), f"load-{load_no}"),
-        lambda: store.draft(LOAD_LOG, entries, f"load-{load_no}"),
-    )
-    written, expected = store.read(drafts[0]).count(), sum(delivered[day] for day in pending)
-    if written != expected:
-        raise DataQualityError(f"Load {load_no} has {written} rows but its extracts have {expected}.")
-    for draft in drafts:
-        store.publish(draft, replacing=() if is_continued else None)
-    return load_no
+
+    def __init__(self, warehouse: Warehouse, store: TableStore) -> None:
+        self._warehouse, self._store = warehouse, store
+        self._delivered: dict[date, int] = dict(warehouse[_EXTRACT].groupBy("extract_date").count().collect())
+        if None in self._delivered:
+            raise DataQualityError("Rows without an extract_date cannot be loaded incrementally.")
+
+    def load(self, through: date = date.max, at_least: int = 1) -> int | None:
+        """Add the new extracts through a date. Return the load's number, ``at_least`` or more, if there were any."""
+        log = self._log()
+        loaded = {entry.extract_date: entry.row_count for entry in log}
+        if altered := sorted(str(day) for day, rows in loaded.items() if self._delivered.get(day, rows) != rows):
+            raise DataQualityError(f"Extracts have changed since they were loaded: {', '.join(altered)}")
+        pending = {day: rows for day, rows in self._delivered.items() if day not in loaded and day <= through}
+        if not pending:
+            return None
+
+        earlier = {entry.load_no for entry in log}
+        load_no = max(at_least, 1 + max(earlier, default=0))
+        for draft in self._write(load_no, pending):
+            unlogged = set(self._store.parts(draft.table)) - {_load_part(number) for number in earlier}
+            self._store.publish(draft, replacing=unlogged)
+        return load_no
+
+    def _log(self) -> list[Row]:
+        """The entries so far. After a full rebuild they no longer describe the fact, and loading starts over."""
+        logged = set(self._store.parts(LOAD_LOG))
+        is_current = logged and logged <= set(self._store.parts(STORED_FACT))
+        return self._store.read(LOAD_LOG).collect() if is_current else []
+
+    def _write(self, load_no: int, pending: dict[date, int]) -> tuple[Snapshot, Snapshot]:
+        """Drafts of a load's fact rows and of its log entries, reconciled with each other."""
+        store, first, last = self._store, min(pending), max(pending)
+        skipped = [day for day in self._delivered if first < day < last and day not in pending]
+        day = F.col("extract_date")
+        new_rows = self._warehouse[_EXTRACT].where(day.between(first, last) & ~day.isin(skipped))
+        fact_rows = self._warehouse.with_tables({_EXTRACT: new_rows}).derive(INVENTORY_FACT)
+        entries = literal_frame(store.spark, [(load_no, *entry) for entry in pending.items()], _LOAD_LOG_SCHEMA)
+        fact, log = run_concurrently(
+            store.spark,
+            lambda: store.draft(STORED_FACT, fact_rows.withColumn("load_no", F.lit(load_no)), _load_part(load_no)),
+            lambda: store.draft(LOAD_LOG, entries, _load_part(load_no)),
+        )
+        written, expected = store.read(fact).count(), sum(pending.values())
+        if written != expected:
+            raise DataQualityError(f"Load {load_no} has {written} rows but its extracts have {expected}.")
+        return fact, log
+
+
+def _load_part(load_no: int) -> str:
+    return f"load-{load_no}"
 
 
 def inventory_incremental_load(
@@ -78,18 +95,17 @@ def inventory_incremental_load(
 ) -> DataFrame:
     """Bring the stored inventory fact up to date load by load, with the result of a full rebuild.
 
-    There is a load through each of the ``cut_offs``, and then more until one finds nothing new.
-    Rows go by the date of their extract, so late ones are never missed. Each load is reconciled
-    with the source and logged, per extract date, in ``meta/inventory_loads``.
+    There is a load through each of the ``cut_offs`` and one for the rest, which is then run again
+    to reconcile the log with the source. Rows go by the date of their extract, so late ones are never
+    missed. ``meta/inventory_loads`` records each load's extract dates and row counts.
     """
     warehouse, store = Warehouse.open(spark, source), TableStore(spark, output_dir)
-    delivered = dict(warehouse["inventory_cost_txn"].groupBy("extract_date").count().collect())
-    for through in cut_offs:
-        _load(warehouse, store, delivered, through)
-    while _load(warehouse, store, delivered, None):
-        pass
+    loader = InventoryLoader(warehouse, store)
+    for number, through in enumerate([*cut_offs, date.max], start=1):
+        loader.load(through, at_least=number)
+    loader.load()
     if not store.exists(STORED_FACT):
-        store.create_if_missing(STORED_FACT, warehouse.derive(INVENTORY_FACT).withColumn("load_no", F.lit(0)).schema)
+        return store.replace(STORED_FACT, warehouse.derive(INVENTORY_FACT).withColumn("load_no", F.lit(0)).limit(0))
     return store.read(STORED_FACT)
 
 

@@ -11,8 +11,9 @@ from grainhouse.incremental.merge import merge
 from grainhouse.models import dimensions, staging
 from grainhouse.models.warehouse import Source, Warehouse
 from grainhouse.operators.asof import value_as_of
+from grainhouse.operators.grouping import greatest_per_key
 from grainhouse.operators.joins import lookup
-from grainhouse.operators.ordered import SLICE, cut_into_slices, greatest_per_key, scan_slices
+from grainhouse.operators.ordered import SLICE, cut_into_slices, scan_slices
 from grainhouse.sources.schemas import ITEM_CHANGES
 from grainhouse.sources.scratch import materialise
 from grainhouse.sources.store import TableStore

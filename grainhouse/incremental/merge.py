@@ -5,7 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grainhouse.operators.ordered import greatest_per_key
+from grainhouse.operators.grouping import greatest_per_key
 from grainhouse.sources.store import PART, TableStore
 
 

@@ -24,6 +24,8 @@ JOBS_BY_AREA = {
         tables.stg_items,
         tables.stg_work_centres,
         tables.stg_inventory_cost_txn,
+        tables.stg_time_entries_modern,
+        tables.stg_time_entries_legacy,
         tables.stg_work_orders,
         tables.stg_production_operations,
         tables.int_time_entries_unioned,

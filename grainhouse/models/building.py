@@ -2,38 +2,49 @@
 
 from collections.abc import Iterable
 from concurrent.futures import Future
+from functools import partial
 
-from grainhouse.concurrency import map_concurrently
-from grainhouse.models.lineage import MARTS, MODELS
+from pyspark.sql import DataFrame
+
+from grainhouse import concurrency
+from grainhouse.models.lineage import DIMENSIONS, MARTS, MODELS
 from grainhouse.models.warehouse import Warehouse
 from grainhouse.sources.store import Snapshot, TableStore
 
 
-def draft_marts(
-    warehouse: Warehouse, store: TableStore, names: Iterable[str]
-) -> tuple[Warehouse, dict[str, Snapshot]]:
-    """Write marts out of readers' sight; return a warehouse that reads them, and the drafts.
+class MartBuild:
+    """Marts that are being written side by side, out of readers' sight.
 
-    Each starts as soon as the marts it is built from are written, and reads those from storage.
+    ``warehouse`` reads them from storage and waits only for the one it is asked for, so the small
+    marts can be checked while the large ones are still being written.
     """
-    wanted = set(names)
-    written: dict[str, Future] = {name: Future() for name in MARTS if name in wanted}
 
-    def write(name: str) -> Snapshot:
-        try:
-            inputs = {i: written[i].result() for i in MODELS[name].inputs if i in written}
-            draft = store.draft(f"marts/{name}", warehouse.with_tables(inputs).derive(name))
-            written[name].set_result(store.read(draft))
-        except BaseException as error:
-            written[name].set_exception(error)
-            raise
-        return draft
+    def __init__(self, source: Warehouse, store: TableStore, names: Iterable[str]) -> None:
+        wanted = set(names)
+        marts = [name for name in MARTS if name in wanted]
+        self.warehouse = source.with_tables({name: partial(self._read, name) for name in marts})
+        self._store = store
+        self._drafts: dict[str, Future[Snapshot]] = {}
+        for name in marts:
+            self._drafts[name] = concurrency.start(source.spark, partial(self._write, name))
+
+    def publish(self, marts: Iterable[str] | None = None) -> None:
+        """Show some marts, or all, to readers. Nothing is shown unless every mart could be written."""
+        concurrency.results(self._drafts.values())
+        self.warehouse.save_settings(self._store)
+        for name in self._drafts if marts is None else marts:
+            self._store.publish(self._drafts[name].result())
+
+    def _read(self, name: str) -> DataFrame:
+        return self._store.read(self._drafts[name].result())
 
-    drafts = dict(zip(written, map_concurrently(warehouse.spark, write, written), strict=True))
-    return warehouse.with_tables({name: frame.result() for name, frame in written.items()}), drafts
+    def _write(self, name: str) -> Snapshot:
+        # Keys follow from codes, so a fact works them out itself rather than wait for a dimension.
+        dimensions = {parent: self.warehouse.derive(parent) for parent in MODELS[name].inputs if parent in DIMENSIONS}
+        return self._store.draft(f"marts/{name}", self.warehouse.with_tables(dimensions).derive(name))
 
 
 def ensure_built(warehouse: Warehouse, marts: Iterable[str]) -> Warehouse:
     """A warehouse in which the marts are written tables. Those it lacks are built in scratch."""
     missing = [name for name in marts if not warehouse.is_built(name)]
-    return draft_marts(warehouse, TableStore(warehouse.spark), missing)[0] if missing else warehouse
+    return MartBuild(warehouse, TableStore(warehouse.spark), missing).warehouse if missing else warehouse

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from grainhouse.functions import flag, null_if_epoch, reporting_time, rounded, trimmed
 from grainhouse.models import codes
 from grainhouse.operators.joins import lookup, union_all
-from grainhouse.operators.ordered import least_per_key
+from grainhouse.operators.grouping import least_per_key
 from grainhouse.settings import Settings
 
 SECONDS_PER_HOUR = 3600

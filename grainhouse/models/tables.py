@@ -23,6 +23,16 @@ def stg_inventory_cost_txn(spark: SparkSession, source: Source) -> DataFrame:
     return Warehouse.open(spark, source)["stg_inventory_cost_txn"]
 
 
+def stg_time_entries_modern(spark: SparkSession, source: Source) -> DataFrame:
+    """Show the newer system's bookings in hours and reporting time, beside the figure as booked."""
+    return Warehouse.open(spark, source)["stg_time_entries_modern"]
+
+
+def stg_time_entries_legacy(spark: SparkSession, source: Source) -> DataFrame:
+    """Show the older systems' bookings in the newer one's shape, with null for what they don't record."""
+    return Warehouse.open(spark, source)["stg_time_entries_legacy"]
+
+
 def stg_work_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Show every work order in reporting time, with its lead time and whether that is possible."""
     return Warehouse.open(spark, source)["stg_work_orders"]

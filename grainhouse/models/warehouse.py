@@ -1,18 +1,19 @@
 """Access to raw tables and models by name, wherever they come from."""
 
 import inspect
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import astuple
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
+from grainhouse.concurrency import map_concurrently
 from grainhouse.errors import MissingInputError
 from grainhouse.models.lineage import INVENTORY_FACT, MARTS, MODELS
 from grainhouse.settings import Settings
 from grainhouse.sources import extracts
 from grainhouse.sources.literals import literal_frame
-from grainhouse.sources.schemas import LABELS, SCHEMAS, landing_layer
+from grainhouse.sources.schemas import INVENTORY_CODES, LABELS, SCHEMAS, landing_layer
 from grainhouse.sources.store import TableStore
 
 _SETTINGS_TABLE = "meta/settings"
@@ -20,6 +21,9 @@ _SETTINGS_SCHEMA = """
     reporting_zone string, epoch_cutoff date, unknown_key int, calendar_start date,
     calendar_end date, max_quantity bigint"""
 
+# Tables by name, each a frame or a function that gives one when it is first needed.
+Tables = Mapping[str, DataFrame | Callable[[], DataFrame]]
+
 
 class Warehouse:
     """The tables that jobs read: ``warehouse["dim_item"]``, ``warehouse["work_orders"]``.
@@ -34,14 +38,14 @@ class Warehouse:
         spark: SparkSession,
         folder: str | PathLike | None = None,
         settings: Settings | None = None,
-        tables: Mapping[str, DataFrame] | None = None,
+        tables: Tables | None = None,
     ) -> None:
         self.spark = spark
         self.folder = None if folder is None else str(folder)
         self._store = None if folder is None else TableStore(spark, self.folder)
         self.settings = settings or self._saved_settings()
         self._given = dict(tables or {})
-        self._frames = dict(self._given)
+        self._frames: dict[str, DataFrame] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, source: "Source", settings: Settings | None = None) -> "Warehouse":
@@ -57,7 +61,7 @@ class Warehouse:
             self._frames[name] = self._load(name)
         return self._frames[name]
 
-    def with_tables(self, tables: Mapping[str, DataFrame]) -> "Warehouse":
+    def with_tables(self, tables: Tables) -> "Warehouse":
         """A warehouse in which these tables take the place of those with their names."""
         return Warehouse(self.spark, self.folder, self.settings, {**self._given, **tables})
 
@@ -82,7 +86,7 @@ class Warehouse:
 
     def labels(self) -> DataFrame:
         """The log of confirmed defects; empty if there is none."""
-        found = self._given[LABELS] if LABELS in self._given else self._raw(LABELS)
+        found = self._load(LABELS) if LABELS in self._given else self._raw(LABELS)
         return literal_frame(self.spark, [], SCHEMAS[LABELS]) if found is None else found
 
     def inventory(self) -> DataFrame:
@@ -90,14 +94,13 @@ class Warehouse:
 
         If the fact isn't built they come from staging, which spares the dimension lookups.
         """
-        codes = ("item_code", "warehouse_code", "cost_component_code")
         if self.is_built(INVENTORY_FACT):
-            rows = self[INVENTORY_FACT].withColumnsRenamed({f"source_{code}": code for code in codes})
+            rows = self[INVENTORY_FACT].withColumnsRenamed({f"source_{code}": code for code in INVENTORY_CODES})
         else:
             rows = self["stg_inventory_cost_txn"].withColumnRenamed("total_amount", "transaction_amount")
         measures = ("quantity", "unit_cost", "transaction_amount")
         return rows.select(
-            "company_key", *codes, "txn_timestamp", "line_seq", *measures, "is_wip", "is_deleted"
+            "company_key", *INVENTORY_CODES, "txn_timestamp", "line_seq", *measures, "is_wip", "is_deleted"
         )
 
     def live_inventory(self) -> DataFrame:
@@ -108,6 +111,11 @@ class Warehouse:
         """The rows of a table that are not deleted. A missing flag doesn't count as live."""
         return self[name].where("is_deleted = 0")
 
+    def row_counts(self, names: Sequence[str]) -> dict[str, int]:
+        """The number of rows of each table."""
+        counts = map_concurrently(self.spark, lambda name: self[name].count(), names)
+        return dict(zip(names, counts, strict=True))
+
     def create_views(self) -> None:
         """Offer every model to ``spark.sql`` under its name."""
         for name in MODELS:
@@ -125,6 +133,9 @@ class Warehouse:
         return Settings(**self._store.read(_SETTINGS_TABLE).first().asDict())
 
     def _load(self, name: str) -> DataFrame:
+        if name in self._given:
+            given = self._given[name]
+            return given if isinstance(given, DataFrame) else given()
         if name in MARTS and self.is_built(name):
             return self._store.read(f"marts/{name}")
         if name in MODELS:

@@ -9,7 +9,7 @@ from grainhouse.errors import MissingInputError
 from grainhouse.functions import flag
 from grainhouse.models.warehouse import Source
 from grainhouse.monitoring.features import FEATURES, IDENTIFIERS, require_sound_features
-from grainhouse.monitoring.labels import TARGETS, labelled_transactions
+from grainhouse.monitoring.labels import ROW_KEY, TARGETS, labelled_transactions
 from grainhouse.monitoring.metrics import at_or_above
 from grainhouse.monitoring.prices import ALERT_BUDGET
 from grainhouse.operators.forest import ForestSettings, IsolationForest
@@ -45,7 +45,7 @@ def score_transactions(
     rows = materialise(labelled_transactions(spark, source))
     if require_labels and rows.where(TARGETS["ANY_DEFECT"]).isEmpty():
         raise MissingInputError("No transaction carries a defect label, so no detector can be measured.")
-    return with_score(rows, IsolationForest.fit(rows, features, forest))
+    return with_score(rows, IsolationForest.fit(rows, features, forest, unique_by=ROW_KEY))
 
 
 def score_threshold(scored: DataFrame, contamination: float) -> float | None:

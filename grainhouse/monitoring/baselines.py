@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from grainhouse.functions import trimmed
 from grainhouse.models.warehouse import Source, Warehouse
 from grainhouse.monitoring.features import MIN_ITEM_ROWS
+from grainhouse.operators.grouping import aggregate_sorted
 from grainhouse.operators.joins import lookup
 from grainhouse.operators.outliers import without_outliers
 from grainhouse.sources.scratch import materialise
@@ -34,19 +35,16 @@ def approx_item_baselines(spark: SparkSession, source: Source, output_dir: str |
 
     # Stored, because deviations must be measured from the very estimates that are reported.
     medians = materialise(
-        rows.groupBy("item_code").agg(*[F.expr(f"{median(name)} AS {name}_median") for name in _MEASURES])
+        aggregate_sorted(rows, ["item_code"], *[F.expr(f"{median(name)} AS {name}_median") for name in _MEASURES])
     )
     per_measure = ", ".join(
         f"""struct('{name}' AS measure, count({name}) AS value_count, max({name}_median) AS median_value,
                    {median(f"abs({name} - {name}_median)")} AS mad)"""
         for name in _MEASURES
     )
-    baselines = (
-        lookup(rows, medians, ["item_code"])
-        .groupBy("item_code")
-        .agg(F.expr(f"array({per_measure}) AS measures"))
-        .select("item_code", F.inline("measures"))
-    )
+    centred = lookup(rows, medians, ["item_code"])
+    per_item = aggregate_sorted(centred, ["item_code"], F.expr(f"array({per_measure}) AS measures"))
+    baselines = per_item.select("item_code", F.inline("measures"))
     return TableStore(spark, output_dir).replace("monitoring/approx_item_baselines", baselines)
 
 

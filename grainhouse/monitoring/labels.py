@@ -8,9 +8,10 @@ from grainhouse.models.warehouse import Source, Warehouse
 from grainhouse.monitoring.features import FEATURES, LEAKY_COLUMNS, contextual_features
 from grainhouse.monitoring.metrics import AVERAGE_PRECISION, pr_curves
 from grainhouse.operators.joins import lookup_nulls_alike, union_all
-from grainhouse.operators.ordered import least_per_key
+from grainhouse.operators.grouping import least_per_key
 from grainhouse.operators.quantiles import exact_quantile
 from grainhouse.sources.literals import literal_frame
+from grainhouse.sources.schemas import INVENTORY_CODES
 from grainhouse.sources.scratch import materialise
 
 CLEAN, CORRUPT_QUANTITY, CONTEXTUAL_PRICE = "CLEAN", "CORRUPT_QUANTITY", "CONTEXTUAL_PRICE"
@@ -23,9 +24,10 @@ TARGETS = {
     "ANY_DEFECT": f"defect_type <> '{CLEAN}'",
 }
 
-_CODES = ("item_code", "warehouse_code", "cost_component_code")
 # A label has no time, and staging would have changed it anyway.
-_MATCHED_ON = ("company_key", *_CODES, "line_seq", "quantity", "unit_cost")
+_MATCHED_ON = ("company_key", *INVENTORY_CODES, "line_seq", "quantity", "unit_cost")
+# What tells two labelled rows apart.
+ROW_KEY = (*_MATCHED_ON, "txn_timestamp")
 
 
 def targets(*names: str) -> dict[str, str]:
@@ -33,30 +35,29 @@ def targets(*names: str) -> dict[str, str]:
     return {name: TARGETS[name] for name in names}
 
 
-def attach_labels(features: DataFrame, labels: DataFrame) -> DataFrame:
-    """Feature rows with a ``defect_type``, CLEAN if no label fits; copies of a row become one.
+def _to_label_precision(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(
+        {"quantity": rounded("coalesce(quantity, 0)", 3), "unit_cost": rounded("coalesce(unit_cost, 0)", 4)}
+    )
+
 
-    Both sides are rounded to the precision that labels are kept in. If labels disagree, the
-    alphabetically first type wins.
+def labelled_transactions(spark: SparkSession, source: Source) -> DataFrame:
+    """Attach the confirmed defects to the feature rows, after the features have been worked out.
+
+    Quantity and cost are rounded to the precision that labels are kept in, and copies of a row
+    become one. It is CLEAN if no label fits; if labels disagree, the alphabetically first type wins.
     """
-    precision = {
-        "quantity": rounded("coalesce(quantity, 0)", 3),
-        "unit_cost": rounded("coalesce(unit_cost, 0)", 4),
-    }
+    warehouse = Warehouse.open(spark, source)
     verdicts = (
-        labels.withColumnRenamed("company_code", "company_key")
-        .withColumns({**precision, **{code: trimmed(code) for code in _CODES}})
+        _to_label_precision(warehouse.labels())
+        .withColumnRenamed("company_code", "company_key")
+        .withColumns({code: trimmed(code) for code in INVENTORY_CODES})
         .groupBy(*_MATCHED_ON)
         .agg(F.expr("min(defect_type) AS defect_type"))
     )
-    distinct = least_per_key(features.withColumns(precision), [*_MATCHED_ON, "txn_timestamp"])
-    return lookup_nulls_alike(distinct, verdicts, _MATCHED_ON).fillna({"defect_type": CLEAN})
-
-
-def labelled_transactions(spark: SparkSession, source: Source) -> DataFrame:
-    """Attach the confirmed defects to the feature rows, after the features have been worked out."""
-    warehouse = Warehouse.open(spark, source)
-    return attach_labels(contextual_features(spark, warehouse), warehouse.labels())
+    distinct = least_per_key(_to_label_precision(contextual_features(spark, warehouse)), ROW_KEY)
+    scanned = _to_label_precision(warehouse.live_inventory())
+    return lookup_nulls_alike(distinct, verdicts, _MATCHED_ON, sample_from=scanned).fillna({"defect_type": CLEAN})
 
 
 def defect_class_profile(spark: SparkSession, source: Source) -> DataFrame:

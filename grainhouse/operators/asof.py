@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grainhouse.operators.grouping import aggregate_sorted
 from grainhouse.operators.joins import lookup
 
-VERSIONS_PER_PAGE = 128
+VERSIONS_PER_PAGE = 1000
 
 
 def value_as_of(
@@ -19,8 +20,8 @@ def value_as_of(
     """Add ``<value>_then``, as it held at each row's ``moment``, and today's ``<value>_now``.
 
     A range join would pair each row with every version of its key. Instead a key's versions are
-    packed into one short array that an ordinary lookup brings to the row. A history too long for
-    one array is searched from coarse to fine, one lookup per factor of ``page_size``.
+    packed into a page that an ordinary lookup brings to the row, to be searched by bisection. A
+    history too long for one page is searched from coarse to fine, one lookup per factor of ``page_size``.
 
     Args:
         versions: ``key``, ``value``, ``version_no`` (from 1, without gaps), ``valid_from`` (null
@@ -31,20 +32,32 @@ def value_as_of(
     while strides[0] * page_size < longest:
         strides.insert(0, strides[0] * page_size)
 
-    started = f"entry -> {moment} >= coalesce(entry.valid_from, {moment})"
-    rows = rows.withColumn("_page", F.lit(0).cast("bigint"))
+    rows = rows.withColumn("_page", F.expr("0L"))
     for stride in strides:
-        is_first = stride == strides[0]
-        on_stride = f"(version_no - 1) % {stride} = 0"
-        entry = f"struct((version_no - 1) DIV {stride} AS page, valid_from, {value} AS value)"
-        contents = [F.expr(f"collect_list({entry}) FILTER (WHERE {on_stride}) AS _entries")]
-        if is_first:
-            contents.append(F.expr(f"max({value}) FILTER (WHERE is_current = 1) AS {value}_now"))
-        page = F.expr(f"(version_no - 1) DIV {stride * page_size} AS _page")
-        rows = (
-            lookup(rows, versions.groupBy(key, page).agg(*contents), [key, "_page"])
-            .withColumn("_entry", F.expr(f"array_max(filter(_entries, {started}))"))
-            .withColumn("_page", F.col("_entry.page"))
-            .drop("_entries")
-        )
-    return rows.withColumn(f"{value}_then", F.col("_entry.value")).drop("_page", "_entry")
+        pages = _pages(versions, key, value, stride, page_size)
+        paged = lookup(rows, pages if stride == strides[0] else pages.drop(f"{value}_now"), [key, "_page"])
+        rows = _with_entry_at(paged, moment, min(longest, page_size)).withColumn("_page", F.expr("_entry.page"))
+    return rows.withColumn(f"{value}_then", F.expr("_entry.value")).drop("_page", "_entry")
+
+
+def _pages(versions: DataFrame, key: str, value: str, stride: int, page_size: int) -> DataFrame:
+    """Every ``stride``-th version of each key, in pages. An entry names the finer page that it begins."""
+    entry = f"""struct(
+        (version_no - 1) DIV {stride} AS page, coalesce(valid_from, TIMESTAMP_NTZ '0001-01-01') AS since,
+        {value} AS value)"""
+    return aggregate_sorted(
+        versions.withColumn("_page", F.expr(f"(version_no - 1) DIV {stride * page_size}")),
+        [key, "_page"],
+        F.expr(f"sort_array(collect_list({entry}) FILTER (WHERE (version_no - 1) % {stride} = 0)) AS _entries"),
+        F.expr(f"max({value}) FILTER (WHERE is_current = 1) AS {value}_now"),
+    )
+
+
+def _with_entry_at(rows: DataFrame, moment: str, max_entries: int) -> DataFrame:
+    """Replace ``_entries`` by the last ``_entry`` that has started by the row's moment, if any."""
+    rows = rows.withColumn("_started", F.lit(0))
+    for bit in reversed(range(max_entries.bit_length())):
+        further = f"_started + {1 << bit}"
+        has_started = f"get(_entries, {further} - 1).since <= {moment}"
+        rows = rows.withColumn("_started", F.expr(f"if({has_started}, {further}, _started)"))
+    return rows.withColumn("_entry", F.expr("get(_entries, _started - 1)")).drop("_entries", "_started")

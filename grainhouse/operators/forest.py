@@ -11,6 +11,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grainhouse.functions import surrogate_key
 from grainhouse.operators import trees
 from grainhouse.operators.sizing import spread
 
@@ -21,6 +22,8 @@ cloudpickle.register_pickle_by_value(trees)
 MAX_SAMPLED_ROWS = 8_000_000
 # The trees of a grove are grown by one task, which is sent the rows for all of them at once.
 _TREES_PER_GROVE = 19
+# A pool's size is random. From this expected size on it can't fall short of one tree's sample.
+_MIN_POOL_ROWS = 1000
 _TREE_SCHEMA = """
     tree_no int, sample_size int, feature array<bigint>, cut array<double>, left array<bigint>,
     path_length array<double>"""
@@ -51,12 +54,19 @@ class IsolationForest:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, features: Sequence[str], settings: ForestSettings = ForestSettings()
+        cls,
+        rows: DataFrame,
+        features: Sequence[str],
+        settings: ForestSettings = ForestSettings(),
+        unique_by: Sequence[str] = (),
     ) -> "IsolationForest | None":
         """Fit on finite, non-null feature columns; None if there are no rows.
 
         Every random choice follows from the seed and the rows' values, so neither partitioning
         nor row order nor a retried task changes the model. ``rows`` is read twice.
+
+        Args:
+            unique_by: Columns that no two rows share, if there are any. They spare a shuffle.
         """
         row_count = rows.count()
         if row_count == 0:
@@ -64,7 +74,7 @@ class IsolationForest:
         groves = math.ceil(settings.trees / _TREES_PER_GROVE)
         grow = _grove_grower(features, settings, min(settings.sample_size, row_count))
         grown = (
-            _grove_pools(rows, features, row_count, groves, settings)
+            _grove_pools(_distinct_points(rows, features, unique_by, settings.seed), row_count, groves, settings)
             .repartitionById(groves, "grove")
             .groupBy("grove")
             .applyInArrow(grow, _TREE_SCHEMA)
@@ -108,25 +118,25 @@ class IsolationForest:
         return self.spark.sparkContext.broadcast(list(zip(*arrays, strict=True)))
 
 
-def _grove_pools(
-    rows: DataFrame, features: Sequence[str], row_count: int, groves: int, settings: ForestSettings
-) -> DataFrame:
+def _distinct_points(rows: DataFrame, features: Sequence[str], unique_by: Sequence[str], seed: int) -> DataFrame:
+    """Feature vectors with a hash to be sampled by. Rows that would share it are counted as ``copies``."""
+    distinct = rows.withColumn("count", F.lit(1)) if unique_by else rows.groupBy(*features).count()
+    return distinct.select(
+        F.array(*features).cast("array<double>").alias("point"),
+        surrogate_key(f"{seed}L", *(unique_by or features)).alias("identity"),
+        F.expr("count AS copies"),
+    )
+
+
+def _grove_pools(points: DataFrame, row_count: int, groves: int, settings: ForestSettings) -> DataFrame:
     """For each grove, a uniform sample of all rows that is as large as its trees' samples together.
 
-    Equal rows would share a hash and so a fate. They are counted instead, and each pool takes its
-    share of their copies, rounded up or down at random.
+    A pool takes its share of a point's copies, rounded up or down at random.
     """
-    share = min(1.0, max(_TREES_PER_GROVE * settings.sample_size, 1000) / row_count)
-    uniform = "shiftrightunsigned(xxhash64(identity, grove), 11) / 9007199254740992D"
+    share = min(1.0, max(_TREES_PER_GROVE * settings.sample_size, _MIN_POOL_ROWS) / row_count)
+    uniform = f"shiftrightunsigned(xxhash64(identity, grove), 11) / {2**53}D"
     return (
-        rows.groupBy(*features)
-        .agg(F.expr("count(*) AS copies"))
-        .selectExpr(
-            f"array({', '.join(f'double({name})' for name in features)}) AS point",
-            f"xxhash64({settings.seed}L, {', '.join(features)}) AS identity",
-            "copies",
-        )
-        .withColumn("grove", F.expr(f"explode(sequence(0, {groves - 1}))"))
+        points.withColumn("grove", F.expr(f"explode(sequence(0, {groves - 1}))"))
         .withColumn("copies", F.expr(f"floor(copies * {share!r}D + {uniform})"))
         .where("copies > 0")
     )

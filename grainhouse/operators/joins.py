@@ -1,7 +1,6 @@
 """Joins and unions that the models share."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +17,18 @@ _SALT = "_salt"
 
 def union_all(frames: Iterable[DataFrame], *, fill_missing: bool = False) -> DataFrame:
     """All rows of all frames, matched by column name; absent columns are null if ``fill_missing``."""
-    return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)
+    frames = list(frames)
+    if len(frames) < 2:
+        return frames[0]
+    # Spark analyses every branch again at each union, so halving beats adding one at a time.
+    half = len(frames) // 2
+    left, right = (union_all(side, fill_missing=fill_missing) for side in (frames[:half], frames[half:]))
+    return left.unionByName(right, fill_missing)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", sample_from: DataFrame | None = None
+) -> DataFrame:
     """Join many rows to a table that has one row per key, whatever the skew. Nulls never match.
 
     A table of checked, small size is broadcast. Otherwise both sides are shuffled, with each hot
@@ -30,11 +37,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+        sample_from: Where to look for hot keys if ``rows`` is costly: the scan that it comes from.
     """
     keys = list(keys)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    hot = None if rows.isStreaming else _hot_keys(rows, keys)
+    hot = None if rows.isStreaming or fits_broadcast(rows) else _hot_keys(sample_from or rows, keys)
     if hot is None:
         return rows.join(table, keys, how)
     # The partition number splits even identical rows and is the same when a task is run again.
@@ -44,12 +52,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def lookup_nulls_alike(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", sample_from: DataFrame | None = None
 ) -> DataFrame:
     """Like :func:`lookup`, but a null key part matches a null."""
-    key = F.struct(*keys)
-    packed = table.withColumn("_key", key).drop(*keys)
-    return lookup(rows.withColumn("_key", key), packed, ["_key"], how).drop("_key")
+    keyed_rows, keyed_table, keyed_sample = (
+        frame.withColumn("_key", F.struct(*keys)) for frame in (rows, table, sample_from or rows)
+    )
+    return lookup(keyed_rows, keyed_table.drop(*keys), ["_key"], how, keyed_sample).drop("_key")
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:

@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grainhouse.operators.grouping import aggregate_sorted
 from grainhouse.operators.joins import lookup, union_all
 from grainhouse.operators.quantiles import MAD_TO_SIGMA, median_and_mad_by_histograms, split_large_groups
 from grainhouse.sources.scratch import materialise
@@ -57,7 +58,7 @@ def _trim_within_tasks(values: DataFrame, key: str, reach: float, min_count: int
     def trim_groups(groups: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(trim, groups), columns=list(_OUTCOME))
 
-    gathered = values.groupBy(key).agg(F.collect_list("value").alias("values"))
+    gathered = aggregate_sorted(values, [key], F.collect_list("value").alias("values"))
     return gathered.select(key, trim_groups("values").alias("outcome")).select(key, "outcome.*")
 
 

@@ -4,11 +4,15 @@ Spark's ``percentile`` gathers all distinct values of a group in one task. These
 group only after counting it, and find the quantiles of larger ones from histograms.
 """
 
+from bisect import bisect_right
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from grainhouse.concurrency import run_concurrently
+from grainhouse.operators.grouping import aggregate_sorted
 from grainhouse.operators.joins import lookup, union_all
 from grainhouse.operators.sizing import max_group_rows
 from grainhouse.sources.scratch import materialise
@@ -16,26 +20,46 @@ from grainhouse.sources.scratch import materialise
 # Makes the median absolute deviation of normal data equal its standard deviation.
 MAD_TO_SIGMA = 1.4826
 
-# Buckets about 1.6% wide that never fall as the value rises. ln of a double exceeds -746.
-_FIRST_BUCKET = "if(_value = 0, 0D, signum(_value) * floor((ln(abs(_value)) + 746) * 64))"
+# Buckets about 0.2% wide that never fall as the value rises. ln of a double exceeds -746.
+_FIRST_BUCKET = "if(_value = 0, 0D, signum(_value) * floor((ln(abs(_value)) + 746) * 512))"
 _BUCKETS_PER_PASS = 4096
 
 
-def exact_quantile(frame: DataFrame, keys: Sequence[str], value: str, q: float) -> DataFrame:
-    """The linearly interpolated ``q`` quantile of each group's finite values, as ``quantile``.
+def overall_quantile(frame: DataFrame, value: str, q: float) -> float | None:
+    """The exact, linearly interpolated ``q`` quantile of a column's finite values; None without any.
 
     Each pass counts values per bucket and keeps the bucket that holds the wanted rank, so only
     counts are shuffled. A bucket that is small enough is counted value by value, which ends the
-    search. Two passes are usual; a trillion values take four. Groups without values give no row.
+    search. Two passes are usual; a trillion values take three or four.
     """
-    if not 0 <= q <= 1:
-        raise ValueError("q must lie between 0 and 1")
+    _require_share(q)
     limit = max_group_rows(frame.sparkSession)
-    group = F.struct(*keys) if keys else F.lit(0)
-    values = frame.select(group.alias("_group"), F.expr(f"double({value}) AS _value")).where(
-        "_value IS NOT NULL"
-    )
-    histogram = _histogram(values, _FIRST_BUCKET).withColumn(
+    values = _finite_values(frame, value)
+    candidates, bucket, position = values, _FIRST_BUCKET, None
+    while True:
+        histogram = _histogram(candidates, bucket).toArrow().sort_by("_bucket")
+        if histogram.num_rows == 0:
+            return None
+        counts, lows, highs = (histogram[name].to_pylist() for name in ("_count", "_low", "_high"))
+        through = list(accumulate(counts))
+        position = (through[-1] - 1) * q if position is None else position
+        index = bisect_right(through, position)
+        low, high, beyond_bucket = lows[index], highs[index], position - (through[index] - 1)
+        if beyond_bucket > 0:
+            return high + (lows[index + 1] - high) * beyond_bucket
+        if low == high:
+            return low
+        position -= through[index] - counts[index]
+        candidates = values.where(f"_value BETWEEN {low!r}D AND {high!r}D")
+        bucket = _finer_bucket(f"{counts[index]}L", f"({low!r}D)", f"({high!r}D)", limit)
+
+
+def exact_quantile(frame: DataFrame, keys: Sequence[str], value: str, q: float) -> DataFrame:
+    """:func:`overall_quantile` for each group that has values, as ``quantile``. All groups share each pass."""
+    _require_share(q)
+    limit = max_group_rows(frame.sparkSession)
+    values = _finite_values(frame, value, F.struct(*keys).alias("_group"))
+    histogram = _histogram(values, _FIRST_BUCKET, "_group").withColumn(
         "_position", F.expr(f"(sum(_count) OVER (PARTITION BY _group) - 1) * {q!r}D")
     )
     answers = []
@@ -46,14 +70,11 @@ def exact_quantile(frame: DataFrame, keys: Sequence[str], value: str, q: float)
         largest = open_groups.agg(F.max("_count")).first()[0]
         if largest is None:
             break
-        candidates = lookup(values, open_groups, ["_group"], "inner").where(
-            "_value BETWEEN _low AND _high"
-        )
+        candidates = lookup(values, open_groups, ["_group"], "inner").where("_value BETWEEN _low AND _high")
         if largest > limit:
             candidates = materialise(candidates)
             values = candidates.select("_group", "_value")
-        finer = f"floor((_value - _low) / (_high - _low) * {_BUCKETS_PER_PASS})"
-        histogram = _histogram(candidates, f"if(_count <= {limit}, _value, {finer})", "_position")
+        histogram = _histogram(candidates, _finer_bucket("_count", "_low", "_high", limit), "_group", "_position")
         if largest <= limit:
             answers.append(_bucket_at_position(histogram))
             break
@@ -61,14 +82,21 @@ def exact_quantile(frame: DataFrame, keys: Sequence[str], value: str, q: float)
     return settled.select(*[f"_group.{key}" for key in keys], "quantile")
 
 
-def overall_quantile(frame: DataFrame, value: str, q: float) -> float | None:
-    """The exact, linearly interpolated ``q`` quantile of a column; None without values."""
-    found = exact_quantile(frame, [], value, q).collect()
-    return found[0].quantile if found else None
+def _require_share(q: float) -> None:
+    if not 0 <= q <= 1:
+        raise ValueError("A quantile lies between 0 and 1")
+
+
+def _finite_values(frame: DataFrame, value: str, *beside: Column) -> DataFrame:
+    return frame.select(*beside, F.expr(f"double({value}) AS _value")).where("abs(_value) < double('inf')")
+
+
+def _finer_bucket(count: str, low: str, high: str, limit: int) -> str:
+    return f"if({count} <= {limit}, _value, floor((_value - {low}) / ({high} - {low}) * {_BUCKETS_PER_PASS}))"
 
 
 def _histogram(values: DataFrame, bucket: str, *carried: str) -> DataFrame:
-    return values.groupBy("_group", *carried, F.expr(f"{bucket} AS _bucket")).agg(
+    return values.groupBy(*carried, F.expr(f"{bucket} AS _bucket")).agg(
         F.expr("count(*) AS _count"), F.expr("min(_value) AS _low"), F.expr("max(_value) AS _high")
     )
 
@@ -116,7 +144,10 @@ def median_and_mad(frame: DataFrame, key: str, measures: Sequence[str]) -> DataF
     statistics = _by_sorting(small, key, measures)
     if large is None:
         return statistics
-    return statistics.unionByName(median_and_mad_by_histograms(large, key, measures))
+    both = run_concurrently(
+        frame.sparkSession, lambda: materialise(statistics), lambda: median_and_mad_by_histograms(large, key, measures)
+    )
+    return union_all(both)
 
 
 def _by_sorting(frame: DataFrame, key: str, measures: Sequence[str]) -> DataFrame:
@@ -131,12 +162,9 @@ def _by_sorting(frame: DataFrame, key: str, measures: Sequence[str]) -> DataFram
     def deviations(name: str):
         return F.expr(f"sort_array(transform({name}, value -> abs(value - {name}_median)))")
 
+    ascending = [F.expr(f"sort_array(collect_list(double({name}))) AS {name}") for name in measures]
     return (
-        frame.groupBy(key)
-        .agg(
-            F.expr("count(*) AS row_count"),
-            *[F.expr(f"sort_array(collect_list(double({name}))) AS {name}") for name in measures],
-        )
+        aggregate_sorted(frame, [key], F.expr("count(*) AS row_count"), *ascending)
         .withColumns({f"{name}_median": middle(name) for name in measures})
         .withColumns({name: deviations(name) for name in measures})
         .withColumns({f"{name}_mad": middle(name) for name in measures})

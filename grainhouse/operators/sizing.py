@@ -16,8 +16,15 @@ def max_group_rows(spark: SparkSession) -> int:
 
 
 def estimated_bytes(frame: DataFrame) -> int:
-    """Catalyst's size of a frame: taken from the files it reads, and generous after joins."""
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    """Catalyst's size of a frame, but no more than that of all the files it is made from.
+
+    Catalyst multiplies the sizes of joined tables, whereas a lookup never multiplies rows.
+    """
+    plan = frame._jdf.queryExecution().optimizedPlan()
+    leaves = plan.collectLeaves()
+    nodes = [plan, *[leaves.apply(index) for index in range(leaves.size())]]
+    own, *inputs = (int(str(node.stats().sizeInBytes())) for node in nodes)
+    return min(own, sum(inputs))
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -34,4 +41,5 @@ def fits_broadcast(frame: DataFrame) -> bool:
 def spread(frame: DataFrame) -> DataFrame:
     """Give every core a share of an input too small to fill them, ahead of costly per-row work."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if estimated_bytes(frame) < cores * _BYTES_PER_SCAN_TASK else frame
+    is_small = estimated_bytes(frame) < cores * _BYTES_PER_SCAN_TASK
+    return frame.repartition(cores) if is_small and len(frame.inputFiles()) < cores else frame

@@ -3,14 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from grainhouse.concurrency import map_concurrently
-from grainhouse.models.building import draft_marts, ensure_built
+from grainhouse.concurrency import map_concurrently, run_concurrently
+from grainhouse.models.building import MartBuild, ensure_built
 from grainhouse.models.glossary import describe
 from grainhouse.models.lineage import MARTS, MODELS, with_upstream
 from grainhouse.models.warehouse import Source, Warehouse
-from grainhouse.operators.joins import union_all
 from grainhouse.quality.catalogue import standard_checks
 from grainhouse.quality.suites import record_checks, report_errors
 from grainhouse.settings import Settings
@@ -43,25 +41,19 @@ def warehouse_build(
     raw_tables = {table for name in chosen for table in MODELS[name].inputs if table not in MODELS}
     map_concurrently(spark, warehouse.validate, raw_tables)
 
-    built, drafts = draft_marts(warehouse, store, chosen)
-    built.save_settings(store)
-    for draft in drafts.values():
-        store.publish(draft)
-
-    checks = [c for c in standard_checks() if c.model in (*chosen, *raw_tables)]
-    if check and checks:
-        report_errors(record_checks(built, checks, store), strict=False)
-    counts = row_counts(built, chosen)
+    build = MartBuild(warehouse, store, chosen)
+    checks = [c for c in standard_checks() if check and c.model in (*chosen, *raw_tables)]
+    counts, results = run_concurrently(
+        spark,
+        lambda: build.warehouse.row_counts(chosen),
+        lambda: record_checks(build.warehouse, checks, store) if checks else [],
+    )
+    build.publish()
+    report_errors(results, strict=False)
     rows = [(MODELS[name].layer, name, counts[name]) for name in chosen]
     return literal_frame(spark, rows, "layer string, model string, row_count bigint")
 
 
-def row_counts(warehouse: Warehouse, names: Sequence[str]) -> dict[str, int]:
-    """The row counts of tables, from one query."""
-    tagged = union_all(warehouse[name].select(F.lit(name).alias("name")) for name in names)
-    return {**dict.fromkeys(names, 0), **dict(tagged.groupBy("name").count().collect())}
-
-
 def data_dictionary(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Describe every column of the marts, with types and sizes read from the built tables.
 
@@ -69,7 +61,7 @@ def data_dictionary(spark: SparkSession, source: Source, output_dir: str | None
     ``meta/data_dictionary``, covers the staging and intermediate models as well.
     """
     warehouse = ensure_built(Warehouse.open(spark, source), MARTS)
-    counts = row_counts(warehouse, list(MODELS))
+    counts = warehouse.row_counts(list(MODELS))
     entries = []
     for name, model in MODELS.items():
         schema = warehouse[name].schema

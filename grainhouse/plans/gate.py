@@ -1,15 +1,16 @@
 """Write, audit, publish: a mart reaches its readers only after it has passed its checks."""
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from grainhouse.models.building import draft_marts
+from grainhouse.concurrency import run_concurrently
+from grainhouse.models.building import MartBuild
 from grainhouse.models.lineage import MARTS, stored_inputs
 from grainhouse.models.warehouse import Source, Warehouse
-from grainhouse.plans.build import row_counts
 from grainhouse.quality.catalogue import standard_checks
 from grainhouse.quality.checks import ERROR, WARN, Tolerance, with_tolerances
 from grainhouse.quality.suites import record_checks
@@ -21,6 +22,17 @@ DECISIONS = "quality/publish_decisions"
 PUBLISHED, FAILED, BLOCKED = "PUBLISHED", "FAILED", "BLOCKED"
 
 
+class Decision(NamedTuple):
+    """Whether a mart was published, and if not, why."""
+
+    model: str
+    errors: int
+    warnings: int
+    status: str
+    published_rows: int | None = None
+    reason: str | None = None
+
+
 def publish_gate(
     spark: SparkSession,
     source: Source,
@@ -37,29 +49,33 @@ def publish_gate(
     """
     checks = with_tolerances(standard_checks(as_of=as_of), tolerances)
     store = TableStore(spark, output_dir)
-    candidate, drafts = draft_marts(Warehouse.open(spark, source), store, MARTS)
+    build = MartBuild(Warehouse.open(spark, source), store, MARTS)
+    results, row_counts = run_concurrently(
+        spark, lambda: record_checks(build.warehouse, checks, store), lambda: build.warehouse.row_counts(MARTS)
+    )
+    decisions = decide(results, row_counts)
+    build.publish(decision.model for decision in decisions if decision.status == PUBLISHED)
+    schema = "model string, errors bigint, warnings bigint, status string, published_rows bigint, reason string"
+    return store.replace(DECISIONS, literal_frame(spark, decisions, schema)).drop("reason")
+
+
+def decide(results: Sequence[Row], row_counts: Mapping[str, int]) -> list[Decision]:
+    """The verdict on every mart, given the results of the checks."""
     outcomes = defaultdict(list)
-    for result in record_checks(candidate, checks, store):
-        name = ".".join(filter(None, (result.column_name, result.check_name)))
-        outcomes[result.model, result.status].append(name)
-    counts = row_counts(candidate, MARTS)
+    for result in results:
+        outcomes[result.model, result.status].append(".".join(filter(None, (result.column_name, result.check_name))))
 
-    candidate.save_settings(store)
     held_back, decisions = set(), []
     for mart in MARTS:
         errors = sorted(outcomes[mart, ERROR])
         unsound = [name for name in stored_inputs(mart) if name in held_back or outcomes[name, ERROR]]
+        tally = (mart, len(errors), len(outcomes[mart, WARN]))
         if unsound:
-            verdict = (BLOCKED, None, f"Unsound inputs: {', '.join(unsound)}")
+            decisions.append(Decision(*tally, BLOCKED, reason=f"Unsound inputs: {', '.join(unsound)}"))
         elif errors:
-            verdict = (FAILED, None, f"Checks in error: {', '.join(errors)}")
-        else:
-            verdict = (PUBLISHED, counts[mart], None)
-        if verdict[0] == PUBLISHED:
-            store.publish(drafts[mart])
+            decisions.append(Decision(*tally, FAILED, reason=f"Checks in error: {', '.join(errors)}"))
         else:
+            decisions.append(Decision(*tally, PUBLISHED, published_rows=row_counts[mart]))
+        if unsound or errors:
             held_back.add(mart)
-        decisions.append((mart, len(errors), len(outcomes[mart, WARN]), *verdict))
-
-    schema = "model string, errors bigint, warnings bigint, status string, published_rows bigint, reason string"
-    return store.replace(DECISIONS, literal_frame(spark, decisions, schema)).drop("reason")
+    return decisions

@@ -38,6 +38,7 @@ def full_refresh(
     *,
     stage: str | None = None,
     resume: bool = True,
+    conform: bool = False,
     settings: Settings | None = None,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
@@ -50,13 +51,14 @@ def full_refresh(
         stage: Run only this one of ``STAGES``.
         resume: Whether a run on the same source that stopped midway is continued after its last
             finished stage. Otherwise, and after a complete run, all stages run anew.
+        conform: Whether landing casts extracts that depart from their declared schema.
     """
     if stage is not None and stage not in STAGES:
         raise ValueError(f"Unknown stage {stage}; the stages are {', '.join(STAGES)}")
     store = TableStore(spark, output_dir)
     source, home = str(source), store.root
     actions = {
-        "landing": lambda: raw_landing(spark, source, home),
+        "landing": lambda: raw_landing(spark, source, home, conform=conform),
         "build": lambda: warehouse_build(spark, home, home, settings=settings, check=False),
         "quality": lambda: quality_suite(spark, home, home, as_of=as_of),
         "anomalies": lambda: anomaly_detection(spark, home, home),

@@ -10,8 +10,8 @@ from grainhouse.models.warehouse import Source, Warehouse
 from grainhouse.operators.keys import greedy_key
 from grainhouse.quality.probes import repeated_keys
 from grainhouse.sources.literals import literal_frame
+from grainhouse.sources.schemas import INVENTORY_CODES
 
-_CODES = ("item_code", "warehouse_code", "cost_component_code")
 # 2^16 registers give a standard error of 0.4% in 32 KB.
 _SKETCH_BITS = 16
 
@@ -27,7 +27,7 @@ _NO_KEY = "Neither candidate key is unique. The grain needs another column."
 def _candidate_keys(warehouse: Warehouse) -> DataFrame:
     """The raw key columns, with times as stored and blank codes still a value."""
     return warehouse["inventory_cost_txn"].selectExpr(
-        "company_code", *[f"trim({code}) AS {code}" for code in _CODES], "txn_timestamp", "line_seq"
+        "company_code", *[f"trim({code}) AS {code}" for code in INVENTORY_CODES], "txn_timestamp", "line_seq"
     )
 
 
@@ -52,7 +52,7 @@ def prove_the_grain(spark: SparkSession, source: Source) -> DataFrame:
     Rows that only the timestamp tells apart are real transactions, which a key on the date would
     merge. Rows that not even the timestamp tells apart are duplicates, or lack part of their key.
     """
-    filled = _all_filled("company_code", *_CODES, "txn_date", "line_seq")
+    filled = _all_filled("company_code", *INVENTORY_CODES, "txn_date", "line_seq")
     lost = "(source_rows - grain_date_only)"
     return (
         _by_date_key(_candidate_keys(Warehouse.open(spark, source)))
@@ -79,10 +79,10 @@ def approx_grain_proof(spark: SparkSession, source: Source) -> DataFrame:
     One scan builds HyperLogLog sketches and only those are shuffled, which suits extracts too large
     for the exact proof.
     """
-    filled = _all_filled(*_CODES, "txn_timestamp", "line_seq")
+    filled = _all_filled(*INVENTORY_CODES, "txn_timestamp", "line_seq")
 
     def distinct_keys(time: str):
-        key = f"if({filled}, xxhash64({', '.join(_CODES)}, {time}, line_seq), NULL)"
+        key = f"if({filled}, xxhash64({', '.join(INVENTORY_CODES)}, {time}, line_seq), NULL)"
         return F.expr(f"coalesce(hll_sketch_estimate(hll_sketch_agg({key}, {_SKETCH_BITS})), 0)")
 
     return (
@@ -103,7 +103,7 @@ def grain_key_search(spark: SparkSession, source: Source) -> DataFrame:
     """
     candidates = Warehouse.open(spark, source)["inventory_cost_txn"].select(
         "company_code",
-        *[trimmed(code).alias(code) for code in _CODES],
+        *[trimmed(code).alias(code) for code in INVENTORY_CODES],
         F.expr("date(txn_timestamp) AS txn_date"),
         "txn_timestamp",
         "line_seq",
@@ -123,7 +123,7 @@ def inventory_grain_duplicates(spark: SparkSession, source: Source) -> DataFrame
     and so are all null here.
     """
     known_codes = [
-        f"if({code.replace('_code', '_key')} >= 0, source_{code}, NULL) AS {code}" for code in _CODES
+        f"if({code.replace('_code', '_key')} >= 0, source_{code}, NULL) AS {code}" for code in INVENTORY_CODES
     ]
     keys = Warehouse.open(spark, source)[INVENTORY_FACT].selectExpr(
         "company_key", *known_codes, "txn_timestamp", "line_seq"

@@ -42,15 +42,15 @@ def implausible_labour_days(spark: SparkSession, source: Source) -> DataFrame:
     return (
         Warehouse.open(spark, source)
         .live(LABOUR_FACT)
-        .where("employee_code IS NOT NULL AND booked_date_key IS NOT NULL")
+        .where("employee_code IS NOT NULL")
         .groupBy("company_key", "employee_code", F.expr("date(booked_at) AS booked_date"))
         .agg(
             F.expr("sum(work_hours) AS total_hours"),
-            F.expr("count(*) AS bookings"),
+            F.expr("count(booked_date_key) AS bookings"),
             F.expr("max(work_hours) AS longest_booking"),
             F.expr(f"count_if(work_hours > {HOURS_PER_DAY}) AS bookings_over_24"),
             F.expr("sum(was_unit_converted) AS converted_bookings"),
         )
         .withColumn("total_hours", rounded("total_hours", 4))
-        .where(f"total_hours > {HOURS_PER_DAY}")
+        .where(f"bookings > 0 AND total_hours > {HOURS_PER_DAY}")
     )

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from grainhouse.concurrency import map_concurrently
 from grainhouse.errors import report_problem
 from grainhouse.models.building import ensure_built
 from grainhouse.models.lineage import FACTS, MARTS
@@ -15,16 +16,22 @@ from grainhouse.quality.catalogue import standard_checks
 from grainhouse.quality.checks import ERROR, PASS, WARN, Check, Tolerance
 from grainhouse.settings import DEFAULT_AS_OF
 from grainhouse.sources.literals import literal_frame
-from grainhouse.sources.store import TableStore
+from grainhouse.sources.store import Snapshot, TableStore
 
 RESULTS = "quality/check_results"
 FINDINGS = "quality/findings"
 
 
 def record_checks(warehouse: Warehouse, chosen: Sequence[Check], store: TableStore) -> list[Row]:
-    """Run checks, and store their results together with the rows and values that failed."""
-    found = store.replace(FINDINGS, checks.findings(warehouse, chosen))
-    return store.replace(RESULTS, checks.judge(chosen, found)).collect()
+    """Run checks, suite beside suite, and store their results and the rows and values that failed."""
+
+    def write_findings(suite: str) -> Snapshot:
+        members = [check for check in chosen if check.suite == suite]
+        return store.draft(FINDINGS, checks.findings(warehouse, members).hint("rebalance"), suite)
+
+    drafts = map_concurrently(warehouse.spark, write_findings, dict.fromkeys(check.suite for check in chosen))
+    store.publish(*drafts)
+    return store.replace(RESULTS, checks.judge(chosen, store.read(FINDINGS))).collect()
 
 
 def report_errors(results: Sequence[Row], strict: bool) -> None:
@@ -106,4 +113,4 @@ def plausibility_checks(spark: SparkSession, source: Source, *, as_of: datetime
 
 def check_findings(spark: SparkSession, source: Source, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """List every row, key or value that fails a check, as JSON, for whoever has to fix it."""
-    return checks.findings(Warehouse.open(spark, source), standard_checks(as_of=as_of))
+    return checks.findings(ensure_built(Warehouse.open(spark, source), FACTS), standard_checks(as_of=as_of))

@@ -8,7 +8,7 @@ from grainhouse.models.codes import GENERAL_LEAVE, MANUFACTURING
 from grainhouse.models.lineage import LABOUR_FACT, ORDER_FACT
 from grainhouse.models.warehouse import Source, Warehouse
 from grainhouse.operators.calendar import day_span, fill_days
-from grainhouse.operators.joins import lookup
+from grainhouse.operators.joins import lookup, union_all
 from grainhouse.sources.scratch import materialise
 
 
@@ -93,31 +93,41 @@ def daily_order_backlog(spark: SparkSession, source: Source) -> DataFrame:
 def work_order_labour_cost(spark: SparkSession, source: Source) -> DataFrame:
     """Set the service labour booked on each live work order against its estimated value.
 
-    Bookings are summed per order and day first. Each order is then brought its totals and its daily
-    counts, a list no longer than the calendar, to tell which bookings came after its completion.
+    Bookings and completions are reduced to one row per order and day. A window over those, which the
+    calendar bounds, tells what was booked after each completion, however often an order repeats.
     """
     warehouse = Warehouse.open(spark, source)
     order = ["company_key", "order_no"]
-    sums = [F.expr(f"sum({name}) AS {name}") for name in ("work_hours", "labour_cost")]
-    booked = (
+    # Undated bookings and open orders share day 0, which follows nothing and which nothing follows.
+    orders = warehouse.live(ORDER_FACT).withColumn("day", F.expr("coalesce(completed_date_key, 0)"))
+    bookings = (
         warehouse.live(LABOUR_FACT)
         .where(f"service_module_key NOT IN ({MANUFACTURING}, {GENERAL_LEAVE})")
-        .groupBy(*order, "booked_date_key")
-        .agg(F.expr("count(*) AS bookings"), *sums)
-        .groupBy(*order)
+        .selectExpr(*order, "coalesce(booked_date_key, 0) AS day", "work_hours", "labour_cost")
+    )
+    latest_first = Window.partitionBy(*order).orderBy(F.desc("day"))
+    all_days = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    later_days = latest_first.rowsBetween(Window.unboundedPreceding, -1)
+    totals = {name: F.sum(name).over(all_days) for name in ("bookings", "work_hours", "labour_cost")}
+    per_completion = (
+        union_all([bookings, orders.selectExpr(*order, "day", "1 AS is_completion")], fill_missing=True)
+        .dropna(subset=order)
+        .groupBy(*order, "day")
         .agg(
-            F.expr("sum(bookings) AS bookings"),
-            F.expr("collect_list(struct(booked_date_key, bookings)) AS days"),
-            *sums,
+            F.expr("count(work_hours) AS bookings"),
+            F.expr("sum(work_hours) AS work_hours"),
+            F.expr("sum(labour_cost) AS labour_cost"),
+            F.expr("max(is_completion) AS is_completion"),
         )
+        .withColumns({"later_bookings": F.sum("bookings").over(later_days), **totals})
+        .where("is_completion = 1")
     )
-    add_if_late = "(late, day) -> late + if(day.booked_date_key > completed_date_key, day.bookings, 0)"
-    return lookup(warehouse.live(ORDER_FACT), booked, order).select(
+    return lookup(orders, per_completion, [*order, "day"]).select(
         *order,
         "completed_at",
         "estimated_value",
         F.expr("coalesce(bookings, 0) AS bookings"),
-        F.expr(f"coalesce(aggregate(days, 0L, {add_if_late}), 0) AS bookings_after_completion"),
+        F.expr("if(day = 0, 0, coalesce(later_bookings, 0)) AS bookings_after_completion"),
         "work_hours",
         "labour_cost",
         safe_divide("labour_cost", "estimated_value").alias("cost_to_estimate"),

@@ -6,7 +6,7 @@ Facts are stacked, never joined to each other, so one cannot multiply another's
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grainhouse.functions import key_date, month_start, rounded, safe_divide
+from grainhouse.functions import date_key, key_date, rounded, safe_divide
 from grainhouse.models.lineage import LABOUR_FACT, ORDER_FACT, VARIANCE_FACT
 from grainhouse.models.warehouse import Source, Warehouse
 from grainhouse.operators.joins import union_all
@@ -16,35 +16,29 @@ def company_month_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """Put stock spend, labour, orders and production side by side per company and month."""
     warehouse = Warehouse.open(spark, source)
 
-    def dated(rows: DataFrame, day, *measures: str) -> DataFrame:
-        month = month_start(day).alias("month_start")
-        return rows.select("company_key", month, *[F.expr(measure) for measure in measures])
+    def monthly(rows: DataFrame, key: str, *sums: str) -> DataFrame:
+        # Undated rows are dropped after summing; filtering first would work out every date twice.
+        totals = rows.groupBy("company_key", F.expr(f"int({key} DIV 100) AS month"))
+        return totals.agg(F.expr(f"count({key}) AS dated"), *map(F.expr, sums)).where("dated > 0")
 
-    def by_key(rows: DataFrame, key: str, *measures: str) -> DataFrame:
-        return dated(rows.where(f"{key} IS NOT NULL"), key_date(key), *measures)
-
-    stock = warehouse.live_inventory().where("txn_timestamp IS NOT NULL")
-    orders = warehouse.live(ORDER_FACT)
+    stock = warehouse.live_inventory().withColumn("txn_date_key", date_key("txn_timestamp", warehouse.settings))
+    labour, orders = warehouse.live(LABOUR_FACT), warehouse.live(ORDER_FACT)
     worked = warehouse[VARIANCE_FACT].where("is_variance_reliable = 1")
-    stacked = union_all(
-        [
-            dated(stock, "txn_timestamp", "transaction_amount"),
-            by_key(warehouse.live(LABOUR_FACT), "booked_date_key", "work_hours", "labour_cost"),
-            by_key(orders, "ordered_date_key", "true AS raised"),
-            by_key(orders, "completed_date_key", "true AS completed", "lead_time_days_clean"),
-            by_key(worked, "ordered_date_key", "planned_hours", "actual_hours"),
-        ],
-        fill_missing=True,
-    )
-    return stacked.groupBy("company_key", "month_start").agg(
-        F.expr("sum(transaction_amount) AS stock_spend"),
-        F.expr("sum(work_hours) AS labour_hours"),
-        F.expr("sum(labour_cost) AS labour_cost"),
-        F.expr("count(raised) AS orders_raised"),
-        F.expr("count(completed) AS orders_completed"),
-        F.expr("avg(lead_time_days_clean) AS avg_lead_days"),
-        F.expr("sum(planned_hours) AS planned_hours"),
-        F.expr("sum(actual_hours) AS actual_hours"),
+    per_fact = [
+        monthly(stock, "txn_date_key", "sum(transaction_amount) AS stock_spend"),
+        monthly(labour, "booked_date_key", "sum(work_hours) AS labour_hours", "sum(labour_cost) AS labour_cost"),
+        monthly(orders, "ordered_date_key", "count(*) AS orders_raised"),
+        monthly(
+            orders, "completed_date_key", "count(*) AS orders_completed", "avg(lead_time_days_clean) AS avg_lead_days"
+        ),
+        monthly(worked, "ordered_date_key", "sum(planned_hours) AS planned_hours", "sum(actual_hours) AS actual_hours"),
+    ]
+    stacked = union_all(per_fact, fill_missing=True)
+    measures = stacked.drop("company_key", "month", "dated").columns
+    return (
+        stacked.groupBy("company_key", key_date("(month * 100 + 1)").alias("month_start"))
+        .agg(*[F.expr(f"max({name}) AS {name}") for name in measures])
+        .fillna(0, ["orders_raised", "orders_completed"])
     )
 
 

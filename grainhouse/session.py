@@ -1,6 +1,7 @@
 """A Spark session tuned for the warehouse. Jobs give the same results in any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,9 @@ RECOMMENDED_CONF = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples plan-building time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds classes to a session, and looking for them slows down every code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 
@@ -24,3 +28,16 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def default_conf(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, fill in settings that the session hasn't chosen itself."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -1,11 +1,11 @@
 """Landing one table from companies whose files have drifted apart in column order, number and type."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from dataclasses import astuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, IntegralType, StructField, StructType
+from pyspark.sql.types import FractionalType, IntegralType, LongType, StructField, StructType, TimestampNTZType
 
 from grainhouse.errors import MissingInputError, SchemaError
 from grainhouse.operators.joins import union_all
@@ -30,6 +30,9 @@ ESSENTIAL_COLUMNS = {
     "defect_labels": ("defect_type",),
 }
 
+# Spark reads nanosecond times only with this setting, and then as whole numbers.
+READ_NANOSECONDS = {"spark.sql.legacy.parquet.nanosAsLong": "true"}
+
 _REPORT_SCHEMA = "layout string, column_name string, kind string, declared_type string, found_type string"
 
 
@@ -55,16 +58,16 @@ def land_drifted_extracts(
     ]
     store.replace(f"meta/schema_drift_{name}", literal_frame(spark, report, _REPORT_SCHEMA))
     unified = union_all(
-        conform(rows, name, ESSENTIAL_COLUMNS[name]).withColumn("layout", F.lit(layout))
+        conform(rows, name).withColumn("layout", F.lit(layout))
         for layout, rows in layouts.items()
     )
     return store.replace(f"{landing_layer(name)}/{name}", unified)
 
 
-def conform(rows: DataFrame, name: str, essential: Collection[str] = ()) -> DataFrame:
+def conform(rows: DataFrame, name: str) -> DataFrame:
     """The rows in the declared columns and types of extract ``name``."""
     found = {field.name.lower(): field for field in rows.schema}
-    if lacking := [column for column in essential if column not in found]:
+    if lacking := [column for column in ESSENTIAL_COLUMNS[name] if column not in found]:
         raise SchemaError(f"A file set of {name} with {rows.columns} lacks {', '.join(lacking)}.")
     declared = StructType.fromDDL(SCHEMAS[name])
     return rows.select(*[_as_declared(field, found.get(field.name)).alias(field.name) for field in declared])
@@ -77,9 +80,11 @@ def _as_declared(declared: StructField, found: StructField | None) -> Column:
     stored = F.col(f"`{found.name}`")
     if found.dataType == declared.dataType:
         return stored
+    if (found.dataType, declared.dataType) == (LongType(), TimestampNTZType()):
+        return F.expr(f"timestampadd(MICROSECOND, `{found.name}` DIV 1000, TIMESTAMP_NTZ '1970-01-01')")
     converted = stored.try_cast(declared.dataType)
     damaged = stored.isNotNull() & converted.isNull()
     if isinstance(found.dataType, FractionalType) and isinstance(declared.dataType, IntegralType):
         damaged |= converted != stored
-    message = F.concat(F.lit(f"{found.name} is not a valid {declared.dataType.simpleString()}: "), stored.cast("string"))
-    return F.when(damaged, F.raise_error(message)).otherwise(converted)
+    complaint = F.lit(f"{found.name} is not a valid {declared.dataType.simpleString()}: ")
+    return F.when(damaged, F.raise_error(F.concat(complaint, stored.cast("string")))).otherwise(converted)

@@ -1,5 +1,7 @@
 """The few file operations Spark's readers and writers lack, on any file system Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -59,3 +61,15 @@ def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> st
     file_system.mkdirs(hadoop_path)
     file_system.deleteOnExit(hadoop_path)
     return path
+
+
+@contextmanager
+def short_lived_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """A folder made by :func:`create_temporary_folder` that goes as soon as the block ends."""
+    path = create_temporary_folder(spark, parent, prefix)
+    try:
+        yield path
+    finally:
+        file_system, hadoop_path = _resolve(spark, path)
+        file_system.delete(hadoop_path, True)
+        file_system.cancelDeleteOnExit(hadoop_path)

@@ -4,39 +4,68 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grainhouse.concurrency import map_concurrently
 from grainhouse.errors import MissingInputError, report_problem
-from grainhouse.sources import extracts
+from grainhouse.session import default_conf
+from grainhouse.sources import drift, extracts
 from grainhouse.sources.literals import literal_frame
-from grainhouse.sources.schemas import LABELS, SOURCE_TABLES, landing_layer
+from grainhouse.sources.schemas import LABELS, SCHEMAS, SOURCE_TABLES, landing_layer
 from grainhouse.sources.store import Snapshot, TableStore
 
 MANIFEST = "meta/load_manifest"
 
+# What some source systems call an extract.
+_OTHER_NAMES = {"company_master": ("entity",)}
 
-def raw_landing(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
+
+def raw_landing(
+    spark: SparkSession, source: str, output_dir: str | None = None, *, conform: bool = False
+) -> DataFrame:
     """Land every extract of a folder unchanged and return the manifest of what landed.
 
     Nothing is trimmed, cast or filtered. The defect labels, if present, go to the ``ml`` layer,
     out of the models' reach. Earlier tables are replaced only after all extracts have been checked
     and written, so one bad file doesn't leave a mix of two deliveries.
+
+    Args:
+        conform: Bring extracts that depart from their declared schema into it instead of refusing
+            them, as files from pandas need with their 64-bit flags and nanosecond times.
     """
     folder = str(source)
-    present = [name for name in (*SOURCE_TABLES, LABELS) if extracts.has_extract(spark, folder, name)]
-    absent = [name for name in SOURCE_TABLES if name not in present]
-    if len(absent) == len(SOURCE_TABLES):
-        raise MissingInputError(f"{folder} holds no extracts; expected files such as {absent[0]}.parquet.")
-    if absent:
-        report_problem(f"Not delivered, so not landed: {', '.join(absent)}", strict=False)
+    delivered = _delivered_files(spark, folder)
     store = TableStore(spark, output_dir)
 
     def land(name: str) -> tuple[Snapshot, int]:
-        extracts.require_declared_schema(name, extracts.found_schema(spark, folder, name))
-        draft = store.draft(f"{landing_layer(name)}/{name}", extracts.read_extract(spark, folder, name))
+        path = extracts.extract_path(folder, delivered[name])
+        as_found = spark.read.parquet(path)
+        if conform:
+            rows = drift.conform(as_found, name)
+        else:
+            extracts.require_declared_schema(name, as_found.schema)
+            rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+        draft = store.draft(f"{landing_layer(name)}/{name}", rows)
         return draft, store.read(draft).count()
 
-    manifest = []
-    for name, (draft, rows) in zip(present, map_concurrently(spark, land, present), strict=True):
+    with default_conf(spark, drift.READ_NANOSECONDS if conform else {}):
+        landed = dict(zip(delivered, map_concurrently(spark, land, delivered), strict=True))
+    for draft, _ in landed.values():
         store.publish(draft)
-        manifest.append((landing_layer(name), name, rows, len(draft.schema)))
-    total = sum(rows for layer, _, rows, _ in manifest if layer == "raw")
+
+    manifest = [(landing_layer(name), name, rows, len(draft.schema)) for name, (draft, rows) in landed.items()]
+    manifest.append(("raw", "TOTAL", sum(rows for layer, _, rows, _ in manifest if layer == "raw"), None))
     schema = "layer string, table_name string, rows_loaded bigint, column_count int"
-    return store.replace(MANIFEST, literal_frame(spark, [*manifest, ("raw", "TOTAL", total, None)], schema))
+    return store.replace(MANIFEST, literal_frame(spark, manifest, schema))
+
+
+def _delivered_files(spark: SparkSession, folder: str) -> dict[str, str]:
+    """For each extract that the folder holds, the name it came under."""
+    delivered = {
+        name: file
+        for name in (*SOURCE_TABLES, LABELS)
+        for file in (*_OTHER_NAMES.get(name, ()), name)
+        if extracts.has_extract(spark, folder, file)
+    }
+    absent = [name for name in SOURCE_TABLES if name not in delivered]
+    if len(absent) == len(SOURCE_TABLES):
+        raise MissingInputError(f"{folder} holds no extracts; expected files such as {absent[0]}.parquet.")
+    if absent:
+        report_problem(f"Not delivered, so not landed: {', '.join(absent)}", strict=False)
+    return delivered

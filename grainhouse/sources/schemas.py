@@ -42,6 +42,8 @@ SCHEMAS = {
         line_seq int, quantity double, unit_cost double, defect_type string""",
 }
 
+INVENTORY_CODES = ("item_code", "warehouse_code", "cost_component_code")
+
 # The extracts that the star schema is built from.
 SOURCE_TABLES = tuple(name for name in SCHEMAS if name not in (ITEM_CHANGES, LABELS))
 

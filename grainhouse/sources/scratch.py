@@ -1,12 +1,16 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from grainhouse.errors import GrainhouseError
 from grainhouse.sources import files
 
+_PREFIX = "grainhouse"
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -15,13 +19,13 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise GrainhouseError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="grainhouse-"))
+    context.setCheckpointDir(tempfile.mkdtemp(prefix=f"{_PREFIX}-"))
     return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path under ``spark.checkpoint.dir``. What is written there ends with the application."""
-    return f"{files.create_temporary_folder(spark, _shared_folder(spark), 'grainhouse')}/scratch"
+    return f"{files.create_temporary_folder(spark, _shared_folder(spark), _PREFIX)}/scratch"
 
 
 def materialise(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -30,7 +34,17 @@ def materialise(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     Unlike a cached or checkpointed frame, the copy has a true size for join planning, and readers
     of a few columns, or of one ``partition_by`` value, read only those.
     """
+    return _written(frame, scratch_path(frame.sparkSession), partition_by)
+
+
+@contextmanager
+def materialised(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialise`, for the length of a block. A stream that runs for months leaves nothing behind."""
     spark = frame.sparkSession
-    path = scratch_path(spark)
+    with files.short_lived_folder(spark, _shared_folder(spark), _PREFIX) as folder:
+        yield _written(frame, f"{folder}/scratch")
+
+
+def _written(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     frame.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -83,6 +83,7 @@ class TableStore:
         self, table: str, frame: DataFrame, part: str = _WHOLE_TABLE, file_format: str = "parquet"
     ) -> Snapshot:
         """Write rows out of readers' sight: as one part, or split by their ``PART`` column."""
+        frame = frame.coalesce(1) if frame.isLocal() else frame
         write = uuid4().hex
         folder = f"{self._data(table)}/{_WRITE}={write}"
         if PART not in frame.columns:
@@ -93,20 +94,20 @@ class TableStore:
         parts = {name.removeprefix(f"{PART}="): write for name in names}
         return Snapshot(table, frame.drop(PART).schema, parts, file_format)
 
-    def publish(self, draft: Snapshot, *, replacing: Collection[str] | None = None) -> None:
-        """Show a draft to readers, in one step.
+    def publish(self, draft: Snapshot, *more: Snapshot, replacing: Collection[str] | None = None) -> None:
+        """Show one or more drafts of a table to readers, in one step.
 
-        It replaces the whole table, or, given ``replacing``, only those parts and its own.
+        They replace the whole table, or, given ``replacing``, only those parts and their own.
         """
         version = self._latest_version(draft.table)
-        kept = {}
+        parts = {}
         if replacing is not None and version:
             current = self._snapshot(draft.table, version).parts
-            kept = {part: write for part, write in current.items() if part not in replacing}
-        parts = {**kept, **draft.parts}
+            parts = {part: write for part, write in current.items() if part not in replacing}
+        for written in (draft, *more):
+            parts.update(written.parts)
         content = {"schema": draft.schema.jsonValue(), "parts": parts, "format": draft.file_format}
-        path = self._version_file(draft.table, version + 1)
-        files.create_text(self.spark, path, json.dumps(content))
+        files.create_text(self.spark, self._version_file(draft.table, version + 1), json.dumps(content))
 
     def replace(self, table: str, frame: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Make the rows the table's whole content and return them as stored."""

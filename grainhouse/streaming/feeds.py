@@ -1,15 +1,16 @@
 """Where a stream's files come from, and how a stream is run."""
 
 import math
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grainhouse.models.warehouse import Warehouse
+from grainhouse.session import default_conf
 from grainhouse.sources.schemas import SCHEMAS
+from grainhouse.sources.scratch import materialised
 from grainhouse.sources.store import PART, TableStore
 
 # State that grows with the data belongs on disk, not on the executors' heaps.
@@ -83,7 +84,7 @@ def run_stream(
         .foreachBatch(write_batch)
     )
     # Complete mode is used only where the state is small.
-    with _default_conf(stream.sparkSession, _STATE_ON_DISK if output_mode == "update" else {}):
+    with default_conf(stream.sparkSession, _STATE_ON_DISK if output_mode == "update" else {}):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -98,24 +99,16 @@ def keep_totals(totals: DataFrame, store: TableStore, table: str, arrivals: Arri
     return run_stream(totals, store, table, lambda batch, _: store.replace(table, batch), arrivals, "complete")
 
 
-@contextmanager
-def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a stateful batch's output, so that reading it again doesn't update the state again."""
-    try:
-        batch.persist().count()
-        yield batch
-    finally:
-        batch.unpersist()
+def apply_changes(
+    totals: DataFrame, store: TableStore, table: str, apply: Callable[[DataFrame], None], arrivals: Arrivals
+) -> DataFrame:
+    """Hand ``apply`` the rows of a streaming aggregate that each batch has changed. For state of any size.
 
+    They are written down first, so that reading them twice doesn't update the state twice.
+    """
 
-@contextmanager
-def _default_conf(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in settings that the session hasn't chosen. A query copies them when it starts."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    def write_batch(batch: DataFrame, _: int) -> None:
+        with materialised(batch) as changed:
+            apply(changed)
+
+    return run_stream(totals, store, table, write_batch, arrivals, "update")

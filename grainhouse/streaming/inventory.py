@@ -8,9 +8,9 @@ from grainhouse.incremental.merge import merge, month_part
 from grainhouse.models import facts, staging
 from grainhouse.models.warehouse import Source, Warehouse
 from grainhouse.sources.literals import literal_frame
-from grainhouse.sources.schemas import SCHEMAS
+from grainhouse.sources.schemas import INVENTORY_CODES, SCHEMAS
 from grainhouse.sources.store import TableStore
-from grainhouse.streaming.feeds import Arrivals, computed_once, keep_totals, read_feed, run_stream
+from grainhouse.streaming.feeds import Arrivals, apply_changes, keep_totals, read_feed, run_stream
 
 EXTRACT = "inventory_cost_txn"
 FACT = "streams/inventory_fact"
@@ -86,7 +86,7 @@ def stream_duplicate_watch(
     rows = (
         read_feed(warehouse, store, EXTRACT, arrivals)
         .withColumnRenamed("company_code", "company_key")
-        .withColumns({code: trimmed(code) for code in ("item_code", "warehouse_code", "cost_component_code")})
+        .withColumns({code: trimmed(code) for code in INVENTORY_CODES})
     )
     content = [name for name in rows.columns if name != "extract_date"]
     repeated = (
@@ -99,9 +99,8 @@ def stream_duplicate_watch(
         .where("copies > 1")
     )
 
-    def update(batch: DataFrame, _: int) -> None:
-        with computed_once(batch) as changed:
-            merge(store, DUPLICATES, changed, content, ["copies"], month_part("txn_timestamp"))
+    def update(changed: DataFrame) -> None:
+        merge(store, DUPLICATES, changed, content, ["copies"], month_part("txn_timestamp"))
 
     store.create_if_missing(DUPLICATES, repeated.schema)
-    return run_stream(repeated, store, DUPLICATES, update, arrivals, "update")
+    return apply_changes(repeated, store, DUPLICATES, update, arrivals)

@@ -11,7 +11,7 @@ from grainhouse.models.lineage import LABOUR_FACT
 from grainhouse.models.warehouse import Source, Warehouse
 from grainhouse.operators.joins import lookup
 from grainhouse.sources.store import PART, TableStore
-from grainhouse.streaming.feeds import Arrivals, computed_once, keep_totals, read_feed, run_stream
+from grainhouse.streaming.feeds import Arrivals, apply_changes, keep_totals, read_feed
 
 DAILY_LABOUR = "streams/daily_labour"
 VARIANCE = "streams/labour_variance"
@@ -61,18 +61,16 @@ def stream_labour_variance(
             month = F.expr("coalesce(string(ordered_date_key DIV 100), 'undated')")
             rewrite_parts(store, VARIANCE, (), facts.unbooked(planned).withColumn(PART, month))
 
-    def update(batch: DataFrame, _: int) -> None:
-        with computed_once(batch) as totals:
-            months = part_names(lookup(store.read(VARIANCE, with_part=True), totals, OPERATION_GRAIN, "left_semi"))
-            if not months:
-                return
-            new_totals = totals.withColumnsRenamed({name: f"new_{name}" for name in ACTUALS})
-            updated = lookup(store.read_parts(VARIANCE, months), new_totals, OPERATION_GRAIN).withColumns(
-                {name: F.coalesce(f"new_{name}", name) for name in ACTUALS}
-            )
-            rewrite_parts(store, VARIANCE, months, facts.with_variances(updated, PART))
+    def update(totals: DataFrame) -> None:
+        months = part_names(lookup(store.read(VARIANCE, with_part=True), totals, OPERATION_GRAIN, "left_semi"))
+        if not months:
+            return
+        new_totals = totals.withColumnsRenamed({name: f"new_{name}" for name in ACTUALS})
+        operations = lookup(store.read_parts(VARIANCE, months), new_totals, OPERATION_GRAIN)
+        updated = operations.withColumns({name: F.coalesce(f"new_{name}", name) for name in ACTUALS})
+        rewrite_parts(store, VARIANCE, months, facts.with_variances(updated, PART))
 
     feed, _ = run_concurrently(
         spark, lambda: read_feed(warehouse, store, "time_entries_modern", arrivals), start_unbooked
     )
-    return run_stream(actuals(feed), store, VARIANCE, update, arrivals, "update")
+    return apply_changes(actuals(feed), store, VARIANCE, update, arrivals)

@@ -5,7 +5,7 @@ import pytest
 from grainhouse import TableStore
 from grainhouse.errors import DataQualityError
 from grainhouse.incremental import inventory, items, orders
-from grainhouse.incremental.inventory import LOAD_LOG, STORED_FACT, load_new_extracts
+from grainhouse.incremental.inventory import LOAD_LOG, STORED_FACT, InventoryLoader
 from grainhouse.models.lineage import INVENTORY_FACT, ORDER_FACT
 from tests.builders import extract, warehouse_of
 from tests.comparing import assert_same_rows, rows_of, values_of
@@ -15,6 +15,16 @@ def extracts_of(spark, *days: int):
     return warehouse_of(spark, inventory_cost_txn=[{"extract_date": date(2024, 7, day)} for day in days])
 
 
+def load_new_extracts(warehouse, store, through=date.max):
+    return InventoryLoader(warehouse, store).load(through)
+
+
+def test_loads_keep_their_numbers_when_an_earlier_one_has_no_extracts(spark):
+    cut_offs = [date(2024, 7, 1), date(2024, 7, 5)]
+    fact = inventory.inventory_incremental_load(spark, extracts_of(spark, 2, 9), cut_offs=cut_offs)
+    assert values_of(fact, "load_no") == [2, 3]
+
+
 def test_a_load_takes_only_new_extracts_even_if_they_come_out_of_order(spark, store):
     assert load_new_extracts(extracts_of(spark, 2, 2, 9), store, through=date(2024, 7, 5)) == 1
     (first_load,) = store.folders(STORED_FACT)

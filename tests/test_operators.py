@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from grainhouse.operators.asof import value_as_of
 from grainhouse.operators.calendar import fill_days
+from grainhouse.operators.grouping import greatest_per_key
 from grainhouse.operators.joins import lookup, lookup_nulls_alike
 from grainhouse.operators.keys import greedy_key
-from grainhouse.operators.ordered import cut_into_slices, explode_range, greatest_per_key, scan_slices
+from grainhouse.operators.ordered import cut_into_slices, explode_range, scan_slices
 from grainhouse.operators.outliers import without_outliers
 from grainhouse.operators.quantiles import exact_quantile, median_and_mad, overall_quantile
 from grainhouse.sources.literals import literal_frame

@@ -1,5 +1,6 @@
 from pathlib import Path
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -81,6 +82,19 @@ def test_one_malformed_extract_keeps_all_from_landing(spark, store, tmp_path):
     assert not store.exists("raw/company_master")
 
 
+def test_extracts_from_pandas_can_be_conformed_on_landing(spark, store, tmp_path):
+    folder = write_extracts(tmp_path / "in", company_master=None)
+    extracts = {
+        "entity": arrow_extract("company_master", [{}]),
+        "time_entries_modern": arrow_extract("time_entries_modern", [{}, {"operation_seq": None}]),
+    }
+    for name, rows in extracts.items():
+        pd.DataFrame(rows.to_pylist()).to_parquet(f"{folder}/{name}.parquet")
+    raw_landing(spark, folder, store.root, conform=True)
+    assert_same_rows(store.read("raw/company_master"), extracts["entity"])
+    assert_same_rows(store.read("raw/time_entries_modern"), extracts["time_entries_modern"])
+
+
 def test_drifted_layouts_are_matched_by_name_and_reported(spark, store):
     sound = extract(spark, "time_entries_modern", [{"employee_code": " E1 "}])
     layouts = {
