@@ -1,6 +1,7 @@
 """An isolation forest that is sampled, grown and applied on the cluster."""
 
 import math
+import pickle
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -18,14 +19,16 @@ from grainhouse.operators.sizing import spread
 # The tree code travels with the tasks, so executors need NumPy but not this package.
 cloudpickle.register_pickle_by_value(trees)
 
-# A tree has under two nodes of 32 bytes per sampled row, so no model exceeds 512 MB.
-MAX_SAMPLED_ROWS = 8_000_000
+# These bound the model that is broadcast. A tree has under two nodes of 40 bytes per sampled row and
+# an index of under 100 KB: 20 MB in all with the default settings, and about 500 MB at the very most.
+MAX_TREES = 2000
+MAX_SAMPLED_ROWS = 4_000_000
 # The trees of a grove are grown by one task, which is sent the rows for all of them at once.
 _TREES_PER_GROVE = 19
 # A pool's size is random. From this expected size on it can't fall short of one tree's sample.
 _MIN_POOL_ROWS = 1000
 _TREE_SCHEMA = """
-    tree_no int, sample_size int, feature array<bigint>, cut array<double>, left array<bigint>,
+    tree_no int, feature array<bigint>, cut array<double>, left array<bigint>, size array<bigint>,
     path_length array<double>"""
 
 
@@ -40,8 +43,8 @@ class ForestSettings:
     def __post_init__(self) -> None:
         if self.trees < 1 or self.sample_size < 2:
             raise ValueError("A forest needs at least one tree and two rows per tree")
-        if self.trees * self.sample_size > MAX_SAMPLED_ROWS:
-            raise ValueError(f"trees times sample_size must not exceed {MAX_SAMPLED_ROWS}")
+        if self.trees > MAX_TREES or self.trees * self.sample_size > MAX_SAMPLED_ROWS:
+            raise ValueError(f"A forest must not exceed {MAX_TREES} trees or {MAX_SAMPLED_ROWS} sampled rows")
 
 
 class IsolationForest:
@@ -84,7 +87,7 @@ class IsolationForest:
     @classmethod
     def from_frame(cls, saved: DataFrame) -> "IsolationForest | None":
         """Restore a forest from the rows of :meth:`to_frame`; None if there are none."""
-        table = saved.select("features", "tree_no", "sample_size", *trees.Tree._fields).toArrow()
+        table = saved.select("features", "tree_no", *trees.Tree._fields).toArrow()
         if table.num_rows == 0:
             return None
         return cls(saved.sparkSession, table["features"][0].as_py(), table.drop_columns("features"))
@@ -100,29 +103,30 @@ class IsolationForest:
 
     def score_column(self) -> Column:
         """The score as an expression over the feature columns. Only they are sent to Python."""
-        shared, sample_size = self._shared_trees, self._grown["sample_size"][0].as_py()
+        shared = self._shared_scorer
 
         @F.arrow_udf("double")
         def anomaly_score(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-            forest = [trees.Tree(*arrays) for arrays in shared.value]
+            scorer = pickle.loads(shared.value)
             for columns in batches:
                 columns = columns if isinstance(columns, tuple) else (columns,)
                 matrix = np.column_stack([c.to_numpy(zero_copy_only=False) for c in columns])
-                yield pa.array(trees.anomaly_scores(matrix, forest, sample_size))
+                yield pa.array(scorer(matrix))
 
         return anomaly_score(*[F.expr(f"double({name})") for name in self.features])
 
     @cached_property
-    def _shared_trees(self) -> Broadcast:
+    def _shared_scorer(self) -> Broadcast:
         arrays = [[cell.values.to_numpy() for cell in self._grown[f]] for f in trees.Tree._fields]
-        return self.spark.sparkContext.broadcast(list(zip(*arrays, strict=True)))
+        forest = [trees.Tree(*fields) for fields in zip(*arrays, strict=True)]
+        return self.spark.sparkContext.broadcast(cloudpickle.dumps(trees.Scorer(forest, len(self.features))))
 
 
 def _distinct_points(rows: DataFrame, features: Sequence[str], unique_by: Sequence[str], seed: int) -> DataFrame:
     """Feature vectors with a hash to be sampled by. Rows that would share it are counted as ``copies``."""
     distinct = rows.withColumn("count", F.lit(1)) if unique_by else rows.groupBy(*features).count()
     return distinct.select(
-        F.array(*features).cast("array<double>").alias("point"),
+        *[F.expr(f"double({name}) AS {name}") for name in features],
         surrogate_key(f"{seed}L", *(unique_by or features)).alias("identity"),
         F.expr("count AS copies"),
     )
@@ -144,12 +148,12 @@ def _grove_pools(points: DataFrame, row_count: int, groves: int, settings: Fores
 
 def _grove_grower(features: Sequence[str], settings: ForestSettings, sample_size: int):
     """The task that grows a grove's trees, each on its own draw from the grove's pool."""
-    width, tree_count, per_grove = len(features), settings.trees, _TREES_PER_GROVE
+    tree_count, per_grove = settings.trees, _TREES_PER_GROVE
     seed = settings.seed % 2**64
 
     def grow_grove(pool: pa.Table) -> pa.Table:
         first_tree = pool["grove"][0].as_py() * per_grove
-        points = pool["point"].combine_chunks().flatten().to_numpy().reshape(-1, width)
+        points = np.column_stack([pool[name].to_numpy() for name in features])
         in_order = np.argsort(pool["identity"].to_numpy())
         members = np.repeat(in_order, pool["copies"].to_numpy()[in_order])
         numbers = range(first_tree, min(first_tree + per_grove, tree_count))
@@ -161,7 +165,6 @@ def _grove_grower(features: Sequence[str], settings: ForestSettings, sample_size
         return pa.table(
             {
                 "tree_no": pa.array(numbers, pa.int32()),
-                "sample_size": pa.array([sample_size] * len(numbers), pa.int32()),
                 **{field: [getattr(tree, field) for tree in grown] for field in trees.Tree._fields},
             }
         )

@@ -1,6 +1,7 @@
-"""The NumPy work inside one task of an isolation forest: grow a tree, walk rows through trees.
+"""The NumPy work inside one task of an isolation forest: grow a tree, find the leaves of rows.
 
-After Liu, Ting and Zhou, "Isolation Forest", ICDM 2008.
+After Liu, Ting and Zhou, "Isolation Forest", ICDM 2008. Leaves are found with bit masks, as in
+Lucchese et al., "QuickScorer", SIGIR 2015.
 """
 
 from collections.abc import Sequence
@@ -8,19 +9,23 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Rows walked at a time; they and the working arrays stay in the processor's cache.
-_BLOCK_ROWS = 5000
+# So many rows and trees are scored at a time that the working arrays stay in the processor's cache.
+_BLOCK_ROWS = 2000
+_TREES_PER_INDEX = 30
+# The indexed leaves of a tree are the bits of one word.
+_INDEXED_LEAVES = 64
 
 
 class Tree(NamedTuple):
-    """Nodes in breadth-first order. A row above a node's cut moves to ``left + 1``.
+    """Nodes in breadth-first order, each with the ``size`` of its share of the sample.
 
-    A leaf has an infinite cut and is its own ``left``, so rows that reach it stay there.
+    A row above a node's cut moves to ``left + 1``. A leaf has an infinite cut and is its own ``left``.
     """
 
     feature: np.ndarray
     cut: np.ndarray
     left: np.ndarray
+    size: np.ndarray
     path_length: np.ndarray
 
 
@@ -57,8 +62,7 @@ def grow(sample: np.ndarray, random: np.random.Generator) -> Tree:
         cut = np.clip(low * (1 - share) + high * share, low, np.nextafter(high, low))
         child = 2 * (np.cumsum(splits) - 1)
         left = first_node + np.where(splits, len(sizes) + child, nodes)
-        path_length = depth + expected_path_length(sizes)
-        levels.append((feature, np.where(splits, cut, np.inf), left, path_length))
+        levels.append((feature, np.where(splits, cut, np.inf), left, sizes, depth + expected_path_length(sizes)))
 
         node_of_row = np.repeat(nodes, sizes)
         moving = np.flatnonzero(splits[node_of_row])
@@ -70,21 +74,87 @@ def grow(sample: np.ndarray, random: np.random.Generator) -> Tree:
     return Tree(*(np.concatenate(arrays) for arrays in zip(*levels, strict=True)))
 
 
-def anomaly_scores(rows: np.ndarray, forest: Sequence[Tree], sample_size: int) -> np.ndarray:
-    """Scores between 0 and 1 for a rows-by-features matrix; easily isolated rows score high."""
-    if sample_size < 2:
-        return np.full(len(rows), 0.5)
-    lengths = np.zeros(len(rows))
-    for start in range(0, len(rows), _BLOCK_ROWS):
-        block = np.ascontiguousarray(rows[start : start + _BLOCK_ROWS])
-        cells, row_start = block.ravel(), np.arange(len(block)) * block.shape[1]
-        for tree in forest:
-            node = tree.left[0] + (block[:, tree.feature[0]] > tree.cut[0])
-            for _ in range(depth_limit(sample_size) - 1):
-                cell = tree.feature.take(node, mode="wrap")
-                cell += row_start
-                above = cells.take(cell, mode="wrap") > tree.cut.take(node, mode="wrap")
-                node = tree.left.take(node, mode="wrap")
-                node += above
-            lengths[start : start + _BLOCK_ROWS] += tree.path_length.take(node, mode="wrap")
-    return np.exp2(-lengths / (len(forest) * expected_path_length(sample_size)))
+class Scorer:
+    """The anomaly score of a forest over ``width`` features, for one batch of rows at a time."""
+
+    def __init__(self, forest: Sequence[Tree], width: int) -> None:
+        starts = range(0, len(forest), _TREES_PER_INDEX)
+        self._indexes = [_LeafIndex(forest[start : start + _TREES_PER_INDEX], width) for start in starts]
+        self._expected_total = len(forest) * expected_path_length(forest[0].size[0])
+
+    def __call__(self, rows: np.ndarray) -> np.ndarray:
+        """Scores between 0 and 1 for a rows-by-features matrix; easily isolated rows score high."""
+        if self._expected_total == 0:
+            return np.full(len(rows), 0.5)
+        distinct = [np.unique(column, return_inverse=True) for column in rows.T]
+        total = np.zeros(len(rows))
+        for index in self._indexes:
+            intervals = np.stack(
+                [edges.searchsorted(values)[at] for edges, (values, at) in zip(index.edges, distinct, strict=True)]
+            )
+            for start in range(0, len(rows), _BLOCK_ROWS):
+                block = slice(start, start + _BLOCK_ROWS)
+                total[block] += index.path_lengths(rows[block], intervals[:, block]).sum(axis=1)
+        return np.exp2(-total / self._expected_total)
+
+
+class _LeafIndex:
+    """A few trees, arranged so that nine rows in ten find their leaf without walking down to it.
+
+    For each feature, a table tells as a bit mask which of a tree's fullest leaves a value can lie
+    in. A row's masks have one bit in common, or none if its leaf is a rarer one, to which it walks.
+    """
+
+    def __init__(self, forest: Sequence[Tree], width: int) -> None:
+        self._roots = np.cumsum([0, *[len(tree.cut) for tree in forest[:-1]]])
+        renumbered = [tree._replace(left=tree.left + root) for tree, root in zip(forest, self._roots, strict=True)]
+        self._nodes = Tree(*map(np.concatenate, zip(*renumbered, strict=True)))
+
+        fullest = [_fullest_leaves(tree) for tree in forest]
+        tree_no = np.repeat(np.arange(len(forest)), [len(leaves) for leaves in fullest])
+        bit_no = np.concatenate([np.arange(len(leaves), dtype=np.uint64) for leaves in fullest])
+        leaves = np.concatenate(fullest) + self._roots[tree_no]
+        self._leaf_lengths = np.zeros((len(forest), _INDEXED_LEAVES))
+        self._leaf_lengths[tree_no, bit_no] = self._nodes.path_length[leaves]
+
+        self.edges, self._masks = [], []
+        for bounds in self._bounds(width)[leaves].transpose(1, 2, 0):
+            edges = np.unique(bounds)
+            switches = np.zeros((len(edges) + 1, len(forest)), dtype=np.uint64)
+            np.bitwise_xor.at(switches, (edges.searchsorted(bounds) + 1, tree_no), 1 << bit_no)
+            self.edges.append(edges)
+            self._masks.append(np.bitwise_xor.accumulate(switches))
+
+    def path_lengths(self, rows: np.ndarray, intervals: np.ndarray) -> np.ndarray:
+        """Rows by trees. ``intervals`` holds, features by rows, how many ``edges`` lie below each value."""
+        common = np.full((len(rows), len(self._roots)), ~np.uint64(0))
+        for masks, interval in zip(self._masks, intervals, strict=True):
+            common &= masks.take(interval, axis=0, mode="clip")
+        bit_no = np.bitwise_count(common - 1)
+        lengths = self._leaf_lengths.take(bit_no + _INDEXED_LEAVES * np.arange(len(self._roots)), mode="clip")
+        row_no, tree_no = np.divmod(np.flatnonzero(common == 0), len(self._roots))
+        lengths[row_no, tree_no] = self._walk(rows, row_no, self._roots[tree_no])
+        return lengths
+
+    def _walk(self, rows: np.ndarray, row_no: np.ndarray, node: np.ndarray) -> np.ndarray:
+        nodes, row_start = self._nodes, row_no * rows.shape[1]
+        for _ in range(depth_limit(nodes.size[0])):
+            value = rows.take(row_start + nodes.feature.take(node, mode="clip"), mode="clip")
+            node = nodes.left.take(node, mode="clip") + (value > nodes.cut.take(node, mode="clip"))
+        return nodes.path_length[node]
+
+    def _bounds(self, width: int) -> np.ndarray:
+        """Per node and feature, the two bounds of the rows that reach it: ``low < value <= high``."""
+        nodes, level = self._nodes, self._roots
+        bounds = np.tile([-np.inf, np.inf], (len(nodes.cut), width, 1))
+        while len(parents := level[np.isfinite(nodes.cut[level])]):
+            left, feature = nodes.left[parents], nodes.feature[parents]
+            bounds[left] = bounds[left + 1] = bounds[parents]
+            bounds[left, feature, 1] = bounds[left + 1, feature, 0] = nodes.cut[parents]
+            level = np.concatenate([left, left + 1])
+        return bounds
+
+
+def _fullest_leaves(tree: Tree) -> np.ndarray:
+    leaves = np.flatnonzero(np.isinf(tree.cut))
+    return leaves[np.argsort(-tree.size[leaves], kind="stable")[:_INDEXED_LEAVES]]

@@ -41,7 +41,22 @@ def test_a_tree_isolates_its_sample_and_scores_follow_the_published_formula():
             assert depth == 8 or len(np.unique(sample[members], axis=0)) == 1
             lengths[members] += depth + trees.expected_path_length(len(members))
     average = 2 * (np.log(199) + np.euler_gamma) - 2 * 199 / 200
-    assert trees.anomaly_scores(sample, forest, 200) == pytest.approx(2 ** (-lengths / 5 / average))
+    assert trees.Scorer(forest, 3)(sample) == pytest.approx(2 ** (-lengths / 5 / average))
+
+
+def test_indexed_scores_equal_a_walk_through_every_tree_and_ignore_the_batch():
+    random = np.random.default_rng(3)
+    rows = np.column_stack([random.uniform(size=2500), random.lognormal(0, 2, 2500), random.integers(0, 3, 2500)])
+    forest = [trees.grow(random.choice(rows, 1024, replace=False), random) for _ in range(35)]
+    assert max(np.isinf(tree.cut).sum() for tree in forest) > 64
+    on_a_cut = np.repeat(forest[0].cut[np.isfinite(forest[0].cut), None], 3, axis=1)
+    probes = np.vstack([rows, on_a_cut, [[-1e300] * 3, [1e300] * 3]])
+
+    lengths = np.mean([[tree.path_length[leaf_of(tree, probe)[0]] for probe in probes] for tree in forest], axis=0)
+    scorer = trees.Scorer(forest, 3)
+    scores = scorer(probes)
+    assert scores == pytest.approx(2 ** (-lengths / trees.expected_path_length(1024)), rel=1e-12)
+    assert [scorer(probe[None])[0] for probe in probes[-50:]] == list(scores[-50:])
 
 
 def textbook_path_lengths(sample: np.ndarray, probes: np.ndarray, random: np.random.Generator, depth: int = 0):
@@ -79,7 +94,7 @@ def test_a_saved_forest_scores_as_before(spark, store, points):
     rows = frame(spark, points[:30])
     model = IsolationForest.fit(rows, FEATURES, SMALL)
     saved = store.replace("ml/forest", model.to_frame())
-    assert rows_of(saved, "tree_no", "sample_size") == [(n, 30) for n in range(40)]
+    assert rows_of(saved.selectExpr("tree_no", "size[0]")) == [(n, 30) for n in range(40)]
     assert rows_of(IsolationForest.from_frame(saved).score(rows)) == rows_of(model.score(rows))
 
 
