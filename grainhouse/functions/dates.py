@@ -1,30 +1,60 @@
 """Time zones, "no date" placeholders and date keys."""
 
-from datetime import timedelta
+from bisect import bisect_left
+from datetime import UTC, date, datetime, time, timedelta
+from functools import cache
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from grainhouse.settings import Settings
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_SECONDS_PER_DAY = 86_400
+# Twenty years of clock changes. Looking through more would be slower than Spark's own conversion.
+_MAX_OFFSET_PERIODS = 41
 
 
 def _first_real_moment(settings: Settings) -> str:
     return f"TIMESTAMP_NTZ '{settings.epoch_cutoff + timedelta(days=1)} 00:00:00'"
 
 
-def _utc_to_wall_time(timestamp: str, zone: str) -> str:
-    # Equal to convert_timezone('UTC', zone, timestamp), which parses both zone names again for every
-    # row and takes over twice as long. Nothing is cast to an instant, so the session's zone plays no part.
-    seconds = f"bigint(CAST({timestamp} - {_EPOCH} AS INTERVAL SECOND))"
-    offset = f"unix_seconds(from_utc_timestamp(timestamp_seconds({seconds}), '{zone}')) - {seconds}"
-    return f"{timestamp} + CAST({offset} AS INTERVAL SECOND)"
+@cache
+def _offset_periods(zone: str, first: date, last: date) -> tuple[tuple[datetime, int], ...]:
+    """The stretches between a zone's clock changes: when each ends in UTC, and its offset in seconds."""
+    origin, rules = datetime.combine(first, time()), ZoneInfo(zone)
+
+    def offset(second: int) -> int:
+        instant = origin.replace(tzinfo=UTC) + timedelta(seconds=second)
+        return int(instant.astimezone(rules).utcoffset().total_seconds())
+
+    end = ((last - first).days + 1) * _SECONDS_PER_DAY
+    changes = []
+    for midnight in range(0, end, _SECONDS_PER_DAY):
+        if (before := offset(midnight)) != offset(midnight + _SECONDS_PER_DAY):
+            day = range(midnight, midnight + _SECONDS_PER_DAY)
+            changes.append(midnight + bisect_left(day, True, key=lambda second, old=before: offset(second) != old))
+    return tuple((origin + timedelta(seconds=second), offset(second - 1)) for second in (*changes, end))
+
+
+def _utc_to_wall_time(timestamp: str, settings: Settings) -> str:
+    """Equal to ``convert_timezone``, which parses both zone names again for every row.
+
+    Within the calendar, where nearly all rows lie, a few comparisons find the offset instead.
+    """
+    converted = f"convert_timezone('UTC', '{settings.reporting_zone}', {timestamp})"
+    periods = _offset_periods(settings.reporting_zone, settings.calendar_start, settings.calendar_end)
+    if len(periods) > _MAX_OFFSET_PERIODS:
+        return converted
+    offsets = " ".join(f"WHEN {timestamp} < TIMESTAMP_NTZ '{end}' THEN {seconds}" for end, seconds in periods)
+    first, end = f"TIMESTAMP_NTZ '{settings.calendar_start}'", f"TIMESTAMP_NTZ '{periods[-1][0]}'"
+    shifted = f"{timestamp} + CAST(CASE {offsets} END AS INTERVAL SECOND)"
+    return f"if({timestamp} >= {first} AND {timestamp} < {end}, {shifted}, {converted})"
 
 
 def utc_to_reporting_zone(timestamp: str, settings: Settings) -> Column:
     """The wall time in the reporting zone at a UTC timestamp."""
-    return F.expr(_utc_to_wall_time(timestamp, settings.reporting_zone))
+    return F.expr(_utc_to_wall_time(timestamp, settings))
 
 
 def reporting_time(timestamp: str, stores_utc: str, settings: Settings) -> Column:
@@ -33,11 +63,11 @@ def reporting_time(timestamp: str, stores_utc: str, settings: Settings) -> Colum
     Only sources that store UTC are converted. The others, and those of unknown kind, already hold
     local time, and converting them would shift their rows across midnight and month end.
     """
-    zone, first = settings.reporting_zone, _first_real_moment(settings)
+    first = _first_real_moment(settings)
     return F.expr(f"""
         CASE WHEN {stores_utc} = 1 THEN
-                 CASE WHEN {timestamp} >= convert_timezone('{zone}', 'UTC', {first})
-                      THEN {_utc_to_wall_time(timestamp, zone)} END
+                 CASE WHEN {timestamp} >= convert_timezone('{settings.reporting_zone}', 'UTC', {first})
+                      THEN {_utc_to_wall_time(timestamp, settings)} END
              WHEN {timestamp} >= {first} THEN {timestamp}
         END""")
 
@@ -49,10 +79,8 @@ def null_if_epoch(timestamp: str, settings: Settings) -> Column:
 
 def date_key(moment: str, settings: Settings) -> Column:
     """YYYYMMDD of a date or timestamp; null for null and for "no date" placeholders."""
-    day = f"CAST({moment} AS DATE)"
-    return F.expr(f"""
-        CASE WHEN {day} > DATE '{settings.epoch_cutoff}'
-             THEN year({day}) * 10000 + month({day}) * 100 + day({day}) END""")
+    day = f"date(if({moment} >= {_first_real_moment(settings)}, {moment}, NULL))"
+    return F.expr(f"year({day}) * 10000 + month({day}) * 100 + day({day})")
 
 
 def key_date(key: str) -> Column:

@@ -13,7 +13,7 @@ class Settings:
     """The rules that all models of one warehouse share.
 
     Attributes:
-        reporting_zone: Zone whose wall time the warehouse reports in.
+        reporting_zone: IANA name of the zone whose wall time the warehouse reports in.
         epoch_cutoff: Dates through this one are a source's way of writing "no date". It lies a
             day after the epoch because zone conversion moves midnight.
         unknown_key: Key of each dimension's unknown member. Negative, unlike all real keys.

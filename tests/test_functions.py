@@ -27,6 +27,16 @@ def test_reporting_time_follows_every_clock_change(spark, zone):
     assert evaluate(spark, converted, "t timestamp_ntz", zip(stored)) == expected
 
 
+@pytest.mark.parametrize("calendar_start", [date(2024, 3, 31), date(1990, 1, 1)])
+def test_reporting_time_is_exact_at_a_clock_change_and_beyond_the_calendar(spark, calendar_start):
+    edges = [datetime(2024, 3, 31), datetime(2024, 3, 31, 1), datetime(2024, 10, 27, 1), datetime(2024, 10, 28)]
+    stored = [edge + timedelta(microseconds=n) for edge in edges for n in (-1, 0, 1)]
+    stored += [datetime(1985, 7, 1), datetime(2031, 7, 1)]
+    expected = [t.replace(tzinfo=UTC).astimezone(ZoneInfo("Europe/Oslo")).replace(tzinfo=None) for t in stored]
+    converted = fn.reporting_time("t", "1", Settings(calendar_start=calendar_start, calendar_end=date(2024, 10, 27)))
+    assert evaluate(spark, converted, "t timestamp_ntz", zip(stored)) == expected
+
+
 def test_only_utc_sources_are_converted_and_the_cutoff_applies_afterwards(spark):
     late_on_cutoff_day, summer = datetime(1970, 1, 2, 23), datetime(2024, 7, 1, 23)
     rows = [(summer, 1), (summer, 0), (summer, None), (late_on_cutoff_day, 1), (late_on_cutoff_day, 0), (None, 1)]
