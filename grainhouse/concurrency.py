@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_MAX_THREADS = 12
+
 
 def start(spark: SparkSession, action: Callable[[], Result]) -> Future[Result]:
     """Begin an action in a thread that inherits the caller's job group and scheduler pool."""
@@ -28,10 +30,11 @@ def results(futures: Iterable[Future[Result]]) -> list[Result]:
 
 
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
-    """Run a handful of actions side by side and return their results in order."""
-    return results(start(spark, action) for action in actions)
+    """Run actions side by side and return their results in order."""
+    with ThreadPoolExecutor(_MAX_THREADS) as pool:
+        return results(pool.submit(inheritable_thread_target(spark)(action)) for action in actions)
 
 
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run an action for each of a handful of items side by side and return the results in order."""
+    """Run an action for each item side by side and return the results in order."""
     return run_concurrently(spark, *[partial(action, item) for item in items])

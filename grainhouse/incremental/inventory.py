@@ -16,13 +16,12 @@ from grainhouse.models.lineage import INVENTORY_FACT
 from grainhouse.models.warehouse import Source, Warehouse
 from grainhouse.operators.grouping import greatest_per_key
 from grainhouse.sources.literals import literal_frame
-from grainhouse.sources.schemas import ITEM_CHANGES
+from grainhouse.sources.schemas import INVENTORY, ITEM_CHANGES
 from grainhouse.sources.store import PART, Snapshot, TableStore
 
 STORED_FACT = f"marts/{INVENTORY_FACT}"
 LOAD_LOG = "meta/inventory_loads"
 
-_EXTRACT = "inventory_cost_txn"
 _LOAD_LOG_SCHEMA = "load_no int, extract_date date, row_count bigint"
 _RESOLVED = "resolved"
 
@@ -36,7 +35,7 @@ class InventoryLoader:
 
     def __init__(self, warehouse: Warehouse, store: TableStore) -> None:
         self._warehouse, self._store = warehouse, store
-        self._delivered: dict[date, int] = dict(warehouse[_EXTRACT].groupBy("extract_date").count().collect())
+        self._delivered: dict[date, int] = dict(warehouse[INVENTORY].groupBy("extract_date").count().collect())
         if None in self._delivered:
             raise DataQualityError("Rows without an extract_date cannot be loaded incrementally.")
 
@@ -57,6 +56,13 @@ class InventoryLoader:
             self._store.publish(draft, replacing=unlogged)
         return load_no
 
+    def reconcile(self) -> None:
+        """Fail unless the stored fact has as many rows as the extracts, those since archived included."""
+        extracts = {entry.extract_date: entry.row_count for entry in self._log()} | self._delivered
+        stored, expected = self._store.read(STORED_FACT).count(), sum(extracts.values())
+        if stored != expected:
+            raise DataQualityError(f"{INVENTORY_FACT} has {stored} rows but its extracts have {expected}.")
+
     def _log(self) -> list[Row]:
         """The entries so far. After a full rebuild they no longer describe the fact, and loading starts over."""
         logged = set(self._store.parts(LOAD_LOG))
@@ -68,8 +74,8 @@ class InventoryLoader:
         store, first, last = self._store, min(pending), max(pending)
         skipped = [day for day in self._delivered if first < day < last and day not in pending]
         day = F.col("extract_date")
-        new_rows = self._warehouse[_EXTRACT].where(day.between(first, last) & ~day.isin(skipped))
-        fact_rows = self._warehouse.with_tables({_EXTRACT: new_rows}).derive(INVENTORY_FACT)
+        new_rows = self._warehouse[INVENTORY].where(day.between(first, last) & ~day.isin(skipped))
+        fact_rows = self._warehouse.with_tables({INVENTORY: new_rows}).derive(INVENTORY_FACT)
         entries = literal_frame(store.spark, [(load_no, *entry) for entry in pending.items()], _LOAD_LOG_SCHEMA)
         fact, log = run_concurrently(
             store.spark,
@@ -95,9 +101,9 @@ def inventory_incremental_load(
 ) -> DataFrame:
     """Bring the stored inventory fact up to date load by load, with the result of a full rebuild.
 
-    There is a load through each of the ``cut_offs`` and one for the rest, which is then run again
-    to reconcile the log with the source. Rows go by the date of their extract, so late ones are never
-    missed. ``meta/inventory_loads`` records each load's extract dates and row counts.
+    There is a load through each of the ``cut_offs`` and one for the rest. That one is run again, to
+    no effect, and the stored rows are reconciled with the source. Rows go by the date of their extract,
+    so late ones are never missed. ``meta/inventory_loads`` records each load's dates and row counts.
     """
     warehouse, store = Warehouse.open(spark, source), TableStore(spark, output_dir)
     loader = InventoryLoader(warehouse, store)
@@ -106,6 +112,7 @@ def inventory_incremental_load(
     loader.load()
     if not store.exists(STORED_FACT):
         return store.replace(STORED_FACT, warehouse.derive(INVENTORY_FACT).withColumn("load_no", F.lit(0)).limit(0))
+    loader.reconcile()
     return store.read(STORED_FACT)
 
 

@@ -11,9 +11,9 @@ from grainhouse.incremental.merge import merge
 from grainhouse.models import dimensions, staging
 from grainhouse.models.warehouse import Source, Warehouse
 from grainhouse.operators.asof import value_as_of
-from grainhouse.operators.grouping import greatest_per_key
+from grainhouse.operators.grouping import greatest_per_key, split_large_groups
 from grainhouse.operators.joins import lookup
-from grainhouse.operators.ordered import SLICE, cut_into_slices, scan_slices
+from grainhouse.operators.ordered import cut_into_slices, scan_slices
 from grainhouse.sources.schemas import ITEM_CHANGES
 from grainhouse.sources.scratch import materialise
 from grainhouse.sources.store import TableStore
@@ -86,14 +86,20 @@ def cost_states(changes: DataFrame, item_master: DataFrame | None = None) -> Dat
 def cost_versions(states: DataFrame) -> DataFrame:
     """Turn :func:`cost_states`, one per item and moment, into versions without gaps or overlaps.
 
-    A save that leaves the cost as it was opens no version. An item's saves are spread over tasks,
-    so one that is saved incessantly holds nothing up.
+    A save that leaves the cost as it was opens no version. The saves of an item that is saved
+    incessantly are spread over tasks, so it holds nothing up.
     """
-    sliced = cut_into_slices(states.drop("change_id"), ["item_code"], "valid_from")
+    few_saves, many_saves = split_large_groups(states.drop("change_id"), "item_code")
+    if many_saves is None:
+        return _versions(few_saves)
+    return _versions(few_saves).unionByName(_versions(cut_into_slices(many_saves, ["item_code"], "valid_from")))
+
+
+def _versions(states: DataFrame) -> DataFrame:
     opening = (
-        scan_slices(sliced, ["item_code"], "valid_from", previous=["standard_cost"])
+        scan_slices(states, ["item_code"], "valid_from", previous=["standard_cost"])
         .where("standard_cost_previous IS NULL OR NOT (standard_cost <=> standard_cost_previous.value)")
-        .selectExpr("item_code", "valid_from", "standard_cost", SLICE, "1 AS versions")
+        .withColumn("versions", F.lit(1))
     )
     return scan_slices(opening, ["item_code"], "valid_from", sums=["versions"], following=["valid_from"]).select(
         "item_code",

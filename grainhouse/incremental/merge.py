@@ -48,7 +48,8 @@ def merge(
     candidates, touched = incoming.withColumn(PART, part), []
     if store.parts(table):
         key = F.struct(*keys).alias("_key")
-        holders = store.read(table, with_part=True).select(key, PART).join(incoming.select(key), "_key", "left_semi")
+        stored = store.read(table, with_part=True).select(key, PART)
+        holders = stored.join(incoming.select(key).distinct(), "_key", "left_semi")
         touched = part_names(holders.select(PART).unionByName(candidates.select(PART)))
         if not touched:
             return

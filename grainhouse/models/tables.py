@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from grainhouse.errors import DataQualityError
 from grainhouse.models.lineage import INVENTORY_FACT, LABOUR_FACT, ORDER_FACT, VARIANCE_FACT
 from grainhouse.models.warehouse import Source, Warehouse
+from grainhouse.operators.grouping import row_counts
 from grainhouse.sources.store import TableStore
 
 
@@ -80,7 +81,7 @@ def fct_inventory_transaction_cost(
     warehouse, store = Warehouse.open(spark, source), TableStore(spark, output_dir)
     draft = store.draft(f"marts/{INVENTORY_FACT}", warehouse.derive(INVENTORY_FACT))
     fact = store.read(draft)
-    fact_rows, source_rows = fact.count(), warehouse["inventory_cost_txn"].count()
+    fact_rows, source_rows = row_counts({"fact": fact, "source": warehouse["inventory_cost_txn"]}).values()
     if fact_rows != source_rows:
         raise DataQualityError(f"{INVENTORY_FACT} has {fact_rows} rows but its source has {source_rows}.")
     store.publish(draft)

@@ -7,9 +7,9 @@ from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grainhouse.concurrency import map_concurrently
 from grainhouse.errors import MissingInputError
 from grainhouse.models.lineage import INVENTORY_FACT, MARTS, MODELS
+from grainhouse.operators.grouping import row_counts
 from grainhouse.settings import Settings
 from grainhouse.sources import extracts
 from grainhouse.sources.literals import literal_frame
@@ -113,8 +113,7 @@ class Warehouse:
 
     def row_counts(self, names: Sequence[str]) -> dict[str, int]:
         """The number of rows of each table."""
-        counts = map_concurrently(self.spark, lambda name: self[name].count(), names)
-        return dict(zip(names, counts, strict=True))
+        return row_counts({name: self[name] for name in names})
 
     def create_views(self) -> None:
         """Offer every model to ``spark.sql`` under its name."""

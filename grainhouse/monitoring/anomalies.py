@@ -15,13 +15,15 @@ from grainhouse.monitoring.prices import ALERT_BUDGET
 from grainhouse.operators.forest import ForestSettings, IsolationForest
 from grainhouse.operators.quantiles import overall_quantile
 from grainhouse.sources.scratch import materialise
-from grainhouse.sources.store import TableStore
+from grainhouse.sources.store import PART, TableStore
 
 SCORED_TRANSACTIONS = "monitoring/scored_transactions"
 DETECTION_SUMMARY = "monitoring/detection_summary"
 
 # The share of rows assumed to be faulty.
 CONTAMINATION = 0.002
+# A row that scores less takes more cuts to isolate than an average row of a random tree.
+_UNUSUAL_SCORE = 0.5
 
 
 def with_score(rows: DataFrame, model: IsolationForest | None) -> DataFrame:
@@ -62,6 +64,23 @@ def top_alerts(scored: DataFrame, budget: int) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*ranking)).alias("alert_rank"), "*")
 
 
+def _store_with_flags(scored: DataFrame, store: TableStore, contamination: float) -> float | None:
+    """Store scored rows with ``is_flagged``, and return the threshold.
+
+    That is known only once all rows are scored. They are written unflagged, the ordinary apart from
+    the few unusual ones, and only the parts that reach the threshold are written again.
+    """
+    part = F.expr(f"if(anomaly_score < {_UNUSUAL_SCORE}, 'ordinary', 'unusual')")
+    unflagged = store.draft(SCORED_TRANSACTIONS, scored.withColumns({"is_flagged": F.lit(0), PART: part}))
+    rows = store.read(unflagged, with_part=True)
+    threshold = score_threshold(rows, contamination)
+    if threshold is not None and threshold >= _UNUSUAL_SCORE:
+        rows = rows.where(f"{PART} = 'unusual'")
+    flagged = rows.withColumn("is_flagged", flag(at_or_above("anomaly_score", threshold)))
+    store.publish(unflagged, store.draft(SCORED_TRANSACTIONS, flagged))
+    return threshold
+
+
 def anomaly_detection(
     spark: SparkSession,
     source: Source,
@@ -81,11 +100,10 @@ def anomaly_detection(
         forest: Its size and seed.
     """
     kept = [*FEATURES, "company_key", "item_code", "txn_timestamp", "defect_type", "anomaly_score"]
-    scored = materialise(score_transactions(spark, source, forest, features).select(*kept))
-    threshold = score_threshold(scored, contamination)
     store = TableStore(spark, output_dir)
-    flagged = scored.withColumn("is_flagged", flag(at_or_above("anomaly_score", threshold)))
-    stored = store.replace(SCORED_TRANSACTIONS, flagged)
+    scored = score_transactions(spark, source, forest, features).select(*kept)
+    threshold = _store_with_flags(scored, store, contamination)
+    stored = store.read(SCORED_TRANSACTIONS)
     summary = stored.agg(
         F.expr("count(*) AS rows_scored"),
         F.expr("count_if(is_flagged = 1) AS rows_flagged"),

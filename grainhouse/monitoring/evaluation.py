@@ -40,7 +40,7 @@ def detection_evaluation(
         spark,
         lambda: with_rule_flags(scored, warehouse.settings.max_quantity),
         lambda: score_threshold(scored, contamination),
-        lambda: metrics.pr_curves(scored, "anomaly_score", TARGETS),
+        lambda: metrics.pr_steps(scored, "anomaly_score", TARGETS),
     )
     detectors = {
         "quantity_rule_": "by_quantity = 1",
@@ -109,7 +109,7 @@ def forest_operating_points(
     assumed, tuned, (rows_scored, positives) = run_concurrently(
         spark,
         lambda: score_threshold(scored, contamination),
-        lambda: metrics.best_f1_threshold(metrics.pr_curves(scored, "anomaly_score", targets(CONTEXTUAL_PRICE))),
+        lambda: metrics.best_f1_threshold(metrics.pr_steps(scored, "anomaly_score", targets(CONTEXTUAL_PRICE))),
         lambda: scored.selectExpr("count(*)", f"count_if({positive})").first(),
     )
 

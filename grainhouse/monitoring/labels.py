@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from grainhouse.functions import flag, rounded, trimmed
 from grainhouse.models.warehouse import Source, Warehouse
 from grainhouse.monitoring.features import FEATURES, LEAKY_COLUMNS, contextual_features
-from grainhouse.monitoring.metrics import AVERAGE_PRECISION, pr_curves
-from grainhouse.operators.joins import lookup_nulls_alike, union_all
+from grainhouse.monitoring.metrics import AVERAGE_PRECISION, pr_steps
 from grainhouse.operators.grouping import least_per_key
+from grainhouse.operators.joins import lookup_nulls_alike, union_all
 from grainhouse.operators.quantiles import exact_quantile
 from grainhouse.sources.literals import literal_frame
 from grainhouse.sources.schemas import INVENTORY_CODES
@@ -90,21 +90,25 @@ def feature_leakage_audit(spark: SparkSession, source: Source) -> DataFrame:
     columns = [*FEATURES, *LEAKY_COLUMNS]
     sought = targets(CORRUPT_QUANTITY, CONTEXTUAL_PRICE)
     scores = (
-        labelled_transactions(spark, warehouse)
+        materialise(labelled_transactions(spark, warehouse).select(*FEATURES, "defect_type"))
         .withColumn("amount_if_recomputed", rounded("quantity * unit_cost", 2))
         # Inverted, so that here too a higher value is more suspect.
         .withColumn("is_quantity_reliable", flag(f"quantity > {warehouse.settings.max_quantity}"))
-        .unpivot("defect_type", [F.expr(f"double({name}) AS {name}") for name in columns], "feature", "value")
+        .selectExpr("defect_type", f"posexplode(array({', '.join(columns)})) AS (column_no, value)")
         .withColumn("score", rounded("abs(value)", 4))
     )
-    curves = pr_curves(scores, "score", sought, keys=["feature"]).where("gained > 0")
-    even_without_positives = literal_frame(
+    measured = (
+        pr_steps(scores, "score", sought, keys=["column_no"])
+        .groupBy("column_no", "target")
+        .agg(F.expr("max(positives) AS positives"), F.expr(f"{AVERAGE_PRECISION} AS average_precision"))
+    )
+    audited = literal_frame(
         spark,
-        [(name, target, 0) for name in columns for target in sought],
-        "feature string, target string, positives bigint",
+        [(number, name, target, int(name in LEAKY_COLUMNS)) for number, name in enumerate(columns) for target in sought],
+        "column_no int, feature string, target string, is_excluded int",
     )
     return (
-        union_all([curves, even_without_positives], fill_missing=True)
-        .groupBy("feature", "target", flag(f"feature IN {LEAKY_COLUMNS}").alias("is_excluded"))
-        .agg(F.expr("max(positives) AS positives"), F.expr(f"{AVERAGE_PRECISION} AS average_precision"))
+        audited.join(measured, ["column_no", "target"], "left")
+        .select("feature", "target", "is_excluded", "positives", "average_precision")
+        .fillna(0)
     )

@@ -6,11 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grainhouse.functions import ratio_or_zero
-from grainhouse.operators.ordered import cut_into_slices, scan_slices
+from grainhouse.operators.ordered import cut_into_slices, scan_slices, with_rank_in_array
+from grainhouse.operators.quantiles import magnitude_bucket
+from grainhouse.operators.sizing import max_group_rows
+from grainhouse.sources.scratch import materialise
 
 # An aggregate over the points of one curve: each gain in recall times the precision there.
 AVERAGE_PRECISION = "coalesce(try_divide(sum(gained * precision), sum(gained)), 0D)"
 
+# Scores are broadcast for at most this many times the rows that a task may gather: 8 MB by default.
+_BROADCAST_GROUPS = 2
+# They are sent in bands about 6% wide, so that a row searches only those near its own score.
+_BAND_FINENESS = 16
+
 
 def pr_curves(rows: DataFrame, score: str, targets: Mapping[str, str], keys: Sequence[str] = ()) -> DataFrame:
     """One point per group, ``target`` and distinct score: what flagging from that ``threshold`` gives.
@@ -21,13 +29,44 @@ def pr_curves(rows: DataFrame, score: str, targets: Mapping[str, str], keys: Seq
     Args:
         targets: For each target's name, the SQL condition that its positives meet.
     """
-    hits = {name: f"hits_{number}" for number, name in enumerate(targets)}
-    counts = rows.groupBy(*keys, F.expr(f"{score} AS threshold")).agg(
+    counts = _counts_per_threshold(rows, score, targets, [*keys, F.expr(f"{score} AS _score")])
+    return _curve_points(cut_into_slices(counts.drop("_score"), keys, "threshold"), targets, keys)
+
+
+def pr_steps(rows: DataFrame, score: str, targets: Mapping[str, str], keys: Sequence[str] = ()) -> DataFrame:
+    """Enough points of :func:`pr_curves` for average precision and best F1: all that gain, and the last.
+
+    Positives are rare, so their scores are broadcast and the other rows only counted between them,
+    which spares sorting every distinct score. With too many positives, the whole curves are given.
+    ``rows`` is read twice.
+    """
+    scored = rows.withColumn("_score", F.expr(score))
+    banded = scored.withColumn("_band", F.expr(magnitude_bucket("_score", _BAND_FINENESS)))
+    band = [*keys, "_band"]
+    positives = materialise(banded.where(" OR ".join(f"({t})" for t in targets.values())).select(*band, "_score"))
+    positive_count = positives.count()
+    if positive_count > _BROADCAST_GROUPS * max_group_rows(rows.sparkSession):
+        return pr_curves(rows, score, targets, keys)
+    levels = positives.groupBy(*band).agg(F.expr("sort_array(collect_set(_score)) AS _levels"))
+    stepped = with_rank_in_array(
+        banded.join(F.broadcast(levels), band, "left"), "_step", "get(_levels, {})", "_score", positive_count
+    )
+    return _curve_points(_counts_per_threshold(stepped, "_score", targets, [*band, "_step"]), targets, keys)
+
+
+def _counts_per_threshold(
+    rows: DataFrame, score: str, targets: Mapping[str, str], grouping: Sequence[str | Column]
+) -> DataFrame:
+    return rows.groupBy(*grouping).agg(
+        F.expr(f"min({score}) AS threshold"),
         F.expr("count(*) AS scored"),
-        *[F.expr(f"count_if({targets[name]}) AS {column}") for name, column in hits.items()],
+        *[F.expr(f"count_if({condition}) AS hits_{number}") for number, condition in enumerate(targets.values())],
     )
-    sliced = cut_into_slices(counts, keys, "threshold")
-    totals = scan_slices(sliced, keys, "threshold", descending=True, sums=["scored", *hits.values()])
+
+
+def _curve_points(counts: DataFrame, targets: Mapping[str, str], keys: Sequence[str]) -> DataFrame:
+    hits = {name: f"hits_{number}" for number, name in enumerate(targets)}
+    totals = scan_slices(counts, keys, "threshold", descending=True, sums=["scored", *hits.values()])
     per_target = ", ".join(
         f"struct('{name}' AS target, {column} AS gained, {column}_running AS tp, {column}_total AS positives)"
         for name, column in hits.items()

@@ -109,7 +109,7 @@ def price_threshold_holdout(
             "defect_type",
         )
     )
-    curve = metrics.pr_curves(rows.where("period = 'TRAIN'"), "score", targets(CONTEXTUAL_PRICE))
+    curve = metrics.pr_steps(rows.where("period = 'TRAIN'"), "score", targets(CONTEXTUAL_PRICE))
     threshold = metrics.best_f1_threshold(curve)
     learned = literal_frame(spark, [(threshold, test_from)], "threshold double, trained_before date")
     TableStore(spark, output_dir).replace("ml/price_threshold", learned)

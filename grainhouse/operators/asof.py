@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from grainhouse.operators.grouping import aggregate_sorted
 from grainhouse.operators.joins import lookup
+from grainhouse.operators.ordered import with_rank_in_array
 
 VERSIONS_PER_PAGE = 1000
 
@@ -55,9 +56,5 @@ def _pages(versions: DataFrame, key: str, value: str, stride: int, page_size: in
 
 def _with_entry_at(rows: DataFrame, moment: str, max_entries: int) -> DataFrame:
     """Replace ``_entries`` by the last ``_entry`` that has started by the row's moment, if any."""
-    rows = rows.withColumn("_started", F.lit(0))
-    for bit in reversed(range(max_entries.bit_length())):
-        further = f"_started + {1 << bit}"
-        has_started = f"get(_entries, {further} - 1).since <= {moment}"
-        rows = rows.withColumn("_started", F.expr(f"if({has_started}, {further}, _started)"))
+    rows = with_rank_in_array(rows, "_started", "get(_entries, {}).since", moment, max_entries)
     return rows.withColumn("_entry", F.expr("get(_entries, _started - 1)")).drop("_entries", "_started")

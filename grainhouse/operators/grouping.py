@@ -1,36 +1,61 @@
-"""Aggregations that Spark carries out by sorting."""
+"""Counting groups, telling the large ones apart, and choosing one row of each."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from grainhouse.operators.joins import MAX_HOT_KEYS, lookup, union_all
+from grainhouse.operators.sizing import max_group_rows
+from grainhouse.sources.scratch import materialise
 
-def aggregate_sorted(frame: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """``groupBy(keys).agg(...)`` for aggregates over lists, structs or sketches.
 
-    Spark sorts for these, and its sort looks first at eight bytes of the first key, which many
-    business codes share. Leading with a hash of the keys settles nearly every comparison there.
-    """
-    return frame.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*aggregates).drop("_hash")
+def row_counts(frames: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The number of rows of each frame, from one query."""
+    tagged = union_all(frame.selectExpr(f"'{name}' AS name") for name, frame in frames.items())
+    return dict.fromkeys(frames, 0) | dict(tagged.groupBy("name").count().collect())
 
 
-def greatest_per_key(frame: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
-    """Per key, the one row that is greatest in ``precedence``, then in its other columns.
+def split_large_groups(frame: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups that one task may gather, and those of larger groups if there are any.
 
-    Null is least. Unlike a window, the aggregate thins out repeated keys before the shuffle.
+    The key must not be null.
     """
-    return _extreme_per_key(F.max, frame, keys, precedence)
+    spark = frame.sparkSession
+    large = frame.groupBy(key).count().where(f"count > {max_group_rows(spark)}").select(key)
+    first_few = large.limit(MAX_HOT_KEYS).toArrow()
+    if first_few.num_rows == 0:
+        return frame, None
+    is_complete = first_few.num_rows < MAX_HOT_KEYS
+    large = spark.createDataFrame(first_few, large.schema) if is_complete else materialise(large)
+    return lookup(frame, large, [key], "left_anti"), materialise(lookup(frame, large, [key], "left_semi"))
+
+
+def aggregate_sorted(frame: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``groupBy(keys).agg(...)`` for aggregates over lists or sketches, for which Spark sorts."""
+    return _with_key_hash(frame, keys).groupBy("_hash", *keys).agg(*aggregates).drop("_hash")
+
+
+def greatest_per_key(frame: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+    """Per key, the one row that is greatest in ``precedence``, then in its other columns. Null is least."""
+    return _first_per_key(frame, keys, precedence, F.desc)
 
 
 def least_per_key(frame: DataFrame, keys: Sequence[str], precedence: Sequence[str] = ()) -> DataFrame:
     """Per key, the one row that is least in ``precedence``, then in its other columns."""
-    return _extreme_per_key(F.min, frame, keys, precedence)
+    return _first_per_key(frame, keys, precedence, F.asc)
 
 
-def _extreme_per_key(
-    extreme: Callable[[Column], Column], frame: DataFrame, keys: Sequence[str], precedence: Sequence[str]
+def _first_per_key(
+    frame: DataFrame, keys: Sequence[str], precedence: Sequence[str], direction: Callable[[str], Column]
 ) -> DataFrame:
+    """Spark applies the limit before the shuffle too, so a task sends one row however often a key repeats."""
     others = [name for name in frame.columns if name not in (*keys, *precedence)]
-    chosen = aggregate_sorted(frame, keys, extreme(F.struct(*precedence, *others)).alias("_row"))
-    return chosen.selectExpr(*[name if name in keys else f"_row.{name}" for name in frame.columns])
+    ranking = Window.partitionBy("_hash", *keys).orderBy(*map(direction, [*precedence, *others]))
+    ranked = _with_key_hash(frame, keys).withColumn("_rank", F.row_number().over(ranking))
+    return ranked.where("_rank = 1").drop("_hash", "_rank")
+
+
+def _with_key_hash(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spark's sort looks first at eight bytes of its first column. Many codes share those, their hashes don't."""
+    return frame.withColumn("_hash", F.xxhash64(*keys))

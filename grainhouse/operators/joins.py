@@ -31,9 +31,10 @@ def lookup(
 ) -> DataFrame:
     """Join many rows to a table that has one row per key, whatever the skew. Nulls never match.
 
-    A table of checked, small size is broadcast. Otherwise both sides are shuffled, with each hot
-    key, null included, dealt over several tasks that all get a copy of its table row. Adaptive
-    execution alone is not enough: it doesn't split a join whose other side was just aggregated.
+    A table of checked, small size is broadcast. If the rows are the small side, as in one batch of a
+    stream, their keys thin out the table as it is scanned. Otherwise both sides are shuffled, with
+    each hot key, null included, dealt over several tasks that all get a copy of its table row.
+    Adaptive execution alone is not enough: it doesn't split a join whose other side was just aggregated.
 
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
@@ -42,7 +43,9 @@ def lookup(
     keys = list(keys)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    hot = None if rows.isStreaming or fits_broadcast(rows) else _hot_keys(sample_from or rows, keys)
+    if not rows.isStreaming and fits_broadcast(rows):
+        return rows.join(table.join(F.broadcast(rows.select(keys).distinct()), keys, "left_semi"), keys, how)
+    hot = None if rows.isStreaming else _hot_keys(sample_from or rows, keys)
     if hot is None:
         return rows.join(table, keys, how)
     # The partition number splits even identical rows and is the same when a task is run again.

@@ -7,9 +7,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grainhouse.operators.grouping import aggregate_sorted
+from grainhouse.operators.grouping import aggregate_sorted, split_large_groups
 from grainhouse.operators.joins import lookup, union_all
-from grainhouse.operators.quantiles import MAD_TO_SIGMA, median_and_mad_by_histograms, split_large_groups
+from grainhouse.operators.quantiles import MAD_TO_SIGMA, median_and_mad_by_histograms
 from grainhouse.sources.scratch import materialise
 
 _OUTCOME = {

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grainhouse.concurrency import run_concurrently
-from grainhouse.operators.grouping import aggregate_sorted
+from grainhouse.operators.grouping import aggregate_sorted, split_large_groups
 from grainhouse.operators.joins import lookup, union_all
 from grainhouse.operators.sizing import max_group_rows
 from grainhouse.sources.scratch import materialise
@@ -20,11 +20,17 @@ from grainhouse.sources.scratch import materialise
 # Makes the median absolute deviation of normal data equal its standard deviation.
 MAD_TO_SIGMA = 1.4826
 
-# Buckets about 0.2% wide that never fall as the value rises. ln of a double exceeds -746.
-_FIRST_BUCKET = "if(_value = 0, 0D, signum(_value) * floor((ln(abs(_value)) + 746) * 512))"
 _BUCKETS_PER_PASS = 4096
 
 
+def magnitude_bucket(value: str, fineness: int = 512) -> str:
+    """SQL for a bucket that never falls as the value rises, and spans about ``1 / fineness`` of its size.
+
+    The logarithm of a double lies between -746 and 710, which bounds the number of buckets.
+    """
+    return f"if({value} = 0, 0, int(signum({value}) * (ln(abs({value})) + 746) * {fineness}))"
+
+
 def overall_quantile(frame: DataFrame, value: str, q: float) -> float | None:
     """The exact, linearly interpolated ``q`` quantile of a column's finite values; None without any.
 
@@ -35,7 +41,7 @@ def overall_quantile(frame: DataFrame, value: str, q: float) -> float | None:
     _require_share(q)
     limit = max_group_rows(frame.sparkSession)
     values = _finite_values(frame, value)
-    candidates, bucket, position = values, _FIRST_BUCKET, None
+    candidates, bucket, position = values, magnitude_bucket("_value"), None
     while True:
         histogram = _histogram(candidates, bucket).toArrow().sort_by("_bucket")
         if histogram.num_rows == 0:
@@ -59,7 +65,7 @@ def exact_quantile(frame: DataFrame, keys: Sequence[str], value: str, q: float)
     _require_share(q)
     limit = max_group_rows(frame.sparkSession)
     values = _finite_values(frame, value, F.struct(*keys).alias("_group"))
-    histogram = _histogram(values, _FIRST_BUCKET, "_group").withColumn(
+    histogram = _histogram(values, magnitude_bucket("_value"), "_group").withColumn(
         "_position", F.expr(f"(sum(_count) OVER (PARTITION BY _group) - 1) * {q!r}D")
     )
     answers = []
@@ -123,18 +129,6 @@ def _bucket_at_position(histogram: DataFrame) -> DataFrame:
     )
 
 
-def split_large_groups(frame: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups that one task may gather, and those of larger groups if there are any."""
-    limit = max_group_rows(frame.sparkSession)
-    large = materialise(frame.groupBy(key).count().where(f"count > {limit}").select(key))
-    if large.isEmpty():
-        return frame, None
-    return (
-        lookup(frame, large, [key], "left_anti"),
-        materialise(lookup(frame, large, [key], "left_semi")),
-    )
-
-
 def median_and_mad(frame: DataFrame, key: str, measures: Sequence[str]) -> DataFrame:
     """Per non-null key: ``row_count`` and each measure's exact ``_median`` and ``_mad``.
 

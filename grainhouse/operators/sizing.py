@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 MAX_GROUP_ROWS = "spark.grainhouse.maxGroupRows"
 MIN_BROADCAST_BYTES = "spark.grainhouse.minBroadcastBytes"
 
-_DEFAULT_MAX_GROUP_ROWS = 100_000
+# 4 MB per numeric column, and a tenth of the rows that a scan task reads.
+_DEFAULT_MAX_GROUP_ROWS = 500_000
 _DEFAULT_MIN_BROADCAST_BYTES = 16 * 1024
 _BYTES_PER_SCAN_TASK = 128 * 1024 * 1024
 

@@ -1,6 +1,7 @@
 """The warehouse build and the dictionary of what it built."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,7 @@ from grainhouse.models.lineage import MARTS, MODELS, with_upstream
 from grainhouse.models.warehouse import Source, Warehouse
 from grainhouse.quality.catalogue import standard_checks
 from grainhouse.quality.suites import record_checks, report_errors
-from grainhouse.settings import Settings
+from grainhouse.settings import DEFAULT_AS_OF, Settings
 from grainhouse.sources.literals import literal_frame
 from grainhouse.sources.store import TableStore
 
@@ -24,6 +25,7 @@ def warehouse_build(
     models: Sequence[str] = (),
     settings: Settings | None = None,
     check: bool = True,
+    as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Build the star schema from the raw tables and return each model's row count.
 
@@ -35,6 +37,7 @@ def warehouse_build(
         models: The models to build, with all they depend on. By default, all 21.
         settings: Reporting zone, epoch cutoff, unknown key and calendar.
         check: Whether to run and record the quality checks of what was built.
+        as_of: The moment after which the checks take a transaction to lie in the future.
     """
     warehouse, store = Warehouse.open(spark, source, settings), TableStore(spark, output_dir)
     chosen = with_upstream(models or MODELS)
@@ -42,7 +45,7 @@ def warehouse_build(
     map_concurrently(spark, warehouse.validate, raw_tables)
 
     build = MartBuild(warehouse, store, chosen)
-    checks = [c for c in standard_checks() if check and c.model in (*chosen, *raw_tables)]
+    checks = [c for c in standard_checks(as_of=as_of) if check and c.model in (*chosen, *raw_tables)]
     counts, results = run_concurrently(
         spark,
         lambda: build.warehouse.row_counts(chosen),

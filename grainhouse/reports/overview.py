@@ -6,8 +6,8 @@ Facts are stacked, never joined to each other, so one cannot multiply another's
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grainhouse.functions import date_key, key_date, rounded, safe_divide
-from grainhouse.models.lineage import LABOUR_FACT, ORDER_FACT, VARIANCE_FACT
+from grainhouse.functions import date_key, key_date, safe_divide
+from grainhouse.models.lineage import INVENTORY_FACT, LABOUR_FACT, ORDER_FACT, VARIANCE_FACT
 from grainhouse.models.warehouse import Source, Warehouse
 from grainhouse.operators.joins import union_all
 
@@ -52,11 +52,7 @@ def defect_impact_report(spark: SparkSession, source: Source) -> DataFrame:
     stacked = union_all(
         [
             warehouse[LABOUR_FACT].where("source_hours_unit = 'SEC'").select("work_hours_as_sourced", "work_hours"),
-            warehouse.inventory().select(
-                F.expr(f"quantity > {warehouse.settings.max_quantity} AS is_corrupt"),
-                "transaction_amount",
-                rounded("quantity * unit_cost", 2).alias("amount_if_recomputed"),
-            ),
+            warehouse[INVENTORY_FACT].select("is_quantity_reliable", "transaction_amount", "amount_if_recomputed"),
             warehouse[VARIANCE_FACT].select("has_actual_booking", "hours_variance_pct"),
             warehouse[ORDER_FACT].where("is_closed = 1").select("lead_time_days", "lead_time_days_clean"),
         ],
@@ -68,7 +64,7 @@ def defect_impact_report(spark: SparkSession, source: Source) -> DataFrame:
         F.expr("sum(work_hours_as_sourced) AS sec_hours_as_sourced"),
         F.expr("sum(work_hours) AS sec_hours_converted"),
         safe_divide("sum(work_hours_as_sourced)", "sum(work_hours)").alias("sec_overstatement"),
-        F.expr("count_if(is_corrupt) AS corrupt_quantity_rows"),
+        F.expr("count_if(is_quantity_reliable = 0) AS corrupt_quantity_rows"),
         F.expr("sum(transaction_amount) AS source_amount"),
         F.expr("sum(amount_if_recomputed) AS recomputed_amount"),
         safe_divide("sum(amount_if_recomputed)", "sum(transaction_amount)").alias("recompute_inflation"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grainhouse.concurrency import map_concurrently
 from grainhouse.errors import MissingInputError, report_problem
+from grainhouse.operators.grouping import row_counts
 from grainhouse.session import default_conf
 from grainhouse.sources import drift, extracts
 from grainhouse.sources.literals import literal_frame
@@ -33,7 +34,7 @@ def raw_landing(
     delivered = _delivered_files(spark, folder)
     store = TableStore(spark, output_dir)
 
-    def land(name: str) -> tuple[Snapshot, int]:
+    def land(name: str) -> Snapshot:
         path = extracts.extract_path(folder, delivered[name])
         as_found = spark.read.parquet(path)
         if conform:
@@ -41,15 +42,15 @@ def raw_landing(
         else:
             extracts.require_declared_schema(name, as_found.schema)
             rows = spark.read.schema(SCHEMAS[name]).parquet(path)
-        draft = store.draft(f"{landing_layer(name)}/{name}", rows)
-        return draft, store.read(draft).count()
+        return store.draft(f"{landing_layer(name)}/{name}", rows)
 
     with default_conf(spark, drift.READ_NANOSECONDS if conform else {}):
         landed = dict(zip(delivered, map_concurrently(spark, land, delivered), strict=True))
-    for draft, _ in landed.values():
+    counts = row_counts({name: store.read(draft) for name, draft in landed.items()})
+    for draft in landed.values():
         store.publish(draft)
 
-    manifest = [(landing_layer(name), name, rows, len(draft.schema)) for name, (draft, rows) in landed.items()]
+    manifest = [(landing_layer(name), name, counts[name], len(draft.schema)) for name, draft in landed.items()]
     manifest.append(("raw", "TOTAL", sum(rows for layer, _, rows, _ in manifest if layer == "raw"), None))
     schema = "layer string, table_name string, rows_loaded bigint, column_count int"
     return store.replace(MANIFEST, literal_frame(spark, manifest, schema))

@@ -1,5 +1,6 @@
 """The declared shape of every extract. Nothing downstream infers a type."""
 
+INVENTORY = "inventory_cost_txn"
 LABELS = "defect_labels"
 ITEM_CHANGES = "item_master_changes"
 
@@ -15,7 +16,7 @@ SCHEMAS = {
     "work_centre_master": """
         company_code bigint, work_centre_code string, description string,
         capacity_hours_per_week double, labour_rate double""",
-    "inventory_cost_txn": """
+    INVENTORY: """
         company_code bigint, item_code string, warehouse_code string, cost_component_code string,
         txn_timestamp timestamp_ntz, line_seq int, quantity double, unit_cost double,
         total_amount double, is_wip int, is_deleted int, extract_date date""",

@@ -67,6 +67,19 @@ class TableStore:
         """The Parquet folders of the current version, for readers other than this class."""
         return self._folders(self._snapshot(table))
 
+    def superseded_folders(self, table: str) -> list[str]:
+        """The data folders that the current version doesn't use, for a retention job to remove.
+
+        They hold earlier versions, marts that were held back, and the draft of a write still under way.
+        """
+        data = self._data(table)
+        written = [
+            f"{data}/{write}/{part}"
+            for write in files.matching_names(self.spark, f"{data}/{_WRITE}=*")
+            for part in files.matching_names(self.spark, f"{data}/{write}/{PART}=*")
+        ]
+        return sorted(set(written).difference(self.folders(table) if self.exists(table) else ()))
+
     def read(self, table: str | Snapshot, *, with_part: bool = False) -> DataFrame:
         """The current version of a table, or a draft; optionally with each row's ``PART``."""
         snapshot = table if isinstance(table, Snapshot) else self._snapshot(table)

@@ -17,10 +17,11 @@ from grainhouse.operators.forest import ForestSettings, IsolationForest
 from grainhouse.operators.joins import lookup
 from grainhouse.operators.quantiles import MAD_TO_SIGMA, median_and_mad
 from grainhouse.sources.literals import literal_frame
+from grainhouse.sources.schemas import INVENTORY
 from grainhouse.sources.scratch import materialise
 from grainhouse.sources.store import TableStore
 from grainhouse.streaming.feeds import Arrivals, read_feed, run_stream
-from grainhouse.streaming.inventory import EXTRACT, no_extract_rows, staged
+from grainhouse.streaming.inventory import no_extract_rows, staged
 
 DAILY_COUNTS = "streams/daily_counts"
 VOLUME_ALERTS = "streams/volume_alerts"
@@ -40,7 +41,7 @@ def _live(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
 
 
 def _history(warehouse: Warehouse, through: date) -> DataFrame:
-    return _live(warehouse, warehouse[EXTRACT].where(f"extract_date <= DATE '{through}'"))
+    return _live(warehouse, warehouse[INVENTORY].where(f"extract_date <= DATE '{through}'"))
 
 
 def stream_volume_alerts(
@@ -58,7 +59,7 @@ def stream_volume_alerts(
     alerted on as soon as the others move on, and an alert that late rows resolve is withdrawn.
     """
     warehouse, store = Warehouse.open(spark, source), TableStore(spark, output_dir)
-    rows = _live(warehouse, read_feed(warehouse, store, EXTRACT, arrivals))
+    rows = _live(warehouse, read_feed(warehouse, store, INVENTORY, arrivals))
     counts = volume.count_per_day(rows.selectExpr("company_key", "date(txn_timestamp) AS txn_date"))
 
     def revise(batch: DataFrame, _: int) -> None:
@@ -105,7 +106,7 @@ def stream_price_alerts(
             )
         return store.read(PRICE_BASELINES)
 
-    baselines, feed = run_concurrently(spark, saved_baselines, lambda: read_feed(warehouse, store, EXTRACT, arrivals))
+    baselines, feed = run_concurrently(spark, saved_baselines, lambda: read_feed(warehouse, store, INVENTORY, arrivals))
 
     def alerts(raw: DataFrame) -> DataFrame:
         return (
@@ -180,7 +181,7 @@ def stream_anomaly_scoring(
             Scorer.train(_history(warehouse, history_through), store, forest, contamination)
         return Scorer.load(store)
 
-    scorer, feed = run_concurrently(spark, saved_scorer, lambda: read_feed(warehouse, store, EXTRACT, arrivals))
+    scorer, feed = run_concurrently(spark, saved_scorer, lambda: read_feed(warehouse, store, INVENTORY, arrivals))
 
     def scores(raw: DataFrame) -> DataFrame:
         shown = ("quantity", "unit_cost", "unit_cost_z_by_item", "unit_cost_ratio_to_item")

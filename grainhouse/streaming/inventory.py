@@ -8,11 +8,10 @@ from grainhouse.incremental.merge import merge, month_part
 from grainhouse.models import facts, staging
 from grainhouse.models.warehouse import Source, Warehouse
 from grainhouse.sources.literals import literal_frame
-from grainhouse.sources.schemas import INVENTORY_CODES, SCHEMAS
+from grainhouse.sources.schemas import INVENTORY, INVENTORY_CODES, SCHEMAS
 from grainhouse.sources.store import TableStore
 from grainhouse.streaming.feeds import Arrivals, apply_changes, keep_totals, read_feed, run_stream
 
-EXTRACT = "inventory_cost_txn"
 FACT = "streams/inventory_fact"
 BATCH_LOG = "streams/inventory_fact_batches"
 MONTHLY_SPEND = "streams/monthly_stock_spend"
@@ -21,7 +20,7 @@ DUPLICATES = "streams/inventory_duplicates"
 
 def no_extract_rows(spark: SparkSession) -> DataFrame:
     """An empty inventory extract, from which a job learns the shape of its output."""
-    return literal_frame(spark, [], SCHEMAS[EXTRACT])
+    return literal_frame(spark, [], SCHEMAS[INVENTORY])
 
 
 def staged(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
@@ -53,7 +52,7 @@ def stream_inventory_fact(
         store.put_part(BATCH_LOG, part, entry)
 
     store.create_if_missing(FACT, to_fact(no_extract_rows(spark)).schema)
-    return run_stream(read_feed(warehouse, store, EXTRACT, arrivals), store, FACT, append, arrivals)
+    return run_stream(read_feed(warehouse, store, INVENTORY, arrivals), store, FACT, append, arrivals)
 
 
 def stream_monthly_stock_spend(
@@ -62,7 +61,7 @@ def stream_monthly_stock_spend(
     """Keep each company's monthly stock spend current, restating past months when late rows come."""
     warehouse, store = Warehouse.open(spark, source), TableStore(spark, output_dir)
     totals = (
-        staged(warehouse, read_feed(warehouse, store, EXTRACT, arrivals).where("is_deleted = 0"))
+        staged(warehouse, read_feed(warehouse, store, INVENTORY, arrivals).where("is_deleted = 0"))
         .groupBy("company_key", month_start("txn_timestamp").alias("month_start"))
         .agg(
             F.expr("count(*) AS txn_count"),
@@ -84,7 +83,7 @@ def stream_duplicate_watch(
     """
     warehouse, store = Warehouse.open(spark, source), TableStore(spark, output_dir)
     rows = (
-        read_feed(warehouse, store, EXTRACT, arrivals)
+        read_feed(warehouse, store, INVENTORY, arrivals)
         .withColumnRenamed("company_code", "company_key")
         .withColumns({code: trimmed(code) for code in INVENTORY_CODES})
     )
