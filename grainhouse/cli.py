@@ -71,7 +71,8 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default
         reading = {"type": _PARSERS.get(item, item), "nargs": "*"}
     else:
         reading = {"type": _PARSERS.get(kind, kind)}
-    command.add_argument(f"--{name.replace('_', '-')}", default=argparse.SUPPRESS, help=f"default: {default}", **reading)
+    option = f"--{name.replace('_', '-')}"
+    command.add_argument(option, default=argparse.SUPPRESS, help=f"default: {default}", **reading)
 
 
 def _keywords(job: Callable, options: Mapping[str, object]) -> dict[str, object]:

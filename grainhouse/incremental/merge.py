@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grainhouse.operators.grouping import greatest_per_key
+from grainhouse.operators.joins import lookup_nulls_alike
+from grainhouse.operators.sizing import fits_broadcast
 from grainhouse.sources.store import PART, TableStore
 
 
@@ -43,7 +45,7 @@ def merge(
     """
     store.create_if_missing(table, incoming.schema)
     if part is None:
-        store.replace(table, greatest_per_key(store.read(table).unionByName(incoming), keys, precedence))
+        store.replace(table, _winners(store.read(table), incoming, keys, precedence))
         return
     candidates, touched = incoming.withColumn(PART, part), []
     if store.parts(table):
@@ -55,3 +57,12 @@ def merge(
             return
         candidates = candidates.unionByName(store.read_parts(table, touched))
     rewrite_parts(store, table, touched, greatest_per_key(candidates, keys, precedence))
+
+
+def _winners(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+    """When a small load meets a large table, only the stored rows that it contests are shuffled."""
+    if fits_broadcast(stored) or not fits_broadcast(incoming):
+        return greatest_per_key(stored.unionByName(incoming), keys, precedence)
+    incoming_keys = incoming.select(*keys).distinct()
+    contested, others = (lookup_nulls_alike(stored, incoming_keys, keys, how) for how in ("left_semi", "left_anti"))
+    return others.unionByName(greatest_per_key(contested.unionByName(incoming), keys, precedence))

@@ -49,6 +49,11 @@ def _module_key(settings: Settings) -> Column:
     return F.expr(f"if({known}, service_module_key, {settings.unknown_key}) AS service_module_key")
 
 
+def recomputed_amount() -> Column:
+    """Quantity times unit cost, to the cent."""
+    return rounded("quantity * unit_cost", 2)
+
+
 def inventory_cost(
     transactions: DataFrame,
     dim_item: DataFrame,
@@ -82,7 +87,7 @@ def inventory_cost(
         "quantity",
         "unit_cost",
         F.expr("total_amount AS transaction_amount"),
-        rounded("quantity * unit_cost", 2).alias("amount_if_recomputed"),
+        recomputed_amount().alias("amount_if_recomputed"),
         "is_quantity_reliable",
         "is_wip",
         "is_deleted",

@@ -6,8 +6,10 @@ from dataclasses import astuple
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from grainhouse.errors import MissingInputError
+from grainhouse.models.facts import recomputed_amount
 from grainhouse.models.lineage import INVENTORY_FACT, MARTS, MODELS
 from grainhouse.operators.grouping import row_counts
 from grainhouse.settings import Settings
@@ -89,18 +91,19 @@ class Warehouse:
         found = self._load(LABELS) if LABELS in self._given else self._raw(LABELS)
         return literal_frame(self.spark, [], SCHEMAS[LABELS]) if found is None else found
 
-    def inventory(self) -> DataFrame:
-        """The inventory fact's business columns, without dimension keys or derived measures.
+    def inventory(self, *derived: str) -> DataFrame:
+        """The inventory fact's business columns and any of its ``derived`` measures, without dimension keys.
 
         If the fact isn't built they come from staging, which spares the dimension lookups.
         """
         if self.is_built(INVENTORY_FACT):
             rows = self[INVENTORY_FACT].withColumnsRenamed({f"source_{code}": code for code in INVENTORY_CODES})
         else:
-            rows = self["stg_inventory_cost_txn"].withColumnRenamed("total_amount", "transaction_amount")
+            amounts = {"transaction_amount": F.col("total_amount"), "amount_if_recomputed": recomputed_amount()}
+            rows = self["stg_inventory_cost_txn"].withColumns(amounts)
         measures = ("quantity", "unit_cost", "transaction_amount")
         return rows.select(
-            "company_key", *INVENTORY_CODES, "txn_timestamp", "line_seq", *measures, "is_wip", "is_deleted"
+            "company_key", *INVENTORY_CODES, "txn_timestamp", "line_seq", *measures, "is_wip", "is_deleted", *derived
         )
 
     def live_inventory(self) -> DataFrame:

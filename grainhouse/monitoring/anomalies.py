@@ -37,17 +37,24 @@ def score_transactions(
     forest: ForestSettings,
     features: Sequence[str] = FEATURES,
     *,
+    stored_in: str | None = None,
     require_labels: bool = False,
 ) -> DataFrame:
     """Fit a forest on the labelled transactions and add each one's ``anomaly_score``.
 
     Scoring is lazy and costly: store the columns that are needed before using them twice.
+
+    Args:
+        stored_in: Take the scores that :func:`anomaly_detection` stored in this folder instead.
     """
     require_sound_features(features)
-    rows = materialise(labelled_transactions(spark, source))
+    if stored_in:
+        rows = TableStore(spark, stored_in).read(SCORED_TRANSACTIONS)
+    else:
+        rows = materialise(labelled_transactions(spark, source))
     if require_labels and rows.where(TARGETS["ANY_DEFECT"]).isEmpty():
         raise MissingInputError("No transaction carries a defect label, so no detector can be measured.")
-    return with_score(rows, IsolationForest.fit(rows, features, forest, unique_by=ROW_KEY))
+    return rows if stored_in else with_score(rows, IsolationForest.fit(rows, features, forest, unique_by=ROW_KEY))
 
 
 def score_threshold(scored: DataFrame, contamination: float) -> float | None:
@@ -99,10 +106,8 @@ def anomaly_detection(
         contamination: The share of rows to flag, more if scores tie.
         forest: Its size and seed.
     """
-    kept = [*FEATURES, "company_key", "item_code", "txn_timestamp", "defect_type", "anomaly_score"]
     store = TableStore(spark, output_dir)
-    scored = score_transactions(spark, source, forest, features).select(*kept)
-    threshold = _store_with_flags(scored, store, contamination)
+    threshold = _store_with_flags(score_transactions(spark, source, forest, features), store, contamination)
     stored = store.read(SCORED_TRANSACTIONS)
     summary = stored.agg(
         F.expr("count(*) AS rows_scored"),
@@ -112,7 +117,8 @@ def anomaly_detection(
         F.lit(forest.seed).cast("bigint").alias("seed"),
     )
     store.replace(DETECTION_SUMMARY, summary)
-    return stored
+    verdict = ("defect_type", "anomaly_score", "is_flagged")
+    return stored.select(*FEATURES, "company_key", "item_code", "txn_timestamp", *verdict)
 
 
 def forest_alert_budget(
@@ -122,7 +128,11 @@ def forest_alert_budget(
     *,
     budget: int = ALERT_BUDGET,
     forest: ForestSettings = ForestSettings(),
+    scores_from: str | None = None,
 ) -> DataFrame:
-    """Write the alerts that go out: as many of the highest scoring rows as can be followed up."""
-    alerts = top_alerts(score_transactions(spark, source, forest), budget)
+    """Write the alerts that go out: as many of the highest scoring rows as can be followed up.
+
+    ``scores_from`` names the output folder of an earlier ``anomaly_detection``, to spare scoring again.
+    """
+    alerts = top_alerts(score_transactions(spark, source, forest, stored_in=scores_from), budget)
     return TableStore(spark, output_dir).replace("monitoring/forest_alerts", alerts)

@@ -1,4 +1,8 @@
-"""How good the forest is, measured on the confirmed defects. Each job takes one scoring run."""
+"""How good the forest is, measured on the confirmed defects.
+
+Each job takes all its figures from one scoring run: its own, or that of the ``anomaly_detection``
+whose output folder is given as ``scores_from``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +31,7 @@ def detection_evaluation(
     *,
     contamination: float = CONTAMINATION,
     forest: ForestSettings = ForestSettings(),
+    scores_from: str | None = None,
 ) -> DataFrame:
     """Measure the forest against the quantity rule and the price rule, per class of defect.
 
@@ -34,7 +39,7 @@ def detection_evaluation(
     ``monitoring/detection_metrics``. It is an error if no row carries a label.
     """
     warehouse = Warehouse.open(spark, source)
-    scored = score_transactions(spark, warehouse, forest, require_labels=True)
+    scored = score_transactions(spark, warehouse, forest, stored_in=scores_from, require_labels=True)
     scored = materialise(scored.select("quantity", "unit_cost", "defect_type", "anomaly_score"))
     judged, threshold, curves = run_concurrently(
         spark,
@@ -72,14 +77,20 @@ def detection_evaluation(
 
 
 def forest_pr_curve(
-    spark: SparkSession, source: Source, output_dir: str | None = None, *, forest: ForestSettings = ForestSettings()
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    forest: ForestSettings = ForestSettings(),
+    scores_from: str | None = None,
 ) -> DataFrame:
     """Trace the forest's precision and recall for price and quantity defects, one point per defect.
 
     The full curve, with a point per distinct score and an end point where nothing is flagged, is
     stored as ``monitoring/forest_pr_curve``.
     """
-    curve = metrics.pr_curves(score_transactions(spark, source, forest), "anomaly_score", targets("BOTH"))
+    scored = score_transactions(spark, source, forest, stored_in=scores_from)
+    curve = metrics.pr_curves(scored, "anomaly_score", targets("BOTH"))
     end_point = literal_frame(
         spark, [(0, 0, 0, 1.0, 0.0)], "gained bigint, tp bigint, fp bigint, precision double, recall double"
     )
@@ -97,6 +108,7 @@ def forest_operating_points(
     contamination: float = CONTAMINATION,
     budget: int = ALERT_BUDGET,
     forest: ForestSettings = ForestSettings(),
+    scores_from: str | None = None,
 ) -> DataFrame:
     """Compare three places to draw the alert line for wrong prices.
 
@@ -104,7 +116,7 @@ def forest_operating_points(
     best F1 is tuned on the labels, so it is only an upper bound.
     """
     kept = [*IDENTIFIERS, "quantity", "unit_cost", "unit_cost_ratio_to_item", "defect_type", "anomaly_score"]
-    scored = materialise(score_transactions(spark, source, forest).select(*kept))
+    scored = materialise(score_transactions(spark, source, forest, stored_in=scores_from).select(*kept))
     positive = TARGETS[CONTEXTUAL_PRICE]
     assumed, tuned, (rows_scored, positives) = run_concurrently(
         spark,
@@ -134,11 +146,16 @@ def forest_operating_points(
 
 
 def forest_score_histogram(
-    spark: SparkSession, source: Source, *, bins: int = 89, forest: ForestSettings = ForestSettings()
+    spark: SparkSession,
+    source: Source,
+    *,
+    bins: int = 89,
+    forest: ForestSettings = ForestSettings(),
+    scores_from: str | None = None,
 ) -> DataFrame:
     """Count the scores of clean, mispriced and corrupt rows in equal bins, to show how they separate."""
-    scored = materialise(score_transactions(spark, source, forest).select("defect_type", "anomaly_score"))
-    return score_histogram(scored, bins)
+    scored = score_transactions(spark, source, forest, stored_in=scores_from)
+    return score_histogram(materialise(scored.select("defect_type", "anomaly_score")), bins)
 
 
 def score_histogram(scored: DataFrame, bins: int) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grainhouse.functions import flag, rounded, trimmed
+from grainhouse.models.facts import recomputed_amount
 from grainhouse.models.warehouse import Source, Warehouse
 from grainhouse.monitoring.features import FEATURES, LEAKY_COLUMNS, contextual_features
 from grainhouse.monitoring.metrics import AVERAGE_PRECISION, pr_steps
@@ -91,7 +92,7 @@ def feature_leakage_audit(spark: SparkSession, source: Source) -> DataFrame:
     sought = targets(CORRUPT_QUANTITY, CONTEXTUAL_PRICE)
     scores = (
         materialise(labelled_transactions(spark, warehouse).select(*FEATURES, "defect_type"))
-        .withColumn("amount_if_recomputed", rounded("quantity * unit_cost", 2))
+        .withColumn("amount_if_recomputed", recomputed_amount())
         # Inverted, so that here too a higher value is more suspect.
         .withColumn("is_quantity_reliable", flag(f"quantity > {warehouse.settings.max_quantity}"))
         .selectExpr("defect_type", f"posexplode(array({', '.join(columns)})) AS (column_no, value)")
@@ -104,7 +105,7 @@ def feature_leakage_audit(spark: SparkSession, source: Source) -> DataFrame:
     )
     audited = literal_frame(
         spark,
-        [(number, name, target, int(name in LEAKY_COLUMNS)) for number, name in enumerate(columns) for target in sought],
+        [(no, name, target, int(name in LEAKY_COLUMNS)) for no, name in enumerate(columns) for target in sought],
         "column_no int, feature string, target string, is_excluded int",
     )
     return (

@@ -1,5 +1,6 @@
 """Joins and unions that the models share."""
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
@@ -9,8 +10,10 @@ from grainhouse.operators.sizing import fits_broadcast, max_group_rows
 
 # Bounds the list of hot keys. A key that misses it holds under a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
-# Hot keys are found in a sample that holds about this many rows of a key at the group limit.
-_SAMPLED_ROWS_AT_LIMIT = 100
+# Dealing a key out costs little, so one at the group limit is already dealt over this many tasks.
+_SALTS_AT_GROUP_LIMIT = 5
+# Hot keys are found in a sample that holds about this many rows for each task that a key needs.
+_SAMPLED_ROWS_PER_SALT = 100
 _MAX_SALTS = 4096
 _SALT = "_salt"
 
@@ -67,8 +70,8 @@ def lookup_nulls_alike(
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     """The keys too large for one task, each with the number of tasks to deal it over."""
     spark = rows.sparkSession
-    limit = max_group_rows(spark)
-    sampled_limit = min(limit, _SAMPLED_ROWS_AT_LIMIT)
+    limit = math.ceil(max_group_rows(spark) / _SALTS_AT_GROUP_LIMIT)
+    sampled_limit = min(limit, _SAMPLED_ROWS_PER_SALT)
     hot = (
         rows.select(F.struct(*keys).alias("_hot_key"))
         .sample(sampled_limit / limit, seed=0)

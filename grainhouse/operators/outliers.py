@@ -31,35 +31,44 @@ def without_outliers(frame: DataFrame, key: str, value: str, max_z: float, min_c
     """
     small, large = split_large_groups(frame.selectExpr(key, f"double({value}) AS value").dropna(), key)
     reach = max_z * MAD_TO_SIGMA
-    outcomes = [_trim_within_tasks(small, key, reach, min_count)]
+    gatherable, across_tasks = small.withColumn("count", F.expr("1L")), []
     if large is not None:
-        outcomes += _trim_across_tasks(large, key, reach, min_count)
-    return union_all(outcomes)
+        # Prices repeat, so even a huge group usually has few enough distinct values for one task.
+        few_values, many_values = split_large_groups(materialise(large.groupBy(key, "value").count()), key)
+        gatherable = gatherable.unionByName(few_values)
+        if many_values is not None:
+            huge = materialise(lookup(large, many_values.select(key).distinct(), [key], "left_semi"))
+            across_tasks = _trim_across_tasks(huge, key, reach, min_count)
+    return union_all([_trim_within_tasks(gatherable, key, reach, min_count), *across_tasks])
 
 
-def _trim_within_tasks(values: DataFrame, key: str, reach: float, min_count: int) -> DataFrame:
+def _trim_within_tasks(counted: DataFrame, key: str, reach: float, min_count: int) -> DataFrame:
     """Groups of bounded size are shuffled once and go through all their passes in memory."""
 
-    def middle(ascending: np.ndarray) -> float:
-        return (ascending[(len(ascending) - 1) // 2] + ascending[len(ascending) // 2]) / 2
+    def middle(values: np.ndarray, counts: np.ndarray) -> float:
+        ascending = np.argsort(values)
+        through = np.cumsum(counts[ascending])
+        lower, upper = ascending[through.searchsorted([(through[-1] - 1) // 2, through[-1] // 2], side="right")]
+        return (values[lower] + values[upper]) / 2
 
-    def trim(group: np.ndarray) -> tuple:
-        kept, passes = np.sort(group), 0
+    def trim(values: np.ndarray, counts: np.ndarray) -> tuple:
+        value_count, passes = counts.sum(), 0
         while True:
-            median = middle(kept)
-            distance = np.abs(kept - median)
-            mad = middle(np.sort(distance))
+            median = middle(values, counts)
+            distance = np.abs(values - median)
+            mad = middle(distance, counts)
             near = distance <= reach * mad
-            if len(kept) < min_count or mad == 0 or near.all():
-                return len(group), len(kept), passes, median, mad, kept[0], kept[-1]
-            kept, passes = kept[near], passes + 1
+            if counts.sum() < min_count or mad == 0 or near.all():
+                return value_count, counts.sum(), passes, median, mad, values.min(), values.max()
+            values, counts, passes = values[near], counts[near], passes + 1
 
     @F.pandas_udf(", ".join(f"{name} {data_type}" for name, data_type in _OUTCOME.items()))
-    def trim_groups(groups: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(trim, groups), columns=list(_OUTCOME))
+    def trim_groups(values: pd.Series, counts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(trim, values, counts), columns=list(_OUTCOME))
 
-    gathered = aggregate_sorted(values, [key], F.collect_list("value").alias("values"))
-    return gathered.select(key, trim_groups("values").alias("outcome")).select(key, "outcome.*")
+    gathered = aggregate_sorted(counted, [key], F.expr("collect_list(struct(value, count)) AS counted"))
+    outcomes = gathered.select(key, trim_groups("counted.value", "counted.count").alias("outcome"))
+    return outcomes.select(key, "outcome.*")
 
 
 def _trim_across_tasks(values: DataFrame, key: str, reach: float, min_count: int) -> Iterator[DataFrame]:

@@ -154,9 +154,9 @@ def unresolved_master_codes(spark: SparkSession, source: Source) -> DataFrame:
             F.expr("max(extract_date) AS last_extract_date"),
         )
     )
-    return used.join(listed, ["kind", "owner", "code"], "left_anti").selectExpr(
-        "kind", "company_key", "nullif(code, '') AS code", "row_count", "amount", "first_extract_date", "last_extract_date"
-    )
+    figures = ("row_count", "amount", "first_extract_date", "last_extract_date")
+    unresolved = used.join(listed, ["kind", "owner", "code"], "left_anti")
+    return unresolved.selectExpr("kind", "company_key", "nullif(code, '') AS code", *figures)
 
 
 def padded_code_profile(spark: SparkSession, source: Source) -> DataFrame:

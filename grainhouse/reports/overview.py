@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grainhouse.functions import date_key, key_date, safe_divide
-from grainhouse.models.lineage import INVENTORY_FACT, LABOUR_FACT, ORDER_FACT, VARIANCE_FACT
+from grainhouse.models.lineage import LABOUR_FACT, ORDER_FACT, VARIANCE_FACT
 from grainhouse.models.warehouse import Source, Warehouse
 from grainhouse.operators.joins import union_all
 
@@ -52,7 +52,7 @@ def defect_impact_report(spark: SparkSession, source: Source) -> DataFrame:
     stacked = union_all(
         [
             warehouse[LABOUR_FACT].where("source_hours_unit = 'SEC'").select("work_hours_as_sourced", "work_hours"),
-            warehouse[INVENTORY_FACT].select("is_quantity_reliable", "transaction_amount", "amount_if_recomputed"),
+            warehouse.inventory("is_quantity_reliable", "amount_if_recomputed"),
             warehouse[VARIANCE_FACT].select("has_actual_booking", "hours_variance_pct"),
             warehouse[ORDER_FACT].where("is_closed = 1").select("lead_time_days", "lead_time_days_clean"),
         ],

@@ -101,9 +101,8 @@ def stream_price_alerts(
         if not store.exists(PRICE_BASELINES):
             priced = _history(warehouse, history_through).where("unit_cost IS NOT NULL")
             learnt = median_and_mad(priced, "item_code", ["unit_cost"]).where(f"row_count >= {MIN_ITEM_ROWS}")
-            store.replace(
-                PRICE_BASELINES, learnt.selectExpr("item_code", "unit_cost_median AS median_cost", "unit_cost_mad AS mad")
-            )
+            saved = learnt.selectExpr("item_code", "unit_cost_median AS median_cost", "unit_cost_mad AS mad")
+            store.replace(PRICE_BASELINES, saved)
         return store.read(PRICE_BASELINES)
 
     baselines, feed = run_concurrently(spark, saved_baselines, lambda: read_feed(warehouse, store, INVENTORY, arrivals))
@@ -144,7 +143,8 @@ class Scorer:
                 lambda: score_threshold(materialise(model.score(features).select("anomaly_score")), contamination),
                 lambda: store.replace(f"{SCORER}/{scorer_id}/forest", model.to_frame()),
             )
-        store.replace(SCORER, literal_frame(store.spark, [(scorer_id, threshold)], "scorer_id string, threshold double"))
+        entry = literal_frame(store.spark, [(scorer_id, threshold)], "scorer_id string, threshold double")
+        store.replace(SCORER, entry)
 
     @classmethod
     def load(cls, store: TableStore) -> "Scorer":

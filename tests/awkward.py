@@ -109,7 +109,9 @@ def awkward_extracts(seed: int = 7) -> dict[str, list[dict]]:
             "company_code": pick(_COMPANIES),
             "order_no": numbered("WO"),
             "order_timestamp": raised,
-            "completion_timestamp": pick([datetime(1970, 1, 1), max(raised, _START) + timedelta(hours=draw.randrange(-60, 700))]),
+            "completion_timestamp": pick(
+                [datetime(1970, 1, 1), max(raised, _START) + timedelta(hours=draw.randrange(-60, 700))]
+            ),
             "order_status": pick([5, 10, 20, 30]),
             "service_module_key": pick([1, 2, 3, 7]),
             "customer_code": numbered("K"),

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from grainhouse.errors import MissingInputError
-from grainhouse.monitoring import anomalies, drift, evaluation
+from grainhouse.monitoring import anomalies, drift, evaluation, metrics
 from grainhouse.monitoring.features import contextual_features
 from grainhouse.operators.forest import ForestSettings, IsolationForest
 from grainhouse.sources.literals import literal_frame
@@ -42,6 +42,32 @@ def test_the_full_size_forest_finds_the_confirmed_defects(spark, store, medium_e
     assert summary == [(len(rows), rows.is_flagged.sum(), pytest.approx(threshold))]
 
 
+def test_a_low_threshold_flags_ordinary_rows_too_and_stored_scores_are_reused(spark, store, awkward, empty, scored):
+    rows = anomalies.anomaly_detection(spark, awkward, store.root, contamination=0.9, forest=SMALL).toArrow()
+    threshold = np.quantile(scored.anomaly_score, 0.1)
+    assert threshold < 0.5 < scored.anomaly_score.max()
+    expected = sorted((score, int(score >= threshold)) for score in scored.anomaly_score)
+    assert sorted((row["anomaly_score"], row["is_flagged"]) for row in rows.to_pylist()) == expected
+
+    alerts = anomalies.forest_alert_budget(spark, empty, budget=3, scores_from=store.root)
+    assert rows_of(alerts, "alert_rank", "anomaly_score") == list(enumerate(scored.anomaly_score.nlargest(3), start=1))
+    assert evaluation.detection_evaluation(spark, empty, scores_from=store.root).first().rows_scored == len(scored)
+
+
+@pytest.mark.parametrize("share", [0.0, 0.03, 0.5])
+def test_the_steps_of_a_curve_give_the_figures_of_the_whole_curve(cramped_spark, share):
+    random = np.random.default_rng(4)
+    scores = pd.Series(np.concatenate([random.normal(0, 3, 700).round(2), np.zeros(300)]))
+    positive = pd.Series(random.random(len(scores)) < share)
+    rows = literal_frame(cramped_spark, zip(scores, positive), "score double, faulty boolean")
+    steps = metrics.pr_steps(rows, "score", {"FAULTY": "faulty"})
+
+    best = max(sorted(scores.unique()), key=lambda line: outcome(scores >= line, positive)[-1])
+    assert metrics.best_f1_threshold(steps) == best
+    expected = average_precision(scores, positive) if share else 0
+    assert steps.selectExpr(metrics.AVERAGE_PRECISION).first()[0] == pytest.approx(expected)
+
+
 def test_evaluation_of_the_three_detectors(spark, store, awkward, scored):
     found = evaluation.detection_evaluation(spark, awkward, store.root, contamination=0.05, forest=SMALL)
     detectors = [

@@ -6,7 +6,10 @@ from grainhouse import TableStore
 from grainhouse.errors import DataQualityError
 from grainhouse.incremental import inventory, items, orders
 from grainhouse.incremental.inventory import LOAD_LOG, STORED_FACT, InventoryLoader
+from grainhouse.incremental.merge import merge
 from grainhouse.models.lineage import INVENTORY_FACT, ORDER_FACT
+from grainhouse.operators.sizing import fits_broadcast
+from grainhouse.sources.literals import literal_frame
 from tests.builders import extract, warehouse_of
 from tests.comparing import assert_same_rows, rows_of, values_of
 
@@ -60,6 +63,28 @@ def test_an_extract_that_changed_after_its_load_is_reported(spark, store):
         load_new_extracts(extracts_of(spark, 1, 1), store)
 
 
+def test_reconciliation_allows_for_archived_extracts_but_not_for_lost_rows(spark, store):
+    load_new_extracts(extracts_of(spark, 1, 2), store)
+    loader = InventoryLoader(extracts_of(spark, 2), store)
+    loader.reconcile()
+    store.put_part(STORED_FACT, "load-1", store.read(STORED_FACT).limit(1))
+    with pytest.raises(DataQualityError, match="has 1 rows but its extracts have 2"):
+        loader.reconcile()
+
+
+def test_a_small_load_is_merged_into_a_table_too_large_to_broadcast(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    store = TableStore(session, str(tmp_path))
+    stored = store.replace("marts/t", session.range(20_000).selectExpr("nullif(id, 0) AS key", "5 AS version"))
+    incoming = literal_frame(session, [(None, 6), (1, 4), (2, 7), (2, 8), (-1, 1)], "key bigint, version int")
+    assert fits_broadcast(incoming) and not fits_broadcast(stored)
+
+    merge(store, "marts/t", incoming, ["key"], ["version"])
+    assert store.read("marts/t").count() == 20_001
+    assert rows_of(store.read("marts/t").where("version <> 5")) == [(None, 6), (-1, 1), (2, 8)]
+
+
 def test_loading_starts_over_after_a_full_rebuild(spark, store):
     load_new_extracts(extracts_of(spark, 1), store)
     store.replace(STORED_FACT, extracts_of(spark, 1, 2)[INVENTORY_FACT])

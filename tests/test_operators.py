@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from grainhouse.operators import grouping
 from grainhouse.operators.asof import value_as_of
 from grainhouse.operators.calendar import fill_days
 from grainhouse.operators.grouping import greatest_per_key
@@ -18,6 +19,7 @@ from grainhouse.operators.keys import greedy_key
 from grainhouse.operators.ordered import cut_into_slices, explode_range, scan_slices
 from grainhouse.operators.outliers import without_outliers
 from grainhouse.operators.quantiles import exact_quantile, median_and_mad, overall_quantile
+from grainhouse.operators.sizing import fits_broadcast
 from grainhouse.sources.literals import literal_frame
 from tests.comparing import rows_of, values_of
 
@@ -53,6 +55,14 @@ def test_lookup_equals_a_plain_join(any_spark, how):
     assert rows_of(lookup(rows, table, ["k"], how)) == rows_of(rows.join(table, "k", how))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_few_rows_are_looked_up_in_a_large_table(spark, how):
+    rows = literal_frame(spark, zip([7, 7, 8, None, -1]), "k bigint")
+    table = spark.range(2_000_000).selectExpr("id AS k", "2 * id AS v")
+    assert not fits_broadcast(table)
+    assert rows_of(lookup(rows, table, ["k"], how)) == rows_of(rows.join(table.where("k < 10"), "k", how))
+
+
 def test_lookup_can_match_nulls(any_spark):
     rows = literal_frame(any_spark, [(1, None)] * 200 + [(None, None), (2, "x")], "a int, b string")
     table = literal_frame(any_spark, [(1, None, 10), (None, None, 20)], "a int, b string, v int")
@@ -74,6 +84,13 @@ def test_exact_quantile_equals_numpy(any_spark, groups, q):
     assert dict(rows_of(exact_quantile(frame, ["key"], "value", q))) == pytest.approx(expected, rel=1e-15, abs=0)
 
 
+@pytest.mark.parametrize("name", ["wide", "narrow", "two values"])
+def test_overall_quantile_equals_numpy(cramped_spark, groups, name):
+    frame = as_frame(cramped_spark, {name: groups[name]}, (name, None))
+    found = [overall_quantile(frame, "value", q) for q in (0.5, 0.998)]
+    assert found == pytest.approx(np.quantile(groups[name], [0.5, 0.998]), rel=1e-15, abs=0)
+
+
 def test_quantile_of_nothing_is_none(spark):
     assert overall_quantile(as_frame(spark, {}), "value", 0.5) is None
 
@@ -98,6 +115,7 @@ def test_outlier_removal_equals_brute_force(any_spark, groups):
         return len(values), len(kept), passes, statistics.median(kept), mad(kept), min(kept), max(kept)
 
     chosen = {key: values for key, values in groups.items() if key != "wide"}
+    chosen["repeating"] = [float(min(round(value), 45)) for value in groups["heavy tail"]] + [500.0] * 3
     found = rows_of(without_outliers(as_frame(any_spark, chosen, ("short", None)), "key", "value", 3.5, 20))
     assert [row[0] for row in found] == sorted(chosen)
     assert max(row[3] for row in found) >= 3
@@ -105,11 +123,13 @@ def test_outlier_removal_equals_brute_force(any_spark, groups):
         assert outcome == pytest.approx(by_hand(chosen[key]), rel=1e-14, abs=0)
 
 
+@pytest.mark.parametrize("cut", [False, True])
 @pytest.mark.parametrize("descending", [False, True])
-def test_scanning_slices_equals_one_window_per_group(any_spark, descending):
+def test_scanning_slices_equals_one_window_per_group(any_spark, descending, cut):
     series = {"hot": [None, *range(500)], "small": [3, 4], None: [1]}
     rows = [(key, order, n % 7) for key, orders in series.items() for n, order in enumerate(orders)]
-    sliced = cut_into_slices(literal_frame(any_spark, rows, "key string, at int, v int"), ["key"], "at")
+    whole = literal_frame(any_spark, rows, "key string, at int, v int")
+    sliced = cut_into_slices(whole, ["key"], "at") if cut else whole
     scanned = scan_slices(sliced, ["key"], "at", descending=descending, sums=["v"], previous=["v"], following=["v"])
 
     expected = set()
@@ -127,6 +147,14 @@ def test_greatest_per_key_takes_one_whole_row(spark):
     assert rows_of(greatest_per_key(frame, ["key"], ["version"])) == [(None, 5, "n"), ("a", 1, "y")]
 
 
+@pytest.mark.parametrize("listed_keys", [1, 100])
+def test_large_groups_are_all_found_however_many_there_are(cramped_spark, monkeypatch, listed_keys):
+    monkeypatch.setattr(grouping, "MAX_HOT_KEYS", listed_keys)
+    rows = literal_frame(cramped_spark, zip("a" * 51 + "b" * 200 + "c" * 50 + "d"), "key string")
+    small, large = (Counter(values_of(side, "key")) for side in grouping.split_large_groups(rows, "key"))
+    assert (small, large) == ({"c": 50, "d": 1}, {"a": 51, "b": 200})
+
+
 def test_ranges_longer_than_a_block_are_exploded_whole(cramped_spark):
     ranges = literal_frame(cramped_spark, [(1, 1), (2, 180)], "first bigint, last bigint")
     assert values_of(explode_range(ranges, "first", "last", "n"), "n") == list(range(1, 181))
@@ -142,7 +170,8 @@ def test_missing_days_become_zeros(spark):
 @pytest.mark.parametrize("page_size", [4, 128])
 def test_value_as_of_equals_a_linear_search(any_spark, page_size):
     hour = [datetime(2024, 1, 1) + timedelta(hours=n) for n in range(140)]
-    history = defaultdict(list, long=[(None, -1.0)] + [(hour[2 * n + 2], float(n) if n % 9 else None) for n in range(64)])
+    history = defaultdict(list)
+    history["long"] = [(None, -1.0)] + [(hour[2 * n + 2], float(n) if n % 9 else None) for n in range(64)]
     history["new"] = [(hour[50], 5.0)]
     versions = [
         (key, number, since, cost, int(number == len(states)))

@@ -48,6 +48,17 @@ def test_parts_are_replaced_one_by_one(spark, store):
     assert untouched in store.folders("t/numbers")
 
 
+def test_superseded_folders_are_listed_and_left_in_place(spark, store):
+    store.put_part("marts/t", "kept", spark.range(1))
+    (kept,) = store.folders("marts/t")
+    store.put_part("marts/t", "revised", spark.range(2))
+    (outdated,) = set(store.folders("marts/t")) - {kept}
+    assert store.superseded_folders("marts/t") == []
+    store.put_part("marts/t", "revised", spark.range(3))
+    assert store.superseded_folders("marts/t") == [outdated]
+    assert spark.read.parquet(outdated).count() == 2
+
+
 def test_intermediate_results_lie_in_the_checkpoint_folder(spark):
     (path, *_) = materialise(spark.range(3)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
