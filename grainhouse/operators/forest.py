@@ -24,7 +24,7 @@ cloudpickle.register_pickle_by_value(trees)
 MAX_TREES = 2000
 MAX_SAMPLED_ROWS = 4_000_000
 # The trees of a grove are grown by one task, which is sent the rows for all of them at once.
-_TREES_PER_GROVE = 19
+_TREES_PER_GROVE = 38
 # A pool's size is random. From this expected size on it can't fall short of one tree's sample.
 _MIN_POOL_ROWS = 1000
 _TREE_SCHEMA = """
