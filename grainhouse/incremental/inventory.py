@@ -10,7 +10,7 @@ from grainhouse.concurrency import run_concurrently
 from grainhouse.errors import DataQualityError
 from grainhouse.functions import flag
 from grainhouse.incremental.items import ITEM_DIMENSION, LATEST_SAVE, item_versions
-from grainhouse.incremental.merge import part_names, rewrite_parts
+from grainhouse.incremental.merge import part_names
 from grainhouse.models.facts import with_dimension_key
 from grainhouse.models.lineage import INVENTORY_FACT
 from grainhouse.models.warehouse import Source, Warehouse
@@ -147,11 +147,12 @@ def repoint_unresolved_rows(store: TableStore) -> None:
         return
     rows = store.read_parts(STORED_FACT, parts)
     repaired = (
-        with_found_key(rows)
+        with_found_key(rows.where("is_item_unresolved = 1"))
         .withColumn("item_key", F.expr("coalesce(found_key, item_key)"))
         .withColumn("is_item_unresolved", flag("item_key < 0"))
     )
-    rewrite_parts(store, STORED_FACT, parts, repaired.select(*rows.columns))
+    rewritten = rows.where("is_item_unresolved = 0").unionByName(repaired.drop("found_key"))
+    store.publish(store.draft(STORED_FACT, rewritten), replacing=parts)
 
 
 def late_item_repair(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:

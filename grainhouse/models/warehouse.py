@@ -79,12 +79,17 @@ class Warehouse:
         """Whether a mart is read as it is rather than derived."""
         return mart in self._given or (self._store is not None and self._store.exists(f"marts/{mart}"))
 
+    def extract_path(self, raw_table: str) -> str | None:
+        """Where a raw table's files were delivered; None if it is read from anywhere else."""
+        if raw_table in self._given or not self.folder or not extracts.has_extract(self.spark, self.folder, raw_table):
+            return None
+        return extracts.extract_path(self.folder, raw_table)
+
     def validate(self, raw_table: str) -> None:
         """Fail unless a raw table is there with its declared columns and types."""
-        found = self[raw_table].schema
-        if raw_table not in self._given and extracts.has_extract(self.spark, self.folder, raw_table):
-            found = extracts.found_schema(self.spark, self.folder, raw_table)
-        extracts.require_declared_schema(raw_table, found)
+        path = self.extract_path(raw_table)
+        as_found = self.spark.read.parquet(path) if path else self[raw_table]
+        extracts.require_declared_schema(raw_table, as_found.schema)
 
     def labels(self) -> DataFrame:
         """The log of confirmed defects; empty if there is none."""

@@ -29,7 +29,7 @@ def pr_curves(rows: DataFrame, score: str, targets: Mapping[str, str], keys: Seq
     Args:
         targets: For each target's name, the SQL condition that its positives meet.
     """
-    counts = _counts_per_threshold(rows, score, targets, [*keys, F.expr(f"{score} AS _score")])
+    counts = _counts_per_threshold(rows.withColumn("_score", F.expr(score)), targets, [*keys, "_score"])
     return _curve_points(cut_into_slices(counts.drop("_score"), keys, "threshold"), targets, keys)
 
 
@@ -51,14 +51,12 @@ def pr_steps(rows: DataFrame, score: str, targets: Mapping[str, str], keys: Sequ
     stepped = with_rank_in_array(
         banded.join(F.broadcast(levels), band, "left"), "_step", "get(_levels, {})", "_score", positive_count
     )
-    return _curve_points(_counts_per_threshold(stepped, "_score", targets, [*band, "_step"]), targets, keys)
+    return _curve_points(_counts_per_threshold(stepped, targets, [*band, "_step"]), targets, keys)
 
 
-def _counts_per_threshold(
-    rows: DataFrame, score: str, targets: Mapping[str, str], grouping: Sequence[str | Column]
-) -> DataFrame:
+def _counts_per_threshold(rows: DataFrame, targets: Mapping[str, str], grouping: Sequence[str]) -> DataFrame:
     return rows.groupBy(*grouping).agg(
-        F.expr(f"min({score}) AS threshold"),
+        F.expr("min(_score) AS threshold"),
         F.expr("count(*) AS scored"),
         *[F.expr(f"count_if({condition}) AS hits_{number}") for number, condition in enumerate(targets.values())],
     )

@@ -35,11 +35,6 @@ def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(extract_path(folder, name))
 
 
-def found_schema(spark: SparkSession, folder: str, name: str) -> StructType:
-    """The schema that an extract's files really have."""
-    return spark.read.parquet(extract_path(folder, name)).schema
-
-
 def schema_differences(name: str, found: StructType) -> list[Difference]:
     """The MISSING, RETYPED and EXTRA columns of an extract. Names match in any case and order."""
     unmatched = {field.name.lower(): field for field in found}

@@ -105,6 +105,18 @@ def test_a_repair_equals_a_rebuild_with_the_late_item_and_is_done_once(spark, st
     assert (store.folders(STORED_FACT), store.folders(items.ITEM_DIMENSION)) == folders
 
 
+def test_a_repair_keeps_the_loads_of_an_incrementally_loaded_fact(spark, store):
+    def source(*days: int):
+        rows = [{"item_code": code, "extract_date": date(2024, 7, day)} for day in days for code in ("BOLT", "LATE")]
+        changes = [{"item_code": "LATE"}]
+        return warehouse_of(spark, inventory_cost_txn=rows, item_master=[{}], item_master_changes=changes)
+
+    load_new_extracts(source(1), store)
+    inventory.late_item_repair(spark, source(1), store.root)
+    assert load_new_extracts(source(1, 2), store) == 2
+    assert rows_of(store.read(STORED_FACT), "load_no", "is_item_unresolved") == [(1, 0), (1, 0), (2, 0), (2, 1)]
+
+
 def test_an_order_merge_moves_redated_orders_and_leaves_other_months_alone(spark, store):
     def load(name, *rows):
         orders.merge_work_orders(store, warehouse_of(spark, work_orders=list(rows))[ORDER_FACT], name)

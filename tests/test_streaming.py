@@ -12,15 +12,15 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from grainhouse.definitions import sql_definition
+from grainhouse.errors import MissingInputError
 from grainhouse.jobs import JOBS
 from grainhouse.operators.forest import ForestSettings
+from grainhouse.sources.schemas import INVENTORY
 from grainhouse.streaming import alerts, inventory
 from grainhouse.streaming.feeds import Arrivals
-from tests.builders import LOCAL_COMPANY, UTC_COMPANY, arrow_extract, warehouse_of
+from tests.builders import LOCAL_COMPANY, UTC_COMPANY, arrow_extract, warehouse_of, write_extracts
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
-INVENTORY = "inventory_cost_txn"
-
 
 def deliver(inbox: Path, extract: str, rows: pa.Table) -> None:
     (inbox / extract).mkdir(parents=True, exist_ok=True)
@@ -71,6 +71,24 @@ def test_a_replay_comes_in_several_recorded_batches_and_only_once(spark, store,
     assert sum(read for read, _ in log) == fact.count() == len(pq.read_table(f"{small_extracts}/{INVENTORY}.parquet"))
 
 
+def test_an_extract_of_many_files_is_streamed_without_a_copy_and_may_grow(spark, store, tmp_path):
+    def spend_after(*days: int) -> list[tuple]:
+        rows = arrow_extract(INVENTORY, [{"extract_date": date(2024, 6, day)} for day in days])
+        pq.write_to_dataset(rows, f"{source}/{INVENTORY}.parquet", partition_cols=["extract_date"])
+        totals = inventory.stream_monthly_stock_spend(spark, source, store.root)
+        return rows_of(totals, "txn_count", "last_extract_date")
+
+    source = write_extracts(tmp_path / "in", inventory_cost_txn=None)
+    assert spend_after(4, 5, 6, 6) == [(4, date(2024, 6, 6))]
+    assert spend_after(7) == [(5, date(2024, 6, 7))]
+    assert not store.exists(f"replay/{INVENTORY}")
+
+
+def test_a_stream_says_which_folder_its_inbox_lacks(spark, tmp_path):
+    with pytest.raises(MissingInputError, match=f"no folder .*{INVENTORY}"):
+        inventory.stream_inventory_fact(spark, warehouse_of(spark), arrivals=Arrivals(str(tmp_path)))
+
+
 def test_an_outage_alert_is_raised_revised_and_withdrawn(spark, store, tmp_path):
     def alerts_after(company: int, days: range, rows_a_day: int) -> list[tuple]:
         rows = [{"company_code": company, "txn_timestamp": datetime(2024, 6, day, 12)} for day in days]
