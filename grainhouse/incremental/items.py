@@ -1,5 +1,6 @@
 """The item dimension as the catalogue changes: its current state, and the history of its costs."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from grainhouse.concurrency import run_concurrently
 from grainhouse.functions import flag, safe_divide
-from grainhouse.incremental.merge import merge
+from grainhouse.incremental.merge import in_loads, merge
 from grainhouse.models import dimensions, staging
 from grainhouse.models.warehouse import Source, Warehouse
 from grainhouse.operators.asof import value_as_of
@@ -27,7 +28,7 @@ QUARANTINE = f"quarantine/{ITEM_CHANGES}"
 LATEST_SAVE = ("last_changed_at", "last_change_id")
 _ATTRIBUTES = ("item_description", "item_family", "unit_of_measure", "standard_cost")
 _STATE_KEY = ("item_code", "valid_from")
-_DEFAULT_SPLIT = date(2024, 10, 1)
+_DEFAULT_SPLIT = (date(2024, 10, 1),)
 
 
 def item_versions(changes: DataFrame) -> DataFrame:
@@ -47,28 +48,20 @@ def merge_item_changes(store: TableStore, changes: DataFrame, load: str) -> None
     )
 
 
-def _in_two_loads(changes: DataFrame, split_at: date) -> dict[str, DataFrame]:
-    boundary = f"TIMESTAMP_NTZ '{split_at} 00:00:00'"
-    return {
-        f"before-{split_at}": changes.where(f"changed_at < {boundary}"),
-        f"from-{split_at}": changes.where(f"changed_at >= {boundary}"),
-    }
-
-
 def dim_item_upsert(
-    spark: SparkSession, source: Source, output_dir: str | None = None, *, split_at: date = _DEFAULT_SPLIT
+    spark: SparkSession, source: Source, output_dir: str | None = None, *, split_at: Sequence[date] = _DEFAULT_SPLIT
 ) -> DataFrame:
     """Bring the stored item dimension up to date, and return its real members.
 
-    It starts from the item master. The changes are merged in two loads, before and from
-    ``split_at``. An item's key follows from its code, so facts never need to be rekeyed.
+    It starts from the item master. The changes are merged in loads, a new one from each day
+    of ``split_at``. An item's key follows from its code, so facts never need to be rekeyed.
     """
     warehouse, store = Warehouse.open(spark, source), TableStore(spark, output_dir)
     if not store.exists(ITEM_DIMENSION) or "last_change_id" not in store.read(ITEM_DIMENSION).columns:
         master = dimensions.item(staging.distinct_items(warehouse["item_master"], *_ATTRIBUTES), warehouse.settings)
         never_changed = ["bigint(NULL) AS last_change_id", "CAST(NULL AS TIMESTAMP_NTZ) AS last_changed_at"]
         store.replace(ITEM_DIMENSION, master.selectExpr("*", *never_changed))
-    for load, changes in _in_two_loads(warehouse[ITEM_CHANGES], split_at).items():
+    for load, changes in in_loads(warehouse[ITEM_CHANGES], "changed_at", split_at).items():
         merge_item_changes(store, changes, load)
     return store.read(ITEM_DIMENSION).where("item_key >= 0")
 
@@ -126,16 +119,17 @@ def merge_cost_states(store: TableStore, states: DataFrame) -> None:
 
 
 def dim_item_cost_history(
-    spark: SparkSession, source: Source, output_dir: str | None = None, *, split_at: date = _DEFAULT_SPLIT
+    spark: SparkSession, source: Source, output_dir: str | None = None, *, split_at: Sequence[date] = _DEFAULT_SPLIT
 ) -> DataFrame:
     """Keep each item's standard cost as a slowly changing dimension of type 2.
 
-    The master and the changes before ``split_at`` are merged first, then the rest.
+    The changes are merged in loads, the first with the master and a new one from each day of ``split_at``.
     """
     warehouse, store = Warehouse.open(spark, source), TableStore(spark, output_dir)
-    earlier, later = _in_two_loads(warehouse[ITEM_CHANGES], split_at).values()
-    merge_cost_states(store, cost_states(earlier, warehouse["item_master"]))
-    merge_cost_states(store, cost_states(later))
+    first, *later = in_loads(warehouse[ITEM_CHANGES], "changed_at", split_at).values()
+    merge_cost_states(store, cost_states(first, warehouse["item_master"]))
+    for changes in later:
+        merge_cost_states(store, cost_states(changes))
     return store.read(COST_HISTORY)
 
 

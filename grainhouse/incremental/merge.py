@@ -1,6 +1,8 @@
 """Insert-or-update into a stored table."""
 
 from collections.abc import Collection, Sequence
+from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,17 @@ from grainhouse.operators.sizing import fits_broadcast
 from grainhouse.sources.store import PART, TableStore
 
 
+def in_loads(rows: DataFrame, moment: str, split_at: Sequence[date]) -> dict[str, DataFrame]:
+    """Rows as named loads, a new one starting on each of the days. Undated rows come with the first."""
+    starts = sorted(split_at)
+    has_begun = ["true", *[f"({moment} >= TIMESTAMP_NTZ '{day}') IS TRUE" for day in starts], "false"]
+    names = ["first", *[f"from-{day}" for day in starts]]
+    return {
+        name: rows.where(f"({this}) AND NOT ({following})")
+        for name, (this, following) in zip(names, pairwise(has_begun), strict=True)
+    }
+
+
 def month_part(moment: str) -> Column:
     """The name of the monthly part that a date or timestamp belongs to."""
     return F.expr(f"coalesce(string(year({moment}) * 100 + month({moment})), 'undated')")

@@ -1,11 +1,12 @@
 """The current state of every work order."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from grainhouse.concurrency import run_concurrently
-from grainhouse.incremental.merge import merge, month_part
+from grainhouse.incremental.merge import in_loads, merge, month_part
 from grainhouse.models.lineage import ORDER_FACT
 from grainhouse.models.warehouse import Source, Warehouse
 from grainhouse.sources.store import TableStore
@@ -17,6 +18,7 @@ _KEY = ("company_key", "order_no")
 # Null is least, so a completed version replaces an open one.
 _PRECEDENCE = ("completed_at", "is_deleted", "order_status", "ordered_at", "estimated_value")
 _STATE = ("ordered_at", "completed_at", "order_status", "estimated_value", "lead_time_days", "is_open", "is_deleted")
+_DEFAULT_SPLIT = (date(2024, 12, 1),)
 
 
 def merge_work_orders(store: TableStore, versions: DataFrame, load: str) -> None:
@@ -34,14 +36,14 @@ def merge_work_orders(store: TableStore, versions: DataFrame, load: str) -> None
 
 
 def work_order_upsert(
-    spark: SparkSession, source: Source, output_dir: str | None = None, *, split_at: date = date(2024, 12, 1)
+    spark: SparkSession, source: Source, output_dir: str | None = None, *, split_at: Sequence[date] = _DEFAULT_SPLIT
 ) -> DataFrame:
     """Keep one current row per work order as orders are sent again and completed.
 
-    The orders are merged in two loads: those open or completed before ``split_at``, then the rest.
+    The orders are merged in loads by their completion, a new one from each day of ``split_at``.
+    Open orders come with the first.
     """
     orders, store = Warehouse.open(spark, source)[ORDER_FACT], TableStore(spark, output_dir)
-    is_later = f"(date(completed_at) >= DATE '{split_at}') IS TRUE"
-    merge_work_orders(store, orders.where(f"NOT ({is_later})"), f"before-{split_at}")
-    merge_work_orders(store, orders.where(is_later), f"from-{split_at}")
+    for load, versions in in_loads(orders, "completed_at", split_at).items():
+        merge_work_orders(store, versions, load)
     return store.read(CURRENT_ORDERS)

@@ -21,7 +21,7 @@ def runs(request):
         for item in request.session.items
         if item.module is request.module and item.callspec.params["runs"] == request.param
     ]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(8)
     yield folder, {name: pool.submit(lambda job=JOBS[name]: job(session, folder).toArrow()) for name in selected}
     pool.shutdown(cancel_futures=True)
 

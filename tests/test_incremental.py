@@ -133,6 +133,14 @@ def test_an_order_merge_moves_redated_orders_and_leaves_other_months_alone(spark
     assert values_of(store.read(orders.QUARANTINE), "order_no") == [None]
 
 
+@pytest.mark.parametrize("split_at", [[], [date(2024, 8, 1), date(2024, 7, 1)]])
+def test_the_split_into_loads_does_not_change_the_current_orders(spark, split_at):
+    completions = [None, datetime(2024, 6, 30, 23, 59), datetime(2024, 7, 1), datetime(2024, 8, 1)]
+    rows = [{"order_no": f"WO{n}", "completion_timestamp": at} for n in range(4) for at in completions[: n + 1]]
+    current = orders.work_order_upsert(spark, warehouse_of(spark, work_orders=rows), split_at=split_at)
+    assert rows_of(current, "order_no", "completed_at") == [(f"WO{n}", at) for n, at in enumerate(completions)]
+
+
 def test_item_upserts_keep_keys_and_the_unknown_member_and_ignore_outdated_changes(spark, store):
     newest = {"change_id": 2, "changed_at": datetime(2024, 12, 1), "standard_cost": None}
     changes = [newest, {"change_id": 3, "item_code": " "}, {"change_id": 4, "item_code": "UNKNOWN"}]
