@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from grainhouse.errors import LeakageError
 from grainhouse.models.warehouse import Source, Warehouse
 from grainhouse.operators.joins import lookup
-from grainhouse.operators.quantiles import MAD_TO_SIGMA, median_and_mad
+from grainhouse.operators.medians import MAD_TO_SIGMA, median_and_mad
 from grainhouse.sources.scratch import materialise
 
 IDENTIFIERS = ("company_key", "item_code", "warehouse_code", "cost_component_code", "txn_timestamp", "line_seq")

@@ -41,7 +41,7 @@ def pr_steps(rows: DataFrame, score: str, targets: Mapping[str, str], keys: Sequ
     ``rows`` is read twice.
     """
     scored = rows.withColumn("_score", F.expr(score))
-    banded = scored.withColumn("_band", F.expr(magnitude_bucket("_score", _BAND_FINENESS)))
+    banded = scored.withColumn("_band", F.expr(magnitude_bucket("_score", _BAND_FINENESS)).cast("int"))
     band = [*keys, "_band"]
     positives = materialise(banded.where(" OR ".join(f"({t})" for t in targets.values())).select(*band, "_score"))
     positive_count = positives.count()

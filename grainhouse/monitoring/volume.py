@@ -17,7 +17,7 @@ from grainhouse.models.lineage import LABOUR_FACT, ORDER_FACT
 from grainhouse.models.warehouse import Source, Warehouse
 from grainhouse.operators.calendar import day_span, fill_days
 from grainhouse.operators.joins import union_all
-from grainhouse.operators.quantiles import MAD_TO_SIGMA
+from grainhouse.operators.medians import MAD_TO_SIGMA
 from grainhouse.settings import DEFAULT_AS_OF
 from grainhouse.sources.scratch import materialise
 from grainhouse.sources.store import TableStore

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from grainhouse.operators.grouping import aggregate_sorted, split_large_groups
 from grainhouse.operators.joins import lookup, union_all
-from grainhouse.operators.quantiles import MAD_TO_SIGMA, median_and_mad_by_histograms
+from grainhouse.operators.medians import MAD_TO_SIGMA, median_and_mad_by_condensing
 from grainhouse.sources.scratch import materialise
 
 _OUTCOME = {
@@ -77,7 +77,7 @@ def _trim_across_tasks(values: DataFrame, key: str, reach: float, min_count: int
     is_outlier = f"row_count >= {min_count} AND mad > 0 AND abs({{}} - median) > {reach!r}D * mad"
     passes = 0
     while True:
-        spread = median_and_mad_by_histograms(values, key, ["value"])
+        spread = median_and_mad_by_condensing(values, key, ["value"])
         extremes = values.groupBy(key).agg(F.expr("min(value) AS min_kept"), F.expr("max(value) AS max_kept"))
         groups = materialise(
             spread.withColumnsRenamed({"value_median": "median", "value_mad": "mad"})

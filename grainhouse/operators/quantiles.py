@@ -1,7 +1,7 @@
-"""Exact quantiles, medians and median absolute deviations for groups of any size.
+"""Exact quantiles for groups of any size.
 
-Spark's ``percentile`` gathers all distinct values of a group in one task. These operators gather a
-group only after counting it, and find the quantiles of larger ones from histograms.
+Spark's ``percentile`` gathers all distinct values of a group in one task. These operators narrow
+the values down by histograms, and gather them only once a count has shown that they are few.
 """
 
 from bisect import bisect_right
@@ -11,15 +11,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grainhouse.concurrency import run_concurrently
-from grainhouse.operators.grouping import aggregate_sorted, split_large_groups
 from grainhouse.operators.joins import lookup, union_all
 from grainhouse.operators.sizing import max_group_rows
 from grainhouse.sources.scratch import materialise
 
-# Makes the median absolute deviation of normal data equal its standard deviation.
-MAD_TO_SIGMA = 1.4826
-
 _BUCKETS_PER_PASS = 4096
 
 
@@ -28,7 +23,7 @@ def magnitude_bucket(value: str, fineness: int = 512) -> str:
 
     The logarithm of a double lies between -746 and 710, which bounds the number of buckets.
     """
-    return f"if({value} = 0, 0, int(signum({value}) * (ln(abs({value})) + 746) * {fineness}))"
+    return f"if({value} = 0, 0, bigint(signum({value}) * (ln(abs({value})) + 746) * {fineness}))"
 
 
 def overall_quantile(frame: DataFrame, value: str, q: float) -> float | None:
@@ -127,66 +122,3 @@ def _bucket_at_position(histogram: DataFrame) -> DataFrame:
                END AS quantile""",
         )
     )
-
-
-def median_and_mad(frame: DataFrame, key: str, measures: Sequence[str]) -> DataFrame:
-    """Per non-null key: ``row_count`` and each measure's exact ``_median`` and ``_mad``.
-
-    Null values are skipped; a measure without values has a null median and deviation.
-    """
-    small, large = split_large_groups(frame.select(key, *measures).where(f"{key} IS NOT NULL"), key)
-    statistics = _by_sorting(small, key, measures)
-    if large is None:
-        return statistics
-    both = run_concurrently(
-        frame.sparkSession, lambda: materialise(statistics), lambda: median_and_mad_by_histograms(large, key, measures)
-    )
-    return union_all(both)
-
-
-def _by_sorting(frame: DataFrame, key: str, measures: Sequence[str]) -> DataFrame:
-    """One shuffle gives both statistics of all measures, for groups known to be small."""
-
-    def middle(values: str):
-        return F.expr(
-            f"(get({values}, int((size({values}) - 1) DIV 2))"
-            f" + get({values}, int(size({values}) DIV 2))) / 2"
-        )
-
-    def deviations(name: str):
-        return F.expr(f"sort_array(transform({name}, value -> abs(value - {name}_median)))")
-
-    ascending = [F.expr(f"sort_array(collect_list(double({name}))) AS {name}") for name in measures]
-    return (
-        aggregate_sorted(frame, [key], F.expr("count(*) AS row_count"), *ascending)
-        .withColumns({f"{name}_median": middle(name) for name in measures})
-        .withColumns({name: deviations(name) for name in measures})
-        .withColumns({f"{name}_mad": middle(name) for name in measures})
-        .drop(*measures)
-    )
-
-
-def median_and_mad_by_histograms(frame: DataFrame, key: str, measures: Sequence[str]) -> DataFrame:
-    """Like :func:`median_and_mad` without gathering any group. It reads ``frame`` several times."""
-    keys = [key, "measure"]
-    as_doubles = frame.selectExpr(key, *[f"double({name}) AS {name}" for name in measures])
-    values = as_doubles.unpivot(key, list(measures), "measure", "value")
-    medians = materialise(exact_quantile(values, keys, "value", 0.5))
-    deviations = lookup(values, medians, keys, "inner")
-    mads = exact_quantile(deviations, keys, "abs(value - quantile)", 0.5)
-    figures = union_all(
-        [
-            frame.groupBy(key).agg(F.expr("count(*) AS row_count")),
-            medians.withColumnRenamed("quantile", "median"),
-            mads.withColumnRenamed("quantile", "mad"),
-        ],
-        fill_missing=True,
-    )
-    return figures.groupBy(key).agg(
-        F.expr("max(row_count) AS row_count"),
-        *[
-            F.expr(f"max({figure}) FILTER (WHERE measure = '{name}') AS {name}_{figure}")
-            for figure in ("median", "mad")
-            for name in measures
-        ],
-    )

@@ -15,7 +15,7 @@ from grainhouse.monitoring.anomalies import CONTAMINATION, score_threshold, with
 from grainhouse.monitoring.features import FEATURES, IDENTIFIERS, MIN_ITEM_ROWS, item_statistics, with_features
 from grainhouse.operators.forest import ForestSettings, IsolationForest
 from grainhouse.operators.joins import lookup
-from grainhouse.operators.quantiles import MAD_TO_SIGMA, median_and_mad
+from grainhouse.operators.medians import MAD_TO_SIGMA, median_and_mad
 from grainhouse.sources.literals import literal_frame
 from grainhouse.sources.schemas import INVENTORY
 from grainhouse.sources.scratch import materialise

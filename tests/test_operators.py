@@ -16,9 +16,10 @@ from grainhouse.operators.calendar import fill_days
 from grainhouse.operators.grouping import greatest_per_key
 from grainhouse.operators.joins import lookup, lookup_nulls_alike
 from grainhouse.operators.keys import greedy_key
+from grainhouse.operators.medians import median_and_mad, median_and_mad_by_condensing
 from grainhouse.operators.ordered import cut_into_slices, explode_range, scan_slices
 from grainhouse.operators.outliers import without_outliers
-from grainhouse.operators.quantiles import exact_quantile, median_and_mad, overall_quantile
+from grainhouse.operators.quantiles import exact_quantile, overall_quantile
 from grainhouse.operators.sizing import fits_broadcast
 from grainhouse.sources.literals import literal_frame
 from tests.comparing import rows_of, values_of
@@ -103,6 +104,25 @@ def test_median_and_mad_are_exact(any_spark, groups):
     assert figures == {key: pytest.approx(values, rel=1e-14, abs=0) for key, values in expected.items()}
 
 
+def test_condensing_keeps_median_and_mad_of_every_shape_and_size(any_spark):
+    draw = random.Random(2)
+    shapes = [
+        lambda: draw.gauss(0, 1),
+        lambda: draw.gauss(1000, 3),
+        lambda: round(draw.gauss(-500, 1), 1),
+        lambda: draw.choice([0, 100, 200]) + draw.gauss(0, 0.01),
+        lambda: draw.choice([5.0, 5 + draw.random() / 100]),
+        lambda: 1 + draw.randrange(3000) * 2**-52,
+    ]
+    samples = {
+        f"{number} {size}": [shape() for _ in range(size)]
+        for number, shape in enumerate(shapes)
+        for size in (*range(1, 25), 400, 401)
+    }
+    found = median_and_mad_by_condensing(as_frame(any_spark, samples), "key", ["value"])
+    assert rows_of(found) == sorted((key, len(xs), statistics.median(xs), mad(xs)) for key, xs in samples.items())
+
+
 def test_outlier_removal_equals_brute_force(any_spark, groups):
     def by_hand(values):
         kept, passes = values, 0
