@@ -7,6 +7,7 @@ from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from grainhouse.errors import MissingInputError
 from grainhouse.models.facts import recomputed_amount
@@ -160,7 +161,10 @@ class Warehouse:
         if extracts.has_extract(self.spark, self.folder, name):
             return extracts.read_extract(self.spark, self.folder, name)
         landed = f"{landing_layer(name)}/{name}"
-        return self._store.read(landed) if self._store.exists(landed) else None
+        if not self._store.exists(landed):
+            return None
+        rows, declared = self._store.read(landed), StructType.fromDDL(SCHEMAS[name]).names
+        return rows.select(*[column for column in declared if column in rows.columns])
 
 
 # What every job reads: a folder of extracts, the folder of a built warehouse, or a Warehouse.

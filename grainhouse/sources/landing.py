@@ -1,6 +1,7 @@
 """Landing: extracts become raw tables exactly as they came, as evidence of what was delivered."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from grainhouse.concurrency import map_concurrently
 from grainhouse.errors import MissingInputError, report_problem
@@ -41,7 +42,7 @@ def raw_landing(
             rows = drift.conform(as_found, name)
         else:
             extracts.require_declared_schema(name, as_found.schema)
-            rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+            rows = spark.read.schema(_declared_and_added(name, as_found.schema)).parquet(path)
         return store.draft(f"{landing_layer(name)}/{name}", rows)
 
     with default_conf(spark, drift.READ_NANOSECONDS if conform else {}):
@@ -56,6 +57,12 @@ def raw_landing(
     return store.replace(MANIFEST, literal_frame(spark, manifest, schema))
 
 
+def _declared_and_added(name: str, found: StructType) -> StructType:
+    """Columns that a source has added are landed too, so that a later model can still use them."""
+    declared = StructType.fromDDL(SCHEMAS[name])
+    return StructType([*declared, *[field for field in found if field.name.lower() not in declared.names]])
+
+
 def _delivered_files(spark: SparkSession, folder: str) -> dict[str, str]:
     """For each extract that the folder holds, the name it came under."""
     delivered = {

@@ -74,6 +74,15 @@ def test_landing_changes_nothing_and_keeps_labels_from_the_models(spark, store,
         Warehouse(spark, store.root)["defect_labels"]
 
 
+def test_a_column_that_a_source_added_is_landed_but_hidden_from_the_models(spark, store, tmp_path):
+    source = write_extracts(tmp_path / "in")
+    widened = arrow_extract("work_orders", [{}]).append_column("stores_utc", pa.array(["no"]))
+    pq.write_table(widened, f"{source}/work_orders.parquet")
+    raw_landing(spark, source, store.root)
+    assert values_of(store.read("raw/work_orders"), "stores_utc") == ["no"]
+    assert Warehouse(spark, store.root)["stg_work_orders"].count() == 1
+
+
 def test_landing_needs_extracts(spark, tmp_path):
     with pytest.raises(MissingInputError, match="holds no extracts"):
         raw_landing(spark, str(tmp_path))
