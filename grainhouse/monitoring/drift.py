@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grainhouse.concurrency import map_concurrently
+from grainhouse.concurrency import map_concurrently, run_concurrently
 from grainhouse.models.warehouse import Source
 from grainhouse.monitoring.anomalies import CONTAMINATION
 from grainhouse.monitoring.features import FEATURES, contextual_features
@@ -51,9 +51,13 @@ def forest_score_drift(
     comparable = sorted(quarter for quarter in quarters if _quarter_before(quarter) in quarters)
     no_scores = literal_frame(spark, [], "quarter_start date, is_training boolean, anomaly_score double")
     scores = materialise(union_all([no_scores, *map_concurrently(spark, score_with_earlier_forest, comparable)]))
-    thresholds = exact_quantile(scores.where("is_training"), _QUARTER, "anomaly_score", 1 - contamination)
-    thresholds = store.replace("ml/quarterly_thresholds", thresholds.withColumnRenamed("quantile", "threshold"))
-    return store.replace("monitoring/score_drift", compare_scores(scores, thresholds))
+
+    def save_thresholds() -> DataFrame:
+        found = exact_quantile(scores.where("is_training"), _QUARTER, "anomaly_score", 1 - contamination)
+        return store.replace("ml/quarterly_thresholds", found.withColumnRenamed("quantile", "threshold"))
+
+    cumulative, thresholds = run_concurrently(spark, lambda: _cumulative_counts(scores), save_thresholds)
+    return store.replace("monitoring/score_drift", _compare_scores(cumulative, thresholds))
 
 
 def _quarter_before(quarter_start: date) -> date:
@@ -61,13 +65,17 @@ def _quarter_before(quarter_start: date) -> date:
     return date(last_month.year, last_month.month - 2, 1)
 
 
-def compare_scores(scores: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Per ``quarter_start``, set the quarter's own scores against those marked ``is_training``."""
+def _cumulative_counts(scores: DataFrame) -> DataFrame:
+    """Per quarter and distinct score, the ``train`` and ``scored`` rows that have it, with running totals."""
     counts = scores.groupBy(*_QUARTER, "anomaly_score").agg(
         F.expr("count_if(is_training) AS train"), F.expr("count_if(NOT is_training) AS scored")
     )
     sliced = cut_into_slices(counts, _QUARTER, "anomaly_score")
-    cumulative = scan_slices(sliced, _QUARTER, "anomaly_score", sums=["train", "scored"])
+    return scan_slices(sliced, _QUARTER, "anomaly_score", sums=["train", "scored"])
+
+
+def _compare_scores(cumulative: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Set each quarter's own scores against those of the rows that its forest was fitted on."""
     return (
         lookup(cumulative, thresholds, _QUARTER)
         .groupBy(*_QUARTER)

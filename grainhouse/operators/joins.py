@@ -62,9 +62,11 @@ def lookup_nulls_alike(
 ) -> DataFrame:
     """Like :func:`lookup`, but a null key part matches a null."""
     keyed_rows, keyed_table, keyed_sample = (
-        frame.withColumn("_key", F.struct(*keys)) for frame in (rows, table, sample_from or rows)
+        frame.withColumn("_key", F.struct(*keys)).drop(*keys) for frame in (rows, table, sample_from or rows)
     )
-    return lookup(keyed_rows, keyed_table.drop(*keys), ["_key"], how, keyed_sample).drop("_key")
+    joined = lookup(keyed_rows, keyed_table, ["_key"], how, keyed_sample)
+    added = [name for name in joined.columns if name not in keyed_rows.columns]
+    return joined.selectExpr(*[f"_key.{name}" if name in keys else name for name in rows.columns], *added)
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
