@@ -120,4 +120,7 @@ _OVERRIDES = {
 
 def describe(model: str, column: str) -> str:
     """The meaning of a model's column."""
-    return _OVERRIDES.get((model, column)) or _COLUMNS[column]
+    meaning = _OVERRIDES.get((model, column)) or _COLUMNS.get(column)
+    if meaning is None:
+        raise KeyError(f"{model}.{column} has no description; add one to {__name__}.")
+    return meaning

@@ -33,6 +33,11 @@ def test_fields_of_settings_are_options(source, store, capsys):
     assert "dim_company" in capsys.readouterr().out
 
 
+def test_a_list_option_without_values_gives_a_single_load(source, store):
+    assert cli.main(["work_order_upsert", source, "--output-dir", store.root, "--split-at"]) == 0
+    assert store.parts("quarantine/work_orders") == ["first"]
+
+
 def test_bad_data_gives_a_message_and_a_failing_exit_code(source, capsys):
     assert cli.main(["source_freshness", source, "--strict"]) == 1
     assert "source_freshness stopped: 4 feeds are more than 2 days behind" in capsys.readouterr().err

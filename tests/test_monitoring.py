@@ -4,11 +4,13 @@ from collections import defaultdict
 from datetime import date, datetime, timedelta
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from grainhouse import Warehouse
 from grainhouse.errors import DataQualityError, LeakageError
 from grainhouse.monitoring import baselines, features, labels, prices, volume
+from tests.brute_force import outlier_free
 from tests.builders import LOCAL_COMPANY, UTC_COMPANY, warehouse_of, write_extracts
 from tests.comparing import rows_of, values_of
 
@@ -95,6 +97,18 @@ def test_approximate_baselines_keep_their_rank_guarantee(request, session, extra
             assert median is None and mad is None
 
 
+@pytest.mark.parametrize("extracts", ["awkward", "small_extracts", "empty"])
+def test_normal_prices_equal_brute_force(spark, request, extracts):
+    folder = request.getfixturevalue(extracts)
+    costs = defaultdict(list)
+    for row in pq.read_table(f"{folder}/inventory_cost_txn.parquet").to_pylist():
+        item = (row["item_code"] or "").strip(" ")
+        if item and row["is_deleted"] == 0 and row["unit_cost"] is not None:
+            costs[item].append(row["unit_cost"])
+    expected = sorted((item, *outlier_free(values)) for item, values in costs.items())
+    assert rows_of(baselines.outlier_free_item_prices(spark, folder)) == expected
+
+
 @pytest.fixture(scope="module")
 def troubled_feed(spark) -> Warehouse:
     """Two companies with 40 rows a day through June. One is silent for three days; the other has a sixfold day."""

@@ -22,6 +22,7 @@ from grainhouse.operators.outliers import without_outliers
 from grainhouse.operators.quantiles import exact_quantile, overall_quantile
 from grainhouse.operators.sizing import fits_broadcast
 from grainhouse.sources.literals import literal_frame
+from tests.brute_force import greedy_steps, mad, outlier_free
 from tests.comparing import rows_of, values_of
 
 
@@ -44,11 +45,6 @@ def as_frame(session, groups, *extra):
     return literal_frame(session, [*rows, *extra], "key string, value double")
 
 
-def mad(values):
-    middle = statistics.median(values)
-    return statistics.median(abs(value - middle) for value in values)
-
-
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(any_spark, how):
     rows = literal_frame(any_spark, zip([1] * 400 + [None] * 300 + [9] * 200 + [2, 3, 3]), "k int")
@@ -124,23 +120,13 @@ def test_condensing_keeps_median_and_mad_of_every_shape_and_size(any_spark):
 
 
 def test_outlier_removal_equals_brute_force(any_spark, groups):
-    def by_hand(values):
-        kept, passes = values, 0
-        while len(kept) >= 20 and (spread := mad(kept)) > 0:
-            middle = statistics.median(kept)
-            near = [value for value in kept if abs(value - middle) <= 3.5 * 1.4826 * spread]
-            if len(near) == len(kept):
-                break
-            kept, passes = near, passes + 1
-        return len(values), len(kept), passes, statistics.median(kept), mad(kept), min(kept), max(kept)
-
     chosen = {key: values for key, values in groups.items() if key != "wide"}
     chosen["repeating"] = [float(min(round(value), 45)) for value in groups["heavy tail"]] + [500.0] * 3
     found = rows_of(without_outliers(as_frame(any_spark, chosen, ("short", None)), "key", "value", 3.5, 20))
     assert [row[0] for row in found] == sorted(chosen)
     assert max(row[3] for row in found) >= 3
     for key, *outcome in found:
-        assert outcome == pytest.approx(by_hand(chosen[key]), rel=1e-14, abs=0)
+        assert outcome == pytest.approx(outlier_free(chosen[key]), rel=1e-14, abs=0)
 
 
 @pytest.mark.parametrize("cut", [False, True])
@@ -223,13 +209,7 @@ def test_greedy_key_equals_brute_force(any_spark):
     rows = [(1, n // 40, n, n, draw.choice([None, None, 1, 2])) for n in (draw.randrange(2000) for _ in range(600))]
     rows += [(1, None, None, None, None), (1, 7, None, None, None), *rows[:50]]
 
-    chosen, expected = [], []
-    while True:
-        counts = [len({tuple(row[i] for i in [*chosen, c]) for row in rows}) for c in range(len(columns))]
-        if max(counts) <= (expected[-1][1] if expected else 1):
-            break
-        chosen.append(counts.index(max(counts)))
-        expected.append((columns[chosen[-1]], max(counts)))
+    expected = greedy_steps(rows, columns)
     assert greedy_key(literal_frame(any_spark, rows, ", ".join(f"{name} int" for name in columns))) == expected
 
 

@@ -1,14 +1,18 @@
 import json
+from collections import Counter
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from grainhouse.definitions import sql_definition
 from grainhouse.errors import DataQualityError, DataQualityWarning
 from grainhouse.models.lineage import INVENTORY_FACT, LABOUR_FACT, ORDER_FACT, VARIANCE_FACT
 from grainhouse.models.tables import fct_inventory_transaction_cost
 from grainhouse.quality import audits, catalogue, grain, suites
 from grainhouse.quality.checks import Tolerance, findings, run_checks, with_tolerances
+from grainhouse.sources.schemas import INVENTORY_CODES
+from tests.brute_force import greedy_steps
 from tests.builders import ONE_OF_EACH, warehouse_of
 from tests.comparing import rows_of, run_sql, values_of
 
@@ -117,3 +121,25 @@ def test_the_key_search_prefers_earlier_columns_and_reports_what_stays_repeated(
     rows = [{}, {}, {"item_code": "BOLT "}, {"item_code": None, "line_seq": 2}, {"txn_timestamp": evening}]
     found = rows_of(grain.grain_key_search(spark, warehouse_of(spark, inventory_cost_txn=rows)))
     assert found == [(1, "item_code", 2, 3), (2, "txn_timestamp", 3, 2)]
+
+
+def test_the_key_search_equals_brute_force(spark, awkward):
+    codes = ", ".join(f"nullif(regexp_replace({code}, '^ +| +$', '', 'g'), '') AS {code}" for code in INVENTORY_CODES)
+    candidates = run_sql(
+        awkward,
+        f"""SELECT company_code, {codes}, CAST(txn_timestamp AS DATE) AS txn_date, txn_timestamp, line_seq
+            FROM inventory_cost_txn""",
+    )
+    steps = greedy_steps([tuple(row.values()) for row in candidates.to_pylist()], candidates.column_names)
+    expected = [(number, column, keys, len(candidates) - keys) for number, (column, keys) in enumerate(steps, start=1)]
+    assert rows_of(grain.grain_key_search(spark, awkward)) == expected
+
+
+def test_the_findings_account_for_every_failure_of_the_suite(spark, awkward):
+    suite_of = {check.name: check.suite for check in catalogue.standard_checks()}
+    failures = Counter()
+    for finding in suites.check_findings(spark, awkward).collect():
+        assert json.loads(finding.evidence)
+        failures.update({suite_of[finding.check]: finding.failures, "TOTAL": finding.failures})
+    summary = run_sql(awkward, sql_definition("quality_suite")).to_pylist()
+    assert failures == Counter({row["suite"]: row["failures"] for row in summary})

@@ -84,6 +84,17 @@ def test_an_extract_of_many_files_is_streamed_without_a_copy_and_may_grow(spark,
     assert not store.exists(f"replay/{INVENTORY}")
 
 
+def test_an_appending_stream_goes_on_after_its_batches_were_merged(spark, store, tmp_path):
+    def lines_after(line_seq: int) -> list[tuple]:
+        deliver(tmp_path, INVENTORY, arrow_extract(INVENTORY, [{"line_seq": line_seq}]))
+        fact = inventory.stream_inventory_fact(spark, warehouse_of(spark), store.root, arrivals=Arrivals(str(tmp_path)))
+        return rows_of(fact, "line_seq")
+
+    assert lines_after(1) == [(1,)]
+    store.replace(inventory.FACT, store.read(inventory.FACT))
+    assert lines_after(2) == [(1,), (2,)]
+
+
 def test_a_stream_says_which_folder_its_inbox_lacks(spark, tmp_path):
     with pytest.raises(MissingInputError, match=f"no folder .*{INVENTORY}"):
         inventory.stream_inventory_fact(spark, warehouse_of(spark), arrivals=Arrivals(str(tmp_path)))
