@@ -41,19 +41,24 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file that appears complete or not at all. It must not exist yet."""
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears complete or not at all. It must not exist yet."""
     file_system, target = _resolve(spark, path)
     pending = target.suffix(f".{uuid4().hex}.pending")
     stream = file_system.create(pending, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     if file_system.exists(target) or not file_system.rename(pending, target):
         raise FileExistsError(f"{path} was created by another writer")
 
 
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Like :func:`create_file`, for a text."""
+    create_file(spark, path, text.encode())
+
+
 def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a new, uniquely named folder in ``parent`` that goes when the application ends."""
     path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"

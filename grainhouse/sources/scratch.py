@@ -1,12 +1,13 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from grainhouse.errors import GrainhouseError
+from grainhouse.session import default_conf
 from grainhouse.sources import files
 
 _PREFIX = "grainhouse"
@@ -45,6 +46,23 @@ def materialised(frame: DataFrame) -> Iterator[DataFrame]:
         yield _written(frame, f"{folder}/scratch")
 
 
+@contextmanager
+def successive_copies() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A :func:`materialise` for loops: each copy frees the one before it, and the last goes with the block."""
+    with ExitStack() as latest:
+
+        def keep(frame: DataFrame) -> DataFrame:
+            with latest.pop_all():
+                return latest.enter_context(materialised(frame))
+
+        yield keep
+
+
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, Spark frees a query's shuffle files when it ends, not at some later garbage collection."""
+    return default_conf(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def _written(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     frame.write.parquet(path, partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
