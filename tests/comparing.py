@@ -1,6 +1,7 @@
 """Comparing results as multisets of rows."""
 
 import math
+from collections.abc import Iterable
 
 import duckdb
 import pyarrow as pa
@@ -14,10 +15,10 @@ SURROGATE_KEYS = frozenset(
 )
 
 
-def run_sql(folder: str, sql: str) -> pa.Table:
-    """Run a query in DuckDB over the extracts of a folder."""
+def run_sql(folder: str, sql: str, tables: Iterable[str] = SCHEMAS) -> pa.Table:
+    """Run a query in DuckDB over some tables of a folder, by default the extracts."""
     with duckdb.connect(config={"threads": 2}) as connection:
-        for name in SCHEMAS:
+        for name in tables:
             connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         return pa.table(connection.sql(sql).arrow())
 
