@@ -38,6 +38,8 @@ _DIMENSIONS = len(RATIOS) + 1
 _UPPER_TRIANGLE = np.triu_indices(_DIMENSIONS + 1)
 # Stands in for the variance of a feature that never varies among the labelled documents.
 _MIN_VARIANCE = 1e-4
+# Differences of log-densities count nearly in full up to this size, and logarithmically beyond it.
+_DAMPING = 2.0
 
 
 @dataclass(frozen=True)
@@ -64,21 +66,22 @@ class Discriminant:
     prior_log_odds: float
 
     def log_odds(self, features: np.ndarray) -> np.ndarray:
-        """For each row, the posterior log-odds that the document is good."""
-        return self.good.log_density(features) - self.poor.log_density(features) + self.prior_log_odds
+        """For each row, the log-odds that the document is good.
 
-    def score(self, described: DataFrame) -> DataFrame:
-        """Give rows of ``document_statistics`` their ``log_odds``, ``score`` and ``predicted`` label.
-
-        The score is the logistic function of the log-odds per feature. That of the whole log-odds
-        would round to 1 for most good documents and could not rank them.
+        The normal model is far too sure of itself, and most good documents would score exactly 1. So
+        the difference of the log-densities is damped, which keeps its sign and its order.
         """
+        difference = self.good.log_density(features) - self.poor.log_density(features)
+        return _DAMPING * np.arcsinh(difference / _DAMPING) + self.prior_log_odds
+
+    def score(self, described: DataFrame) -> DataFrame:
+        """Give rows of ``document_statistics`` their ``log_odds``, ``score`` and ``predicted`` label."""
 
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             return ([rows["doc_id"], self.log_odds(_matrix(rows["features"]))] for rows in batches)
 
         scored = map_partitions(described.select("doc_id", _features()), apply, "doc_id long, log_odds double")
-        score = 1 / (1 + F.exp(-F.col("log_odds") / _DIMENSIONS))
+        score = 1 / (1 + F.exp(-F.col("log_odds")))
         return scored.withColumns({"score": score, "predicted": (score >= 0.5).cast("int")})
 
 
