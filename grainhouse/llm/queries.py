@@ -53,13 +53,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the runs of three or more lines that have occurred before."""
-    return line_dedup_report(_table(spark, folder, "documents"))
+    return line_dedup_report(_table(spark, folder, "documents")).select("doc_id", "n_lines", "n_removed", "text")
 
 
 def deduplicated_substrings(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in repeated 35-word windows, and a digest of the others."""
     report = substring_dedup_report(_table(spark, folder, "documents"))
-    return report.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"), "removed")
+    return report.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def packed_pieces(spark: SparkSession, folder: str, tokenizer: str = WORD_BPE) -> DataFrame:
