@@ -15,6 +15,8 @@ RECOMMENDED_CONF = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # No job adds classes to a session, and looking for them slows down every code generation.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Rows can then be dealt to a few parts as they come, without being sorted first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }

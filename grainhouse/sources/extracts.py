@@ -1,6 +1,7 @@
 """Extracts as the source systems deliver them: ``<folder>/<name>.parquet``, a file or a folder."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -35,6 +36,11 @@ def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(extract_path(folder, name))
 
 
+def extracted_through(inventory: DataFrame, day: date) -> DataFrame:
+    """The inventory rows that had arrived by a day."""
+    return inventory.where(f"extract_date <= DATE '{day}'")
+
+
 def schema_differences(name: str, found: StructType) -> list[Difference]:
     """The MISSING, RETYPED and EXTRA columns of an extract. Names match in any case and order."""
     unmatched = {field.name.lower(): field for field in found}

@@ -1,7 +1,8 @@
 """The few file operations Spark's readers and writers lack, on any file system Spark can reach."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from os.path import commonprefix
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -18,19 +19,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The alphabetically last path that matches a glob pattern, if any."""
-    file_system, hadoop_path = _resolve(spark, pattern)
-    matches = file_system.globStatus(hadoop_path)
-    return matches[-1].getPath().toString() if matches else None
-
-
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The names of the files and folders that match a glob pattern."""
     file_system, hadoop_path = _resolve(spark, pattern)
     return [match.getPath().getName() for match in file_system.globStatus(hadoop_path) or []]
 
 
+def glob_of(paths: Sequence[str]) -> str:
+    """One pattern for exactly these paths, for readers that take no list."""
+    shared = commonprefix(paths).rpartition("/")[0]
+    return f"{shared}/{{{','.join(path.removeprefix(f'{shared}/') for path in paths)}}}"
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     file_system, hadoop_path = _resolve(spark, path)

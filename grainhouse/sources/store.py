@@ -49,6 +49,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_path(spark)
+        self._last_seen: dict[str, int] = {}
 
     def exists(self, table: str) -> bool:
         """Whether a version of the table has been published."""
@@ -93,16 +94,22 @@ class TableStore:
         return frame.drop(_WRITE) if with_part else frame.drop(_WRITE, PART)
 
     def draft(
-        self, table: str, frame: DataFrame, part: str = _WHOLE_TABLE, file_format: str = "parquet"
+        self,
+        table: str,
+        frame: DataFrame,
+        part: str = _WHOLE_TABLE,
+        file_format: str = "parquet",
+        rows_per_file: int = 0,
     ) -> Snapshot:
         """Write rows out of readers' sight: as one part, or split by their ``PART`` column."""
         frame = frame.coalesce(1) if frame.isLocal() else frame
         write = uuid4().hex
         folder = f"{self._data(table)}/{_WRITE}={write}"
+        writer = frame.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else frame.write
         if PART not in frame.columns:
-            frame.write.save(f"{folder}/{PART}={part}", file_format)
+            writer.save(f"{folder}/{PART}={part}", file_format)
             return Snapshot(table, frame.schema, {part: write}, file_format)
-        frame.write.partitionBy(PART).save(folder, file_format)
+        writer.partitionBy(PART).save(folder, file_format)
         names = files.matching_names(self.spark, f"{folder}/{PART}=*")
         parts = {name.removeprefix(f"{PART}="): write for name in names}
         return Snapshot(table, frame.drop(PART).schema, parts, file_format)
@@ -134,6 +141,12 @@ class TableStore:
         self.publish(draft, replacing=())
         return draft
 
+    def append(self, table: str, frame: DataFrame) -> None:
+        """Add the rows, if there are any, as a further part."""
+        draft = self.draft(table, frame, f"added-{uuid4().hex}")
+        if not self.read(draft).isEmpty():
+            self.publish(draft, replacing=())
+
     def create_if_missing(self, table: str, schema: StructType) -> None:
         """Publish an empty table unless there is one."""
         if not self.exists(table):
@@ -154,8 +167,15 @@ class TableStore:
         return f"{self.root}/{table}/versions/{version:010d}.json"
 
     def _latest_version(self, table: str) -> int:
-        path = files.last_match(self.spark, f"{self.root}/{table}/versions/*.json")
-        return int(path.rsplit("/", 1)[1].removesuffix(".json")) if path else 0
+        """Versions are numbered without gaps, so strides that double and then halve find the last without a listing."""
+        version, stride = self._last_seen.get(table, 0), 1
+        while stride:
+            if files.exists(self.spark, self._version_file(table, version + stride)):
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
+        self._last_seen[table] = version
+        return version
 
     def _snapshot(self, table: str, version: int | None = None) -> Snapshot:
         version = version or self._latest_version(table)

@@ -16,6 +16,7 @@ from grainhouse.monitoring.features import FEATURES, IDENTIFIERS, MIN_ITEM_ROWS,
 from grainhouse.operators.forest import ForestSettings, IsolationForest
 from grainhouse.operators.joins import lookup
 from grainhouse.operators.medians import MAD_TO_SIGMA, median_and_mad
+from grainhouse.sources.extracts import extracted_through
 from grainhouse.sources.literals import literal_frame
 from grainhouse.sources.schemas import INVENTORY
 from grainhouse.sources.scratch import materialise
@@ -41,7 +42,7 @@ def _live(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
 
 
 def _history(warehouse: Warehouse, through: date) -> DataFrame:
-    return _live(warehouse, warehouse[INVENTORY].where(f"extract_date <= DATE '{through}'"))
+    return _live(warehouse, extracted_through(warehouse[INVENTORY], through))
 
 
 def stream_volume_alerts(
