@@ -1,4 +1,4 @@
-"""The nightly run, from landing to monitoring."""
+"""The whole run, from landing to monitoring."""
 
 from collections.abc import Callable
 from datetime import UTC, datetime
@@ -39,6 +39,7 @@ def full_refresh(
     stage: str | None = None,
     resume: bool = True,
     conform: bool = False,
+    carry_over: bool = False,
     settings: Settings | None = None,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
@@ -52,13 +53,14 @@ def full_refresh(
         resume: Whether a run on the same source that stopped midway is continued after its last
             finished stage. Otherwise, and after a complete run, all stages run anew.
         conform: Whether landing casts extracts that depart from their declared schema.
+        carry_over: Whether an earlier delivery's table may stand in for a missing extract.
     """
     if stage is not None and stage not in STAGES:
         raise ValueError(f"Unknown stage {stage}; the stages are {', '.join(STAGES)}")
     store = TableStore(spark, output_dir)
     source, home = str(source), store.root
     actions = {
-        "landing": lambda: raw_landing(spark, source, home, conform=conform),
+        "landing": lambda: raw_landing(spark, source, home, conform=conform, carry_over=carry_over),
         "build": lambda: warehouse_build(spark, home, home, settings=settings, check=False),
         "quality": lambda: quality_suite(spark, home, home, as_of=as_of),
         "anomalies": lambda: anomaly_detection(spark, home, home),

@@ -1,5 +1,7 @@
 """Landing: extracts become raw tables exactly as they came, as evidence of what was delivered."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -9,7 +11,7 @@ from grainhouse.operators.grouping import row_counts
 from grainhouse.session import default_conf
 from grainhouse.sources import drift, extracts
 from grainhouse.sources.literals import literal_frame
-from grainhouse.sources.schemas import LABELS, SCHEMAS, SOURCE_TABLES, landing_layer
+from grainhouse.sources.schemas import INVENTORY, LABELS, SCHEMAS, SOURCE_TABLES, landing_layer
 from grainhouse.sources.store import Snapshot, TableStore
 
 MANIFEST = "meta/load_manifest"
@@ -19,7 +21,7 @@ _OTHER_NAMES = {"company_master": ("entity",)}
 
 
 def raw_landing(
-    spark: SparkSession, source: str, output_dir: str | None = None, *, conform: bool = False
+    spark: SparkSession, source: str, output_dir: str | None = None, *, conform: bool = False, carry_over: bool = False
 ) -> DataFrame:
     """Land every extract of a folder unchanged and return the manifest of what landed.
 
@@ -30,10 +32,20 @@ def raw_landing(
     Args:
         conform: Bring extracts that depart from their declared schema into it instead of refusing
             them, as files from pandas need with their 64-bit flags and nanosecond times.
+        carry_over: Let an earlier delivery's table stand in for a missing extract instead of failing.
+            Labels are optional and always carried over. The manifest counts such tables, and its
+            stored version marks them as ``carried_over``.
     """
-    folder = str(source)
+    return land_extracts(str(source), TableStore(spark, output_dir), conform=conform, carry_over=carry_over)
+
+
+def land_extracts(
+    folder: str, store: TableStore, *, conform: bool = False, carry_over: bool = False, through: date | None = None
+) -> DataFrame:
+    """Do :func:`raw_landing`. Given ``through``, inventory rows that were extracted after that day are left out."""
+    spark = store.spark
     delivered = _delivered_files(spark, folder)
-    store = TableStore(spark, output_dir)
+    carried = _carried_over(store, [name for name in (*SOURCE_TABLES, LABELS) if name not in delivered], carry_over)
 
     def land(name: str) -> Snapshot:
         path = extracts.extract_path(folder, delivered[name])
@@ -43,18 +55,34 @@ def raw_landing(
         else:
             extracts.require_declared_schema(name, as_found.schema)
             rows = spark.read.schema(_declared_and_added(name, as_found.schema)).parquet(path)
+        if through and name == INVENTORY:
+            rows = extracts.extracted_through(rows, through)
         return store.draft(f"{landing_layer(name)}/{name}", rows)
 
     with default_conf(spark, drift.READ_NANOSECONDS if conform else {}):
         landed = dict(zip(delivered, map_concurrently(spark, land, delivered), strict=True))
-    counts = row_counts({name: store.read(draft) for name, draft in landed.items()})
+    tables = {name: store.read(draft) for name, draft in landed.items()} | carried
+    counts = row_counts(tables)
     for draft in landed.values():
         store.publish(draft)
 
-    manifest = [(landing_layer(name), name, counts[name], len(draft.schema)) for name, draft in landed.items()]
-    manifest.append(("raw", "TOTAL", sum(rows for layer, _, rows, _ in manifest if layer == "raw"), None))
-    schema = "layer string, table_name string, rows_loaded bigint, column_count int"
-    return store.replace(MANIFEST, literal_frame(spark, manifest, schema))
+    manifest = [
+        (landing_layer(name), name, counts[name], len(rows.columns), name in carried) for name, rows in tables.items()
+    ]
+    manifest.append(("raw", "TOTAL", sum(counts[name] for name in SOURCE_TABLES), None, None))
+    schema = "layer string, table_name string, rows_loaded bigint, column_count int, carried_over boolean"
+    return store.replace(MANIFEST, literal_frame(spark, manifest, schema)).drop("carried_over")
+
+
+def _carried_over(store: TableStore, absent: list[str], allowed: bool) -> dict[str, DataFrame]:
+    """The landed tables that stay live in the place of absent extracts."""
+    earlier = {name: store.read(table) for name in absent if store.exists(table := f"{landing_layer(name)}/{name}")}
+    required = [name for name in absent if name != LABELS]
+    if missing := [name for name in required if not (allowed and name in earlier)]:
+        raise MissingInputError(f"Not delivered and not carried over, so nothing was landed: {', '.join(missing)}")
+    if required:
+        report_problem(f"Not delivered, so carried over: {', '.join(required)}", strict=False)
+    return earlier
 
 
 def _declared_and_added(name: str, found: StructType) -> StructType:
@@ -71,9 +99,6 @@ def _delivered_files(spark: SparkSession, folder: str) -> dict[str, str]:
         for file in (*_OTHER_NAMES.get(name, ()), name)
         if extracts.has_extract(spark, folder, file)
     }
-    absent = [name for name in SOURCE_TABLES if name not in delivered]
-    if len(absent) == len(SOURCE_TABLES):
-        raise MissingInputError(f"{folder} holds no extracts; expected files such as {absent[0]}.parquet.")
-    if absent:
-        report_problem(f"Not delivered, so not landed: {', '.join(absent)}", strict=False)
+    if delivered.keys().isdisjoint(SOURCE_TABLES):
+        raise MissingInputError(f"{folder} holds no extracts; expected files such as {SOURCE_TABLES[0]}.parquet.")
     return delivered

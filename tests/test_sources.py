@@ -1,3 +1,4 @@
+from dataclasses import replace
 from pathlib import Path
 
 import pandas as pd
@@ -7,11 +8,11 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from grainhouse import Warehouse
+from grainhouse import TableStore, Warehouse
 from grainhouse.errors import DataQualityWarning, MissingInputError, SchemaError
 from grainhouse.sources.drift import land_drifted_extracts
-from grainhouse.sources.landing import raw_landing
-from grainhouse.sources.scratch import materialise
+from grainhouse.sources.landing import MANIFEST, raw_landing
+from grainhouse.sources.scratch import materialise, successive_copies
 from grainhouse.sources.store import PART
 from tests.builders import NOON, arrow_extract, extract, write_extracts
 from tests.comparing import assert_same_rows, rows_of, values_of
@@ -65,6 +66,25 @@ def test_intermediate_results_lie_in_the_checkpoint_folder(spark):
     assert shared.removeprefix("file:") in path
 
 
+def test_each_copy_of_a_loop_frees_the_one_before(spark):
+    paths = []
+    with successive_copies() as keep:
+        rows = spark.range(1)
+        for _ in range(3):
+            rows = keep(rows.selectExpr("id + 1 AS id"))
+            paths.append(Path(rows.inputFiles()[0].removeprefix("file:")))
+        assert values_of(rows, "id") == [3]
+        assert [path.exists() for path in paths] == [False, False, True]
+    assert not paths[-1].exists()
+
+
+def test_the_latest_of_many_versions_is_found_by_any_reader(spark, store):
+    draft = store.draft("t/numbers", spark.range(1))
+    for version in range(1, 21):
+        store.publish(replace(draft, parts={str(version): "write"}))
+        assert store.parts("t/numbers") == TableStore(spark, store.root).parts("t/numbers") == [str(version)]
+
+
 def test_landing_changes_nothing_and_keeps_labels_from_the_models(spark, store, awkward):
     raw_landing(spark, awkward, store.root)
     for table in ("raw/inventory_cost_txn", "raw/item_master", "ml/defect_labels"):
@@ -88,10 +108,24 @@ def test_landing_needs_extracts(spark, tmp_path):
         raw_landing(spark, str(tmp_path))
 
 
-def test_landing_says_what_was_not_delivered(spark, tmp_path):
-    with pytest.warns(DataQualityWarning, match="work_orders"):
-        manifest = raw_landing(spark, write_extracts(tmp_path, work_orders=None, defect_labels=None))
-    assert {"work_orders", "defect_labels"}.isdisjoint(values_of(manifest, "table_name"))
+@pytest.mark.parametrize("carry_over", [False, True])
+def test_a_first_delivery_must_be_complete_but_for_the_labels(spark, store, tmp_path, carry_over):
+    with pytest.raises(MissingInputError, match="nothing was landed: work_orders$"):
+        folder = write_extracts(tmp_path / "in", work_orders=None, defect_labels=None)
+        raw_landing(spark, folder, store.root, carry_over=carry_over)
+    assert not store.exists("raw/company_master")
+
+
+def test_an_earlier_table_stands_in_only_if_allowed_and_is_then_counted(spark, store, tmp_path):
+    raw_landing(spark, write_extracts(tmp_path / "first", work_orders=[{}], defect_labels=[{}]), store.root)
+    second = write_extracts(tmp_path / "second", work_orders=None, defect_labels=None)
+    with pytest.raises(MissingInputError, match="work_orders"):
+        raw_landing(spark, second, store.root)
+    with pytest.warns(DataQualityWarning, match="carried over: work_orders"):
+        manifest = raw_landing(spark, second, store.root, carry_over=True)
+    counts = dict(rows_of(manifest.where("rows_loaded > 0"), "table_name", "rows_loaded"))
+    assert counts == {"company_master": 2, "work_orders": 1, "TOTAL": 3, "defect_labels": 1}
+    assert values_of(store.read(MANIFEST).where("carried_over"), "table_name") == ["defect_labels", "work_orders"]
 
 
 def test_one_malformed_extract_keeps_all_from_landing(spark, store, tmp_path):
