@@ -23,6 +23,10 @@ class DataQualityError(GrainhouseError):
     """The data broke a rule that the caller asked to be enforced."""
 
 
+class HeldBackError(DataQualityError):
+    """A job needs a mart that the publish gate has never let through."""
+
+
 class DataQualityWarning(UserWarning):
     """The data broke a rule; the job went on and returned its findings."""
 

@@ -23,10 +23,19 @@ def _keyed(staged: DataFrame, key: str, *natural_key: str) -> DataFrame:
     return staged.select(surrogate_key(*natural_key).alias(key), "*")
 
 
+def _unknown_company(settings: Settings) -> tuple:
+    return settings.unknown_key, "Unknown", "UNK", UNKNOWN_CODE, 0, "UTC", 0
+
+
 def company(staged: DataFrame, settings: Settings) -> DataFrame:
     """Companies, under their own number."""
-    unknown = (settings.unknown_key, "Unknown", "UNK", UNKNOWN_CODE, 0, "UTC", 0)
-    return _with_unknown_member(staged, *unknown)
+    return _with_unknown_member(staged, *_unknown_company(settings))
+
+
+def real_companies(dimension: DataFrame, settings: Settings) -> DataFrame:
+    """All members but the unknown one, whose number a real company may happen to have too."""
+    alike = [F.col(name).eqNullSafe(value) for name, value in zip(dimension.columns, _unknown_company(settings))]
+    return dimension.where(~F.least(*alike))
 
 
 def keyed_items(staged: DataFrame) -> DataFrame:

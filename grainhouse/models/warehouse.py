@@ -2,23 +2,28 @@
 
 import inspect
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import astuple
+from functools import cached_property
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from grainhouse.errors import MissingInputError
+from grainhouse.errors import HeldBackError, MissingInputError
+from grainhouse.models import dimensions, staging
 from grainhouse.models.facts import recomputed_amount
 from grainhouse.models.lineage import INVENTORY_FACT, MARTS, MODELS
-from grainhouse.operators.grouping import row_counts
+from grainhouse.operators.grouping import greatest_per_key, row_counts
 from grainhouse.settings import Settings
 from grainhouse.sources import extracts
 from grainhouse.sources.literals import literal_frame
 from grainhouse.sources.schemas import INVENTORY_CODES, LABELS, SCHEMAS, landing_layer
 from grainhouse.sources.store import TableStore
 
+PUBLISH_DECISIONS = "quality/publish_decisions"
+
 _SETTINGS_TABLE = "meta/settings"
 _SETTINGS_SCHEMA = """
     reporting_zone string, epoch_cutoff date, unknown_key int, calendar_start date,
@@ -34,6 +39,9 @@ class Warehouse:
     The folder may hold extracts or the tables written by an earlier build. A mart that is stored
     there is read; any other model is a lazy plan over its inputs. ``tables`` supplies or overrides
     tables by name, so the same jobs also run on frames from a catalog or a test.
+
+    A mart that the publish gate has held back, and that has no earlier version, is not derived in its
+    place: asking for it raises ``HeldBackError``, unless the warehouse is opened :meth:`for_audit`.
     """
 
     def __init__(
@@ -42,12 +50,14 @@ class Warehouse:
         folder: str | PathLike | None = None,
         settings: Settings | None = None,
         tables: Tables | None = None,
+        gated: bool = True,
     ) -> None:
         self.spark = spark
         self.folder = None if folder is None else str(folder)
         self._store = None if folder is None else TableStore(spark, self.folder)
         self.settings = settings or self._saved_settings()
         self._given = dict(tables or {})
+        self._gated = gated
         self._frames: dict[str, DataFrame] = {}
 
     @classmethod
@@ -55,7 +65,13 @@ class Warehouse:
         """The warehouse that a job's ``source`` stands for, under other settings if given."""
         if not isinstance(source, Warehouse):
             return cls(spark, source, settings)
-        return source if settings is None else cls(spark, source.folder, settings, source._given)
+        return source if settings is None else cls(spark, source.folder, settings, source._given, source._gated)
+
+    @classmethod
+    def for_audit(cls, spark: SparkSession, source: "Source") -> "Warehouse":
+        """Like :meth:`open`, for the jobs that look into what is wrong: held-back marts are derived."""
+        warehouse = cls.open(spark, source)
+        return cls(spark, warehouse.folder, warehouse.settings, warehouse._given, gated=False)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name == LABELS:
@@ -66,7 +82,7 @@ class Warehouse:
 
     def with_tables(self, tables: Tables) -> "Warehouse":
         """A warehouse in which these tables take the place of those with their names."""
-        return Warehouse(self.spark, self.folder, self.settings, {**self._given, **tables})
+        return Warehouse(self.spark, self.folder, self.settings, {**self._given, **tables}, self._gated)
 
     def derive(self, name: str) -> DataFrame:
         """A model as a plan over its inputs, even if a stored version exists."""
@@ -80,6 +96,18 @@ class Warehouse:
         """Whether a mart is read as it is rather than derived."""
         return mart in self._given or (self._store is not None and self._store.exists(f"marts/{mart}"))
 
+    def require_released(self, mart: str) -> None:
+        """Fail, with the gate's reason, if a mart was held back and has no earlier version."""
+        if self._gated and mart in self._held_back and not self.is_built(mart):
+            raise HeldBackError(f"{mart} was held back and has no earlier version. {self._held_back[mart]}")
+
+    def raw_locations(self, raw_table: str) -> list[str]:
+        """The files or folders that a raw table is read from; none if it was given as a frame."""
+        if path := self.extract_path(raw_table):
+            return [path]
+        is_landed = raw_table not in self._given and self._store is not None and self._store.exists(f"raw/{raw_table}")
+        return self._store.folders(f"raw/{raw_table}") if is_landed else []
+
     def extract_path(self, raw_table: str) -> str | None:
         """Where a raw table's files were delivered; None if it is read from anywhere else."""
         if raw_table in self._given or not self.folder or not extracts.has_extract(self.spark, self.folder, raw_table):
@@ -92,16 +120,41 @@ class Warehouse:
         as_found = self.spark.read.parquet(path) if path else self[raw_table]
         extracts.require_declared_schema(raw_table, as_found.schema)
 
+    def landed_labels(self) -> DataFrame | None:
+        """The log of confirmed defects, if there is one."""
+        return self._load(LABELS) if LABELS in self._given else self._raw(LABELS)
+
     def labels(self) -> DataFrame:
         """The log of confirmed defects; empty if there is none."""
-        found = self._load(LABELS) if LABELS in self._given else self._raw(LABELS)
+        found = self.landed_labels()
         return literal_frame(self.spark, [], SCHEMAS[LABELS]) if found is None else found
 
+    def companies(self) -> DataFrame:
+        """The company dimension without its unknown member."""
+        return dimensions.real_companies(self["dim_company"], self.settings)
+
+    def items(self, attribute: str) -> DataFrame:
+        """Each ``item_code`` of the item dimension once, with one attribute.
+
+        Of members whose codes differed only in padding, the one with the smallest stored code counts.
+        Only the item master can tell which that is; without it, the greatest value is taken.
+        """
+        self.require_released("dim_item")
+        if not self.is_built("dim_item"):
+            return staging.distinct_items(self["item_master"], attribute)
+        members = self["dim_item"].where("item_key >= 0 AND item_code IS NOT NULL").select("item_code", attribute)
+        if "item_master" not in self._given and not self.raw_locations("item_master"):
+            return greatest_per_key(members, ["item_code"], [])
+        preferred = staging.distinct_items(self["item_master"], attribute).withColumnRenamed(attribute, "preferred")
+        marked = members.join(preferred, "item_code", "left").withColumn("preferred", F.equal_null("preferred", attribute))
+        return greatest_per_key(marked, ["item_code"], ["preferred"]).drop("preferred")
+
     def inventory(self, *derived: str) -> DataFrame:
         """The inventory fact's business columns and any of its ``derived`` measures, without dimension keys.
 
         If the fact isn't built they come from staging, which spares the dimension lookups.
         """
+        self.require_released(INVENTORY_FACT)
         if self.is_built(INVENTORY_FACT):
             rows = self[INVENTORY_FACT].withColumnsRenamed({f"source_{code}": code for code in INVENTORY_CODES})
         else:
@@ -125,9 +178,10 @@ class Warehouse:
         return row_counts({name: self[name] for name in names})
 
     def create_views(self) -> None:
-        """Offer every model to ``spark.sql`` under its name."""
+        """Offer every model that isn't held back to ``spark.sql``, as a temporary view of its name."""
         for name in MODELS:
-            self[name].createOrReplaceTempView(name)
+            with suppress(HeldBackError):
+                self[name].createOrReplaceTempView(name)
 
     def save_settings(self, store: TableStore) -> None:
         """Record the settings beside built marts, so that later jobs apply the same rules."""
@@ -135,6 +189,12 @@ class Warehouse:
             row = literal_frame(self.spark, [astuple(self.settings)], _SETTINGS_SCHEMA)
             store.replace(_SETTINGS_TABLE, row)
 
+    @cached_property
+    def _held_back(self) -> dict[str, str]:
+        if self._store is None or not self._store.exists(PUBLISH_DECISIONS):
+            return {}
+        return dict(self._store.read(PUBLISH_DECISIONS).select("model", "reason").dropna().collect())
+
     def _saved_settings(self) -> Settings:
         if self._store is None or not self._store.exists(_SETTINGS_TABLE):
             return Settings()
@@ -147,6 +207,7 @@ class Warehouse:
         if name in MARTS and self.is_built(name):
             return self._store.read(f"marts/{name}")
         if name in MODELS:
+            self.require_released(name)
             return self.derive(name)
         if name not in SCHEMAS:
             raise KeyError(f"{name} is neither an extract nor a model")

@@ -29,6 +29,8 @@ FEEDS = ("inventory", "labour", "work_orders")
 WINDOW_DAYS = 28
 # In standard deviations of a Poisson count. Thousands of days are judged, so 3 would cry wolf.
 THRESHOLD = 5.0
+# A feed may fall silent over a weekend.
+MAX_AGE_DAYS = 2
 
 
 def _activity(warehouse: Warehouse, feed: str) -> DataFrame:
@@ -57,7 +59,7 @@ def daily_series(counts: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def _feed_series(warehouse: Warehouse, feed: str) -> DataFrame:
-    return daily_series(materialise(count_per_day(_activity(warehouse, feed))), warehouse["stg_companies"])
+    return daily_series(materialise(count_per_day(_activity(warehouse, feed))), warehouse.companies())
 
 
 def _days_around(window: int, trailing: bool) -> WindowSpec:
@@ -76,27 +78,34 @@ def score_days(
     large and small companies alike. Days with under a third of a window to compare with are dropped.
     """
     nearby = _days_around(window, trailing)
+    compared = series.withColumns(
+        {"expected": F.percentile("row_count", 0.5).over(nearby), "days_seen": F.count("*").over(nearby)}
+    )
+    return judge_days(compared.where(f"days_seen >= {min(window, max(5, window // 3))}").drop("days_seen"), threshold)
+
+
+def judge_days(days: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Give days with a ``row_count`` and an ``expected`` one their residual, ``is_anomaly`` and ``direction``."""
     is_anomaly = f"abs(poisson_residual) >= {threshold}"
-    return (
-        series.withColumns(
-            {"expected": F.percentile("row_count", 0.5).over(nearby), "days_seen": F.count("*").over(nearby)}
-        )
-        .where(f"days_seen >= {min(window, max(5, window // 3))}")
-        .drop("days_seen")
-        .withColumn("poisson_residual", F.expr("(row_count - expected) / sqrt(greatest(expected, 1))"))
-        .selectExpr(
-            "*",
-            f"{is_anomaly} AS is_anomaly",
-            f"if({is_anomaly}, if(poisson_residual < 0, 'DROP', 'SPIKE'), 'normal') AS direction",
-        )
+    residual = F.expr("(row_count - expected) / sqrt(greatest(expected, 1))")
+    return days.withColumn("poisson_residual", residual).selectExpr(
+        "*",
+        f"{is_anomaly} AS is_anomaly",
+        f"if({is_anomaly}, if(poisson_residual < 0, 'DROP', 'SPIKE'), 'normal') AS direction",
     )
 
 
+def freshness(as_of: date, max_age_days: int = MAX_AGE_DAYS) -> str:
+    """SQL for the state of a feed whose newest row is of ``last_date``."""
+    oldest_fresh = as_of - timedelta(days=max_age_days)
+    return f"if(last_date IS NULL, 'NO_DATA', if(last_date < DATE '{oldest_fresh}', 'STALE', 'FRESH'))"
+
+
 def _inventory_days(warehouse: Warehouse, window: int, threshold: float) -> DataFrame:
     """Scored inventory days, with a robust z-score to compare the Poisson residual with."""
     days = score_days(_feed_series(warehouse, "inventory"), window, threshold)
     mad = F.expr("percentile(abs(row_count - expected), 0.5)").over(_days_around(window, trailing=False))
-    names = warehouse["stg_companies"].select("company_key", "company_name")
+    names = warehouse.companies().select("company_key", "company_name")
     return (
         days.withColumn("mad", mad)
         .join(names, "company_key")
@@ -237,7 +246,7 @@ def source_freshness(
     output_dir: str | None = None,
     *,
     as_of: date = DEFAULT_AS_OF.date(),
-    max_age_days: int = 2,
+    max_age_days: int = MAX_AGE_DAYS,
     strict: bool = False,
 ) -> DataFrame:
     """Tell for each company and feed how old its newest live row is.
@@ -252,13 +261,11 @@ def source_freshness(
         .groupBy("company_key", "feed")
         .agg(F.expr(f"max(txn_date) FILTER (WHERE txn_date <= DATE '{as_of}') AS last_date"))
     )
-    expected = warehouse["stg_companies"].selectExpr("company_key", f"explode(array{FEEDS}) AS feed")
+    expected = warehouse.companies().selectExpr("company_key", f"explode(array{FEEDS}) AS feed")
     report = expected.join(newest, ["company_key", "feed"], "left").selectExpr(
         "*",
         f"datediff(DATE '{as_of}', last_date) AS days_behind",
-        f"""CASE WHEN last_date IS NULL THEN 'NO_DATA'
-                 WHEN last_date < DATE '{as_of - timedelta(days=max_age_days)}' THEN 'STALE'
-                 ELSE 'FRESH' END AS status""",
+        f"{freshness(as_of, max_age_days)} AS status",
     )
     stored = TableStore(spark, output_dir).replace("monitoring/source_freshness", report)
     if stale := stored.where("status = 'STALE'").count():

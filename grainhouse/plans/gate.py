@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from grainhouse.concurrency import run_concurrently
 from grainhouse.models.building import MartBuild
 from grainhouse.models.lineage import MARTS, stored_inputs
-from grainhouse.models.warehouse import Source, Warehouse
+from grainhouse.models.warehouse import PUBLISH_DECISIONS, Source, Warehouse
 from grainhouse.quality.catalogue import standard_checks
 from grainhouse.quality.checks import ERROR, WARN, Tolerance, with_tolerances
 from grainhouse.quality.suites import record_checks
@@ -18,7 +18,6 @@ from grainhouse.settings import DEFAULT_AS_OF
 from grainhouse.sources.literals import literal_frame
 from grainhouse.sources.store import TableStore
 
-DECISIONS = "quality/publish_decisions"
 PUBLISHED, FAILED, BLOCKED = "PUBLISHED", "FAILED", "BLOCKED"
 
 
@@ -45,7 +44,8 @@ def publish_gate(
 
     A mart is BLOCKED if something it rests on is in error or held back, and FAILED if one of its own
     checks is in error. Either way readers keep its earlier version, and
-    ``quality/publish_decisions`` says why. Warnings never hold a mart back.
+    ``quality/publish_decisions`` says why. If there is none, jobs that need the mart fail with that
+    reason. Warnings never hold a mart back.
     """
     checks = with_tolerances(standard_checks(as_of=as_of), tolerances)
     store = TableStore(spark, output_dir)
@@ -54,9 +54,10 @@ def publish_gate(
         spark, lambda: record_checks(build.warehouse, checks, store), lambda: build.warehouse.row_counts(MARTS)
     )
     decisions = decide(results, row_counts)
-    build.publish(decision.model for decision in decisions if decision.status == PUBLISHED)
     schema = "model string, errors bigint, warnings bigint, status string, published_rows bigint, reason string"
-    return store.replace(DECISIONS, literal_frame(spark, decisions, schema)).drop("reason")
+    recorded = store.replace(PUBLISH_DECISIONS, literal_frame(spark, decisions, schema))
+    build.publish(decision.model for decision in decisions if decision.status == PUBLISHED)
+    return recorded.drop("reason")
 
 
 def decide(results: Sequence[Row], row_counts: Mapping[str, int]) -> list[Decision]:

@@ -66,7 +66,7 @@ def layer_reconciliation(
     drop rows, a fact may not: one that differs from its staging model gives a
     ``DataQualityWarning``, or with ``strict`` a ``DataQualityError``.
     """
-    warehouse = ensure_built(Warehouse.open(spark, source), FACTS)
+    warehouse = ensure_built(Warehouse.for_audit(spark, source), FACTS)
 
     def tagged(rows: DataFrame, name: str, layer: str, company: str, measure: str) -> DataFrame:
         return rows.selectExpr(
@@ -102,7 +102,7 @@ def staging_rejects(spark: SparkSession, source: Source, output_dir: str | None
 
     The rows are stored whole, as ``quarantine/<extract>``; an overview of all of them is returned.
     """
-    warehouse, store = Warehouse.open(spark, source), TableStore(spark, output_dir)
+    warehouse, store = Warehouse.for_audit(spark, source), TableStore(spark, output_dir)
 
     def quarantine(name: str) -> DataFrame:
         company, order, hours = _REJECT_COLUMNS[name]
@@ -126,7 +126,7 @@ def unresolved_master_codes(spark: SparkSession, source: Source) -> DataFrame:
 
     Rows are summed per code first, so the masters are searched once per code and not once per row.
     """
-    warehouse = Warehouse.open(spark, source)
+    warehouse = Warehouse.for_audit(spark, source)
     # Per kind: its master, its code and whether that code has meaning only within a company.
     kinds = {
         "ITEM": ("stg_items", "item_code", False),
@@ -164,7 +164,7 @@ def padded_code_profile(spark: SparkSession, source: Source) -> DataFrame:
 
     ``split_values`` are codes stored in several forms, which an untrimmed join would tear apart.
     """
-    warehouse = Warehouse.open(spark, source)
+    warehouse = Warehouse.for_audit(spark, source)
     column = ["table_name", "column_name"]
     stored_forms = (
         union_all(

@@ -55,7 +55,7 @@ def prove_the_grain(spark: SparkSession, source: Source) -> DataFrame:
     filled = _all_filled("company_code", *INVENTORY_CODES, "txn_date", "line_seq")
     lost = "(source_rows - grain_date_only)"
     return (
-        _by_date_key(_candidate_keys(Warehouse.open(spark, source)))
+        _by_date_key(_candidate_keys(Warehouse.for_audit(spark, source)))
         .agg(
             F.expr("coalesce(sum(row_count), 0) AS source_rows"),
             F.expr(f"count_if({filled}) AS grain_date_only"),
@@ -86,7 +86,7 @@ def approx_grain_proof(spark: SparkSession, source: Source) -> DataFrame:
         return F.expr(f"coalesce(hll_sketch_estimate(hll_sketch_agg({key}, {_SKETCH_BITS})), 0)")
 
     return (
-        _candidate_keys(Warehouse.open(spark, source))
+        _candidate_keys(Warehouse.for_audit(spark, source))
         .groupBy(F.expr("company_code AS company_key"))
         .agg(
             F.expr("count(*) AS source_rows"),
@@ -101,7 +101,7 @@ def grain_key_search(spark: SparkSession, source: Source) -> DataFrame:
 
     ``surplus_rows`` of the last step are the rows that no choice of these columns distinguishes.
     """
-    candidates = Warehouse.open(spark, source)["inventory_cost_txn"].select(
+    candidates = Warehouse.for_audit(spark, source)["inventory_cost_txn"].select(
         "company_code",
         *[trimmed(code).alias(code) for code in INVENTORY_CODES],
         F.expr("date(txn_timestamp) AS txn_date"),
@@ -125,7 +125,7 @@ def inventory_grain_duplicates(spark: SparkSession, source: Source) -> DataFrame
     known_codes = [
         f"if({code.replace('_code', '_key')} >= 0, source_{code}, NULL) AS {code}" for code in INVENTORY_CODES
     ]
-    keys = Warehouse.open(spark, source)[INVENTORY_FACT].selectExpr(
+    keys = Warehouse.for_audit(spark, source)[INVENTORY_FACT].selectExpr(
         "company_key", *known_codes, "txn_timestamp", "line_seq"
     )
     return repeated_keys(keys, keys.columns)
@@ -133,7 +133,7 @@ def inventory_grain_duplicates(spark: SparkSession, source: Source) -> DataFrame
 
 def date_grain_collisions(spark: SparkSession, source: Source) -> DataFrame:
     """Count per company the fact keys and rows that would collapse if the grain held only the date."""
-    keys = Warehouse.open(spark, source)[INVENTORY_FACT].select(*INVENTORY_GRAIN)
+    keys = Warehouse.for_audit(spark, source)[INVENTORY_FACT].select(*INVENTORY_GRAIN)
     return (
         _by_date_key(keys)
         .groupBy("company_key")

@@ -13,10 +13,9 @@ from grainhouse.settings import DEFAULT_AS_OF
 HOURS_PER_DAY = 24
 
 
-def future_dated_by_company(
-    warehouse: Warehouse, as_of: datetime, companies: str = "dim_company"
-) -> DataFrame:
-    """Per company in the ``companies`` model, its inventory rows over a day after ``as_of``."""
+def future_dated_by_company(warehouse: Warehouse, as_of: datetime, *, with_unknown: bool = True) -> DataFrame:
+    """Per member of the company dimension, its inventory rows over a day after ``as_of``."""
+    companies = warehouse["dim_company"] if with_unknown else warehouse.companies()
     latest_believable = as_of + timedelta(days=1)
     future = (
         warehouse.inventory()
@@ -24,7 +23,7 @@ def future_dated_by_company(
         .groupBy("company_key")
         .agg(F.expr("count(*) AS future_dated_rows"), F.expr("max(txn_timestamp) AS latest_timestamp"))
     )
-    return warehouse[companies].select("company_key", "company_name", "stores_utc").join(future, "company_key")
+    return companies.select("company_key", "company_name", "stores_utc").join(future, "company_key")
 
 
 def future_dated_transactions(
@@ -34,13 +33,13 @@ def future_dated_transactions(
 
     A time conversion applied wrongly or twice tends to show up this way.
     """
-    return future_dated_by_company(Warehouse.open(spark, source), as_of, "stg_companies")
+    return future_dated_by_company(Warehouse.for_audit(spark, source), as_of, with_unknown=False)
 
 
 def implausible_labour_days(spark: SparkSession, source: Source) -> DataFrame:
     """Find employees with more than 24 booked hours in a day, in one booking or in several."""
     return (
-        Warehouse.open(spark, source)
+        Warehouse.for_audit(spark, source)
         .live(LABOUR_FACT)
         .where("employee_code IS NOT NULL")
         .groupBy("company_key", "employee_code", F.expr("date(booked_at) AS booked_date"))

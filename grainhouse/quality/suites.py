@@ -58,7 +58,7 @@ def quality_suite(
     ``DataQualityError`` once both tables are written. ``tolerances`` are keyed by check name.
     """
     chosen = checks.with_tolerances(standard_checks(as_of=as_of), tolerances)
-    warehouse = ensure_built(Warehouse.open(spark, source), MARTS)
+    warehouse = ensure_built(Warehouse.for_audit(spark, source), MARTS)
     results = record_checks(warehouse, chosen, TableStore(spark, output_dir))
     report_errors(results, strict)
     suites = dict.fromkeys(check.suite for check in chosen)
@@ -82,35 +82,35 @@ def _run_suite(warehouse: Warehouse, suite: str, as_of: datetime = DEFAULT_AS_OF
 
 def source_checks(spark: SparkSession, source: Source) -> DataFrame:
     """Check the extracts' keys, time zone flag and hour units, as stored, before building on them."""
-    return _run_suite(Warehouse.open(spark, source), "source_checks")
+    return _run_suite(Warehouse.for_audit(spark, source), "source_checks")
 
 
 def dimension_checks(spark: SparkSession, source: Source) -> DataFrame:
     """Check that the six dimensions have filled, unique keys and valid codes."""
-    return _run_suite(Warehouse.open(spark, source), "dimension_checks")
+    return _run_suite(Warehouse.for_audit(spark, source), "dimension_checks")
 
 
 def inventory_fact_checks(spark: SparkSession, source: Source) -> DataFrame:
     """Check the inventory fact's grain, keys and amounts. Up to nine repeated keys only warn."""
-    return _run_suite(Warehouse.open(spark, source), "inventory_fact_checks")
+    return _run_suite(Warehouse.for_audit(spark, source), "inventory_fact_checks")
 
 
 def labour_fact_checks(spark: SparkSession, source: Source) -> DataFrame:
     """Check the keys, grain and ranges of the labour hours and labour variance facts."""
-    return _run_suite(Warehouse.open(spark, source), "labour_fact_checks")
+    return _run_suite(Warehouse.for_audit(spark, source), "labour_fact_checks")
 
 
 def work_order_fact_checks(spark: SparkSession, source: Source) -> DataFrame:
     """Check that each work order comes once and has a known company and service module."""
-    return _run_suite(Warehouse.open(spark, source), "work_order_fact_checks")
+    return _run_suite(Warehouse.for_audit(spark, source), "work_order_fact_checks")
 
 
 def plausibility_checks(spark: SparkSession, source: Source, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Check the built facts for lost rows, false dates, impossible hours and false percentages."""
-    warehouse = ensure_built(Warehouse.open(spark, source), FACTS)
+    warehouse = ensure_built(Warehouse.for_audit(spark, source), FACTS)
     return _run_suite(warehouse, "plausibility_checks", as_of).drop("model", "column_name")
 
 
 def check_findings(spark: SparkSession, source: Source, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """List every row, key or value that fails a check, as JSON, for whoever has to fix it."""
-    return checks.findings(ensure_built(Warehouse.open(spark, source), FACTS), standard_checks(as_of=as_of))
+    return checks.findings(ensure_built(Warehouse.for_audit(spark, source), FACTS), standard_checks(as_of=as_of))

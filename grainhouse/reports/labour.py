@@ -28,7 +28,7 @@ def hours_by_company(bookings: DataFrame) -> DataFrame:
 def unit_overstatement_by_company(spark: SparkSession, source: Source) -> DataFrame:
     """Show per company how many times too large labour hours are if seconds are taken for hours."""
     warehouse = Warehouse.open(spark, source)
-    names = warehouse["stg_companies"].select("company_key", "company_name")
+    names = warehouse.companies().select("company_key", "company_name")
     return names.join(hours_by_company(warehouse[LABOUR_FACT]), "company_key")
 
 
@@ -38,7 +38,7 @@ def bookings_by_source_system(spark: SparkSession, source: Source) -> DataFrame:
     counts = warehouse[LABOUR_FACT].groupBy("company_key").agg(F.expr("count(*) AS bookings"))
     # The ranking sees one row per company in the master.
     return (
-        warehouse["stg_companies"]
+        warehouse.companies()
         .select("company_key", "company_name", "source_system", "stores_utc")
         .join(counts, "company_key")
         .withColumn("booking_rank", F.expr("rank() OVER (ORDER BY bookings DESC)"))

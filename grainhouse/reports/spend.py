@@ -7,13 +7,13 @@ their own where a report must add up to the whole.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from grainhouse.functions import month_start, safe_divide, trimmed
+from grainhouse.functions import month_start, safe_divide
 from grainhouse.functions.dates import reporting_time, utc_to_reporting_zone
 from grainhouse.models.codes import UNKNOWN_CODE
 from grainhouse.models.facts import with_dimension_key
-from grainhouse.models.staging import distinct_items, with_company_clock
+from grainhouse.models.lineage import INVENTORY_FACT
+from grainhouse.models.staging import with_company_clock
 from grainhouse.models.warehouse import Source, Warehouse
-from grainhouse.operators.joins import lookup
 from grainhouse.sources.literals import literal_frame
 
 
@@ -25,7 +25,7 @@ def monthly_stock_spend(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("company_key", month_start("txn_timestamp").alias("month_start"))
         .agg(F.expr("count(*) AS txn_count"), F.expr("sum(transaction_amount) AS spend"))
     )
-    names = warehouse["stg_companies"].selectExpr("company_key", "company_name", "true AS is_listed")
+    names = warehouse.companies().selectExpr("company_key", "company_name", "true AS is_listed")
     by_company = Window.partitionBy("company_key").orderBy("month_start")
     follows_directly = F.lag("month_start").over(by_company) == F.add_months("month_start", -1)
     return monthly.join(names, "company_key", "left").select(
@@ -43,24 +43,27 @@ def fiscal_spend_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Roll stock spend up by fiscal year, fiscal period and item family.
 
     ``rollup_level`` counts the grouping columns in use, from 3 down to 0 for the grand total, which
-    tells a subtotal's nulls from those of undated rows and of items without a family.
+    tells a subtotal's nulls from those of undated rows and of items without a family. Rows are
+    summed by month and item before they meet the items, so none is shuffled singly.
     """
     warehouse = Warehouse.open(spark, source)
-    families = distinct_items(warehouse["item_master"], "item_family").withColumn("is_listed", F.lit(True))
+    families = warehouse.items("item_family").withColumn("is_listed", F.lit(True))
     calendar = warehouse["dim_date"].select("calendar_date", "fiscal_year", "fiscal_period")
     sums = [F.expr("sum(txn_count) AS txn_count"), F.expr("sum(spend) AS spend")]
-    daily = (
-        lookup(warehouse.live_inventory(), families, ["item_code"])
-        .groupBy(
-            F.expr("date(txn_timestamp) AS calendar_date"),
-            F.expr(f"if(is_listed, item_family, '{UNKNOWN_CODE}') AS item_family"),
-        )
+    start, end, day = warehouse.settings.calendar_start, warehouse.settings.calendar_end, F.to_date("txn_timestamp")
+    first_listed_day_of_month = F.when(day.between(start, end), F.greatest(month_start(day), F.lit(start)))
+    monthly = (
+        warehouse.live_inventory()
+        .groupBy(first_listed_day_of_month.alias("calendar_date"), "item_code")
         .agg(F.expr("count(*) AS txn_count"), F.expr("sum(transaction_amount) AS spend"))
+        .join(families, "item_code", "left")
+        .groupBy("calendar_date", F.expr(f"if(is_listed, item_family, '{UNKNOWN_CODE}') AS item_family"))
+        .agg(*sums)
     )
     # A rollup of no rows has no grand total, so one weightless row is always there.
-    weightless = literal_frame(spark, [(None, None, 0, None)], daily.schema)
+    weightless = literal_frame(spark, [(None, None, 0, None)], monthly.schema)
     return (
-        daily.unionByName(weightless)
+        monthly.unionByName(weightless)
         .join(calendar, "calendar_date", "left")
         .rollup("fiscal_year", "fiscal_period", "item_family")
         .agg(F.expr("3 - bit_count(grouping_id()) AS rollup_level"), *sums)
@@ -76,16 +79,12 @@ def warehouse_component_spend(spark: SparkSession, source: Source) -> DataFrame:
     """
     warehouse = Warehouse.open(spark, source)
     as_coded = (
-        warehouse.live("inventory_cost_txn")
-        .groupBy(
-            F.expr("company_code AS company_key"),
-            trimmed("warehouse_code").alias("warehouse_code"),
-            trimmed("cost_component_code").alias("cost_component_code"),
-        )
+        warehouse.live_inventory()
+        .groupBy("company_key", "warehouse_code", "cost_component_code")
         .agg(
             F.expr("count(*) AS txn_count"),
-            F.expr("sum(total_amount) AS spend"),
-            F.expr("sum(total_amount) FILTER (WHERE is_wip = 1) AS wip_spend"),
+            F.expr("sum(transaction_amount) AS spend"),
+            F.expr("sum(transaction_amount) FILTER (WHERE is_wip = 1) AS wip_spend"),
         )
     )
     keyed = with_dimension_key(
@@ -137,15 +136,15 @@ def spend_against_standard_cost(spark: SparkSession, source: Source) -> DataFram
     Returns and corrupt quantities are left out, as are items without a standard cost.
     """
     warehouse = Warehouse.open(spark, source)
-    standards = distinct_items(warehouse["item_master"], "standard_cost").where("standard_cost > 0")
+    standards = warehouse.items("standard_cost").where("standard_cost > 0")
     return (
-        warehouse.live("inventory_cost_txn")
-        .where(f"total_amount IS NOT NULL AND quantity > 0 AND quantity <= {warehouse.settings.max_quantity}")
-        .groupBy(F.expr("company_code AS company_key"), trimmed("item_code").alias("item_code"))
+        warehouse.live_inventory()
+        .where(f"transaction_amount IS NOT NULL AND quantity > 0 AND quantity <= {warehouse.settings.max_quantity}")
+        .groupBy("company_key", "item_code")
         .agg(
             F.expr("count(*) AS txn_count"),
             F.expr("sum(quantity) AS total_quantity"),
-            F.expr("sum(total_amount) AS actual_amount"),
+            F.expr("sum(transaction_amount) AS actual_amount"),
         )
         .join(standards, "item_code")
         .select("company_key", "item_code", "standard_cost", "txn_count", "total_quantity", "actual_amount")
@@ -157,11 +156,12 @@ def spend_against_standard_cost(spark: SparkSession, source: Source) -> DataFram
 def month_end_restatement(spark: SparkSession, source: Source) -> DataFrame:
     """Show how much of each month's stock spend arrived after the month was closed.
 
-    A month closes with the extract of the next month's first day.
+    A month closes with the extract of the next month's first day. Only the raw rows tell their extract.
     """
+    warehouse = Warehouse.open(spark, source)
+    warehouse.require_released(INVENTORY_FACT)
     return (
-        Warehouse.open(spark, source)
-        .live("stg_inventory_cost_txn")
+        warehouse.live("stg_inventory_cost_txn")
         .where("txn_timestamp IS NOT NULL")
         .withColumn("month_start", month_start("txn_timestamp"))
         .withColumn("is_late", F.expr("extract_date > add_months(month_start, 1)"))
@@ -181,9 +181,11 @@ def month_end_restatement(spark: SparkSession, source: Source) -> DataFrame:
 def timezone_month_shift(spark: SparkSession, source: Source) -> DataFrame:
     """Show the stock spend that changes month if all timestamps are converted, or none.
 
-    This explains month-end differences against a system that applies one of those two rules.
+    This explains month-end differences against a system that applies one of those two rules. It needs
+    the raw rows, which have the timestamps as they were stored.
     """
     warehouse = Warehouse.open(spark, source)
+    warehouse.require_released(INVENTORY_FACT)
     settings = warehouse.settings
     months = {
         "correct": month_start(reporting_time("txn_timestamp", "stores_utc", settings)),
