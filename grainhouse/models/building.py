@@ -7,8 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from grainhouse import concurrency
-from grainhouse.models.lineage import DIMENSIONS, MARTS, MODELS
+from grainhouse.models.lineage import DIMENSIONS, INVENTORY_FACT, MARTS, MODELS
+from grainhouse.models.loads import LOAD_LOG, apart_if_unresolved, built_entries
 from grainhouse.models.warehouse import Warehouse
+from grainhouse.sources.schemas import INVENTORY
 from grainhouse.sources.store import Snapshot, TableStore
 
 
@@ -17,9 +19,12 @@ class MartBuild:
 
     ``warehouse`` reads them from storage and waits only for the one it is asked for, so the small
     marts can be checked while the large ones are still being written.
+
+    Args:
+        logged: Whether the inventory fact's extracts are logged, so that later loads can add to it.
     """
 
-    def __init__(self, source: Warehouse, store: TableStore, names: Iterable[str]) -> None:
+    def __init__(self, source: Warehouse, store: TableStore, names: Iterable[str], *, logged: bool = True) -> None:
         wanted = set(names)
         marts = [name for name in MARTS if name in wanted]
         self.warehouse = source.with_tables({name: partial(self._read, name) for name in marts})
@@ -27,13 +32,19 @@ class MartBuild:
         self._drafts: dict[str, Future[Snapshot]] = {}
         for name in marts:
             self._drafts[name] = concurrency.start(source.spark, partial(self._write, name))
+        self._logs: dict[str, Future[Snapshot]] = {}
+        if logged and INVENTORY_FACT in marts:
+            write_log = partial(store.draft, LOAD_LOG, built_entries(source[INVENTORY]))
+            self._logs[INVENTORY_FACT] = concurrency.start(source.spark, write_log)
 
     def publish(self, marts: Iterable[str] | None = None) -> None:
         """Show some marts, or all, to readers. Nothing is shown unless every mart could be written."""
-        concurrency.results(self._drafts.values())
+        concurrency.results([*self._drafts.values(), *self._logs.values()])
         self.warehouse.save_settings(self._store)
         for name in self._drafts if marts is None else marts:
             self._store.publish(self._drafts[name].result())
+            if name in self._logs:
+                self._store.publish(self._logs[name].result())
 
     def _read(self, name: str) -> DataFrame:
         return self._store.read(self._drafts[name].result())
@@ -41,10 +52,11 @@ class MartBuild:
     def _write(self, name: str) -> Snapshot:
         # Keys follow from codes, so a fact works them out itself rather than wait for a dimension.
         dimensions = {parent: self.warehouse.derive(parent) for parent in MODELS[name].inputs if parent in DIMENSIONS}
-        return self._store.draft(f"marts/{name}", self.warehouse.with_tables(dimensions).derive(name))
+        rows = self.warehouse.with_tables(dimensions).derive(name)
+        return self._store.draft(f"marts/{name}", apart_if_unresolved(rows) if name == INVENTORY_FACT else rows)
 
 
 def ensure_built(warehouse: Warehouse, marts: Iterable[str]) -> Warehouse:
     """A warehouse in which the marts are written tables. Those it lacks are built in scratch."""
     missing = [name for name in marts if not warehouse.is_built(name)]
-    return MartBuild(warehouse, TableStore(warehouse.spark), missing).warehouse if missing else warehouse
+    return MartBuild(warehouse, TableStore(warehouse.spark), missing, logged=False).warehouse if missing else warehouse

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from grainhouse.concurrency import run_concurrently
 from grainhouse.errors import DataQualityError
 from grainhouse.models.lineage import INVENTORY_FACT, LABOUR_FACT, ORDER_FACT, VARIANCE_FACT
+from grainhouse.models.loads import LOAD_LOG, STORED_FACT, apart_if_unresolved, built_entries
 from grainhouse.models.warehouse import Source, Warehouse
 from grainhouse.operators.grouping import row_counts
 from grainhouse.sources.store import TableStore
@@ -79,12 +81,17 @@ def fct_inventory_transaction_cost(
 ) -> DataFrame:
     """Build the inventory cost fact. It is published only if it has as many rows as its source."""
     warehouse, store = Warehouse.open(spark, source), TableStore(spark, output_dir)
-    draft = store.draft(f"marts/{INVENTORY_FACT}", warehouse.derive(INVENTORY_FACT))
+    draft, log = run_concurrently(
+        spark,
+        lambda: store.draft(STORED_FACT, apart_if_unresolved(warehouse.derive(INVENTORY_FACT))),
+        lambda: store.draft(LOAD_LOG, built_entries(warehouse["inventory_cost_txn"])),
+    )
     fact = store.read(draft)
     fact_rows, source_rows = row_counts({"fact": fact, "source": warehouse["inventory_cost_txn"]}).values()
     if fact_rows != source_rows:
         raise DataQualityError(f"{INVENTORY_FACT} has {fact_rows} rows but its source has {source_rows}.")
     store.publish(draft)
+    store.publish(log)
     return fact
 
 
