@@ -1,7 +1,9 @@
 """The stored inventory fact: adding new extracts, and repairing rows whose item came late."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -11,72 +13,80 @@ from grainhouse.errors import DataQualityError
 from grainhouse.functions import flag
 from grainhouse.incremental.items import ITEM_DIMENSION, LATEST_SAVE, item_versions
 from grainhouse.incremental.merge import part_names
+from grainhouse.models.building import MartBuild
 from grainhouse.models.facts import with_dimension_key
 from grainhouse.models.lineage import INVENTORY_FACT
+from grainhouse.models.loads import BUILT, LOAD_LOG, LOAD_LOG_SCHEMA, RESOLVED, STORED_FACT
 from grainhouse.models.warehouse import Source, Warehouse
 from grainhouse.operators.grouping import greatest_per_key
 from grainhouse.sources.literals import literal_frame
 from grainhouse.sources.schemas import INVENTORY, ITEM_CHANGES
 from grainhouse.sources.store import PART, Snapshot, TableStore
 
-STORED_FACT = f"marts/{INVENTORY_FACT}"
-LOAD_LOG = "meta/inventory_loads"
-
-_LOAD_LOG_SCHEMA = "load_no int, extract_date date, row_count bigint"
-_RESOLVED = "resolved"
+# A source that corrects an extract does so soon. This many of the newest loaded ones are counted again.
+_RECOUNTED_EXTRACTS = 7
 
 
 class InventoryLoader:
-    """Adds a source's inventory extracts to the stored fact, each of them once.
+    """Adds a source's inventory extracts to the stored fact, each of them once. It never removes a row.
+
+    A load is one part of the fact, so what a build or an earlier load wrote is not rewritten, and its
+    extracts may have been archived. A load is logged first and counts once its part is in the fact.
 
-    A load is one part of the fact, so earlier loads are neither read nor rewritten. It is logged
-    last: a stopped load leaves no entry, and whatever it wrote is dropped by the next one.
+    Args:
+        audit: Count all of the source's extracts to see if one has changed, not only the newest.
     """
 
-    def __init__(self, warehouse: Warehouse, store: TableStore) -> None:
+    def __init__(self, warehouse: Warehouse, store: TableStore, audit: bool = False) -> None:
         self._warehouse, self._store = warehouse, store
-        self._delivered: dict[date, int] = dict(warehouse[INVENTORY].groupBy("extract_date").count().collect())
+        settled = [] if audit else sorted(_rows_by_extract(self._log()).keys() - {None})[:-_RECOUNTED_EXTRACTS]
+        unsettled = warehouse[INVENTORY].where(_outside(settled))
+        self._delivered: dict[date, int] = dict(unsettled.groupBy("extract_date").count().collect())
         if None in self._delivered:
             raise DataQualityError("Rows without an extract_date cannot be loaded incrementally.")
 
     def load(self, through: date = date.max, at_least: int = 1) -> int | None:
         """Add the new extracts through a date. Return the load's number, ``at_least`` or more, if there were any."""
         log = self._log()
-        loaded = {entry.extract_date: entry.row_count for entry in log}
+        loaded = _rows_by_extract(log)
         if altered := sorted(str(day) for day, rows in loaded.items() if self._delivered.get(day, rows) != rows):
             raise DataQualityError(f"Extracts have changed since they were loaded: {', '.join(altered)}")
         pending = {day: rows for day, rows in self._delivered.items() if day not in loaded and day <= through}
         if not pending:
             return None
-
-        earlier = {entry.load_no for entry in log}
-        load_no = max(at_least, 1 + max(earlier, default=0))
+        if (stored := self._stored_rows()) != sum(loaded.values()):
+            raise DataQualityError(
+                f"{INVENTORY_FACT} has {stored} rows but {LOAD_LOG} accounts for {sum(loaded.values())}, "
+                "so a load could double rows. Build the fact again first."
+            )
+        load_no = max(at_least, 1 + max((entry.load_no for entry in log), default=BUILT))
         for draft in self._write(load_no, pending):
-            unlogged = set(self._store.parts(draft.table)) - {_load_part(number) for number in earlier}
-            self._store.publish(draft, replacing=unlogged)
+            self._store.publish(draft, replacing=())
         return load_no
 
     def reconcile(self) -> None:
         """Fail unless the stored fact has as many rows as the extracts, those since archived included."""
-        extracts = {entry.extract_date: entry.row_count for entry in self._log()} | self._delivered
-        stored, expected = self._store.read(STORED_FACT).count(), sum(extracts.values())
+        stored, expected = self._stored_rows(), sum((_rows_by_extract(self._log()) | self._delivered).values())
         if stored != expected:
             raise DataQualityError(f"{INVENTORY_FACT} has {stored} rows but its extracts have {expected}.")
 
+    def _stored_rows(self) -> int:
+        return self._store.read(STORED_FACT).count() if self._store.exists(STORED_FACT) else 0
+
     def _log(self) -> list[Row]:
-        """The entries so far. After a full rebuild they no longer describe the fact, and loading starts over."""
-        logged = set(self._store.parts(LOAD_LOG))
-        is_current = logged and logged <= set(self._store.parts(STORED_FACT))
-        return self._store.read(LOAD_LOG).collect() if is_current else []
+        """The entries of builds, and of the loads that reached the fact."""
+        entries = self._store.read(LOAD_LOG).collect() if self._store.exists(LOAD_LOG) else []
+        parts = set(self._store.parts(STORED_FACT))
+        return [entry for entry in entries if entry.load_no == BUILT or _load_part(entry.load_no) in parts]
 
     def _write(self, load_no: int, pending: dict[date, int]) -> tuple[Snapshot, Snapshot]:
-        """Drafts of a load's fact rows and of its log entries, reconciled with each other."""
+        """Drafts of a load's log entries and of its fact rows, reconciled with each other."""
         store, first, last = self._store, min(pending), max(pending)
         skipped = [day for day in self._delivered if first < day < last and day not in pending]
         day = F.col("extract_date")
         new_rows = self._warehouse[INVENTORY].where(day.between(first, last) & ~day.isin(skipped))
         fact_rows = self._warehouse.with_tables({INVENTORY: new_rows}).derive(INVENTORY_FACT)
-        entries = literal_frame(store.spark, [(load_no, *entry) for entry in pending.items()], _LOAD_LOG_SCHEMA)
+        entries = literal_frame(store.spark, [(load_no, *entry) for entry in pending.items()], LOAD_LOG_SCHEMA)
         fact, log = run_concurrently(
             store.spark,
             lambda: store.draft(STORED_FACT, fact_rows.withColumn("load_no", F.lit(load_no)), _load_part(load_no)),
@@ -85,35 +95,52 @@ class InventoryLoader:
         written, expected = store.read(fact).count(), sum(pending.values())
         if written != expected:
             raise DataQualityError(f"Load {load_no} has {written} rows but its extracts have {expected}.")
-        return fact, log
+        return log, fact
 
 
 def _load_part(load_no: int) -> str:
     return f"load-{load_no}"
 
 
+def _rows_by_extract(log: Iterable[Row]) -> dict[date, int]:
+    rows = Counter()
+    for entry in log:
+        rows[entry.extract_date] += entry.row_count
+    return dict(rows)
+
+
+def _outside(days: Sequence[date]) -> str:
+    """SQL for an extract that is of none of the ascending days. It is put as ranges, by which a scan can skip files."""
+    runs = [[day for _, day in run] for _, run in groupby(enumerate(days), lambda at: at[1].toordinal() - at[0])]
+    beyond = [f"(extract_date < DATE '{run[0]}' OR extract_date > DATE '{run[-1]}')" for run in runs]
+    return f"extract_date IS NULL OR {' AND '.join(beyond) or 'true'}"
+
+
 def inventory_incremental_load(
     spark: SparkSession,
     source: Source,
     output_dir: str | None = None,
     *,
     cut_offs: Sequence[date] = (date(2024, 11, 30), date(2024, 12, 31)),
+    audit: bool = False,
 ) -> DataFrame:
     """Bring the stored inventory fact up to date load by load, with the result of a full rebuild.
 
     There is a load through each of the ``cut_offs`` and one for the rest. That one is run again, to
     no effect, and the stored rows are reconciled with the source. Rows go by the date of their extract,
     so late ones are never missed. ``meta/inventory_loads`` records each load's dates and row counts.
+    Rows that a build wrote stay, as load 0. With ``audit``, every loaded extract is counted again.
     """
     warehouse, store = Warehouse.open(spark, source), TableStore(spark, output_dir)
-    loader = InventoryLoader(warehouse, store)
+    loader = InventoryLoader(warehouse, store, audit)
     for number, through in enumerate([*cut_offs, date.max], start=1):
         loader.load(through, at_least=number)
     loader.load()
     if not store.exists(STORED_FACT):
-        return store.replace(STORED_FACT, warehouse.derive(INVENTORY_FACT).withColumn("load_no", F.lit(0)).limit(0))
+        return store.replace(STORED_FACT, warehouse.derive(INVENTORY_FACT).withColumn("load_no", F.lit(BUILT)).limit(0))
     loader.reconcile()
-    return store.read(STORED_FACT)
+    fact = store.read(STORED_FACT)
+    return fact.fillna({"load_no": BUILT}) if "load_no" in fact.columns else fact.withColumn("load_no", F.lit(BUILT))
 
 
 def add_new_items(store: TableStore, changes: DataFrame) -> None:
@@ -121,14 +148,11 @@ def add_new_items(store: TableStore, changes: DataFrame) -> None:
     dimension = store.read(ITEM_DIMENSION)
     latest = greatest_per_key(item_versions(changes), ["item_code"], LATEST_SAVE)
     new_items = latest.join(dimension.where("item_key >= 0"), "item_code", "left_anti")
-    part = f"added-{len(store.parts(ITEM_DIMENSION))}"
-    draft = store.draft(ITEM_DIMENSION, new_items.select(*dimension.columns), part)
-    if not store.read(draft).isEmpty():
-        store.publish(draft, replacing=())
+    store.append(ITEM_DIMENSION, new_items.select(*dimension.columns))
 
 
 def _possibly_unresolved(store: TableStore) -> DataFrame:
-    return store.read_parts(STORED_FACT, set(store.parts(STORED_FACT)) - {_RESOLVED})
+    return store.read_parts(STORED_FACT, set(store.parts(STORED_FACT)) - {RESOLVED})
 
 
 def repoint_unresolved_rows(store: TableStore) -> None:
@@ -172,8 +196,7 @@ def late_item_repair(spark: SparkSession, source: Source, output_dir: str | None
 
     def prepare_fact() -> None:
         if not store.exists(STORED_FACT):
-            part = F.expr(f"if(is_item_unresolved = 1, 'unresolved', '{_RESOLVED}')")
-            store.replace(STORED_FACT, warehouse[INVENTORY_FACT].withColumn(PART, part))
+            MartBuild(warehouse, store, [INVENTORY_FACT]).publish()
 
     run_concurrently(spark, prepare_dimension, prepare_fact)
     repoint_unresolved_rows(store)

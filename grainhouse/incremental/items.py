@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 
 from grainhouse.concurrency import run_concurrently
 from grainhouse.functions import flag, safe_divide
-from grainhouse.incremental.merge import in_loads, merge
+from grainhouse.incremental.merge import in_loads, merge, quarantine, replace_keys, rows_sharing_key, winning_rows
 from grainhouse.models import dimensions, staging
 from grainhouse.models.warehouse import Source, Warehouse
 from grainhouse.operators.asof import value_as_of
 from grainhouse.operators.grouping import greatest_per_key, split_large_groups
-from grainhouse.operators.joins import lookup
 from grainhouse.operators.ordered import cut_into_slices, scan_slices
 from grainhouse.sources.schemas import ITEM_CHANGES
-from grainhouse.sources.scratch import materialise
+from grainhouse.sources.scratch import materialise, materialised
 from grainhouse.sources.store import TableStore
 
 ITEM_DIMENSION = "marts/dim_item"
@@ -38,13 +37,19 @@ def item_versions(changes: DataFrame) -> DataFrame:
     return dimensions.keyed_items(renamed)
 
 
-def merge_item_changes(store: TableStore, changes: DataFrame, load: str) -> None:
-    """Overwrite changed items in the stored dimension and add new ones; quarantine codeless changes."""
-    codeless = changes.where("coalesce(trim(item_code), '') = ''")
+def merge_item_changes(store: TableStore, changes: DataFrame, master: DataFrame | None = None) -> None:
+    """Overwrite changed items in the stored dimension and add new ones; quarantine codeless changes.
+
+    Args:
+        master: Members from the item master. They count only for items that have never been changed.
+    """
+    versions = item_versions(changes)
+    if master is not None:
+        versions = versions.unionByName(master, allowMissingColumns=True)
     run_concurrently(
         store.spark,
-        lambda: store.put_part(QUARANTINE, load, codeless),
-        lambda: merge(store, ITEM_DIMENSION, item_versions(changes), ["item_key", "item_code"], LATEST_SAVE),
+        lambda: quarantine(store, QUARANTINE, changes.where("coalesce(trim(item_code), '') = ''")),
+        lambda: merge(store, ITEM_DIMENSION, versions, ["item_key", "item_code"], LATEST_SAVE),
     )
 
 
@@ -53,16 +58,19 @@ def dim_item_upsert(
 ) -> DataFrame:
     """Bring the stored item dimension up to date, and return its real members.
 
-    It starts from the item master. The changes are merged in loads, a new one from each day
-    of ``split_at``. An item's key follows from its code, so facts never need to be rekeyed.
+    The changes are merged in loads, the first with the item master and a new one from each day of
+    ``split_at``. An item's key follows from its code, so facts never need to be rekeyed.
     """
     warehouse, store = Warehouse.open(spark, source), TableStore(spark, output_dir)
-    if not store.exists(ITEM_DIMENSION) or "last_change_id" not in store.read(ITEM_DIMENSION).columns:
-        master = dimensions.item(staging.distinct_items(warehouse["item_master"], *_ATTRIBUTES), warehouse.settings)
+    if store.exists(ITEM_DIMENSION) and "last_change_id" not in store.read(ITEM_DIMENSION).columns:
+        as_built = greatest_per_key(store.read(ITEM_DIMENSION), ["item_key", "item_code"], [])
         never_changed = ["bigint(NULL) AS last_change_id", "CAST(NULL AS TIMESTAMP_NTZ) AS last_changed_at"]
-        store.replace(ITEM_DIMENSION, master.selectExpr("*", *never_changed))
-    for load, changes in in_loads(warehouse[ITEM_CHANGES], "changed_at", split_at).items():
-        merge_item_changes(store, changes, load)
+        store.replace(ITEM_DIMENSION, as_built.selectExpr("*", *never_changed))
+    master = dimensions.item(staging.distinct_items(warehouse["item_master"], *_ATTRIBUTES), warehouse.settings)
+    first, *later = in_loads(warehouse[ITEM_CHANGES], "changed_at", split_at)
+    merge_item_changes(store, first, master)
+    for changes in later:
+        merge_item_changes(store, changes)
     return store.read(ITEM_DIMENSION).where("item_key >= 0")
 
 
@@ -108,14 +116,13 @@ def merge_cost_states(store: TableStore, states: DataFrame) -> None:
     """Add states to those stored, and work out the history anew for the items they concern.
 
     All states are kept, even those that changed nothing: a late change before one of them can turn
-    it into the start of a version.
+    it into the start of a version. They are stored last, so a stopped load is done again in full.
     """
-    merge(store, COST_STATES, states, _STATE_KEY, ["change_id"])
-    concerned = states.select("item_code").distinct()
-    history = cost_versions(lookup(store.read(COST_STATES), concerned, ["item_code"], "left_semi"))
-    if store.exists(COST_HISTORY):
-        history = history.unionByName(lookup(store.read(COST_HISTORY), concerned, ["item_code"], "left_anti"))
-    store.replace(COST_HISTORY, history)
+    with winning_rows(store, COST_STATES, states, _STATE_KEY, ["change_id"]) as new_states:
+        concerned = rows_sharing_key(store, COST_STATES, new_states, "item_code").unionByName(new_states)
+        with materialised(cost_versions(greatest_per_key(concerned, _STATE_KEY, ["change_id"]))) as history:
+            replace_keys(store, COST_HISTORY, history, ["item_code"])
+        replace_keys(store, COST_STATES, new_states, _STATE_KEY)
 
 
 def dim_item_cost_history(
@@ -126,7 +133,7 @@ def dim_item_cost_history(
     The changes are merged in loads, the first with the master and a new one from each day of ``split_at``.
     """
     warehouse, store = Warehouse.open(spark, source), TableStore(spark, output_dir)
-    first, *later = in_loads(warehouse[ITEM_CHANGES], "changed_at", split_at).values()
+    first, *later = in_loads(warehouse[ITEM_CHANGES], "changed_at", split_at)
     merge_cost_states(store, cost_states(first, warehouse["item_master"]))
     for changes in later:
         merge_cost_states(store, cost_states(changes))

@@ -1,6 +1,12 @@
-"""Insert-or-update into a stored table."""
+"""Insert-or-update into a stored table, at a cost that follows the change rather than the table.
 
-from collections.abc import Collection, Sequence
+A table is split into parts, by a hash of its key or by month, and only parts that change are
+written again. Readers see the earlier table until a merge is complete.
+"""
+
+import re
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from itertools import pairwise
 
@@ -9,24 +15,26 @@ from pyspark.sql import functions as F
 
 from grainhouse.operators.grouping import greatest_per_key
 from grainhouse.operators.joins import lookup_nulls_alike
-from grainhouse.operators.sizing import fits_broadcast
+from grainhouse.sources.scratch import materialised
 from grainhouse.sources.store import PART, TableStore
 
+KEY_BUCKETS = "spark.grainhouse.keyBuckets"
+
+_DEFAULT_KEY_BUCKETS = 16
+_BUCKET_NAME = re.compile(r"\d+-of-(\d+)$")
+
 
-def in_loads(rows: DataFrame, moment: str, split_at: Sequence[date]) -> dict[str, DataFrame]:
-    """Rows as named loads, a new one starting on each of the days. Undated rows come with the first."""
-    starts = sorted(split_at)
-    has_begun = ["true", *[f"({moment} >= TIMESTAMP_NTZ '{day}') IS TRUE" for day in starts], "false"]
-    names = ["first", *[f"from-{day}" for day in starts]]
-    return {
-        name: rows.where(f"({this}) AND NOT ({following})")
-        for name, (this, following) in zip(names, pairwise(has_begun), strict=True)
-    }
+def in_loads(rows: DataFrame, moment: str, split_at: Sequence[date]) -> list[DataFrame]:
+    """Rows as loads, a new one starting on each of the days. Undated rows come with the first."""
+    has_begun = ["true", *[f"({moment} >= TIMESTAMP_NTZ '{day}') IS TRUE" for day in sorted(split_at)], "false"]
+    return [rows.where(f"({this}) AND NOT ({following})") for this, following in pairwise(has_begun)]
 
 
-def month_part(moment: str) -> Column:
-    """The name of the monthly part that a date or timestamp belongs to."""
-    return F.expr(f"coalesce(string(year({moment}) * 100 + month({moment})), 'undated')")
+def key_bucket(store: TableStore, table: str, key: str, default_count: int = _DEFAULT_KEY_BUCKETS) -> Column:
+    """The name of the bucket that a key falls in. A table keeps the number of buckets that it began with."""
+    in_use = (int(name[1]) for part in store.parts(table) if (name := _BUCKET_NAME.search(part)))
+    count = next(in_use, None) or int(store.spark.conf.get(KEY_BUCKETS, str(default_count)))
+    return F.expr(f"concat(pmod(xxhash64({key}), {count}), '-of-{count}')")
 
 
 def part_names(rows: DataFrame) -> list[str]:
@@ -39,43 +47,80 @@ def rewrite_parts(store: TableStore, table: str, parts: Collection[str], rows: D
     store.publish(store.draft(table, rows.hint("rebalance", PART)), replacing=parts)
 
 
-def merge(
-    store: TableStore,
-    table: str,
-    incoming: DataFrame,
-    keys: Sequence[str],
-    precedence: Sequence[str],
-    part: Column | None = None,
-) -> None:
+def quarantine(store: TableStore, table: str, rejected: DataFrame) -> None:
+    """Set rows aside for good. Rows that come again, in a rerun or a later delivery, aren't added twice."""
+    store.create_if_missing(table, rejected.schema)
+    store.append(table, rejected.exceptAll(store.read(table)) if store.parts(table) else rejected)
+
+
+def merge(store: TableStore, table: str, incoming: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> None:
     """Leave in the table, per key, the stored or incoming row that is greatest in ``precedence``.
 
-    Since the winner doesn't depend on which row came first, loads can come in any order and twice.
-    Readers see the earlier table until the merge is complete.
+    So loads can come in any order and twice. Only on a tie does the incoming row have the advantage.
+    The table is split into buckets of the first key.
+    """
+    with winning_rows(store, table, incoming, keys, precedence) as winners:
+        replace_keys(store, table, winners, keys)
+
+
+@contextmanager
+def winning_rows(
+    store: TableStore, table: str, incoming: DataFrame, keys: Sequence[str], precedence: Sequence[str]
+) -> Iterator[DataFrame]:
+    """For the length of a block, the incoming rows by which :func:`merge` would change the table."""
+    store.create_if_missing(table, incoming.schema)
+    winners = greatest_per_key(incoming, keys, precedence)
+    if store.parts(table):
+        stored = store.read_parts(table, _buckets_of(store, table, incoming, keys[0]))
+        rivals = stored.select(*keys, F.struct(*incoming.columns).alias("_stored"))
+        ranks = F.struct(*precedence) >= F.struct(*[F.col(f"_stored.{name}") for name in precedence])
+        wins = F.col("_stored").isNull() | ranks & (F.struct(*incoming.columns) != F.col("_stored"))
+        paired = lookup_nulls_alike(winners, rivals, keys, sample_from=incoming)
+        winners = paired.where(wins).drop("_stored").distinct()
+    with materialised(winners) as written:
+        yield written
+
+
+def replace_keys(store: TableStore, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Let the rows take the place of all stored rows with their keys. Other buckets stay as they are."""
+    store.create_if_missing(table, rows.schema)
+    touched = _buckets_of(store, table, rows, keys[0]) if store.parts(table) else []
+    if touched:
+        stored = store.read_parts(table, touched).drop(PART)
+        rows = lookup_nulls_alike(stored, rows.select(*keys).distinct(), keys, "left_anti").unionByName(rows)
+    if touched or not store.parts(table):
+        rewrite_parts(store, table, touched, rows.withColumn(PART, key_bucket(store, table, keys[0])))
+
+
+def rows_sharing_key(store: TableStore, table: str, rows: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose first key occurs among the given rows, read from its buckets only."""
+    stored = store.read_parts(table, _buckets_of(store, table, rows, key)).drop(PART)
+    return lookup_nulls_alike(stored, rows.select(key).distinct(), [key], "left_semi")
+
+
+def _buckets_of(store: TableStore, table: str, rows: DataFrame, key: str) -> list[str]:
+    """The parts that may hold the rows' keys: their buckets, and any part that another job wrote unsplit."""
+    unsplit = [part for part in store.parts(table) if not _BUCKET_NAME.search(part)]
+    return unsplit + part_names(rows.withColumn(PART, key_bucket(store, table, key)))
 
-    Args:
-        part: Splits the table, such as by :func:`month_part`. Then only the parts that gain a row
-            or hold an incoming key are rewritten.
+
+def merge_by_month(
+    store: TableStore, table: str, incoming: DataFrame, keys: Sequence[str], precedence: Sequence[str], moment: str
+) -> None:
+    """Like :func:`merge`, for a table whose changes cluster in time. Ties go to the greater row.
+
+    Only the months of ``moment`` that gain a row or hold an incoming key are rewritten. If ``moment``
+    is one of the keys, no other month is even read.
     """
     store.create_if_missing(table, incoming.schema)
-    if part is None:
-        store.replace(table, _winners(store.read(table), incoming, keys, precedence))
-        return
-    candidates, touched = incoming.withColumn(PART, part), []
+    month = F.expr(f"coalesce(string(year({moment}) * 100 + month({moment})), 'undated')")
+    candidates, touched = incoming.withColumn(PART, month), []
     if store.parts(table):
-        key = F.struct(*keys).alias("_key")
-        stored = store.read(table, with_part=True).select(key, PART)
-        holders = stored.join(incoming.select(key).distinct(), "_key", "left_semi")
-        touched = part_names(holders.select(PART).unionByName(candidates.select(PART)))
-        if not touched:
+        months, key = candidates.select(PART), F.struct(*keys).alias("_key")
+        if moment not in keys:
+            stored = store.read(table, with_part=True).select(key, PART)
+            months = months.union(stored.join(incoming.select(key).distinct(), "_key", "left_semi").select(PART))
+        if not (touched := part_names(months)):
             return
         candidates = candidates.unionByName(store.read_parts(table, touched))
     rewrite_parts(store, table, touched, greatest_per_key(candidates, keys, precedence))
-
-
-def _winners(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
-    """When a small load meets a large table, only the stored rows that it contests are shuffled."""
-    if fits_broadcast(stored) or not fits_broadcast(incoming):
-        return greatest_per_key(stored.unionByName(incoming), keys, precedence)
-    incoming_keys = incoming.select(*keys).distinct()
-    contested, others = (lookup_nulls_alike(stored, incoming_keys, keys, how) for how in ("left_semi", "left_anti"))
-    return others.unionByName(greatest_per_key(contested.unionByName(incoming), keys, precedence))

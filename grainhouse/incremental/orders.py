@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from grainhouse.concurrency import run_concurrently
-from grainhouse.incremental.merge import in_loads, merge, month_part
+from grainhouse.incremental.merge import in_loads, merge_by_month, quarantine
 from grainhouse.models.lineage import ORDER_FACT
 from grainhouse.models.warehouse import Source, Warehouse
 from grainhouse.sources.store import TableStore
@@ -21,7 +21,7 @@ _STATE = ("ordered_at", "completed_at", "order_status", "estimated_value", "lead
 _DEFAULT_SPLIT = (date(2024, 12, 1),)
 
 
-def merge_work_orders(store: TableStore, versions: DataFrame, load: str) -> None:
+def merge_work_orders(store: TableStore, versions: DataFrame) -> None:
     """Merge work order fact rows into the current orders; quarantine those that lack their key.
 
     The table is split by month of ordering, so a load of recent orders leaves old months alone.
@@ -30,8 +30,8 @@ def merge_work_orders(store: TableStore, versions: DataFrame, load: str) -> None
     keyed = versions.where(has_key).select(*_KEY, *_STATE)
     run_concurrently(
         store.spark,
-        lambda: store.put_part(QUARANTINE, load, versions.where(f"NOT ({has_key})")),
-        lambda: merge(store, CURRENT_ORDERS, keyed, _KEY, _PRECEDENCE, month_part("ordered_at")),
+        lambda: quarantine(store, QUARANTINE, versions.where(f"NOT ({has_key})")),
+        lambda: merge_by_month(store, CURRENT_ORDERS, keyed, _KEY, _PRECEDENCE, "ordered_at"),
     )
 
 
@@ -44,6 +44,6 @@ def work_order_upsert(
     Open orders come with the first.
     """
     orders, store = Warehouse.open(spark, source)[ORDER_FACT], TableStore(spark, output_dir)
-    for load, versions in in_loads(orders, "completed_at", split_at).items():
-        merge_work_orders(store, versions, load)
+    for versions in in_loads(orders, "completed_at", split_at):
+        merge_work_orders(store, versions)
     return store.read(CURRENT_ORDERS)

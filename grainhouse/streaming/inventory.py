@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grainhouse.functions import month_start, trimmed
-from grainhouse.incremental.merge import merge, month_part
+from grainhouse.incremental.merge import merge_by_month
 from grainhouse.models import facts, staging
 from grainhouse.models.warehouse import Source, Warehouse
 from grainhouse.sources.literals import literal_frame
@@ -99,7 +99,7 @@ def stream_duplicate_watch(
     )
 
     def update(changed: DataFrame) -> None:
-        merge(store, DUPLICATES, changed, content, ["copies"], month_part("txn_timestamp"))
+        merge_by_month(store, DUPLICATES, changed, content, ["copies"], "txn_timestamp")
 
     store.create_if_missing(DUPLICATES, repeated.schema)
     return apply_changes(repeated, store, DUPLICATES, update, arrivals)

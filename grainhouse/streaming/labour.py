@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grainhouse.concurrency import map_concurrently, run_concurrently
-from grainhouse.incremental.merge import part_names, rewrite_parts
+from grainhouse.incremental.merge import key_bucket, part_names, rewrite_parts
 from grainhouse.models import facts, staging
 from grainhouse.models.facts import ACTUALS, OPERATION_GRAIN
 from grainhouse.models.lineage import LABOUR_FACT
@@ -16,6 +16,8 @@ from grainhouse.streaming.feeds import Arrivals, apply_changes, keep_totals, rea
 DAILY_LABOUR = "streams/daily_labour"
 VARIANCE = "streams/labour_variance"
 
+_BUCKETS_PER_MONTH = 2
+
 
 def stream_labour_hours(
     spark: SparkSession, source: Source, output_dir: str | None = None, *, arrivals: Arrivals = Arrivals()
@@ -44,11 +46,12 @@ def stream_labour_variance(
 ) -> DataFrame:
     """Update planned against actual hours per operation as shop-floor bookings arrive.
 
-    The table starts with every operation unbooked, split by month of ordering. A batch brings new
-    totals, not increments, for the operations it touched, and only their months are rewritten.
+    The table starts with every operation unbooked, split by month of ordering and a hash of the order.
+    A batch brings new totals, not increments, for the operations it touched. These are looked for in
+    their own buckets, and only the parts that hold them are rewritten.
     """
     warehouse, store = Warehouse.open(spark, source), TableStore(spark, output_dir)
-    settings = warehouse.settings
+    settings, bucket = warehouse.settings, key_bucket(store, VARIANCE, "production_order", _BUCKETS_PER_MONTH)
 
     def actuals(raw: DataFrame) -> DataFrame:
         entries = staging.modern_time_entries(raw, warehouse["stg_companies"], settings)
@@ -59,16 +62,19 @@ def stream_labour_variance(
         if not store.exists(VARIANCE):
             planned = facts.planned_operations(warehouse["stg_production_operations"], settings)
             month = F.expr("coalesce(string(ordered_date_key DIV 100), 'undated')")
-            rewrite_parts(store, VARIANCE, (), facts.unbooked(planned).withColumn(PART, month))
+            rewrite_parts(store, VARIANCE, (), facts.unbooked(planned).withColumn(PART, F.concat_ws("_", month, bucket)))
 
     def update(totals: DataFrame) -> None:
-        months = part_names(lookup(store.read(VARIANCE, with_part=True), totals, OPERATION_GRAIN, "left_semi"))
-        if not months:
+        # A month that is stored whole has no bucket in its name, and may hold any order.
+        buckets = {"", *part_names(totals.withColumn(PART, bucket))}
+        possible = [part for part in store.parts(VARIANCE) if part.partition("_")[2] in buckets]
+        touched = part_names(lookup(store.read_parts(VARIANCE, possible), totals, OPERATION_GRAIN, "left_semi"))
+        if not touched:
             return
         new_totals = totals.withColumnsRenamed({name: f"new_{name}" for name in ACTUALS})
-        operations = lookup(store.read_parts(VARIANCE, months), new_totals, OPERATION_GRAIN)
+        operations = lookup(store.read_parts(VARIANCE, touched), new_totals, OPERATION_GRAIN)
         updated = operations.withColumns({name: F.coalesce(f"new_{name}", name) for name in ACTUALS})
-        rewrite_parts(store, VARIANCE, months, facts.with_variances(updated, PART))
+        rewrite_parts(store, VARIANCE, touched, facts.with_variances(updated, PART))
 
     feed, _ = run_concurrently(
         spark, lambda: read_feed(warehouse, store, "time_entries_modern", arrivals), start_unbooked

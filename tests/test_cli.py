@@ -34,8 +34,11 @@ def test_fields_of_settings_are_options(source, store, capsys):
 
 
 def test_a_list_option_without_values_gives_a_single_load(source, store):
-    assert cli.main(["work_order_upsert", source, "--output-dir", store.root, "--split-at"]) == 0
-    assert store.parts("quarantine/work_orders") == ["first"]
+    options = ["inventory_incremental_load", source, "--output-dir"]
+    assert cli.main([*options, f"{store.root}/one", "--cut-offs"]) == 0
+    assert cli.main([*options, f"{store.root}/two", "--cut-offs", "2024-01-01"]) == 0
+    loads = [values_of(store.read(f"{name}/meta/inventory_loads"), "load_no") for name in ("one", "two")]
+    assert loads == [[1], [2]]
 
 
 def test_bad_data_gives_a_message_and_a_failing_exit_code(source, capsys):

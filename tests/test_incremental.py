@@ -1,14 +1,18 @@
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 
 from grainhouse import TableStore
 from grainhouse.errors import DataQualityError
 from grainhouse.incremental import inventory, items, orders
-from grainhouse.incremental.inventory import LOAD_LOG, STORED_FACT, InventoryLoader
+from grainhouse.incremental.inventory import InventoryLoader
 from grainhouse.incremental.merge import merge
 from grainhouse.models.lineage import INVENTORY_FACT, ORDER_FACT
+from grainhouse.models.loads import LOAD_LOG, STORED_FACT
+from grainhouse.models.tables import fct_inventory_transaction_cost
 from grainhouse.operators.sizing import fits_broadcast
+from grainhouse.plans.build import warehouse_build
 from grainhouse.sources.literals import literal_frame
 from tests.builders import extract, warehouse_of
 from tests.comparing import assert_same_rows, rows_of, values_of
@@ -42,16 +46,17 @@ def test_a_load_takes_only_new_extracts_even_if_they_come_out_of_order(spark, st
     ]
 
 
-def test_a_load_stopped_before_its_log_entry_is_redone_without_doubling(spark, store, monkeypatch):
-    def stop_at_the_log(self, draft, **options):
-        if draft.table == LOAD_LOG:
+@pytest.mark.parametrize("table", [LOAD_LOG, STORED_FACT])
+def test_a_load_stopped_before_either_table_is_redone_without_doubling(spark, store, monkeypatch, table):
+    def stop_at_the_table(self, draft, **options):
+        if draft.table == table:
             raise ConnectionError
         publish(self, draft, **options)
 
     publish = TableStore.publish
     load_new_extracts(extracts_of(spark, 1), store)
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(TableStore, "publish", stop_at_the_log)
+        patch.setattr(TableStore, "publish", stop_at_the_table)
         load_new_extracts(extracts_of(spark, 1, 2), store)
     load_new_extracts(extracts_of(spark, 1, 2, 3), store)
     assert values_of(store.read(STORED_FACT), "load_no") == [1, 2, 2]
@@ -85,11 +90,51 @@ def test_a_small_load_is_merged_into_a_table_too_large_to_broadcast(spark, tmp_p
     assert rows_of(store.read("marts/t").where("version <> 5")) == [(None, 6), (-1, 1), (2, 8)]
 
 
-def test_loading_starts_over_after_a_full_rebuild(spark, store):
+@pytest.mark.parametrize(
+    "build", [partial(warehouse_build, check=False), fct_inventory_transaction_cost, inventory.late_item_repair]
+)
+def test_a_load_of_only_the_new_extract_keeps_what_was_built(spark, store, build):
+    build(spark, extracts_of(spark, 1, 2, 3), store.root)
+    built = store.folders(STORED_FACT)
+    for days in ([4], [3, 4]):
+        fact = inventory.inventory_incremental_load(spark, extracts_of(spark, *days), store.root, cut_offs=[])
+        assert values_of(fact, "load_no") == [0, 0, 0, 1]
+    assert set(built) < set(store.folders(STORED_FACT))
+
+
+def test_loading_goes_on_from_a_full_rebuild(spark, store):
     load_new_extracts(extracts_of(spark, 1), store)
-    store.replace(STORED_FACT, extracts_of(spark, 1, 2)[INVENTORY_FACT])
+    fct_inventory_transaction_cost(spark, extracts_of(spark, 1, 2), store.root)
     load_new_extracts(extracts_of(spark, 1, 2, 3), store)
-    assert values_of(store.read(STORED_FACT), "load_no") == [1, 1, 1]
+    assert values_of(store.read(STORED_FACT), "load_no") == [None, None, 1]
+
+
+def test_a_fact_that_the_log_does_not_account_for_is_left_alone(spark, store):
+    store.replace(STORED_FACT, extracts_of(spark, 1, 2)[INVENTORY_FACT])
+    with pytest.raises(DataQualityError, match="has 2 rows but .* accounts for 0"):
+        load_new_extracts(extracts_of(spark, 3), store)
+    assert store.read(STORED_FACT).count() == 2
+
+
+def test_old_extracts_are_counted_again_only_in_an_audit(spark, store):
+    history = [1, 2, *range(4, 14)]
+    load_new_extracts(extracts_of(spark, *history), store)
+    with_gap_filled_and_first_altered = extracts_of(spark, *history, 3, 1)
+    assert load_new_extracts(with_gap_filled_and_first_altered, store) == 2
+    assert store.read(STORED_FACT).count() == 13
+    with pytest.raises(DataQualityError, match="2024-07-01"):
+        InventoryLoader(with_gap_filled_and_first_altered, store, audit=True).load()
+
+
+def test_a_repair_after_a_build_leaves_the_resolved_rows_files_alone(spark, store):
+    rows, changes = [{}, {"item_code": "LATE"}], [{"item_code": "LATE"}]
+    source = warehouse_of(spark, inventory_cost_txn=rows, item_master=[{}], item_master_changes=changes)
+    warehouse_build(spark, source, store.root, models=[INVENTORY_FACT], check=False)
+    built = store.folders(STORED_FACT)
+    inventory.late_item_repair(spark, source, store.root)
+    assert values_of(store.read(STORED_FACT), "is_item_unresolved") == [0, 0]
+    (untouched,) = set(built) & set(store.folders(STORED_FACT))
+    assert values_of(spark.read.parquet(untouched), "source_item_code") == ["BOLT"]
 
 
 def test_a_repair_equals_a_rebuild_with_the_late_item_and_is_done_once(spark, store):
@@ -118,15 +163,15 @@ def test_a_repair_keeps_the_loads_of_an_incrementally_loaded_fact(spark, store):
 
 
 def test_an_order_merge_moves_redated_orders_and_leaves_other_months_alone(spark, store):
-    def load(name, *rows):
-        orders.merge_work_orders(store, warehouse_of(spark, work_orders=list(rows))[ORDER_FACT], name)
+    def load(*rows):
+        orders.merge_work_orders(store, warehouse_of(spark, work_orders=list(rows))[ORDER_FACT])
 
     old = {"order_no": "OLD", "order_timestamp": datetime(2024, 1, 5)}
     still_open = {"order_timestamp": datetime(2024, 5, 31), "completion_timestamp": None}
-    load("first", old, still_open, {"order_no": "  "})
+    load(old, still_open, {"order_no": "  "})
     (january,) = [folder for folder in store.folders(orders.CURRENT_ORDERS) if folder.endswith("202401")]
-    load("second", {})
-    load("third", still_open)
+    load({})
+    load(still_open)
     assert rows_of(store.read(orders.CURRENT_ORDERS), "order_no", "is_open") == [("OLD", 0), ("WO1", 0)]
     assert sorted(store.parts(orders.CURRENT_ORDERS)) == ["202401", "202406"]
     assert january in store.folders(orders.CURRENT_ORDERS)
@@ -146,7 +191,7 @@ def test_item_upserts_keep_keys_and_the_unknown_member_and_ignore_outdated_chang
     changes = [newest, {"change_id": 3, "item_code": " "}, {"change_id": 4, "item_code": "UNKNOWN"}]
     warehouse = warehouse_of(spark, item_master=[{}], item_master_changes=changes)
     current = items.dim_item_upsert(spark, warehouse, store.root)
-    items.merge_item_changes(store, extract(spark, "item_master_changes", [{}, newest]), "late")
+    items.merge_item_changes(store, extract(spark, "item_master_changes", [{}, newest]))
 
     stored = store.read(items.ITEM_DIMENSION)
     assert_same_rows(stored.where("item_key >= 0"), current)
@@ -176,3 +221,46 @@ def test_a_late_change_corrects_the_versions_around_it(spark, store):
             ("BOLT", 8, None, 12.0),
             ("NUT", None, None, 10.0),
         ]
+
+
+def test_a_second_delivery_brings_new_and_corrected_master_items_but_overrules_no_change(spark, store):
+    def deliver(master, changes):
+        source = warehouse_of(spark, item_master=master, item_master_changes=changes)
+        return rows_of(items.dim_item_upsert(spark, source, store.root, split_at=[]), "item_code", "standard_cost")
+
+    codeless = {"change_id": 7, "item_code": None}
+    assert deliver([{}, {"item_code": "NUT"}], [{}, codeless, codeless]) == [("BOLT", 11.0), ("NUT", 10.0)]
+    second = [{"standard_cost": 99.0}, {"item_code": "NUT", "standard_cost": 1.0}, {"item_code": "PIN"}]
+    for _ in range(2):
+        assert deliver(second, [{"change_id": 8, "item_code": " "}]) == [("BOLT", 11.0), ("NUT", 1.0), ("PIN", 10.0)]
+        assert values_of(store.read(items.QUARANTINE), "change_id") == [7, 7, 8]
+
+
+def test_quarantined_orders_outlast_later_deliveries_and_are_never_doubled(spark, store):
+    keyless = [{"order_no": None, "customer_code": code} for code in ("C1", "C2")]
+    for delivery in (keyless[:1], [{}], keyless[1:], keyless):
+        orders.work_order_upsert(spark, warehouse_of(spark, work_orders=delivery), store.root, split_at=[])
+        assert "C1" in values_of(store.read(orders.QUARANTINE), "customer_code")
+    assert values_of(store.read(orders.QUARANTINE), "customer_code") == ["C1", "C2"]
+
+
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [
+        (items.dim_item_upsert, [items.ITEM_DIMENSION]),
+        (items.dim_item_cost_history, [items.COST_HISTORY, items.COST_STATES]),
+    ],
+)
+def test_a_change_to_one_item_rewrites_one_bucket_and_its_rerun_none(spark, store, job, tables):
+    def new_folders_after(*changes) -> list[int]:
+        master = [{"item_code": f"ITEM{number}"} for number in range(200)]
+        job(spark, warehouse_of(spark, item_master=master, item_master_changes=list(changes)), store.root, split_at=[])
+        counts = [len(set(store.folders(table)) - seen) for table in tables]
+        seen.update(*map(store.folders, tables))
+        return counts
+
+    seen = set()
+    assert new_folders_after() == [16] * len(tables)
+    assert new_folders_after({"item_code": "ITEM7"}) == [1] * len(tables)
+    assert new_folders_after({"item_code": "ITEM7"}) == [0] * len(tables)
+    assert values_of(store.read(tables[0]).where("standard_cost = 11"), "item_code") == ["ITEM7"]
