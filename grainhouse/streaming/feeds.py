@@ -5,16 +5,16 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from grainhouse.errors import MissingInputError
 from grainhouse.models.warehouse import Warehouse
+from grainhouse.operators.sizing import estimated_bytes
 from grainhouse.session import default_conf
 from grainhouse.sources import files
 from grainhouse.sources.schemas import SCHEMAS
 from grainhouse.sources.scratch import materialised
-from grainhouse.sources.store import PART, TableStore
+from grainhouse.sources.store import TableStore
+from grainhouse.streaming.replay import deliver_new_rows
 
 # State that grows with the data belongs on disk, not on the executors' heaps.
 _STATE_ON_DISK = {
@@ -32,9 +32,10 @@ class Arrivals:
 
     Attributes:
         inbox: A folder with a subfolder per extract, into which Parquet files are delivered. Without
-            one, the source's extract is replayed, to backfill the job's tables or to rehearse it.
+            one, each run replays what the source has gained since the run before.
         files_per_batch: The most files of the inbox that one batch takes. By default, all new ones.
         replay_batches: About how many batches a replay is cut into.
+        replay_batch_bytes: The most that one of them takes. A larger replay has more batches.
         every: An interval such as ``"5 minutes"`` keeps the job running. By default it ends once it
             has caught up, to be started again by a scheduler.
     """
@@ -42,40 +43,25 @@ class Arrivals:
     inbox: str | None = None
     files_per_batch: int | None = None
     replay_batches: int = 3
+    replay_batch_bytes: int = 64 * 1024**3
     every: str | None = None
 
 
 def read_feed(warehouse: Warehouse, store: TableStore, extract: str, arrivals: Arrivals) -> DataFrame:
     """An extract's arriving files as a stream with its declared schema."""
     # Spark would otherwise skip a file whose modification time is a week behind the newest one's.
-    reader = warehouse.spark.readStream.schema(SCHEMAS[extract]).option("maxFileAge", "36500d")
+    reader = warehouse.spark.readStream.schema(SCHEMAS[extract]).options(maxFileAge="36500d", recursiveFileLookup=True)
     if arrivals.inbox is None:
-        return _replay(reader, warehouse, store, extract, arrivals.replay_batches)
+        deliveries = deliver_new_rows(warehouse, store, extract, arrivals.replay_batches)
+        newest_bytes = estimated_bytes(warehouse.spark.read.schema(SCHEMAS[extract]).parquet(deliveries[-1]))
+        batch_bytes = min(math.ceil(newest_bytes / arrivals.replay_batches), arrivals.replay_batch_bytes)
+        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(files.glob_of(deliveries))
     folder = f"{arrivals.inbox}/{extract}"
     if not files.exists(warehouse.spark, folder):
         raise MissingInputError(f"The inbox has no folder {folder} for {extract} to arrive in.")
     if arrivals.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", arrivals.files_per_batch)
-    return reader.parquet(folder, recursiveFileLookup=True)
-
-
-def _replay(reader: DataStreamReader, warehouse: Warehouse, store: TableStore, extract: str, batches: int) -> DataFrame:
-    """Stream an extract of enough files from where it lies, and any other from a copy dealt into batches.
-
-    The copy is made once per output folder, so that a restart finds the same files.
-    """
-    table = f"replay/{extract}"
-    if not store.exists(table):
-        folder, file_count = warehouse.extract_path(extract), len(warehouse[extract].inputFiles())
-        if folder and file_count >= max(batches, 2):
-            return reader.option("maxFilesPerTrigger", math.ceil(file_count / batches)).parquet(folder)
-        delivery = F.expr(f"string(monotonically_increasing_id() % {batches})")
-        store.replace(table, warehouse[extract].withColumn(PART, delivery))
-    if not store.parts(table):
-        store.replace(table, store.read(table))
-    deliveries = store.folders(table)[0].rsplit("/", 1)[0]
-    reader = reader.option("maxFilesPerTrigger", math.ceil(len(store.read(table).inputFiles()) / batches))
-    return reader.parquet(deliveries, recursiveFileLookup=True)
+    return reader.parquet(folder)
 
 
 def run_stream(

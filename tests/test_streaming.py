@@ -12,14 +12,15 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from grainhouse.definitions import sql_definition
-from grainhouse.errors import MissingInputError
+from grainhouse.errors import DataQualityError, MissingInputError
 from grainhouse.jobs import JOBS
 from grainhouse.operators.forest import ForestSettings
+from grainhouse.sources.landing import raw_landing
 from grainhouse.sources.schemas import INVENTORY
-from grainhouse.streaming import alerts, inventory
+from grainhouse.streaming import alerts, inventory, labour
 from grainhouse.streaming.feeds import Arrivals
 from tests.builders import LOCAL_COMPANY, UTC_COMPANY, arrow_extract, warehouse_of, write_extracts
-from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.comparing import assert_same_rows, rows_of, run_sql, values_of
 
 
 def deliver(inbox: Path, extract: str, rows: pa.Table) -> None:
@@ -71,7 +72,7 @@ def test_a_replay_comes_in_several_recorded_batches_and_only_once(spark, store,
     assert sum(read for read, _ in log) == fact.count() == len(pq.read_table(f"{small_extracts}/{INVENTORY}.parquet"))
 
 
-def test_an_extract_of_many_files_is_streamed_without_a_copy_and_may_grow(spark, store, tmp_path):
+def test_an_extract_in_a_folder_per_night_may_grow(spark, store, tmp_path):
     def spend_after(*days: int) -> list[tuple]:
         rows = arrow_extract(INVENTORY, [{"extract_date": date(2024, 6, day)} for day in days])
         pq.write_to_dataset(rows, f"{source}/{INVENTORY}.parquet", partition_cols=["extract_date"])
@@ -81,7 +82,60 @@ def test_an_extract_of_many_files_is_streamed_without_a_copy_and_may_grow(spark,
     source = write_extracts(tmp_path / "in", inventory_cost_txn=None)
     assert spend_after(4, 5, 6, 6) == [(4, date(2024, 6, 6))]
     assert spend_after(7) == [(5, date(2024, 6, 7))]
-    assert not store.exists(f"replay/{INVENTORY}")
+
+
+def numbered(*lines: int) -> list[dict]:
+    return [{"line_seq": line} for line in lines]
+
+
+def streamed_lines(store, source) -> list[int]:
+    return values_of(inventory.stream_inventory_fact(store.spark, source, store.root), "line_seq")
+
+
+@pytest.mark.parametrize("file_count", [1, 2, 3])
+def test_a_rerun_streams_the_files_that_an_extract_has_gained(store, tmp_path, file_count):
+    source = write_extracts(tmp_path / "in", inventory_cost_txn=None)
+    for lines in (range(file_count), range(file_count, file_count + 2)):
+        for line in lines:
+            deliver(tmp_path / "in", f"{INVENTORY}.parquet", arrow_extract(INVENTORY, numbered(line)))
+        assert streamed_lines(store, source) == list(range(lines.stop))
+
+
+def test_streamed_files_may_be_archived_and_a_row_may_come_again(store, tmp_path):
+    for night, expected in (("first", [1]), ("second", [1, 1]), ("first", [1, 1])):
+        if not (tmp_path / night).exists():
+            write_extracts(tmp_path / night, inventory_cost_txn=numbered(1))
+        assert streamed_lines(store, tmp_path / night) == expected
+
+
+def test_a_file_that_changed_after_it_was_streamed_is_reported(store, tmp_path):
+    streamed_lines(store, write_extracts(tmp_path / "in", inventory_cost_txn=numbered(1)))
+    with pytest.raises(DataQualityError, match=f"changed since they were streamed: .*{INVENTORY}.parquet"):
+        streamed_lines(store, write_extracts(tmp_path / "in", inventory_cost_txn=numbered(1, 2)))
+
+
+def test_a_rerun_streams_the_rows_that_a_landed_table_has_gained(spark, store, tmp_path):
+    def lines_after_landing(*lines: int) -> list[int]:
+        raw_landing(spark, write_extracts(tmp_path / "in", inventory_cost_txn=numbered(*lines)), store.root)
+        return streamed_lines(store, store.root)
+
+    assert lines_after_landing(1) == [1]
+    assert lines_after_landing(1, 1, 2) == [1, 1, 2] == streamed_lines(store, store.root)
+    with pytest.raises(DataQualityError, match="changed or gone"):
+        lines_after_landing(1, 2, 3)
+
+
+def test_a_booking_rewrites_only_the_part_that_holds_its_operation(spark, store, tmp_path):
+    def folders_after(*bookings: dict) -> set[str]:
+        deliver(tmp_path, "time_entries_modern", arrow_extract("time_entries_modern", list(bookings)))
+        labour.stream_labour_variance(spark, source, store.root, arrivals=Arrivals(str(tmp_path)))
+        return set(store.folders(labour.VARIANCE))
+
+    plans = [{"production_order": f"PO{n}", "order_timestamp": datetime(2024, 1 + n % 3, 5)} for n in range(60)]
+    source = warehouse_of(spark, production_operations=plans)
+    unbooked = folders_after()
+    assert len(unbooked) == 6 and len(folders_after({}) - unbooked) == 1
+    assert values_of(store.read(labour.VARIANCE), "actual_hours") == [0.0] * 59 + [2.0]
 
 
 def test_an_appending_stream_goes_on_after_its_batches_were_merged(spark, store, tmp_path):
