@@ -69,6 +69,11 @@ def _primary_key(model: str, column: str) -> list[Check]:
     return [not_null(model, column), unique(model, column)]
 
 
+def _hashed_key(model: str, column: str, *made_from: str) -> list[Check]:
+    """Among billions of rows some hashes coincide, so a key repeats only if what it is made from does."""
+    return [not_null(model, column), Check(model, column, "unique", (probes.UniqueCombination(model, made_from),))]
+
+
 def _foreign_keys(model: str, *columns: str) -> list[Check]:
     filled = [not_null(model, column) for column in columns]
     return filled + [relationships(model, column, _DIMENSION_OF[column], column) for column in columns]
@@ -90,7 +95,8 @@ def _sources() -> list[Check]:
 def _dimensions() -> list[Check]:
     module_codes = (*[code for code, _ in codes.SERVICE_MODULES.values()], codes.UNKNOWN_CODE)
     return [
-        *[check for key, model in _DIMENSION_OF.items() for check in _primary_key(model, key)],
+        *[check for key, model in _DIMENSION_OF.items() if key != "item_key" for check in _primary_key(model, key)],
+        *_hashed_key("dim_item", "item_key", "item_key", "item_code"),
         *_primary_key("dim_item", "item_code"),
         *_primary_key("dim_date", "date_key"),
         *_primary_key("dim_date", "calendar_date"),
@@ -118,7 +124,7 @@ def _labour() -> list[Check]:
         accepted_values(LABOUR_FACT, "source_system", (codes.MODERN_SYSTEM, codes.LEGACY_SYSTEM)),
         accepted_values(LABOUR_FACT, "has_time_of_day", _FLAG),
         unique_grain(VARIANCE_FACT, OPERATION_GRAIN),
-        *_primary_key(VARIANCE_FACT, "labour_variance_key"),
+        *_hashed_key(VARIANCE_FACT, "labour_variance_key", *OPERATION_GRAIN),
         *_foreign_keys(VARIANCE_FACT, "company_key"),
         not_null(VARIANCE_FACT, "planned_hours"),
         accepted_range(VARIANCE_FACT, "planned_hours", above=0),
@@ -129,7 +135,7 @@ def _labour() -> list[Check]:
 
 def _work_orders() -> list[Check]:
     return [
-        *_primary_key(ORDER_FACT, "work_order_key"),
+        *_hashed_key(ORDER_FACT, "work_order_key", "company_key", "order_no"),
         *_foreign_keys(ORDER_FACT, "company_key", "service_module_key"),
         accepted_values(ORDER_FACT, "is_lead_time_plausible", _FLAG),
     ]

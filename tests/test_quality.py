@@ -36,6 +36,23 @@ def test_tolerances_are_set_by_check_name():
         with_tolerances([check], {"typo": Tolerance()})
 
 
+@pytest.mark.parametrize(
+    ("model", "key"), [(ORDER_FACT, "work_order_key"), (VARIANCE_FACT, "labour_variance_key"), ("dim_item", "item_key")]
+)
+def test_keys_that_collide_are_not_taken_for_repeats(spark, model, key):
+    codes = ["A", "B", "C", "C ", "D", " D"]
+    warehouse = warehouse_of(
+        spark,
+        work_orders=[{"order_no": code} for code in codes],
+        production_operations=[{"production_order": code} for code in codes],
+        item_master=[{"item_code": code} for code in codes],
+    )
+    colliding = warehouse[model].withColumn(key, F.lit(7).cast("bigint"))
+    for rows, repeats in ((colliding, 2), (colliding.distinct(), 0)):
+        results = run_checks(warehouse.with_tables({model: rows}), check_named(f"{model}.{key}.unique"))
+        assert values_of(results, "failures") == [repeats]
+
+
 def test_findings_show_what_failed(spark):
     warehouse = warehouse_of(spark, work_orders=[{"company_code": 77, "order_no": f"W{n}"} for n in range(3)])
     checks = [
