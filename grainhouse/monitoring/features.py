@@ -7,8 +7,7 @@ are sought.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from grainhouse.errors import LeakageError
 from grainhouse.models.warehouse import Source, Warehouse
@@ -53,34 +52,38 @@ def item_statistics(transactions: DataFrame) -> DataFrame:
     return median_and_mad(transactions, "item_code", ["unit_cost", "quantity", "transaction_amount"])
 
 
-def with_features(transactions: DataFrame, statistics: DataFrame, *carried: str) -> DataFrame:
-    """The ``IDENTIFIERS``, any ``carried`` columns and the ``FEATURES``, which are always finite.
+def _finite(value: str) -> str:
+    return f"if(abs({value}) < double('inf'), {value}, 0)"
 
-    A row whose item has no :func:`item_statistics` looks ordinary: z-scores 0 and price ratio 1.
-    """
 
-    def robust_z(name: str) -> str:
-        z = f"({name} - {name}_median) / ({MAD_TO_SIGMA}D * {name}_mad)"
-        return f"if(row_count >= {MIN_ITEM_ROWS} AND {name}_mad > 0, {z}, 0)"
+def _robust_z(name: str) -> str:
+    z = f"({name} - {name}_median) / ({MAD_TO_SIGMA}D * {name}_mad)"
+    return _finite(f"if(row_count >= {MIN_ITEM_ROWS} AND {name}_mad > 0, {z}, 0)")
+
 
-    def finite(value: str) -> Column:
-        return F.expr(f"if(abs({value}) < double('inf'), {value}, 0)")
+def with_features(
+    transactions: DataFrame, statistics: DataFrame, *carried: str, features: Sequence[str] = FEATURES
+) -> DataFrame:
+    """The ``IDENTIFIERS``, any ``carried`` columns and the ``features``, which are always finite.
 
+    A row whose item has no :func:`item_statistics` looks ordinary: z-scores 0 and price ratio 1. The
+    statistics need cover only the measures that the chosen features use.
+    """
     definitions = {
-        "quantity": finite("quantity"),
-        "unit_cost": finite("unit_cost"),
-        "transaction_amount": finite("transaction_amount"),
-        "unit_cost_z_by_item": finite(robust_z("unit_cost")),
-        "unit_cost_ratio_to_item": finite("if(unit_cost_median > 0, unit_cost / unit_cost_median, 1)"),
-        "quantity_z_by_item": finite(robust_z("quantity")),
-        "amount_per_unit": finite("if(quantity > 0, transaction_amount / quantity, 0)"),
-        "amount_z_by_item": finite(robust_z("transaction_amount")),
-        "hour_of_day": F.expr("coalesce(hour(txn_timestamp), 0)"),
-        "is_wip": F.expr("coalesce(is_wip, 0)"),
-        "item_txn_count": F.expr("coalesce(row_count, 0)"),
+        "quantity": _finite("quantity"),
+        "unit_cost": _finite("unit_cost"),
+        "transaction_amount": _finite("transaction_amount"),
+        "unit_cost_z_by_item": _robust_z("unit_cost"),
+        "unit_cost_ratio_to_item": _finite("if(unit_cost_median > 0, unit_cost / unit_cost_median, 1)"),
+        "quantity_z_by_item": _robust_z("quantity"),
+        "amount_per_unit": _finite("if(quantity > 0, transaction_amount / quantity, 0)"),
+        "amount_z_by_item": _robust_z("transaction_amount"),
+        "hour_of_day": "coalesce(hour(txn_timestamp), 0)",
+        "is_wip": "coalesce(is_wip, 0)",
+        "item_txn_count": "coalesce(row_count, 0)",
     }
-    described = lookup(transactions, statistics, ["item_code"]).withColumns(definitions)
-    return described.select(*IDENTIFIERS, *carried, *FEATURES)
+    described = lookup(transactions, statistics, ["item_code"], rows_per_key="row_count")
+    return described.selectExpr(*IDENTIFIERS, *carried, *[f"{definitions[name]} AS {name}" for name in features])
 
 
 def item_baselines(spark: SparkSession, source: Source) -> DataFrame:
@@ -92,5 +95,4 @@ def contextual_features(spark: SparkSession, source: Source, *, features: Sequen
     """Describe each live inventory row relative to its item's history. No labels are read."""
     require_sound_features(features)
     transactions = Warehouse.open(spark, source).live_inventory()
-    described = with_features(transactions, materialise(item_statistics(transactions)))
-    return described.select(*IDENTIFIERS, *features)
+    return with_features(transactions, materialise(item_statistics(transactions)), features=features)

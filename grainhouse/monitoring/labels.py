@@ -9,10 +9,10 @@ from grainhouse.models.warehouse import Source, Warehouse
 from grainhouse.monitoring.features import FEATURES, LEAKY_COLUMNS, contextual_features
 from grainhouse.monitoring.metrics import AVERAGE_PRECISION, pr_steps
 from grainhouse.operators.grouping import least_per_key
-from grainhouse.operators.joins import lookup_nulls_alike, union_all
+from grainhouse.operators.joins import lookup_nulls_alike, sparse_lookup, union_all
 from grainhouse.operators.quantiles import exact_quantile
 from grainhouse.sources.literals import literal_frame
-from grainhouse.sources.schemas import INVENTORY_CODES
+from grainhouse.sources.schemas import INVENTORY, INVENTORY_CODES
 from grainhouse.sources.scratch import materialise
 
 CLEAN, CORRUPT_QUANTITY, CONTEXTUAL_PRICE = "CLEAN", "CORRUPT_QUANTITY", "CONTEXTUAL_PRICE"
@@ -42,6 +42,12 @@ def _to_label_precision(rows: DataFrame) -> DataFrame:
     )
 
 
+def _prepared(raw: DataFrame) -> DataFrame:
+    """Labels or inventory rows as they were extracted, in the form in which they are matched."""
+    renamed = _to_label_precision(raw).withColumnRenamed("company_code", "company_key")
+    return renamed.withColumns({code: trimmed(code) for code in INVENTORY_CODES})
+
+
 def labelled_transactions(spark: SparkSession, source: Source) -> DataFrame:
     """Attach the confirmed defects to the feature rows, after the features have been worked out.
 
@@ -49,16 +55,41 @@ def labelled_transactions(spark: SparkSession, source: Source) -> DataFrame:
     become one. It is CLEAN if no label fits; if labels disagree, the alphabetically first type wins.
     """
     warehouse = Warehouse.open(spark, source)
-    verdicts = (
-        _to_label_precision(warehouse.labels())
-        .withColumnRenamed("company_code", "company_key")
-        .withColumns({code: trimmed(code) for code in INVENTORY_CODES})
-        .groupBy(*_MATCHED_ON)
-        .agg(F.expr("min(defect_type) AS defect_type"))
-    )
+    verdicts = _prepared(warehouse.labels()).groupBy(*_MATCHED_ON).agg(F.expr("min(defect_type) AS defect_type"))
     distinct = least_per_key(_to_label_precision(contextual_features(spark, warehouse)), ROW_KEY)
     scanned = _to_label_precision(warehouse.live_inventory())
-    return lookup_nulls_alike(distinct, verdicts, _MATCHED_ON, sample_from=scanned).fillna({"defect_type": CLEAN})
+    return sparse_lookup(distinct, verdicts, _MATCHED_ON, sample_from=scanned).fillna({"defect_type": CLEAN})
+
+
+def label_match_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Tell for each distinct label how many transactions it fits, and whether another label disputes it.
+
+    A label has no time, so it is MATCHED only if it fits exactly one live row. It is AMBIGUOUS with
+    more, NOT_LIVE if it fits only other rows, and else UNMATCHED. All but the first distort an evaluation.
+    """
+    warehouse = Warehouse.for_audit(spark, source)
+    labels = materialise(
+        _prepared(warehouse.labels())
+        .groupBy(*_MATCHED_ON, "defect_type")
+        .agg(F.expr("count(*) AS label_rows"))
+        .groupBy(*_MATCHED_ON)
+        .agg(F.expr("collect_list(struct(defect_type, label_rows)) AS verdicts"))
+    )
+    transactions = _prepared(warehouse[INVENTORY]).select(*_MATCHED_ON, "is_deleted")
+    fitting = (
+        lookup_nulls_alike(transactions, labels.drop("verdicts"), _MATCHED_ON, "left_semi")
+        .groupBy(F.struct(*_MATCHED_ON).alias("fits"))
+        .agg(F.expr("count_if(is_deleted = 0) AS live_rows"), F.expr("count(*) AS all_rows"))
+    )
+    return labels.join(fitting, F.struct(*_MATCHED_ON) == F.col("fits"), "left").selectExpr(
+        *_MATCHED_ON,
+        "inline(verdicts)",
+        "int(size(verdicts) > 1) AS is_disputed",
+        "coalesce(live_rows, 0) AS live_rows",
+        "coalesce(all_rows - live_rows, 0) AS other_rows",
+        """CASE WHEN live_rows = 1 THEN 'MATCHED' WHEN live_rows > 1 THEN 'AMBIGUOUS'
+                WHEN all_rows > 0 THEN 'NOT_LIVE' ELSE 'UNMATCHED' END AS status""",
+    )
 
 
 def defect_class_profile(spark: SparkSession, source: Source) -> DataFrame:

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from grainhouse.functions import flag
 from grainhouse.models.warehouse import Source, Warehouse
 from grainhouse.monitoring import metrics
-from grainhouse.monitoring.features import IDENTIFIERS, contextual_features
+from grainhouse.monitoring.features import IDENTIFIERS, with_features
 from grainhouse.monitoring.labels import CONTEXTUAL_PRICE, TARGETS, labelled_transactions, targets
 from grainhouse.operators.joins import lookup, union_all
+from grainhouse.operators.medians import median_and_mad
 from grainhouse.operators.quantiles import overall_quantile
+from grainhouse.session import default_conf
 from grainhouse.sources.literals import literal_frame
-from grainhouse.sources.scratch import materialise
+from grainhouse.sources.scratch import materialise, materialised
 from grainhouse.sources.store import TableStore
 
 PRICE_RULE_QUANTILE = 0.999
@@ -44,7 +46,7 @@ def rule_flags(spark: SparkSession, source: Source, *, quantile: float = PRICE_R
 
 def approx_price_threshold(spark: SparkSession, source: Source) -> DataFrame:
     """Find global unit cost cut-offs to within 0.01% in rank, and count the rows above each."""
-    costs = Warehouse.open(spark, source).live("inventory_cost_txn").selectExpr("coalesce(unit_cost, 0) AS cost")
+    costs = Warehouse.open(spark, source).live_inventory().selectExpr("coalesce(unit_cost, 0) AS cost")
     shares = [per_mille / 1000 for per_mille in _CUT_OFFS_PER_MILLE]
     thresholds = sorted(costs.approxQuantile("cost", shares, 1 / _SKETCH_ACCURACY)) or [None] * len(shares)
 
@@ -76,11 +78,22 @@ def daily_price_alerts(
     Ties share a rank and all stay. Only a day's ``budget`` best scores are gathered to be ranked;
     the rows that have them, however many, are picked out afterwards.
     """
-    scored = (
-        contextual_features(spark, source)
-        .withColumns({"txn_date": F.expr("date(txn_timestamp)"), "price_score": F.expr(PRICE_SCORE)})
+    transactions = Warehouse.open(spark, source).live_inventory()
+    statistics = materialise(median_and_mad(transactions, "item_code", ["unit_cost"]))
+    shown = ["unit_cost", "unit_cost_ratio_to_item"]
+    scores = (
+        with_features(transactions, statistics, features=[*shown, "unit_cost_z_by_item"])
         .where("txn_timestamp IS NOT NULL AND unit_cost_z_by_item <> 0")
+        .selectExpr("date(txn_timestamp) AS txn_date", *IDENTIFIERS, *shown, f"{PRICE_SCORE} AS price_score")
     )
+    with materialised(scores) as scored:
+        worklist = lookup(scored, _best_scores_per_day(scored, budget), ["txn_date", "price_score"], "inner")
+        columns = ["txn_date", "alert_rank", *IDENTIFIERS, *shown, "price_score"]
+        return TableStore(spark, output_dir).replace("monitoring/daily_price_alerts", worklist.select(*columns))
+
+
+def _best_scores_per_day(scored: DataFrame, budget: int) -> DataFrame:
+    """Each task sends on only its own best scores. Left to itself, Spark does so only for budgets up to 1,000."""
     best_first = Window.partitionBy("txn_date").orderBy(F.desc("price_score"))
     ranks = (
         scored.select("txn_date", "price_score", F.row_number().over(best_first).alias("position"))
@@ -88,10 +101,9 @@ def daily_price_alerts(
         .groupBy("txn_date", "price_score")
         .agg(F.expr("min(position) AS alert_rank"))
     )
-    worklist = lookup(scored, materialise(ranks), ["txn_date", "price_score"], "inner").select(
-        "txn_date", "alert_rank", *IDENTIFIERS, "unit_cost", "unit_cost_ratio_to_item", "price_score"
-    )
-    return TableStore(spark, output_dir).replace("monitoring/daily_price_alerts", worklist)
+    threshold = {"spark.sql.optimizer.windowGroupLimitThreshold": str(max(budget, 1000))}
+    with default_conf(scored.sparkSession, threshold):
+        return materialise(ranks)
 
 
 def price_threshold_holdout(

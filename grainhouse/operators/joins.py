@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grainhouse.operators.sizing import fits_broadcast, max_group_rows
+from grainhouse.sources.scratch import materialise
 
 # Bounds the list of hot keys. A key that misses it holds under a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
@@ -30,7 +31,12 @@ def union_all(frames: Iterable[DataFrame], *, fill_missing: bool = False) -> Dat
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", sample_from: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    sample_from: DataFrame | None = None,
+    rows_per_key: str | None = None,
 ) -> DataFrame:
     """Join many rows to a table that has one row per key, whatever the skew. Nulls never match.
 
@@ -42,13 +48,17 @@ def lookup(
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         sample_from: Where to look for hot keys if ``rows`` is costly: the scan that it comes from.
+        rows_per_key: A column of the table that has counted the rows already, which spares that search.
     """
     keys = list(keys)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     if not rows.isStreaming and fits_broadcast(rows):
         return rows.join(table.join(F.broadcast(rows.select(keys).distinct()), keys, "left_semi"), keys, how)
-    hot = None if rows.isStreaming else _hot_keys(sample_from or rows, keys)
+    if rows_per_key:
+        hot = _counted_hot_keys(table, keys, rows_per_key)
+    else:
+        hot = None if rows.isStreaming else _sampled_hot_keys(sample_from or rows, keys)
     if hot is None:
         return rows.join(table, keys, how)
     # The partition number splits even identical rows and is the same when a task is run again.
@@ -69,24 +79,57 @@ def lookup_nulls_alike(
     return joined.selectExpr(*[f"_key.{name}" if name in keys else name for name in rows.columns], *added)
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
-    """The keys too large for one task, each with the number of tasks to deal it over."""
-    spark = rows.sparkSession
-    limit = math.ceil(max_group_rows(spark) / _SALTS_AT_GROUP_LIMIT)
+def sparse_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], sample_from: DataFrame | None = None
+) -> DataFrame:
+    """A left :func:`lookup_nulls_alike` in a table that few of the rows have a match in.
+
+    If the table is too large to broadcast but the hashes of its keys are not, only the rows that
+    have one of those hashes are shuffled.
+    """
+    if fits_broadcast(table):
+        return lookup_nulls_alike(rows, table, keys)
+    table, key = materialise(table), F.struct(*keys)
+    hashes = materialise(table.select(F.xxhash64(*keys).alias("_known")).distinct().hint("rebalance"))
+    if not fits_broadcast(hashes):
+        return lookup_nulls_alike(rows, table, keys, sample_from=sample_from)
+    marked = rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_known"), "left")
+    # Both sides of this join are plain shuffles, so adaptive execution splits a hot key.
+    keyed = table.withColumn("_key", key).drop(*keys)
+    candidates = marked.where("_known IS NOT NULL").join(keyed, key == F.col("_key"), "left")
+    return union_all([candidates, marked.where("_known IS NULL")], fill_missing=True).drop("_known", "_key")
+
+
+def _rows_per_salt(frame: DataFrame) -> int:
+    return math.ceil(max_group_rows(frame.sparkSession) / _SALTS_AT_GROUP_LIMIT)
+
+
+def _sampled_hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
+    limit = _rows_per_salt(rows)
     sampled_limit = min(limit, _SAMPLED_ROWS_PER_SALT)
+    sample = rows.select(F.struct(*keys).alias("_hot_key")).sample(sampled_limit / limit, seed=0)
+    return _hot_keys(sample.groupBy("_hot_key").count(), sampled_limit)
+
+
+def _counted_hot_keys(table: DataFrame, keys: list[str], count: str) -> DataFrame | None:
+    """The table has no count for the null key, which is dealt out just in case."""
+    limit = _rows_per_salt(table)
+    nulls = [F.lit(None).cast(table.schema[key].dataType).alias(key) for key in keys]
+    null_key = table.sparkSession.range(1, numPartitions=1).select(F.struct(*nulls), F.lit(limit * _MAX_SALTS))
+    return _hot_keys(table.select(F.struct(*keys), count).union(null_key).toDF("_hot_key", "count"), limit)
+
+
+def _hot_keys(counts: DataFrame, limit: int) -> DataFrame | None:
+    """The keys whose count is too large for one task, each with the number of tasks to deal it over."""
     hot = (
-        rows.select(F.struct(*keys).alias("_hot_key"))
-        .sample(sampled_limit / limit, seed=0)
-        .groupBy("_hot_key")
-        .count()
-        .where(f"count > {sampled_limit}")
+        counts.where(f"count > {limit}")
         .orderBy(F.desc("count"))
         .limit(MAX_HOT_KEYS)
-        .selectExpr("_hot_key", f"int(least(ceil(count / {sampled_limit}), {_MAX_SALTS})) AS _salts")
+        .selectExpr("_hot_key", f"int(least(ceil(count / {limit}), {_MAX_SALTS})) AS _salts")
     )
     # Both sides of the join must see the very same list, so it is fixed here.
     found = hot.toArrow()
-    return spark.createDataFrame(found, hot.schema) if found.num_rows else None
+    return counts.sparkSession.createDataFrame(found, hot.schema) if found.num_rows else None
 
 
 def _salted(frame: DataFrame, hot: DataFrame, keys: list[str], salt: str) -> DataFrame:

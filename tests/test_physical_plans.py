@@ -1,28 +1,24 @@
 """Properties of Spark's plans that no result shows, but without which a job would not scale."""
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
 
 import pytest
-from pyspark.sql import DataFrame
 
 from grainhouse import Warehouse
 from grainhouse.models.lineage import FACTS, INVENTORY_FACT, LABOUR_FACT, ORDER_FACT
+from grainhouse.monitoring.labels import labelled_transactions
+from grainhouse.monitoring.prices import daily_price_alerts
 from grainhouse.operators.grouping import least_per_key
+from grainhouse.operators.sizing import MAX_GROUP_ROWS, MIN_BROADCAST_BYTES
 from grainhouse.reports.overview import company_month_scorecard, defect_impact_report
-from grainhouse.reports.spend import monthly_stock_spend
+from grainhouse.reports.spend import fiscal_spend_rollup, monthly_stock_spend
+from tests.comparing import assert_same_rows
+from tests.plans import executed_plans, plan_of
 
 # The JVM never compiles a longer method, which then runs many times slower.
 JIT_LIMIT_BYTES = 8000
 
 
-def plan_of(frame: DataFrame, mode: str = "simple") -> str:
-    with redirect_stdout(StringIO()) as text:
-        frame.explain(mode)
-    return text.getvalue()
-
-
 def test_a_report_reads_only_its_columns_and_live_rows(spark, small_extracts):
     plan = plan_of(monthly_stock_spend(spark, small_extracts), "formatted")
     assert "EqualTo(is_deleted,0)" in plan
@@ -56,3 +52,31 @@ def test_the_generated_code_of_a_fact_can_be_compiled(spark, small_extracts, fac
     rows = Warehouse(spark, small_extracts)[fact]
     rows.collect()
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen")))) < JIT_LIMIT_BYTES
+
+
+def test_labelling_reads_the_inventory_four_times_and_shuffles_all_rows_twice(spark, small_extracts):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(MAX_GROUP_ROWS, "100")
+    session.conf.set(MIN_BROADCAST_BYTES, "1500")
+    with executed_plans(session) as plans:
+        labelled = labelled_transactions(session, small_extracts)
+    labelled.collect()
+    final = plan_of(labelled).partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[[^]]*is_deleted", "".join([*plans, final]))) == 4
+    assert len(re.findall(r"- Exchange hashpartitioning\(_hash", final)) == 1
+    assert re.search(r"Exchange hashpartitioning.*struct.*\n.*Project.*\n.*BroadcastHashJoin.*_known.*Inner", final)
+    assert_same_rows(labelled, labelled_transactions(spark, small_extracts))
+
+
+def test_price_alerts_join_the_statistics_once_and_limit_each_task_for_any_budget(cramped_spark, small_extracts):
+    with executed_plans(cramped_spark) as plans:
+        daily_price_alerts(cramped_spark, small_extracts, budget=1500)
+    assert len(re.findall(r"SortMergeJoin \[item_code#\d+, _salt.*(Inner|LeftOuter)", "".join(plans))) == 1
+    assert "quantity" not in "".join(plans)
+    assert re.search(r"WindowGroupLimit.*1500, Partial", "".join(plans))
+
+
+def test_the_rollup_sums_before_it_meets_the_items(cramped_spark, small_extracts):
+    plan = plan_of(fiscal_spend_rollup(cramped_spark, small_extracts))
+    assert re.search(r"SortMergeJoin \[item_code.*\n.*Sort.*\n.*Exchange.*\n.*HashAggregate", plan)
