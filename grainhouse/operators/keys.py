@@ -1,10 +1,12 @@
 """Greedy discovery of a table's natural key."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grainhouse.operators.joins import lookup_nulls_alike
-from grainhouse.sources.scratch import materialise
+from grainhouse.sources.scratch import successive_copies
 
 
 def greedy_key(rows: DataFrame) -> list[tuple[str, int]]:
@@ -14,9 +16,13 @@ def greedy_key(rows: DataFrame) -> list[tuple[str, int]]:
     anything. Rows that the chosen columns already identify can't influence a later choice, so they
     are counted and set aside, and each step works on fewer rows than the one before.
     """
-    ambiguous = materialise(rows.distinct())
+    with successive_copies() as keep:
+        return _search(keep(rows.distinct()), keep)
+
+
+def _search(ambiguous: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> list[tuple[str, int]]:
     attainable = ambiguous.count()
-    candidates, steps = list(rows.columns), []
+    candidates, steps = list(ambiguous.columns), []
     reached, set_aside = 1, 0
     while reached < attainable:
         chosen = [column for column, _ in steps]
@@ -34,6 +40,6 @@ def greedy_key(rows: DataFrame) -> list[tuple[str, int]]:
         if 0 < 4 * (attainable - reached) <= attainable - set_aside:
             key = [*chosen, best]
             shared = ambiguous.groupBy(*key).count().where("count > 1").select(*key)
-            ambiguous = materialise(lookup_nulls_alike(ambiguous, shared, key, "left_semi"))
+            ambiguous = keep(lookup_nulls_alike(ambiguous, shared, key, "left_semi"))
             set_aside = attainable - ambiguous.count()
     return steps

@@ -13,7 +13,7 @@ from grainhouse.operators.grouping import aggregate_sorted, split_large_groups
 from grainhouse.operators.joins import lookup
 from grainhouse.operators.quantiles import magnitude_bucket
 from grainhouse.operators.sizing import fits_broadcast, max_group_rows
-from grainhouse.sources.scratch import materialise
+from grainhouse.sources.scratch import materialise, successive_copies
 
 # Makes the median absolute deviation of normal data equal its standard deviation.
 MAD_TO_SIGMA = 1.4826
@@ -58,14 +58,20 @@ def median_and_mad_by_condensing(frame: DataFrame, key: str, measures: Sequence[
     as_doubles = ", ".join(f"double({name})" for name in measures)
     values = frame.selectExpr(key, f"posexplode(array({as_doubles})) AS (measure_no, value)", "1L AS weight")
     values = values.where("abs(value) < double('inf')")
-    for fineness in _FINENESS:
-        values = materialise(_condensed(values, group, fineness))
-        if values.groupBy(*group).count().where(f"count > {limit}").isEmpty():
-            break
+    with successive_copies() as keep:
+        for fineness in _FINENESS:
+            values = keep(_condensed(values, group, fineness))
+            if values.groupBy(*group).count().where(f"count > {limit}").isEmpty():
+                break
+        statistics = materialise(_weighted_statistics(values, key, measures))
+    return frame.groupBy(key).agg(F.expr("count(*) AS row_count")).join(statistics, key, "left")
+
 
+def _weighted_statistics(values: DataFrame, key: str, measures: Sequence[str]) -> DataFrame:
     figures = {"median": "max(median)", "mad": "percentile(abs(value - median), 0.5, weight)"}
-    statistics = (
-        values.withColumn("median", F.expr("percentile(value, 0.5, weight)").over(Window.partitionBy(*group)))
+    median = F.expr("percentile(value, 0.5, weight)").over(Window.partitionBy(key, "measure_no"))
+    return (
+        values.withColumn("median", median)
         .groupBy(key)
         .agg(
             *[
@@ -75,7 +81,6 @@ def median_and_mad_by_condensing(frame: DataFrame, key: str, measures: Sequence[
             ]
         )
     )
-    return frame.groupBy(key).agg(F.expr("count(*) AS row_count")).join(statistics, key, "left")
 
 
 def _condensed(values: DataFrame, group: list[str], fineness: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """Repeated removal of outliers by robust z-score, for groups of any size."""
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from grainhouse.operators.grouping import aggregate_sorted, split_large_groups
 from grainhouse.operators.joins import lookup, union_all
 from grainhouse.operators.medians import MAD_TO_SIGMA, median_and_mad_by_condensing
-from grainhouse.sources.scratch import materialise
+from grainhouse.sources.scratch import materialise, successive_copies
 
 _OUTCOME = {
     "value_count": "bigint",
@@ -75,19 +76,17 @@ def _trim_across_tasks(values: DataFrame, key: str, reach: float, min_count: int
     """Larger groups take each pass together, on the cluster, and drop out as they settle."""
     initial = materialise(values.groupBy(key).agg(F.expr("count(*) AS value_count")))
     is_outlier = f"row_count >= {min_count} AND mad > 0 AND abs({{}} - median) > {reach!r}D * mad"
-    passes = 0
-    while True:
-        spread = median_and_mad_by_condensing(values, key, ["value"])
-        extremes = values.groupBy(key).agg(F.expr("min(value) AS min_kept"), F.expr("max(value) AS max_kept"))
-        groups = materialise(
-            spread.withColumnsRenamed({"value_median": "median", "value_mad": "mad"})
-            .join(extremes, key)
-            .withColumn("goes_on", F.expr(f"{is_outlier.format('min_kept')} OR {is_outlier.format('max_kept')}"))
-        )
-        settled = groups.where("NOT goes_on").join(initial, key).withColumn("passes", F.lit(passes))
-        yield settled.withColumnRenamed("row_count", "kept_count").select(key, *_OUTCOME)
-        unsettled = groups.where("goes_on")
-        if unsettled.isEmpty():
-            return
-        kept = lookup(values, unsettled, [key], "inner").where(f"NOT ({is_outlier.format('value')})")
-        values, passes = materialise(kept.select(key, "value")), passes + 1
+    goes_on = F.expr(f"{is_outlier.format('min_kept')} OR {is_outlier.format('max_kept')}")
+    with successive_copies() as keep:
+        for passes in count():
+            spread = median_and_mad_by_condensing(values, key, ["value"])
+            spread = spread.withColumnsRenamed({"value_median": "median", "value_mad": "mad"})
+            extremes = values.groupBy(key).agg(F.expr("min(value) AS min_kept"), F.expr("max(value) AS max_kept"))
+            groups = materialise(spread.join(extremes, key).withColumn("goes_on", goes_on))
+            settled = groups.where("NOT goes_on").join(initial, key).withColumn("passes", F.lit(passes))
+            yield settled.withColumnRenamed("row_count", "kept_count").select(key, *_OUTCOME)
+            unsettled = groups.where("goes_on")
+            if unsettled.isEmpty():
+                return
+            kept = lookup(values, unsettled, [key], "inner").where(f"NOT ({is_outlier.format('value')})")
+            values = keep(kept.select(key, "value"))
