@@ -87,10 +87,8 @@ def work_centres(raw: DataFrame) -> DataFrame:
     )
 
 
-def inventory_transactions(
-    raw: DataFrame, staged_companies: DataFrame, settings: Settings
-) -> DataFrame:
-    """Every inventory cost row in reporting time, with absurd quantities flagged."""
+def inventory_transactions(raw: DataFrame, staged_companies: DataFrame, settings: Settings, *carried: str) -> DataFrame:
+    """Every inventory cost row in reporting time, with absurd quantities flagged and any ``carried`` columns."""
     return with_company_clock(raw, staged_companies).select(
         "company_key",
         *_text("item_code", "warehouse_code", "cost_component_code"),
@@ -103,6 +101,7 @@ def inventory_transactions(
         "is_deleted",
         F.expr(f"if(quantity > {settings.max_quantity}, 0, 1) AS is_quantity_reliable"),
         "extract_date",
+        *carried,
     )
 
 
