@@ -1,6 +1,32 @@
-"""What every column means. A name means the same in every model unless an override says otherwise."""
+"""What every table and column means. A column means the same in every model unless an override says otherwise."""
 
-from grainhouse.models.lineage import INVENTORY_FACT
+from grainhouse.models.lineage import INVENTORY_FACT, LABOUR_FACT, ORDER_FACT, VARIANCE_FACT
+from grainhouse.sources.schemas import LABELS
+
+TABLES = {
+    "stg_companies": "One company of the master, with its text trimmed.",
+    "stg_items": "One catalogue item of the master, with its text trimmed.",
+    "stg_warehouses": "One warehouse of a company, with its text trimmed.",
+    "stg_cost_components": "One kind of cost of the master, with its text trimmed.",
+    "stg_work_centres": "One work centre of a manufacturing company, with its weekly capacity and rate.",
+    "stg_inventory_cost_txn": "One cost component of a stock movement, with clean codes and in reporting time.",
+    "stg_time_entries_modern": "One booking of the newer time system, in hours and reporting time.",
+    "stg_time_entries_legacy": "One booking of the older time systems, in the shape of the newer one.",
+    "stg_work_orders": "One customer order as it was sent, in reporting time and with its lead time.",
+    "stg_production_operations": "One released or complete production step that has planned hours.",
+    "int_time_entries_unioned": "One booking of any time system, in the common shape and with its cost.",
+    "dim_company": "One company that facts can point at, or the unknown member.",
+    "dim_service_module": "One kind of activity that time is booked on, or the unknown member.",
+    "dim_item": "One catalogue item under its surrogate key, or the unknown member.",
+    "dim_warehouse": "One warehouse under a surrogate key of company and code, or the unknown member.",
+    "dim_cost_component": "One kind of cost under its surrogate key, or the unknown member.",
+    "dim_date": "One day of the calendar, with its fiscal period.",
+    INVENTORY_FACT: "One cost component of a stock movement, with dimension keys and reliability flags.",
+    LABOUR_FACT: "One labour booking, always in hours, with dimension keys and what its source recorded.",
+    ORDER_FACT: "One work order, open or closed, with dimension keys and its lead time if that is possible.",
+    VARIANCE_FACT: "One planned production step, set against the hours and cost booked on it.",
+    LABELS: "One entry of the hand-kept log of faulty inventory rows, which no model may read.",
+}
 
 _COLUMNS = {
     # Companies
@@ -113,6 +139,8 @@ _OVERRIDES = {
     ("dim_company", "source_system"): _BUSINESS_SYSTEM,
     ("stg_production_operations", "ordered_at"): "When the order was raised, as stored; null if undated.",
     (INVENTORY_FACT, "load_no"): "Incremental load that brought the row.",
+    (LABELS, "company_code"): _COLUMNS["company_key"],
+    (LABELS, "defect_type"): "Kind of fault that the row was confirmed to have.",
     ("dim_item", "last_change_id"): "Saved version that the attributes come from; null for the master's.",
     ("dim_item", "last_changed_at"): "When that version was saved.",
 }

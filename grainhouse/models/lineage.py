@@ -86,6 +86,11 @@ def stored_inputs(name: str) -> list[str]:
     return list(dict.fromkeys(found))
 
 
+def raw_sources(name: str) -> set[str]:
+    """The raw tables that a model derives from, directly or not."""
+    return {table for model in with_upstream([name]) for table in MODELS[model].inputs if table not in MODELS}
+
+
 def with_upstream(names: Iterable[str]) -> list[str]:
     """The named models and all models they need, each after its inputs."""
     wanted = set(names)

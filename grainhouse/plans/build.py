@@ -1,4 +1,4 @@
-"""The warehouse build and the dictionary of what it built."""
+"""The warehouse build."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -6,9 +6,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from grainhouse.concurrency import map_concurrently, run_concurrently
-from grainhouse.models.building import MartBuild, ensure_built
-from grainhouse.models.glossary import describe
-from grainhouse.models.lineage import MARTS, MODELS, with_upstream
+from grainhouse.models.building import MartBuild
+from grainhouse.models.lineage import MODELS, raw_sources, with_upstream
 from grainhouse.models.warehouse import Source, Warehouse
 from grainhouse.quality.catalogue import standard_checks
 from grainhouse.quality.suites import record_checks, report_errors
@@ -41,7 +40,7 @@ def warehouse_build(
     """
     warehouse, store = Warehouse.open(spark, source, settings), TableStore(spark, output_dir)
     chosen = with_upstream(models or MODELS)
-    raw_tables = {table for name in chosen for table in MODELS[name].inputs if table not in MODELS}
+    raw_tables = set().union(*map(raw_sources, chosen))
     map_concurrently(spark, warehouse.validate, raw_tables)
 
     build = MartBuild(warehouse, store, chosen)
@@ -55,24 +54,3 @@ def warehouse_build(
     report_errors(results, strict=False)
     rows = [(MODELS[name].layer, name, counts[name]) for name in chosen]
     return literal_frame(spark, rows, "layer string, model string, row_count bigint")
-
-
-def data_dictionary(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
-    """Describe every column of the marts, with types and sizes read from the built tables.
-
-    Derived this way the dictionary cannot drift from the warehouse. The stored version,
-    ``meta/data_dictionary``, covers the staging and intermediate models as well.
-    """
-    warehouse = ensure_built(Warehouse.open(spark, source), MARTS)
-    counts = warehouse.row_counts(list(MODELS))
-    entries = []
-    for name, model in MODELS.items():
-        schema = warehouse[name].schema
-        for ordinal, field in enumerate(schema, start=1):
-            column = (field.name, ordinal, field.dataType.simpleString())
-            entries.append((model.layer, name, *column, counts[name], len(schema), describe(name, field.name)))
-    columns = """
-        layer string, table_name string, column_name string, ordinal int, data_type string,
-        table_rows bigint, table_columns int, description string"""
-    dictionary = TableStore(spark, output_dir).replace("meta/data_dictionary", literal_frame(spark, entries, columns))
-    return dictionary.where("layer = 'marts'").drop("layer")
