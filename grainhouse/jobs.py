@@ -1,11 +1,11 @@
 """Every job by name. A job takes ``(spark, source)`` and optional settings, and returns a DataFrame."""
 
-from grainhouse.incremental import inventory, items, orders
+from grainhouse.incremental import inventory, items, onboarding, orders
 from grainhouse.models import tables
-from grainhouse.monitoring import anomalies, baselines, drift, evaluation, features, labels, prices, volume
-from grainhouse.plans import build, gate, refresh
-from grainhouse.quality import audits, grain, plausibility, suites
-from grainhouse.reports import labour, overview, spend
+from grainhouse.monitoring import anomalies, baselines, drift, evaluation, features, labels, prices, validation, volume
+from grainhouse.plans import build, catalog, dictionary, gate, nightly, refresh
+from grainhouse.quality import audits, deduplication, differences, grain, plausibility, suites
+from grainhouse.reports import calendar, labour, overview, spend
 from grainhouse.reports import orders as order_reports
 from grainhouse.sources import landing
 from grainhouse.streaming import alerts
@@ -15,10 +15,13 @@ from grainhouse.streaming import labour as labour_streams
 JOBS_BY_AREA = {
     "Building": (
         refresh.full_refresh,
+        nightly.nightly_refresh,
         landing.raw_landing,
         build.warehouse_build,
         gate.publish_gate,
-        build.data_dictionary,
+        catalog.sql_catalog_publish,
+        dictionary.data_dictionary,
+        dictionary.table_dictionary,
     ),
     "Single models": (
         tables.stg_items,
@@ -60,6 +63,8 @@ JOBS_BY_AREA = {
         audits.staging_rejects,
         audits.unresolved_master_codes,
         audits.padded_code_profile,
+        differences.build_diff,
+        deduplication.inventory_deduplication,
     ),
     "Reports": (
         spend.monthly_stock_spend,
@@ -78,6 +83,7 @@ JOBS_BY_AREA = {
         order_reports.lead_time_by_module,
         order_reports.daily_order_backlog,
         order_reports.work_order_labour_cost,
+        calendar.calendar_module_activity,
         overview.company_month_scorecard,
         overview.defect_impact_report,
     ),
@@ -87,6 +93,7 @@ JOBS_BY_AREA = {
         baselines.approx_item_baselines,
         baselines.outlier_free_item_prices,
         labels.labelled_transactions,
+        labels.label_match_audit,
         labels.defect_class_profile,
         labels.feature_leakage_audit,
         prices.rule_flags,
@@ -103,6 +110,7 @@ JOBS_BY_AREA = {
         evaluation.forest_operating_points,
         evaluation.forest_score_histogram,
         drift.forest_score_drift,
+        validation.forest_cross_validation,
     ),
     "Volume and freshness": (
         volume.volume_monitor,
@@ -117,6 +125,7 @@ JOBS_BY_AREA = {
     "Incremental loads": (
         inventory.inventory_incremental_load,
         inventory.late_item_repair,
+        onboarding.company_onboarding,
         orders.work_order_upsert,
         items.dim_item_upsert,
         items.dim_item_cost_history,

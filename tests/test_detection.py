@@ -7,13 +7,15 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from grainhouse import TableStore
 from grainhouse.errors import MissingInputError
-from grainhouse.monitoring import anomalies, drift, evaluation, metrics
-from grainhouse.monitoring.features import contextual_features
+from grainhouse.monitoring import anomalies, drift, evaluation, metrics, validation
+from grainhouse.monitoring.features import FEATURES, contextual_features
+from grainhouse.monitoring.labels import ROW_KEY, labelled_transactions
 from grainhouse.operators.forest import ForestSettings, IsolationForest
 from grainhouse.sources.literals import literal_frame
 from tests.builders import warehouse_of
-from tests.comparing import rows_of
+from tests.comparing import rows_of, values_of
 
 SMALL = ForestSettings(trees=30, sample_size=256)
 SOUGHT = ["CONTEXTUAL_PRICE", "CORRUPT_QUANTITY"]
@@ -33,8 +35,61 @@ def average_precision(scores: pd.Series, positive: pd.Series) -> float:
     return np.mean([positive[scores >= score].mean() for score in scores[positive]])
 
 
-def test_the_full_size_forest_finds_the_confirmed_defects(spark, store, medium_extracts):
-    rows = anomalies.anomaly_detection(spark, medium_extracts, store.root).toArrow().to_pandas()
+@pytest.fixture(scope="module")
+def full_size_run(spark, medium_extracts) -> tuple[TableStore, pd.DataFrame]:
+    """Where a forest with the default settings has stored its scores of the sample, and what it returned."""
+    store = TableStore(spark)
+    return store, anomalies.anomaly_detection(spark, medium_extracts, store.root).toArrow().to_pandas()
+
+
+def test_alerts_best_f1_and_histogram_of_the_full_size_forest_set_the_defects_apart(spark, empty, full_size_run):
+    folder = full_size_run[0].root
+    alerts = anomalies.forest_alert_budget(spark, empty, scores_from=folder).collect()
+    assert len(alerts) == 20 and sum(alert.defect_type in SOUGHT for alert in alerts) >= 6
+    f1 = dict(rows_of(evaluation.forest_operating_points(spark, empty, scores_from=folder), "operating_point", "f1"))
+    assert f1["best_f1"] >= max(0.4, f1["contamination"])
+    bins = evaluation.forest_score_histogram(spark, empty, scores_from=folder).toArrow().to_pandas()
+    middle = {name: np.median(own.bin_no.repeat(own.row_count)) for name, own in bins.groupby("defect_type")}
+    assert middle["CLEAN"] < min(middle[name] for name in SOUGHT)
+
+
+def test_scores_of_the_sample_hardly_drift_between_quarters(spark, medium_extracts):
+    quarters = drift.forest_score_drift(spark, medium_extracts).collect()
+    assert quarters and all(abs(row.mean_score - row.train_mean_score) < 0.05 for row in quarters)
+    assert all(row.threshold > max(row.mean_score, row.train_mean_score) for row in quarters)
+
+
+def test_cross_validation_confirms_the_full_size_forest(spark, medium_extracts):
+    assert validation.forest_cross_validation(spark, medium_extracts).first().forest_mean >= 0.5
+
+
+def test_each_fold_is_scored_by_a_forest_of_the_others_and_measured_alone(spark, store, awkward, scored):
+    result = validation.forest_cross_validation(spark, awkward, store.root, folds=3, forest=SMALL)
+    held_out = store.read(validation.HELD_OUT_SCORES).toArrow().to_pandas()
+    fold_of = (scored.txn_timestamp - pd.Timestamp(0)).dt.days.fillna(0) % 3
+    expected = []
+    for fold, rows in held_out.groupby("fold_no"):
+        positive = rows.defect_type == "CONTEXTUAL_PRICE"
+        rankings = (rows.unit_cost, rows.anomaly_score)
+        precisions = [average_precision(scores, positive) if positive.any() else None for scores in rankings]
+        expected.append((fold, (fold_of != fold).sum(), (fold_of == fold).sum(), positive.sum(), *precisions))
+    measured = pd.Series([row[-1] for row in expected]).dropna()
+    assert rows_of(result) == [pytest.approx((*row, measured.mean(), measured.std())) for row in expected]
+
+    features = labelled_transactions(spark, awkward).selectExpr("*", "nvl(unix_date(date(txn_timestamp)), 0) % 3 AS fold")
+    model = IsolationForest.fit(features.where("fold <> 1"), FEATURES, SMALL, unique_by=ROW_KEY)
+    scores = values_of(model.score(features.where("fold = 1")), "anomaly_score")
+    assert scores == sorted(held_out.anomaly_score[held_out.fold_no == 1])
+
+
+def test_folds_without_positives_or_training_rows_have_no_figure(spark):
+    warehouse = warehouse_of(spark, inventory_cost_txn=[{"txn_timestamp": None}], defect_labels=[{}])
+    result = validation.forest_cross_validation(spark, warehouse, folds=2, forest=SMALL)
+    assert rows_of(result) == [(0, 0, 1, 1, 1.0, None, None, None), (1, 1, 0, 0, None, None, None, None)]
+
+
+def test_the_full_size_forest_finds_the_confirmed_defects(full_size_run):
+    store, rows = full_size_run
     threshold = np.quantile(rows.anomaly_score, 0.998)
     assert average_precision(rows.anomaly_score, rows.defect_type.isin(SOUGHT)) >= 0.5
     assert (rows.is_flagged == (rows.anomaly_score >= threshold)).all()

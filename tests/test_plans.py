@@ -1,20 +1,26 @@
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from grainhouse import Settings, TableStore, Warehouse
-from grainhouse.errors import MissingInputError, SchemaError
+from grainhouse.errors import HeldBackError, MissingInputError, SchemaError
+from grainhouse.incremental.inventory import inventory_incremental_load
 from grainhouse.models.lineage import INVENTORY_FACT, LABOUR_FACT, MARTS, MODELS, ORDER_FACT, VARIANCE_FACT
+from grainhouse.models.warehouse import PUBLISH_DECISIONS
 from grainhouse.plans import refresh
-from grainhouse.plans.build import data_dictionary, warehouse_build
-from grainhouse.plans.gate import DECISIONS, publish_gate
+from grainhouse.plans.build import warehouse_build
+from grainhouse.plans.catalog import publish_names
+from grainhouse.plans.dictionary import COLUMN_DICTIONARY, LABEL_COUNTS, data_dictionary, table_dictionary
+from grainhouse.plans.gate import publish_gate
 from grainhouse.plans.refresh import STAGE_LOG, full_refresh
+from grainhouse.quality.plausibility import implausible_labour_days
 from grainhouse.quality.suites import RESULTS
-from grainhouse.reports.spend import monthly_stock_spend
+from grainhouse.reports.labour import labour_utilisation
+from grainhouse.reports.spend import month_end_restatement, monthly_stock_spend
 from tests.builders import ONE_OF_EACH, UTC_COMPANY, warehouse_of, write_extracts
-from tests.comparing import rows_of, values_of
+from tests.comparing import assert_same_rows, rows_of, values_of
 
 IN_TOKYO = Settings(reporting_zone="Asia/Tokyo")
 
@@ -52,7 +58,24 @@ def test_the_dictionary_describes_the_tables_as_built(spark, built, store):
         assert [(e.column_name, e.data_type) for e in described] == table.dtypes
         assert {(e.table_rows, e.table_columns) for e in described} == {(table.count(), len(table.columns))}
     assert all(entry.description for entry in entries)
-    assert set(values_of(store.read("meta/data_dictionary"), "table_name")) == set(MODELS)
+    assert set(values_of(store.read(COLUMN_DICTIONARY), "table_name")) == {*MODELS, "defect_labels"}
+
+
+def test_the_table_dictionary_tells_what_each_table_is_and_comes_from(spark, built, store):
+    entries = {row.table_name: row for row in table_dictionary(spark, built.root, store.root).collect()}
+    assert len(entries) == len({row.description for row in entries.values() if row.description}) == 22
+    facts = {name: (row.layer, *row[2:5], row.source_tables) for name, row in entries.items()}
+    assert facts["stg_work_orders"] == ("staging", "view", 1, 12, "company_master,work_orders")
+    sources = "company_master,production_operations,time_entries_legacy,time_entries_modern"
+    assert facts[VARIANCE_FACT] == ("marts", "table", 1, 18, sources)
+    assert facts["dim_date"] == ("marts", "table", 1826, 9, None)
+    assert facts["defect_labels"] == ("ml", "table", 1, 8, None)
+    assert rows_of(store.read(LABEL_COUNTS)) == [("CONTEXTUAL_PRICE", 1)]
+
+
+def test_the_table_dictionary_leaves_out_labels_that_never_landed(spark, tmp_path):
+    entries = table_dictionary(spark, write_extracts(tmp_path, defect_labels=None))
+    assert values_of(entries, "table_name") == sorted(MODELS)
 
 
 def test_a_chosen_model_is_built_with_what_it_needs_and_no_more(spark, store):
@@ -89,10 +112,41 @@ def test_the_gate_keeps_the_earlier_version_of_what_it_holds_back(spark, store):
         LABOUR_FACT,
         VARIANCE_FACT,
     }
-    assert rows_of(store.read(DECISIONS).where("reason IS NOT NULL"), "status", "reason") == [
+    assert rows_of(store.read(PUBLISH_DECISIONS).where("reason IS NOT NULL"), "status", "reason") == [
         ("BLOCKED", f"Unsound inputs: {LABOUR_FACT}"),
         ("FAILED", "Checks in error: no_implausible_hours"),
     ]
+    assert values_of(labour_utilisation(spark, store.root), "total_hours") == [2.0, 3.0]
+    publish_names(store)
+    assert values_of(spark.table(f"main_marts.{LABOUR_FACT}"), "work_hours") == [2.0, 3.0]
+
+
+def test_a_held_back_mart_without_an_earlier_version_reaches_audits_but_no_report(spark, store, tmp_path):
+    flawed = {"time_entries_modern": [{"work_hours": 3000.0}], "inventory_cost_txn": [{"total_amount": None}]}
+    full_refresh(spark, write_extracts(tmp_path / "in", **ONE_OF_EACH | flawed), store.root, stage="landing")
+    for _ in range(2):
+        publish_gate(spark, store.root, store.root)
+    with pytest.raises(HeldBackError, match="Checks in error: no_implausible_hours"):
+        labour_utilisation(spark, store.root)
+    for report in (monthly_stock_spend, month_end_restatement):
+        with pytest.raises(HeldBackError, match="Checks in error: transaction_amount.not_null"):
+            report(spark, store.root)
+    assert values_of(implausible_labour_days(spark, store.root), "total_hours") == [3000.0]
+    assert [name for name in publish_names(store, with_staging=False) if ".fct" in name] == [f"main_marts.{ORDER_FACT}"]
+
+
+def test_plain_sql_in_another_session_sees_each_row_once_after_two_builds_and_a_load(spark, store):
+    for _ in range(2):
+        warehouse_build(spark, warehouse_of(spark, **ONE_OF_EACH), store.root, check=False)
+        publish_names(store)
+    next_night = warehouse_of(spark, inventory_cost_txn=[{"extract_date": date(2024, 6, 5)}])
+    inventory_incremental_load(spark, next_night, store.root, cut_offs=[])
+    assert spark.table(f"main_marts.{INVENTORY_FACT}").count() == 1
+    assert publish_names(store) == [f"main_marts.{mart}" for mart in MARTS]
+    reader = spark.newSession()
+    for mart in MARTS:
+        assert_same_rows(reader.sql(f"SELECT * FROM main_marts.{mart}"), store.read(f"marts/{mart}"))
+    assert values_of(reader.table(f"main_marts.{INVENTORY_FACT}"), "load_no") == [None, 1]
 
 
 def test_a_stopped_refresh_resumes_without_redoing_finished_stages(spark, store, tmp_path, monkeypatch):
