@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 import pyarrow as pa
@@ -21,6 +22,7 @@ Columns = Sequence[Sequence]
 
 _LIBRARY = Path(__file__).resolve().parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
+_supplying = Lock()
 
 
 def supply_library(spark: SparkSession) -> None:
@@ -28,16 +30,20 @@ def supply_library(spark: SparkSession) -> None:
 
     A library that was itself loaded from an archive came with ``--py-files`` and is there already.
     """
-    if spark.sparkContext in _supplied or not _LIBRARY.is_dir():
-        return
+    with _supplying:
+        if spark.sparkContext not in _supplied and _LIBRARY.is_dir():
+            path = f"{scratch_path(spark)}/{_LIBRARY.name}-modules.zip"
+            files.create_file(spark, path, _archive())
+            spark.sparkContext.addPyFile(path)
+            _supplied.add(spark.sparkContext)
+
+
+def _archive() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in sorted(_LIBRARY.rglob("*.py")):
             archive.writestr(module.relative_to(_LIBRARY.parent).as_posix(), module.read_bytes())
-    path = f"{scratch_path(spark)}/{_LIBRARY.name}-modules.zip"
-    files.create_file(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _supplied.add(spark.sparkContext)
+    return content.getvalue()
 
 
 def map_partitions(
