@@ -88,7 +88,8 @@ def parse_ranks(content: str) -> dict[bytes, int]:
 
 def serialise_model(ranks: Mapping[bytes, int]) -> bytes:
     """A sentencepiece BPE model with one piece for each token, in their order, and then the obligatory unknown."""
-    pieces = [_field(_PIECE_TEXT, _letters(token)) + _field(_PIECE_SCORE, float(-rank)) for token, rank in ranks.items()]
+    scores = {_letters(token): float(-rank) for token, rank in ranks.items()}
+    pieces = [_field(_PIECE_TEXT, piece) + _field(_PIECE_SCORE, score) for piece, score in scores.items()]
     pieces.append(_field(_PIECE_TEXT, "<unk>") + _field(_PIECE_TYPE, _TYPE_UNKNOWN))
     switched_off = [_field(option, 0) for option in (_ADD_DUMMY_PREFIX, _REMOVE_EXTRA_WHITESPACES, _ESCAPE_WHITESPACES)]
     return (

@@ -73,7 +73,8 @@ def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) ->
     Only the blocks that hold them are decoded.
     """
     frames = _located_frames(spark, folder).where(f"greatest(start, {start}) < least(start + n_tokens, {stop})")
-    return map_partitions(frames.drop("doc_ids", "lengths"), partial(_read_range, start, stop), "start long, ids binary")
+    coded = frames.select("start", *simple8b.Coded._fields)
+    return map_partitions(coded, partial(_read_range, start, stop), "start long, ids binary")
 
 
 def _frames(spark: SparkSession, folder: str) -> DataFrame:

@@ -107,8 +107,9 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, exclud
 
 def _measure(queries: DataFrame, candidates: DataFrame) -> tuple[int, int, int]:
     """How many rows each has, and an even number of dimensions that holds every vector."""
-    sizes = queries.selectExpr("true AS asks", "size(vector) AS n").union(candidates.selectExpr("false", "size(vector)"))
-    query_count, candidate_count, longest = sizes.selectExpr("count_if(asks)", "count_if(NOT asks)", "max(n)").first()
+    both = queries.selectExpr("true AS asks", "vector").union(candidates.selectExpr("false", "vector"))
+    measures = both.selectExpr("count_if(asks)", "count_if(NOT asks)", "max(size(vector))")
+    query_count, candidate_count, longest = measures.first()
     return query_count, candidate_count, 2 * math.ceil((longest or 1) / 2)
 
 

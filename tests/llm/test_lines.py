@@ -37,7 +37,8 @@ def test_winnowing_misses_no_run_among_few_distinct_lines(cramped_spark, min_run
 
 def test_awkward_rows_keep_their_columns_and_a_true_length(spark, documents):
     rows = table(spark, documents)
-    places = rows.select("doc_id", "text").dropna(subset="text").distinct().orderBy("doc_id", F.xxhash64("text")).collect()
+    distinct = rows.select("doc_id", "text").dropna(subset="text").distinct()
+    places = distinct.orderBy("doc_id", F.xxhash64("text")).collect()
     left = dict(zip(places, without_repeated_lines([text for _, text in places], 3)))
     kept = dedup_lines(rows)
     assert kept.dtypes == rows.dtypes

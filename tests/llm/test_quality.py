@@ -103,7 +103,8 @@ def test_every_row_is_scored_by_its_text_alone(any_spark, documents):
     labels = [(doc_id, int(doc_id < 200)) for doc_id, _ in examples if doc_id % 3]
     labels += [labels[0], (None, 1), (7, None), (8, 7), (15, 0), (15, 1), (9999, 0)]
     rows = [*documents, *examples, (300, examples[0][1])]
-    scored = classify_quality(table(any_spark, rows), literal_frame(any_spark, labels, "doc_id long, quality int")).collect()
+    label_table = literal_frame(any_spark, labels, "doc_id long, quality int")
+    scored = classify_quality(table(any_spark, rows), label_table).collect()
     assert Counter(row.doc_id for row in scored) == Counter(doc_id for doc_id, _ in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scored)
     by_id = {row.doc_id: row for row in scored}
