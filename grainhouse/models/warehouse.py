@@ -146,7 +146,8 @@ class Warehouse:
         if "item_master" not in self._given and not self.raw_locations("item_master"):
             return greatest_per_key(members, ["item_code"], [])
         preferred = staging.distinct_items(self["item_master"], attribute).withColumnRenamed(attribute, "preferred")
-        marked = members.join(preferred, "item_code", "left").withColumn("preferred", F.equal_null("preferred", attribute))
+        is_preferred = F.equal_null("preferred", attribute)
+        marked = members.join(preferred, "item_code", "left").withColumn("preferred", is_preferred)
         return greatest_per_key(marked, ["item_code"], ["preferred"]).drop("preferred")
 
     def inventory(self, *derived: str) -> DataFrame:

@@ -40,7 +40,8 @@ def forest_cross_validation(
     def score(fold: int) -> Snapshot:
         model = IsolationForest.fit(rows.where(f"fold_no <> {fold}"), FEATURES, forest, unique_by=ROW_KEY)
         scored = with_score(rows.where(f"fold_no = {fold}"), model)
-        return store.draft(HELD_OUT_SCORES, scored.select("fold_no", *ROW_KEY, "defect_type", "anomaly_score"), str(fold))
+        columns = ["fold_no", *ROW_KEY, "defect_type", "anomaly_score"]
+        return store.draft(HELD_OUT_SCORES, scored.select(columns), f"fold-{fold}")
 
     store.publish(*map_concurrently(spark, score, range(folds)))
     return store.replace(FOLD_METRICS, _metrics(store.read(HELD_OUT_SCORES), folds))

@@ -53,7 +53,8 @@ def write_dictionary(source: Warehouse, store: TableStore) -> dict[str, DataFram
         TABLE_DICTIONARY: literal_frame(store.spark, _table_entries(tables, counts), _TABLE_SCHEMA),
         LABEL_COUNTS: warehouse.labels().groupBy("defect_type").agg(F.expr("count(*) AS row_count")),
     }
-    return dict(zip(contents, map_concurrently(store.spark, lambda name: store.replace(name, contents[name]), contents)))
+    stored = map_concurrently(store.spark, lambda name: store.replace(name, contents[name]), contents)
+    return dict(zip(contents, stored, strict=True))
 
 
 def _layer(name: str) -> str:

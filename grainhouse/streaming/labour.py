@@ -61,8 +61,8 @@ def stream_labour_variance(
     def start_unbooked() -> None:
         if not store.exists(VARIANCE):
             planned = facts.planned_operations(warehouse["stg_production_operations"], settings)
-            month = F.expr("coalesce(string(ordered_date_key DIV 100), 'undated')")
-            rewrite_parts(store, VARIANCE, (), facts.unbooked(planned).withColumn(PART, F.concat_ws("_", month, bucket)))
+            part = F.concat_ws("_", F.expr("coalesce(string(ordered_date_key DIV 100), 'undated')"), bucket)
+            rewrite_parts(store, VARIANCE, (), facts.unbooked(planned).withColumn(PART, part))
 
     def update(totals: DataFrame) -> None:
         # A month that is stored whole has no bucket in its name, and may hold any order.

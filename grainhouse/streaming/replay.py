@@ -43,8 +43,9 @@ def deliver_new_rows(warehouse: Warehouse, store: TableStore, extract: str, file
         rows = _gained(rows, store.read(table), extract) if number else rows
     row_count = rows.count()
     if row_count or now != before or not number:
-        store.put_part(listings, _part(number + 1), literal_frame(store.spark, now.items(), "path string, state string"))
-        draft = store.draft(table, rows, _part(number + 1), rows_per_file=math.ceil(row_count / file_count))
+        part = _part(number + 1)
+        store.put_part(listings, part, literal_frame(store.spark, now.items(), "path string, state string"))
+        draft = store.draft(table, rows, part, rows_per_file=math.ceil(row_count / file_count))
         store.publish(draft, replacing=())
     return store.folders(table)
 

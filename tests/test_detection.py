@@ -76,7 +76,8 @@ def test_each_fold_is_scored_by_a_forest_of_the_others_and_measured_alone(spark,
     measured = pd.Series([row[-1] for row in expected]).dropna()
     assert rows_of(result) == [pytest.approx((*row, measured.mean(), measured.std())) for row in expected]
 
-    features = labelled_transactions(spark, awkward).selectExpr("*", "nvl(unix_date(date(txn_timestamp)), 0) % 3 AS fold")
+    fold = "coalesce(unix_date(date(txn_timestamp)), 0) % 3 AS fold"
+    features = labelled_transactions(spark, awkward).selectExpr("*", fold)
     model = IsolationForest.fit(features.where("fold <> 1"), FEATURES, SMALL, unique_by=ROW_KEY)
     scores = values_of(model.score(features.where("fold = 1")), "anomaly_score")
     assert scores == sorted(held_out.anomaly_score[held_out.fold_no == 1])

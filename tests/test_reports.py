@@ -179,7 +179,8 @@ def test_the_calendar_shows_idle_days_and_keeps_what_lies_beyond_it(spark):
     )
     report = calendar_module_activity(spark, warehouse)
     assert report.count() == 15
-    assert rows_of(report.where("service_module_code = 'FIELD_SERVICE'"), *report.columns[6:9], *report.columns[12:]) == [
+    field_service = report.where("service_module_code = 'FIELD_SERVICE'")
+    assert rows_of(field_service, *report.columns[6:9], *report.columns[12:]) == [
         (None, None, None, 2, 6.0, 240.0, 1, 0),
         (2024, 12, 0, 0, 0.0, 0.0, 1, 1),
         (2025, 1, 1, 1, 3.0, 120.0, 0, 0),
