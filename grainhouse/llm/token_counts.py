@@ -23,7 +23,7 @@ from grainhouse.llm.tokenizing import PORTION_BYTES, json_encoder, share_vocabul
 from grainhouse.operators.joins import union_all
 from grainhouse.sources.scratch import materialise
 
-CHUNK_BYTES = 64 * 1024
+CHUNK_BYTES = 16 * 1024
 OVERLAP_BYTES = 128
 
 _WIDENING = 16

@@ -71,7 +71,7 @@ def test_a_missing_vocabulary_is_named(spark):
 def test_counts_of_awkward_documents_equal_the_library(spark, documents, library_ids):
     counts = count_tokens(table(spark, documents), BYTE_BPE)
     assert bag(counts, "doc_id", "n_bytes", "n_tokens") == expected_counts(documents, library_ids)
-    assert counts.where("n_chunks <> greatest(ceil(n_bytes / 65536), 1)").isEmpty()
+    assert counts.where("n_chunks <> greatest(ceil(n_bytes / 16384), 1)").isEmpty()
 
 
 @pytest.mark.parametrize(("name", "chunk", "overlap"), [(BYTE_BPE, 61, 24), (BYTE_BPE, 7, 30), (WORD_BPE, 97, 20)])
