@@ -20,6 +20,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -135,16 +136,19 @@ class SegmentEncoder:
         return Encoded(ids.view(ID), cuts, bounds // ID.itemsize, np.searchsorted(cuts, text_bounds))
 
     def _ids_of(self, segments: pa.Array) -> pa.Array:
-        """Dictionary codes go by first appearance, so remembered segments keep theirs and new ones follow."""
-        known = len(self._segments)
-        coded = pa.concat_arrays([self._segments, segments]).dictionary_encode()
-        codes = coded.indices[known:]
-        new = batched(coded.dictionary[known:].to_pylist(), _SEGMENTS_PER_CALL)
-        ids = pa.concat_arrays([self._ids, *map(self._encode_new, new)])
-        uses = np.bincount(codes.to_numpy(), minlength=len(ids))
-        uses[:known] += self._uses
-        self._remember(coded.dictionary, ids, uses)
-        return ids.take(codes)
+        """The remembered segments are looked up among the portion's, whose hash table is much the smaller."""
+        coded = segments.dictionary_encode()
+        found = pc.fill_null(pc.index_in(self._segments, coded.dictionary), -1).to_numpy()
+        slots = np.full(len(coded.dictionary), -1)
+        slots[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = coded.dictionary.filter(slots < 0)
+        slots[slots < 0] = len(found) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, *map(self._encode_new, batched(new.to_pylist(), _SEGMENTS_PER_CALL))])
+        used = slots.take(coded.indices.to_numpy())
+        uses = np.bincount(used, minlength=len(ids))
+        uses[: len(found)] += self._uses
+        self._remember(pa.concat_arrays([self._segments, new]), ids, uses)
+        return ids.take(used)
 
     def _encode_new(self, segments: Sequence[bytes]) -> pa.Array:
         encoded = self._encode([segment.decode(errors="replace") for segment in segments])
@@ -152,7 +156,7 @@ class SegmentEncoder:
 
     def _remember(self, segments: pa.Array, ids: pa.Array, uses: np.ndarray) -> None:
         while len(ids) and segments.nbytes + ids.nbytes > self._max_bytes:
-            most_used = np.argsort(-uses, kind="stable")[: len(ids) * 3 // 4]
+            most_used = np.sort(np.argsort(-uses, kind="stable")[: len(ids) * 3 // 4])
             segments, ids, uses = segments.take(most_used), ids.take(most_used), uses[most_used] // 2
         self._segments, self._ids, self._uses = segments, ids, uses
 
