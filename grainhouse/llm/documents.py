@@ -6,7 +6,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grainhouse.operators.sizing import estimated_bytes, fits_broadcast
+from grainhouse.operators.sizing import estimated_bytes
 
 # What tells documents apart. The hash of the text does so where ids are null or used twice.
 KEY = ("doc_id", "text_hash")
@@ -54,15 +54,14 @@ def texts(documents: DataFrame) -> DataFrame:
 def with_findings(documents: DataFrame, findings: DataFrame, how: str = "left") -> tuple[DataFrame, str]:
     """Join documents to a table with one narrow row per ``KEY``.
 
-    Texts stay where they are if the findings are of a checked, small size. Otherwise they are
-    shuffled once and streamed past the findings of their partition, without being sorted.
+    Findings grow with the corpus, so they are never broadcast. Texts are shuffled once and streamed
+    past the findings of their partition, without being sorted.
 
     Returns:
         The documents with the findings as one more column, a struct, and that column's unique name.
     """
     name = f"findings_{uuid4().hex}"
-    hint = "broadcast" if fits_broadcast(findings) else "shuffle_hash"
-    wrapped = findings.select(F.struct(*findings.columns).alias(name)).hint(hint)
+    wrapped = findings.select(F.struct(*findings.columns).alias(name)).hint("shuffle_hash")
     same_key = F.struct(*key()) == F.struct(*[F.col(name)[part].alias(part) for part in KEY])
     return documents.join(wrapped, same_key, how), name
 
