@@ -53,7 +53,7 @@ class Rule:
 
 # Only signs of prose count in a document's favour. Lacking one fault says little about the others.
 RULES = (
-    Rule("plain_words", "n_plain_words", "n_words", bad_below=0.6, good_from=0.85),
+    Rule("plain_words", "n_plain_words", "n_words", bad_below=0.8, good_from=0.9),
     Rule("letters", "n_letters", "word_chars", bad_below=0.75, good_from=0.9),
     Rule("stop_words", "n_stop_words", "n_words", bad_below=0.02, good_from=0.1),
     Rule("symbols", "n_symbols", "n_words", bad_above=0.1),
