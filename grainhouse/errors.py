@@ -24,7 +24,7 @@ class DataQualityError(GrainhouseError):
 
 
 class HeldBackError(DataQualityError):
-    """A job needs a mart that the publish gate has never let through."""
+    """A job needs a mart that the publish gate has held back."""
 
 
 class DataQualityWarning(UserWarning):

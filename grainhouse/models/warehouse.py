@@ -96,10 +96,20 @@ class Warehouse:
         """Whether a mart is read as it is rather than derived."""
         return mart in self._given or (self._store is not None and self._store.exists(f"marts/{mart}"))
 
-    def require_released(self, mart: str) -> None:
-        """Fail, with the gate's reason, if a mart was held back and has no earlier version."""
-        if self._gated and mart in self._held_back and not self.is_built(mart):
-            raise HeldBackError(f"{mart} was held back and has no earlier version. {self._held_back[mart]}")
+    def is_complete(self) -> bool:
+        """Whether all marts are built. If one is missing because it was held back, that is an error."""
+        for mart in MARTS:
+            self.require_released(mart)
+        return all(map(self.is_built, MARTS))
+
+    def require_released(self, mart: str, *, from_raw: bool = False) -> None:
+        """Fail, with the gate's reason, if a mart was held back and has no earlier version.
+
+        Args:
+            from_raw: The caller reads the mart's raw rows, so an earlier version is of no use to it.
+        """
+        if self._gated and mart in self._held_back and (from_raw or not self.is_built(mart)):
+            raise HeldBackError(f"The publish gate has held back {mart}. {self._held_back[mart]}")
 
     def raw_locations(self, raw_table: str) -> list[str]:
         """The files or folders that a raw table is read from; none if it was given as a frame."""
@@ -192,9 +202,11 @@ class Warehouse:
 
     @cached_property
     def _held_back(self) -> dict[str, str]:
+        """The gate's reasons, for the marts that it held back and that nothing has written since."""
         if self._store is None or not self._store.exists(PUBLISH_DECISIONS):
             return {}
-        return dict(self._store.read(PUBLISH_DECISIONS).select("model", "reason").dropna().collect())
+        refused = self._store.read(PUBLISH_DECISIONS).select("model", "version_before", "reason").dropna().collect()
+        return {mart: reason for mart, version, reason in refused if self._store.version(f"marts/{mart}") == version}
 
     def _saved_settings(self) -> Settings:
         if self._store is None or not self._store.exists(_SETTINGS_TABLE):

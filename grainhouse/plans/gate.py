@@ -54,10 +54,13 @@ def publish_gate(
         spark, lambda: record_checks(build.warehouse, checks, store), lambda: build.warehouse.row_counts(MARTS)
     )
     decisions = decide(results, row_counts)
-    schema = "model string, errors bigint, warnings bigint, status string, published_rows bigint, reason string"
-    recorded = store.replace(PUBLISH_DECISIONS, literal_frame(spark, decisions, schema))
+    schema = """
+        model string, errors bigint, warnings bigint, status string, published_rows bigint, reason string,
+        version_before int"""
+    rows = [(*decision, store.version(f"marts/{decision.model}")) for decision in decisions]
+    recorded = store.replace(PUBLISH_DECISIONS, literal_frame(spark, rows, schema))
     build.publish(decision.model for decision in decisions if decision.status == PUBLISHED)
-    return recorded.drop("reason")
+    return recorded.drop("reason", "version_before")
 
 
 def decide(results: Sequence[Row], row_counts: Mapping[str, int]) -> list[Decision]:

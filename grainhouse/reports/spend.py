@@ -159,7 +159,7 @@ def month_end_restatement(spark: SparkSession, source: Source) -> DataFrame:
     A month closes with the extract of the next month's first day. Only the raw rows tell their extract.
     """
     warehouse = Warehouse.open(spark, source)
-    warehouse.require_released(INVENTORY_FACT)
+    warehouse.require_released(INVENTORY_FACT, from_raw=True)
     return (
         warehouse.live("stg_inventory_cost_txn")
         .where("txn_timestamp IS NOT NULL")
@@ -185,7 +185,7 @@ def timezone_month_shift(spark: SparkSession, source: Source) -> DataFrame:
     the raw rows, which have the timestamps as they were stored.
     """
     warehouse = Warehouse.open(spark, source)
-    warehouse.require_released(INVENTORY_FACT)
+    warehouse.require_released(INVENTORY_FACT, from_raw=True)
     settings = warehouse.settings
     months = {
         "correct": month_start(reporting_time("txn_timestamp", "stores_utc", settings)),

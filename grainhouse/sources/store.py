@@ -51,9 +51,23 @@ class TableStore:
         self.root = str(root).rstrip("/") if root else scratch_path(spark)
         self._last_seen: dict[str, int] = {}
 
+    def version(self, table: str) -> int:
+        """The number of the table's current version; 0 if it has none.
+
+        Versions are numbered without gaps, so strides that double and then halve find it without a listing.
+        """
+        version, stride = self._last_seen.get(table, 0), 1
+        while stride:
+            if files.exists(self.spark, self._version_file(table, version + stride)):
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
+        self._last_seen[table] = version
+        return version
+
     def exists(self, table: str) -> bool:
         """Whether a version of the table has been published."""
-        return self._latest_version(table) > 0
+        return self.version(table) > 0
 
     def require(self, tables: Collection[str], needed_by: str) -> None:
         """Fail, naming what is missing, unless all the tables exist."""
@@ -119,7 +133,7 @@ class TableStore:
 
         They replace the whole table, or, given ``replacing``, only those parts and their own.
         """
-        version = self._latest_version(draft.table)
+        version = self.version(draft.table)
         parts = {}
         if replacing is not None and version:
             current = self._snapshot(draft.table, version).parts
@@ -166,19 +180,8 @@ class TableStore:
     def _version_file(self, table: str, version: int) -> str:
         return f"{self.root}/{table}/versions/{version:010d}.json"
 
-    def _latest_version(self, table: str) -> int:
-        """Versions are numbered without gaps, so strides that double and then halve find the last without a listing."""
-        version, stride = self._last_seen.get(table, 0), 1
-        while stride:
-            if files.exists(self.spark, self._version_file(table, version + stride)):
-                version, stride = version + stride, stride * 2
-            else:
-                stride //= 2
-        self._last_seen[table] = version
-        return version
-
     def _snapshot(self, table: str, version: int | None = None) -> Snapshot:
-        version = version or self._latest_version(table)
+        version = version or self.version(table)
         if not version:
             raise MissingInputError(f"There is no table {table} in {self.root}.")
         content = json.loads(files.read_text(self.spark, self._version_file(table, version)))

@@ -137,6 +137,12 @@ def test_spend_in_the_last_hour_of_a_month_moves_with_the_time_rule(spark):
     ]
 
 
+def test_a_month_closes_with_the_extract_of_the_next_first(spark):
+    rows = [{"extract_date": date(2024, 7, 1)}, {"extract_date": date(2024, 7, 2), "total_amount": 5.0}]
+    report = rows_of(spend.month_end_restatement(spark, warehouse_of(spark, inventory_cost_txn=rows)))
+    assert report == [(LOCAL_COMPANY, date(2024, 6, 1), 1, 1, 20.0, 5.0, 25.0, 29)]
+
+
 def test_unplanned_bookings_get_their_reason(spark):
     warehouse = warehouse_of(
         spark,
