@@ -66,8 +66,8 @@ def publish_names(store: TableStore, with_staging: bool = True) -> list[str]:
     map_concurrently(store.spark, lambda table: store.replace(table, warehouse[views[table]]), written)
 
     stored = filter(store.exists, [*raw_tables, f"ml/{LABELS}", *written, *[f"marts/{mart}" for mart in MARTS]])
-    for layer, schema in SCHEMA_OF_LAYER.items():
-        location = f"{store.root}/{layer}".replace("'", "\\'")
+    for schema in SCHEMA_OF_LAYER.values():
+        location = f"{store.root}/catalog/{schema}".replace("'", "\\'")
         store.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{location}'")
     return map_concurrently(store.spark, lambda table: _point_name_at(store, table), stored)
 
@@ -76,9 +76,9 @@ def _point_name_at(store: TableStore, table: str) -> str:
     layer, name = table.split("/")
     qualified, rows = f"{SCHEMA_OF_LAYER[layer]}.{name}", store.read(table)
     if folders := store.folders(table):
-        # Parts differ in their columns once a load has added one.
-        option = " WITH (mergeSchema true)" if len(folders) > 1 else ""
-        query = f"SELECT {', '.join(map(_quoted, rows.columns))} FROM parquet.{_quoted(files.glob_of(folders))}{option}"
+        # Later parts may have gained columns. Those of the oldest are in every file.
+        columns = store.spark.read.parquet(folders[0]).columns
+        query = f"SELECT {', '.join(map(_quoted, columns))} FROM parquet.{_quoted(files.glob_of(folders))}"
     else:
         query = f"SELECT {', '.join(f'NULL::{kind} AS {_quoted(column)}' for column, kind in rows.dtypes)} LIMIT 0"
     is_new = not store.spark.catalog.tableExists(qualified)

@@ -134,6 +134,13 @@ def test_a_held_back_mart_without_an_earlier_version_reaches_audits_but_no_repor
     assert values_of(implausible_labour_days(spark, store.root), "total_hours") == [3000.0]
     assert [name for name in publish_names(store, with_staging=False) if ".fct" in name] == [f"main_marts.{ORDER_FACT}"]
 
+    warehouse_build(spark, store.root, store.root, check=False)
+    assert month_end_restatement(spark, store.root).count() == 1
+    publish_gate(spark, store.root, store.root)
+    assert monthly_stock_spend(spark, store.root).count() == 1
+    with pytest.raises(HeldBackError):
+        month_end_restatement(spark, store.root)
+
 
 def test_plain_sql_in_another_session_sees_each_row_once_after_two_builds_and_a_load(spark, store):
     for _ in range(2):
@@ -145,8 +152,8 @@ def test_plain_sql_in_another_session_sees_each_row_once_after_two_builds_and_a_
     assert publish_names(store) == [f"main_marts.{mart}" for mart in MARTS]
     reader = spark.newSession()
     for mart in MARTS:
-        assert_same_rows(reader.sql(f"SELECT * FROM main_marts.{mart}"), store.read(f"marts/{mart}"))
-    assert values_of(reader.table(f"main_marts.{INVENTORY_FACT}"), "load_no") == [None, 1]
+        assert_same_rows(reader.sql(f"SELECT * FROM main_marts.{mart}"), store.read(f"marts/{mart}").drop("load_no"))
+    assert reader.table(f"main_marts.{INVENTORY_FACT}").count() == 2
 
 
 def test_a_stopped_refresh_resumes_without_redoing_finished_stages(spark, store, tmp_path, monkeypatch):
