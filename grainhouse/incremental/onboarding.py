@@ -34,7 +34,7 @@ def company_onboarding(
     """Add acquired companies to a stored warehouse, and compare each company's rows before and after.
 
     If the output folder holds no marts yet, they are first built without those companies, which are
-    then added twice to show that this is safe.
+    then added twice to show that this is safe. What an earlier run added never counts as *before*.
 
     Args:
         companies: Their codes. By default, those based in a zone other than the reporting zone.
@@ -42,10 +42,9 @@ def company_onboarding(
     warehouse, store = Warehouse.open(spark, source), TableStore(spark, output_dir)
     abroad = warehouse["stg_companies"].where(F.col("local_timezone") != warehouse.settings.reporting_zone)
     companies = companies or [row.company_key for row in abroad.collect()]
-    is_new = not any(store.exists(f"marts/{mart}") for mart in CONTROL_TOTALS)
-    if is_new:
+    if is_new := not Warehouse(spark, store.root).is_complete():
         warehouse_build(spark, _extracts_of(warehouse, companies, others=True), store.root, check=False)
-    before = _stored_rows(store)
+    before = _stored_rows(store).where(~F.col(PART).isin(_parts_of(companies)))
     for _ in range(2 if is_new else 1):
         onboard_companies(warehouse, store, companies)
     return (
@@ -69,7 +68,7 @@ def onboard_companies(source: Warehouse, store: TableStore, companies: Collectio
     """
     store.require([f"marts/{mart}" for mart in CONTROL_TOTALS], needed_by="Onboarding")
     acquired = _extracts_of(Warehouse.open(store.spark, source, Warehouse(store.spark, store.root).settings), companies)
-    own_parts = {f"company-{company}" for company in companies}
+    own_parts = _parts_of(companies)
     members = {
         "dim_company": real_companies(acquired["dim_company"], acquired.settings),
         "dim_warehouse": acquired["dim_warehouse"].where("warehouse_key >= 0"),
@@ -90,10 +89,15 @@ def onboard_companies(source: Warehouse, store: TableStore, companies: Collectio
         store.publish(draft, replacing=replaced)
 
 
+def _parts_of(companies: Collection[int]) -> set[str]:
+    return {f"company-{company}" for company in companies}
+
+
 def _stored_rows(store: TableStore) -> DataFrame:
+    marts = {mart: store.read(f"marts/{mart}", with_part=True) for mart in CONTROL_TOTALS}
     return union_all(
-        store.read(f"marts/{mart}").selectExpr(f"'{mart}' AS model", "company_key", f"double({total}) AS total")
-        for mart, total in CONTROL_TOTALS.items()
+        rows.selectExpr(f"'{mart}' AS model", "company_key", f"double({CONTROL_TOTALS[mart]}) AS total", PART)
+        for mart, rows in marts.items()
     )
 
 

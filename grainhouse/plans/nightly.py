@@ -10,7 +10,7 @@ from grainhouse.concurrency import run_concurrently
 from grainhouse.errors import DataQualityError, report_problem
 from grainhouse.functions import key_date
 from grainhouse.incremental.inventory import InventoryLoader
-from grainhouse.models.lineage import INVENTORY_FACT, MARTS
+from grainhouse.models.lineage import INVENTORY_FACT
 from grainhouse.models.loads import STORED_FACT
 from grainhouse.models.warehouse import Warehouse
 from grainhouse.monitoring.volume import WINDOW_DAYS, freshness, judge_days
@@ -42,9 +42,7 @@ def nightly_refresh(
     if not nights:
         raise ValueError("Name at least one night.")
     store, nights = TableStore(spark, output_dir), sorted(set(nights))
-    if not all(store.exists(f"marts/{mart}") for mart in MARTS):
-        for mart in MARTS:
-            Warehouse(spark, store.root).require_released(mart)
+    if not Warehouse(spark, store.root).is_complete():
         land_extracts(str(source), store, through=nights[0] - timedelta(days=1))
         warehouse_build(spark, store.root, store.root, check=False)
     rows, extracted = read_extract(spark, str(source), INVENTORY), F.col("extract_date")
@@ -64,21 +62,14 @@ def run_night(store: TableStore, night: date, extract: DataFrame) -> DataFrame:
     part = f"night-{night}"
     if part not in store.parts(NIGHTLY_FIGURES):
         store.require([RAW_INVENTORY, STORED_FACT], needed_by=f"The night of {night}")
-        require_declared_schema(INVENTORY, extract.schema)
-        with_all_columns = union_all([store.read(RAW_INVENTORY).limit(0), extract], fill_missing=True)
-        landed = store.draft(RAW_INVENTORY, with_all_columns, part)
-        # The extract is shown only once it is loaded, so one that the loader refuses changes nothing.
-        tonight = Warehouse(store.spark, store.root).with_tables({INVENTORY: store.read(landed)})
-        InventoryLoader(tonight, store, audit=True).load()
-        store.publish(landed, replacing=())
-
+        _land_and_load(store, part, extract)
         warehouse = Warehouse(store.spark, store.root)
         checks = run_checks(warehouse, standard_checks("inventory_fact_checks")).withColumn("night", F.lit(night))
         _, results, figures = run_concurrently(
             store.spark,
             lambda: _reconcile(warehouse),
             lambda: store.put_part(NIGHTLY_CHECKS, part, checks),
-            lambda: store.draft(NIGHTLY_FIGURES, _figures(warehouse, night, store.read(landed)), part),
+            lambda: store.draft(NIGHTLY_FIGURES, _figures(warehouse, night, extract), part),
         )
         report_errors(store.read(results).collect(), strict=False)
         _report_alerts(night, store.read(figures))
@@ -86,6 +77,25 @@ def run_night(store: TableStore, night: date, extract: DataFrame) -> DataFrame:
     return store.read_parts(NIGHTLY_FIGURES, [part]).drop(PART)
 
 
+def _land_and_load(store: TableStore, part: str, extract: DataFrame) -> None:
+    """Extracts that have landed before are not landed again, and one that the loader refuses not at all."""
+    require_declared_schema(INVENTORY, extract.schema)
+    earlier = store.read_parts(RAW_INVENTORY, set(store.parts(RAW_INVENTORY)) - {part}).drop(PART)
+    extracted = F.col("extract_date")
+    is_known = extracted.isin(_extract_dates(earlier.where(extracted.isin(_extract_dates(extract))))).eqNullSafe(True)
+    with_all_columns = union_all([earlier.limit(0), extract.where(~is_known)], fill_missing=True)
+    landed = store.draft(RAW_INVENTORY, with_all_columns, part)
+    rows = union_all([store.read(landed), extract.where(is_known)], fill_missing=True)
+    warehouse = Warehouse(store.spark, store.root)
+    tonight = warehouse.with_tables({INVENTORY: rows.select(warehouse[INVENTORY].columns)})
+    InventoryLoader(tonight, store, audit=True).load()
+    store.publish(landed, replacing=())
+
+
+def _extract_dates(rows: DataFrame) -> list[date]:
+    return [row.extract_date for row in rows.select("extract_date").distinct().collect()]
+
+
 def _reconcile(warehouse: Warehouse) -> None:
     stored, landed = warehouse.row_counts([INVENTORY_FACT, INVENTORY]).values()
     if stored != landed:

@@ -49,7 +49,8 @@ def test_nights_add_to_history_resume_after_any_step_and_never_change_earlier_fi
     with pytest.raises(DataQualityError, match="changed since they were loaded"):
         run_night(store, date(2024, 6, 20), extract(spark, INVENTORY, [{}, {}]))
     with pytest.warns(DataQualityWarning, match="1 feeds were stale"):
-        run_night(store, date(2024, 6, 20), extract(spark, INVENTORY, []))
+        run_night(store, date(2024, 6, 20), extract(spark, INVENTORY, [{}]))
+    assert store.read(RAW_INVENTORY).count() == 4
 
 
 def test_onboarding_equals_a_full_build_replaces_only_its_own_rows_and_lets_loads_go_on(spark, store):
@@ -67,6 +68,7 @@ def test_onboarding_equals_a_full_build_replaces_only_its_own_rows_and_lets_load
         (LOCAL_COMPANY, 1, 1, 20.0),
     ]
     untouched = others_folders()
+    assert rows_of(company_onboarding(spark, source(3), store.root, companies=[UTC_COMPANY])) == rows_of(report)
     onboard_companies(source(2), store, [UTC_COMPANY])
     assert others_folders() == untouched
     full = source(2)
