@@ -21,8 +21,8 @@ Listing = dict[str, str]
 def deliver_new_rows(warehouse: Warehouse, store: TableStore, extract: str, file_count: int) -> list[str]:
     """Deliver what a source has gained, in about ``file_count`` files or more. Returns all deliveries' folders.
 
-    Files may be added to an extract, and archived once they have been delivered. A table that was
-    landed anew, or is given as a frame, is compared with the deliveries row by row.
+    Files may be added to an extract, and archived once they have been delivered. A source that was
+    written anew with all its earlier rows, or is given as a frame, is compared with the deliveries.
 
     Raises:
         DataQualityError: If a file or row has changed since it was delivered.
@@ -35,12 +35,16 @@ def deliver_new_rows(warehouse: Warehouse, store: TableStore, extract: str, file
     if changed := sorted(path for path in now.keys() & before.keys() if now[path] != before[path]):
         raise DataQualityError(f"Files have changed since they were streamed: {', '.join(changed)}")
 
-    if folder or (locations and before.keys() <= now.keys()):
-        rows = _read(store.spark, extract, sorted(now.keys() - before.keys()), folder)
-        now |= before
+    is_only_added_to = locations and (before.keys() <= now.keys() or now.keys() <= before.keys())
+    whole = _read(store.spark, extract, sorted(now), folder) if locations else warehouse[extract]
+    if not number:
+        rows = whole
+    elif not is_only_added_to and _contains(whole, store.read(table)):
+        rows = whole.exceptAll(store.read(table).select(whole.columns))
+    elif is_only_added_to or folder:
+        rows, now = _read(store.spark, extract, sorted(now.keys() - before.keys()), folder), now | before
     else:
-        rows = _read(store.spark, extract, sorted(now), None) if locations else warehouse[extract]
-        rows = _gained(rows, store.read(table), extract) if number else rows
+        raise DataQualityError(f"Rows of {extract} have changed or gone since they were streamed.")
     row_count = rows.count()
     if row_count or now != before or not number:
         part = _part(number + 1)
@@ -67,8 +71,5 @@ def _read(spark: SparkSession, extract: str, paths: list[str], folder: str | Non
     return spark.read.load(paths, "parquet", SCHEMAS[extract], **({"basePath": folder} if is_folder else {}))
 
 
-def _gained(rows: DataFrame, delivered: DataFrame, extract: str) -> DataFrame:
-    rows = rows.select(delivered.columns)
-    if not delivered.exceptAll(rows).isEmpty():
-        raise DataQualityError(f"Rows of {extract} have changed or gone since they were streamed.")
-    return rows.exceptAll(delivered)
+def _contains(rows: DataFrame, delivered: DataFrame) -> bool:
+    return rows.count() >= delivered.count() and delivered.select(rows.columns).exceptAll(rows).isEmpty()

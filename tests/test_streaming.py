@@ -101,11 +101,13 @@ def test_a_rerun_streams_the_files_that_an_extract_has_gained(store, tmp_path, f
         assert streamed_lines(store, source) == list(range(lines.stop))
 
 
-def test_streamed_files_may_be_archived_and_a_row_may_come_again(store, tmp_path):
-    for night, expected in (("first", [1]), ("second", [1, 1]), ("first", [1, 1])):
-        if not (tmp_path / night).exists():
-            write_extracts(tmp_path / night, inventory_cost_txn=numbered(1))
-        assert streamed_lines(store, tmp_path / night) == expected
+def test_streamed_files_may_be_archived_restored_or_compacted(store, tmp_path):
+    first = write_extracts(tmp_path / "first", inventory_cost_txn=numbered(1, 2))
+    second = write_extracts(tmp_path / "second", inventory_cost_txn=numbered(2, 3))
+    compacted = write_extracts(tmp_path / "all", inventory_cost_txn=numbered(1, 2, 2, 3, 4))
+    assert streamed_lines(store, first) == [1, 2]
+    assert streamed_lines(store, second) == [1, 2, 2, 3] == streamed_lines(store, first)
+    assert streamed_lines(store, compacted) == [1, 2, 2, 3, 4]
 
 
 def test_a_file_that_changed_after_it_was_streamed_is_reported(store, tmp_path):
