@@ -45,11 +45,14 @@ _NORMALISER_NAME, _ADD_DUMMY_PREFIX, _REMOVE_EXTRA_WHITESPACES, _ESCAPE_WHITESPA
 _TYPE_UNKNOWN, _MODEL_TYPE_BPE = 2, 2
 
 
-def encode_documents(documents: DataFrame, rank_file: str, pattern: str = BYTE_LEVEL_PATTERN) -> DataFrame:
+def encode_documents(
+    documents: DataFrame, rank_file: str, pattern: str = BYTE_LEVEL_PATTERN, *, round_trip: bool = False
+) -> DataFrame:
     """Encode each match of ``pattern`` in each text separately. The strings of special tokens are ordinary text.
 
     Args:
         rank_file: One token in base 64 and its rank on each line, as the tiktoken library reads them.
+        round_trip: Also give what :func:`decode_documents` would, without a second Python worker in each task.
 
     Returns:
         Per document: ``doc_id``, ``n_tokens`` and the binary ``ids``; none for a null or empty text.
@@ -58,9 +61,12 @@ def encode_documents(documents: DataFrame, rank_file: str, pattern: str = BYTE_L
 
     def encode(rows: pa.RecordBatch) -> Columns:
         ids, bounds = _encoder(vocabulary.value, pattern).encode(rows["text"]).per_text()
-        return [rows["doc_id"], np.diff(bounds), pack(ids, bounds)]
+        packed = pack(ids, bounds)
+        decoded = [_model(vocabulary.value).decode(packed)] if round_trip else []
+        return [rows["doc_id"], np.diff(bounds), packed, *decoded]
 
-    return map_texts(texts(documents), encode, "doc_id long, n_tokens long, ids binary", PORTION_BYTES)
+    schema = "doc_id long, n_tokens long, ids binary" + (", decoded binary" if round_trip else "")
+    return map_texts(texts(documents), encode, schema, PORTION_BYTES)
 
 
 def decode_documents(encoded: DataFrame, rank_file: str) -> DataFrame:

@@ -7,7 +7,7 @@ The folder holds ``documents.parquet`` and, for the queries that need them, ``em
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grainhouse.llm.byte_bpe import decode_documents, encode_documents
+from grainhouse.llm.byte_bpe import encode_documents
 from grainhouse.llm.lines import line_dedup_report
 from grainhouse.llm.packing import pack_documents
 from grainhouse.llm.quality_classifier import classify_quality
@@ -70,7 +70,7 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizer: str = WORD_BPE) -
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str, rank_file: str = MULTILINGUAL_RANKS) -> DataFrame:
     """Digests of each document's ids and of what they decode to."""
-    decoded = decode_documents(encode_documents(_table(spark, folder, "documents"), rank_file), rank_file)
+    decoded = encode_documents(_table(spark, folder, "documents"), rank_file, round_trip=True)
     digests = [F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded")]
     return decoded.select("doc_id", "n_tokens", *digests)
 
