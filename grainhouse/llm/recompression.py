@@ -56,14 +56,20 @@ def word_names(words: Words) -> np.ndarray:
 
 
 def window_anchors(names: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each run of ``window`` words, the name of its anchor and the number of the anchor's first word."""
+    """For each run of ``window`` words, its anchor and the number of the anchor's first word.
+
+    An anchor goes by its own name plus those of the words in its reach. Equal windows agree in these
+    too, whereas a common phrase in different surroundings does not.
+    """
     count = max(len(names) - window + 1, 0)
     anchors, places = np.empty(count, np.uint64), np.empty(count, np.int64)
     for at in range(0, count, _WINDOWS_AT_ONCE):
         words = names[at : at + _WINDOWS_AT_ONCE + window - 1]
         symbols = _Symbols(*map(np.concatenate, zip(*_recompress(words, window))))
         best = _best_within_each_window(symbols, len(words) - window + 1, window)
-        anchors[at : at + len(best)] = symbols.name.take(best)
+        sums = np.append(np.uint64(0), np.cumsum(words))
+        in_reach = sums.take(symbols.reach_end, mode="clip") - sums.take(symbols.reach_start, mode="clip")
+        anchors[at : at + len(best)] = (symbols.name + _mix(in_reach)).take(best)
         places[at : at + len(best)] = symbols.start.take(best) + at
     return anchors, places
 
