@@ -77,25 +77,24 @@ def _fingerprints(documents: DataFrame, window: int) -> DataFrame:
             line -> line IS NOT NULL
         )
     """
+    # A field is taken from a slice, never the other way round: that would copy all lines for each window.
     chosen = f"""
         transform(
-            transform(sequence(1, size(hashes) - {window - 1}), start -> slice(hashes, start, {window})),
+            transform(sequence(1, size(lines) - {window - 1}), start -> slice(lines, start, {window}).hash),
             (hashes, start) -> start + int(array_position(hashes, array_min(hashes))) - 1
         )
     """
     span = f"size(filter(slice(chosen, start + 1, {window}), other -> other = place)) + {window - 1}"
     selections = f"""
         transform(chosen, (place, start) -> if(get(chosen, start - 1) <=> place, NULL, struct(
-            hashes[place] AS fingerprint,
-            slice(hashes, start + 1, {span}) AS hashes,
-            slice(numbers, start + 1, {span}) AS numbers
+            lines[place].hash AS fingerprint, slice(lines, start + 1, {span}) AS around
         )))
     """
     return (
         documents.selectExpr(*KEY, f"{hashed} AS lines")
-        .selectExpr(*KEY, "lines.hash AS hashes", "lines.number AS numbers")
-        .withColumn("chosen", F.expr(f"if(size(hashes) >= {window}, {chosen}, array())"))
+        .withColumn("chosen", F.expr(f"if(size(lines) >= {window}, {chosen}, array())"))
         .selectExpr(*KEY, f"inline(array_compact({selections}))")
+        .selectExpr(*KEY, "fingerprint", "around.hash AS hashes", "around.number AS numbers")
     )
 
 

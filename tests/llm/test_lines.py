@@ -46,6 +46,12 @@ def test_awkward_rows_keep_their_columns_and_a_true_length(spark, documents):
     assert kept.where("NOT n_chars <=> length(text) OR runs <> 'runs'").isEmpty()
 
 
+def test_a_document_of_very_many_lines_and_runs_takes_linear_time(spark):
+    text = "\n".join(f"line {number}\nsee\nyou\nsoon" for number in range(50_000))
+    (row,) = line_dedup_report(table(spark, [(1, text)])).collect()
+    assert (row.n_lines, row.n_removed, len(row.removed)) == (200_000, 3 * 49_999, 49_999)
+
+
 def test_the_query_matches_its_definition_without_running_python(spark, medium_extracts):
     with executed_plans(spark) as plans:
         found = deduplicated_lines(spark, medium_extracts).toArrow()
