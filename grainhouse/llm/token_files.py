@@ -70,9 +70,12 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:
     """The stream's ids from ``start`` up to ``stop``, in parts: each one's ``start`` and binary ``ids``.
 
-    Only the blocks that hold them are decoded.
+    Only the shards that hold them are read, and only the blocks that hold them are decoded.
     """
-    frames = _located_frames(spark, folder).where(f"greatest(start, {start}) < least(start + n_tokens, {stop})")
+    holding = [f"max(shard) FILTER (WHERE shard_start <= {place})" for place in (max(start, 0), stop - 1)]
+    in_shards = F.col("shard").between(*_shards(spark, folder).selectExpr(*holding).first())
+    overlaps = F.expr(f"greatest(start, {start}) < least(start + n_tokens, {stop})")
+    frames = _located_frames(spark, folder).where(in_shards & overlaps)
     coded = frames.select("start", *simple8b.Coded._fields)
     return map_partitions(coded, partial(_read_range, start, stop), "start long, ids binary")
 
@@ -81,9 +84,13 @@ def _frames(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(f"{_FRAME}, shard int").parquet(f"{folder}/frames")
 
 
+def _shards(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema("shard int, shard_start long").parquet(f"{folder}/shards")
+
+
 def _located_frames(spark: SparkSession, folder: str) -> DataFrame:
-    shards = spark.read.schema("shard int, shard_start long").parquet(f"{folder}/shards")
-    return lookup(_frames(spark, folder), shards, ["shard"]).withColumn("start", F.expr("shard_start + shard_offset"))
+    frames = lookup(_frames(spark, folder), _shards(spark, folder), ["shard"])
+    return frames.withColumn("start", F.expr("shard_start + shard_offset"))
 
 
 def _write_frames(vocabulary: Broadcast[str], end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
