@@ -93,7 +93,8 @@ def _cut_into_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[C
 
 def _near_blocks(blocks: DataFrame, node_bits: int, limit: int) -> DataFrame:
     """Walk down from the root paired with itself, to the pairs of blocks that nothing has ruled out."""
-    pairs = blocks.sparkSession.sql("SELECT 0L AS left_node, 0L AS right_node")
+    root = F.shiftright("node", node_bits)
+    pairs = blocks.select(root.alias("left_node"), root.alias("right_node")).distinct()
     for shift in reversed(range(0, node_bits, _UPPER_FANOUT_BITS)):
         nodes = blocks.groupBy(F.shiftright("node", shift).alias("node")).agg(
             *map(F.expr, ["min(low) low", "max(high) high", "bit_and(ones) ones", "bit_and(zeros) zeros"])
