@@ -1,11 +1,13 @@
 """A stored warehouse over time: nightly runs, new companies, rebuilds and the removal of copies."""
 
 import json
+from collections import Counter
 from datetime import date, datetime
+from operator import itemgetter
 
 import pytest
 
-from grainhouse import Settings, TableStore
+from grainhouse import Settings, TableStore, Warehouse
 from grainhouse.errors import DataQualityError, DataQualityWarning
 from grainhouse.incremental.inventory import inventory_incremental_load
 from grainhouse.incremental.onboarding import CONTROL_TOTALS, company_onboarding, onboard_companies
@@ -14,7 +16,7 @@ from grainhouse.models.loads import STORED_FACT
 from grainhouse.plans.build import warehouse_build
 from grainhouse.plans.nightly import NIGHTLY_CHECKS, NIGHTLY_FIGURES, RAW_INVENTORY, nightly_refresh, run_night
 from grainhouse.quality.deduplication import REMOVALS, REMOVED_COPIES, inventory_deduplication
-from grainhouse.quality.differences import DIFFERING_ROWS, build_diff, compare_builds
+from grainhouse.quality.differences import DIFFERING_ROWS, IDENTITIES, build_diff, compare_builds
 from grainhouse.sources.schemas import INVENTORY
 from tests.builders import LOCAL_COMPANY, ONE_OF_EACH, UTC_COMPANY, extract, warehouse_of, write_extracts
 from tests.comparing import rows_of, values_of
@@ -107,6 +109,21 @@ def test_rows_are_paired_as_equal_then_as_changed_and_the_rest_left_over(cramped
     }
 
 
+def test_differences_of_awkward_builds_equal_those_of_multisets(spark, awkward):
+    old, new = Warehouse(spark, awkward, Settings("UTC")), Warehouse(spark, awkward)
+    old = old.with_tables({INVENTORY: old[INVENTORY].where("extract_date < '2025-01-01'")})
+    expected = set()
+    for fact, identity in IDENTITIES.items():
+        builds = old[fact].collect(), new[fact].collect()
+        for company in {row.company_key for rows in builds for row in rows}:
+            before, after = (Counter(row for row in rows if row.company_key == company) for rows in builds)
+            surpluses = before - after, after - before
+            gone, come = (Counter(map(itemgetter(*identity), rows.elements())) for rows in surpluses)
+            counts = before, after, before & after, gone & come, gone - come, come - gone
+            expected.add((fact, company, *map(Counter.total, counts)))
+    assert set(rows_of(build_diff(spark, awkward))) == expected
+
+
 def test_another_zone_changes_rows_and_a_later_extract_adds_them(spark, store, tmp_path):
     rows = [{}, {"company_code": UTC_COMPANY}, {"line_seq": 2, "extract_date": date(2025, 1, 1)}]
     expected = [(INVENTORY_FACT, UTC_COMPANY, 1, 1, 0, 1, 0, 0), (INVENTORY_FACT, LOCAL_COMPANY, 1, 2, 1, 0, 0, 1)]
