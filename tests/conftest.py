@@ -28,9 +28,20 @@ def spark(tmp_path_factory) -> SparkSession:
     }
     session = build_session("grainhouse tests", "local[*]", conf)
     session.sparkContext.setLogLevel("OFF")
+    forget_hadoop_defaults(session)
     return session
 
 
+def forget_hadoop_defaults(spark: SparkSession) -> None:
+    """Every scan and write ships Hadoop's thousand default settings, which takes a quarter of a tiny job's time."""
+    settings = spark._jsc.hadoopConfiguration()
+    # The first job would load them anew.
+    spark._jvm.org.apache.hadoop.mapreduce.Job.getInstance(settings)
+    for name in list(settings.getPropsWithPrefix("")):
+        if settings.getPropertySources(name)[0].endswith("-default.xml"):
+            settings.unset(name)
+
+
 @pytest.fixture(scope="session")
 def cramped_spark(spark) -> SparkSession:
     """A session in which nothing counts as small, so that a few rows take the paths meant for billions."""
