@@ -4,22 +4,25 @@ A long text is cut into chunks that overlap around each *seam*, and the chunks a
 encoded with offsets. Near its ends a chunk's tokens may be wrong, for want of their surroundings.
 Two neighbours are therefore spliced at a boundary that both have in their overlap and that is
 proven stable, meaning that the whole text's encoding has it too. Each chunk contributes the tokens
-between its two splices. A text with a seam that has no such boundary is cut again with wider
-overlaps, at worst until it is one chunk.
+between its two splices.
+
+Where seams have no such boundary, the *span* between the nearest splices on either side is a text
+of its own. Only that is cut again, with wider overlaps, at worst until it is one chunk.
 """
 
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grainhouse.llm.arrays import bounds_of, ranges
+from grainhouse.llm.arrays import bounds_of, ranges, unpack
 from grainhouse.llm.documents import KEY, doc_id, key, text, texts, with_findings
 from grainhouse.llm.tasks import Columns, map_texts
-from grainhouse.llm.tokenizing import PORTION_BYTES, json_encoder, share_vocabulary
+from grainhouse.llm.tokenizing import PORTION_BYTES, SegmentEncoder, json_encoder, share_vocabulary
 from grainhouse.operators.joins import union_all
 from grainhouse.sources.scratch import materialise
 
@@ -27,7 +30,9 @@ CHUNK_BYTES = 16 * 1024
 OVERLAP_BYTES = 128
 
 _WIDENING = 16
-_CHUNK = "doc_id long, text_hash long, n_bytes long, core long, copies long, n_tokens long"
+_DOCUMENT = (*KEY, "n_bytes", "copies")
+_PLACE = ("origin", "length", "core")
+_CHUNK = ", ".join(f"{name} long" for name in (*_DOCUMENT, *_PLACE, "n_tokens"))
 _BOUNDARIES = "head map<long, long>, tail map<long, long>"
 
 
@@ -53,19 +58,8 @@ def count_tokens(
     rows, is_long = documents.select(doc_id(), text()), F.octet_length("text") > chunk_bytes
     schema = "doc_id long, n_bytes long, n_tokens long"
     short = map_texts(texts(rows.where(~is_long)), partial(_count_whole, vocabulary), schema, PORTION_BYTES)
-    counts, pending = [short.withColumn("n_chunks", F.lit(1).cast("long"))], rows.where(is_long)
-    while True:
-        encode = partial(_encode_chunks, vocabulary, chunk_bytes, overlap_bytes)
-        chunks = _chunks(pending, chunk_bytes, overlap_bytes)
-        spliced = materialise(_splice(map_texts(chunks, encode, f"{_CHUNK}, {_BOUNDARIES}", PORTION_BYTES)))
-        for_each_copy = spliced.where("aligned").withColumn("copy", F.expr("explode(sequence(1L, copies))"))
-        counts.append(for_each_copy.select(counts[0].columns))
-        failed = spliced.where("NOT aligned").select(*KEY)
-        if failed.isEmpty():
-            return union_all(counts)
-        pending, _ = with_findings(rows.where(is_long), failed, "left_semi")
-        overlap_bytes *= _WIDENING
-        chunk_bytes = max(chunk_bytes, 4 * overlap_bytes)
+    spliced = _count_in_chunks(rows.where(is_long), vocabulary, chunk_bytes, overlap_bytes)
+    return short.withColumn("n_chunks", F.lit(1).cast("long")).unionByName(spliced)
 
 
 def _count_whole(vocabulary: Broadcast[str], rows: pa.RecordBatch) -> Columns:
@@ -74,49 +68,113 @@ def _count_whole(vocabulary: Broadcast[str], rows: pa.RecordBatch) -> Columns:
     return [rows["doc_id"], *sizes]
 
 
-def _chunks(documents: DataFrame, size: int, overlap: int) -> DataFrame:
-    """The bytes from each seam, the ``core``, to the next, with the overlaps. Repeated rows are encoded once."""
+def _count_in_chunks(documents: DataFrame, vocabulary: Broadcast[str], size: int, overlap: int) -> DataFrame:
+    """Each pass counts what it can splice and leaves the other spans to the next. At first a text is one span."""
+    pending, spans = documents, F.expr("array(struct(0L AS origin, bigint(octet_length(text)) AS length))")
+    passes = []
+    while True:
+        encode = partial(_encode_chunks, vocabulary, size, overlap)
+        chunks = map_texts(_chunks(pending, spans, size, overlap), encode, f"{_CHUNK}, {_BOUNDARIES}", PORTION_BYTES)
+        passes.append(materialise(_splice(chunks)))
+        unaligned = passes[-1].where("size(spans) > 0").select(*KEY, "spans")
+        if unaligned.isEmpty():
+            break
+        pending, name = with_findings(documents, unaligned, "inner")
+        spans, overlap = F.col(name)["spans"], overlap * _WIDENING
+        size = max(size, 4 * overlap)
+    totals = union_all(passes).groupBy(*_DOCUMENT).agg(*[F.sum(name).alias(name) for name in ("n_tokens", "n_chunks")])
+    for_each_copy = totals.withColumn("copy", F.expr("explode(sequence(1L, copies))"))
+    return for_each_copy.select("doc_id", "n_bytes", "n_tokens", "n_chunks")
+
+
+def _chunks(documents: DataFrame, spans: Column, size: int, overlap: int) -> DataFrame:
+    """The bytes from each seam of a span, the ``core``, to the next, with the overlaps. Repeated rows come once.
+
+    The text is wrapped in an array of one. As a column, it would be copied whole for each of its chunks.
+    """
     begin = f"greatest(core - {overlap}, 0)"
-    end = f"least(core + {size + overlap}, n_bytes)"
-    content = f"substring(bytes, int({begin}) + 1, int({end} - {begin}))"
-    chunks = f"transform(sequence(0L, n_bytes - 1, {size}L), core -> struct(core, {content} AS text))"
+    end = f"least(core + {size + overlap}, span.length)"
+    chunks = f"""
+        transform(array(bytes), whole -> flatten(transform(spans, span ->
+            transform(sequence(0L, span.length - 1, {size}L), core -> struct(
+                span.origin AS origin, span.length AS length, core,
+                substring(whole, int(span.origin + {begin}) + 1, int({end} - {begin})) AS text
+            ))
+        )))[0]
+    """
     return (
-        documents.select(*key(), F.col("text").cast("binary").alias("bytes"))
+        documents.select(*key(), F.col("text").cast("binary").alias("bytes"), spans.alias("spans"))
         .withColumn("n_bytes", F.length("bytes").cast("long"))
         .selectExpr(*KEY, "n_bytes", f"inline({chunks})")
-        .groupBy(*KEY, "n_bytes", "core", "text")
+        .groupBy(*KEY, "n_bytes", *_PLACE, "text")
         .agg(F.count("*").alias("copies"))
     )
 
 
 def _encode_chunks(vocabulary: Broadcast[str], size: int, overlap: int, rows: pa.RecordBatch) -> Columns:
     """Count each chunk's tokens, and those before each stable boundary in its ``head`` and ``tail`` overlaps."""
-    encoded = json_encoder(vocabulary.value).encode(rows["text"])
-    opening, closing, cores = encoded.text_places[:-1], encoded.text_places[1:], rows["core"].to_numpy()
-    to_document = np.maximum(cores - overlap, 0) - encoded.byte_offsets[opening]
+    encoder, cores = json_encoder(vocabulary.value), rows["core"].to_numpy()
+    begins = np.maximum(cores - overlap, 0)
+    encoded = encoder.encode(_worth_encoding(encoder, rows, size, overlap))
+    opening, closing = encoded.text_places[:-1], encoded.text_places[1:]
+    to_span = begins - encoded.byte_offsets[opening]
 
     def boundaries_around(seams: np.ndarray) -> pa.MapArray:
-        reach = (np.searchsorted(encoded.byte_offsets, seams - to_document + step) for step in (-overlap, overlap))
-        first, end = (np.clip(places, opening + 1, closing) for places in reach)
-        places, owners = ranges(first, end - first), np.repeat(np.arange(len(seams)), end - first)
-        offsets = encoded.byte_offsets[places] + to_document[owners]
+        first, counts = _cuts_around(seams - begins, overlap, encoded.byte_offsets, encoded.text_places)
+        places, owners = ranges(first, counts), np.repeat(np.arange(len(seams)), counts)
+        offsets = encoded.byte_offsets[places] + to_span[owners]
         tokens_before = encoded.id_offsets[places] - encoded.id_offsets[opening[owners]]
-        return pa.MapArray.from_arrays(bounds_of(end - first), offsets, tokens_before)
+        return pa.MapArray.from_arrays(bounds_of(counts), offsets, tokens_before)
 
-    kept = [rows[name] for name in (*KEY, "n_bytes", "core", "copies")]
+    kept = [rows[name] for name in (*_DOCUMENT, *_PLACE)]
     tokens = encoded.id_offsets[closing] - encoded.id_offsets[opening]
     return [*kept, tokens, boundaries_around(cores), boundaries_around(cores + size)]
 
 
+def _worth_encoding(encoder: SegmentEncoder, rows: pa.RecordBatch, size: int, overlap: int) -> pa.Array:
+    """The chunks' texts, but empty where a seam has no stable boundary, since those will be cut again anyway.
+
+    An empty chunk offers no splice at its other seam either, so its neighbour there joins the span.
+    """
+    (data, bounds), cores = unpack(rows["text"]), rows["core"].to_numpy()
+    cuts, heads = encoder.cuts(data, bounds), np.minimum(cores, overlap)
+    text_places = np.searchsorted(cuts, bounds)
+    (_, in_head), (_, in_tail) = (_cuts_around(seams, overlap, cuts, text_places) for seams in (heads, heads + size))
+    is_first, is_last = cores == 0, cores + size >= rows["length"].to_numpy()
+    return pc.if_else((is_first | (in_head > 0)) & (is_last | (in_tail > 0)), rows["text"], b"")
+
+
+def _cuts_around(
+    seams: np.ndarray, overlap: int, cuts: np.ndarray, text_places: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For an offset in each chunk, the inner cuts in the overlap around it: the first one, and their number."""
+    opening, closing = text_places[:-1], text_places[1:]
+    reach = (np.searchsorted(cuts, cuts[opening] + seams + step) for step in (-overlap, overlap))
+    first, end = (np.clip(places, opening + 1, closing) for places in reach)
+    return first, end - first
+
+
 def _splice(chunks: DataFrame) -> DataFrame:
-    """Sum each document's tokens between splices. It is ``aligned`` if every seam has a common boundary."""
-    in_order = Window.partitionBy(*KEY).orderBy("core")
+    """Per document, the tokens of the chunks that are spliced at both ends, and the ``spans`` that they leave."""
+    in_order = Window.partitionBy(*KEY, "origin").orderBy("core")
     before, after = F.lag(F.map_keys("tail")).over(in_order), F.lead(F.map_keys("head")).over(in_order)
-    first = "if(before IS NULL, 0, try_element_at(head, array_min(array_intersect(before, map_keys(head)))))"
-    last = "if(after IS NULL, n_tokens, try_element_at(tail, array_min(array_intersect(after, map_keys(tail)))))"
+    start = "if(before IS NULL, 0, array_min(array_intersect(before, map_keys(head))))"
+    stop = "if(after IS NULL, length, array_min(array_intersect(after, map_keys(tail))))"
+    own = "if(after IS NULL, n_tokens, try_element_at(tail, stop)) - if(before IS NULL, 0, try_element_at(head, start))"
+    spans = """
+        filter(
+            zip_with(
+                sort_array(collect_list(origin + start) FILTER (WHERE stop IS NULL)),
+                sort_array(collect_list(origin + stop) FILTER (WHERE start IS NULL)),
+                (opening, closing) -> struct(opening AS origin, closing - opening AS length)
+            ),
+            span -> span.length > 0
+        ) AS spans
+    """
     return (
         chunks.withColumns({"before": before, "after": after})
-        .withColumn("own", F.expr(f"{last} - {first}"))
-        .groupBy(*KEY, "n_bytes", "copies")
-        .agg(*map(F.expr, ["sum(own) AS n_tokens", "count(*) AS n_chunks", "count(own) = count(*) AS aligned"]))
+        .withColumns({"start": F.expr(start), "stop": F.expr(stop)})
+        .withColumn("own", F.expr(own))
+        .groupBy(*_DOCUMENT)
+        .agg(*map(F.expr, ["sum(own) AS n_tokens", "count(own) AS n_chunks", spans]))
     )

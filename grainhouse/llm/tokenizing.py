@@ -129,12 +129,16 @@ class SegmentEncoder:
     def encode(self, texts: pa.Array) -> Encoded:
         """Encode a column of texts. Bytes that are not UTF-8 count as the replacement character."""
         data, text_bounds = unpack(texts)
-        is_cut = self._boundaries.mask(data) if self._boundaries else np.zeros(len(data) + 1, bool)
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = self.cuts(data, text_bounds)
         ids, bounds = unpack(self._ids_of(pack(data, cuts)))
         return Encoded(ids.view(ID), cuts, bounds // ID.itemsize, np.searchsorted(cuts, text_bounds))
 
+    def cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+        """Every stable boundary, start and end of some texts that lie end to end. Nothing is encoded for it."""
+        is_cut = self._boundaries.mask(data) if self._boundaries else np.zeros(len(data) + 1, bool)
+        is_cut[text_bounds] = True
+        return np.flatnonzero(is_cut)
+
     def _ids_of(self, segments: pa.Array) -> pa.Array:
         """The remembered segments are looked up among the portion's, whose hash table is much the smaller."""
         coded = segments.dictionary_encode()

@@ -91,6 +91,24 @@ def test_overlaps_widen_until_they_reach_a_boundary_or_cover_the_text(spark, lib
     assert bag(counts, "doc_id", "n_chunks") == Counter([(1, 20), (2, 12), (3, 1)])
 
 
+def test_only_the_spans_around_failed_seams_are_cut_again(cramped_spark, library_ids):
+    words, unbroken = "to be " * 250, "x" * 294 + " to be"
+    documents = [(1, words + unbroken + words)] * 2 + [(None, unbroken + words + "中" * 2000 + words + "7" * 700)]
+    counts = count_tokens(table(cramped_spark, documents), BYTE_BPE, chunk_bytes=150, overlap_bytes=4)
+    assert bag(counts, "doc_id", "n_bytes", "n_tokens") == expected_counts(documents, library_ids)
+    # Of 22 chunks, the two at the failed seam and their two neighbours end as one. The other 18 stand.
+    assert bag(counts.where("doc_id = 1"), "n_chunks") == Counter({(19,): 2})
+
+
+def test_a_tokenizer_without_stable_boundaries_counts_a_long_text_as_one_chunk(spark, tmp_path):
+    settings = json.loads(definition(BYTE_BPE))
+    settings["pre_tokenizer"]["add_prefix_space"] = True
+    path, text = tmp_path / "altered.json", "one,two\nthree " * 40
+    path.write_text(json.dumps(settings))
+    counts = count_tokens(table(spark, [(1, text)]), str(path), chunk_bytes=100, overlap_bytes=20)
+    assert bag(counts, "n_tokens", "n_chunks") == Counter([(len(Tokenizer.from_file(str(path)).encode(text)), 1)])
+
+
 def test_the_query_flags_long_sample_documents(spark, small_extracts, library_ids):
     documents = spark.read.parquet(f"{small_extracts}/documents.parquet").select("doc_id", "text").collect()
     expected = Counter((*row, row[-1] > 512) for row in expected_counts(documents, library_ids))
