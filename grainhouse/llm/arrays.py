@@ -42,6 +42,17 @@ def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.cumsum(depth[:-1], dtype=np.int32) > 0
 
 
+def outside(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The opposite of :func:`covered` for ranges that ascend and don't overlap, at one byte a place."""
+    lengths = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=size)
+    return np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)
+
+
+def count_between(chosen: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """How many true values lie from each bound up to the next."""
+    return np.diff(np.searchsorted(np.flatnonzero(chosen), bounds))
+
+
 def true_runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the runs of true values begin and end."""
     edges = np.flatnonzero(np.diff(mask, prepend=False, append=False))

@@ -19,7 +19,7 @@ from grainhouse.llm.components import connected_components
 from grainhouse.llm.documents import KEY, key, keyed_texts, texts, with_findings
 from grainhouse.llm.gray_index import hamming_links
 from grainhouse.llm.tasks import Columns, map_texts
-from grainhouse.llm.words import PORTION_BYTES, Words
+from grainhouse.llm.words import PORTION_BYTES, Words, word_pieces
 from grainhouse.operators.joins import lookup
 from grainhouse.sources.scratch import materialise, materialised
 
@@ -69,7 +69,14 @@ def fingerprints(column: pa.Array, shingle_words: int = SHINGLE_WORDS) -> np.nda
     A-Z are made lower case. A shingle is ``shingle_words`` consecutive words joined by spaces, or all
     words of a shorter text, and counts as often as it occurs.
     """
-    words = Words(pc.ascii_lower(column))
+    pieces = word_pieces(pc.ascii_lower(column), shingle_words - 1)
+    with_shingles = (words for before, words in pieces if before == 0 or len(words) >= shingle_words)
+    margins = sum(_margins(words, shingle_words) for words in with_shingles)
+    return np.packbits(margins > 0, axis=1, bitorder="little").view("<i8").ravel()
+
+
+def _margins(words: Words, shingle_words: int) -> np.ndarray:
+    """For each text and bit, how many more of the shingles' hashes have it set than not."""
     sizes = np.minimum(words.counts, shingle_words)
     counts = np.where(sizes > 0, words.counts - sizes + 1, 0)
     first = ranges(words.first[:-1], counts)
@@ -80,7 +87,7 @@ def fingerprints(column: pa.Array, shingle_words: int = SHINGLE_WORDS) -> np.nda
         np.bincount(own_bins + byte, minlength=len(counts) * 256).reshape(-1, 256) @ _BITS_OF_BYTE
         for byte in hashes.view(np.uint8).reshape(-1, 8).T
     ]
-    return np.packbits(2 * np.hstack(votes) > counts[:, None], axis=1, bitorder="little").view("<i8").ravel()
+    return 2 * np.hstack(votes) - counts[:, None]
 
 
 def _fingerprinted(rows: pa.RecordBatch, shingle_words: int) -> Columns:

@@ -1,16 +1,18 @@
 """The words of a batch of texts, found without making a Python object for each."""
 
+import re
 from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 
-from grainhouse.llm.arrays import bounds_of, true_runs, unpack
+from grainhouse.llm.arrays import bounds_of, count_between, pack, true_runs, unpack
 
 # The arrays made from this much text stay in the processor's cache.
 PORTION_BYTES = 512 * 1024
 _PHRASES_AT_ONCE = 65_536
+_REST_OF_WORD = re.compile(rb"[^\x20\x09-\x0D]*")
 
 
 def is_space(data: np.ndarray) -> np.ndarray:
@@ -68,4 +70,28 @@ class Words:
 
     def count_per_text(self, chosen: np.ndarray) -> np.ndarray:
         """How many of each text's words are marked in ``chosen``."""
-        return np.diff(np.searchsorted(np.flatnonzero(chosen), self.first))
+        return count_between(chosen, self.first)
+
+
+def word_pieces(texts: pa.Array, overlap: int = 0) -> Iterator[tuple[int, Words]]:
+    """The words of a portion of texts in pieces of about ``PORTION_BYTES``, each with how many words precede it.
+
+    Several texts fit a portion together and are one piece. A single text is cut at white space, and
+    each piece begins with the last ``overlap`` words of the one before. So every run of ``overlap + 1``
+    words lies in exactly one piece.
+    """
+    if len(texts) != 1:
+        yield 0, Words(texts)
+        return
+    data, _ = unpack(texts)
+    start, before, size = 0, 0, PORTION_BYTES
+    while (stop := _REST_OF_WORD.match(data, min(start + size, len(data))).end()) < len(data):
+        words = Words(pack(data[start:stop], np.array([0, stop - start])))
+        advance = len(words) - overlap
+        if advance < overlap:
+            size *= 2
+            continue
+        yield before, words
+        start = start + int(words.starts[advance]) if overlap else stop
+        before, size = before + advance, PORTION_BYTES
+    yield before, Words(pack(data[start:], np.array([0, stop - start])))
