@@ -1,6 +1,7 @@
 """Counts that describe a text, for the quality rules and the quality classifier."""
 
 import string
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -8,10 +9,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grainhouse.llm.arrays import pack
+from grainhouse.llm.arrays import bounds_of, count_between, pack
 from grainhouse.llm.documents import texts
 from grainhouse.llm.tasks import column_function, map_texts
-from grainhouse.llm.words import PORTION_BYTES, Words
+from grainhouse.llm.words import PORTION_BYTES, Words, word_pieces
 
 STATISTICS = {
     "n_words": "words",
@@ -42,6 +43,7 @@ STOP_WORDS = """
 
 _SCHEMA = ", ".join(f"{name} long" for name in STATISTICS)
 _SMALL, _CAPITAL, _DIGIT, _SYMBOL, _SENTENCE_END, _CONTINUATION = (1 << bit for bit in range(6))
+_WINDOWS_AT_ONCE = 1 << 18
 
 
 def document_statistics(documents: DataFrame) -> DataFrame:
@@ -67,11 +69,20 @@ def share(statistics: Column, count: str, of: str) -> Column:
 
 def count_statistics(column: pa.Array) -> pa.StructArray:
     """The ``STATISTICS`` of a column of texts."""
-    words = Words(column)
-    counts = _character_counts(words) | _vocabulary_counts(words) | _line_counts(column)
+    counts, coded = _counted_and_coded(column)
+    counts |= _vocabulary_counts(coded, counts["n_words"]) | _line_counts(column)
     return pa.StructArray.from_arrays([pa.array(counts[name], pa.int64()) for name in STATISTICS], list(STATISTICS))
 
 
+def _counted_and_coded(column: pa.Array) -> tuple[dict[str, np.ndarray], pa.DictionaryArray]:
+    """The counts that add up over the pieces of a text, and all words as codes in the order of first use."""
+    counts, spaced = {}, []
+    for _, words in word_pieces(column):
+        counts = {name: counts.get(name, 0) + count for name, count in _character_counts(words).items()}
+        spaced.append(pack(words.spaced, words.spaced_bounds))
+    return counts, pa.concat_arrays(spaced).dictionary_encode()
+
+
 def _byte_kinds() -> np.ndarray:
     kinds = np.zeros(256, np.uint8)
     kinds[0x80:0xC0], kinds[0xC0:] = _CONTINUATION, _SMALL
@@ -90,10 +101,7 @@ def _character_counts(words: Words) -> dict[str, np.ndarray]:
     kinds = _byte_kinds().take(words.spaced)
     text_bounds = words.spaced_bounds[words.first]
     in_word = np.bitwise_or.reduceat(kinds, words.spaced_bounds[:-1])
-
-    def bytes_where(chosen: np.ndarray) -> np.ndarray:
-        return np.diff(np.searchsorted(np.flatnonzero(chosen), text_bounds))
-
+    bytes_where = partial(count_between, bounds=text_bounds)
     return {
         "n_words": words.counts,
         "word_chars": np.diff(text_bounds) - words.counts - bytes_where(kinds == _CONTINUATION),
@@ -108,25 +116,37 @@ def _character_counts(words: Words) -> dict[str, np.ndarray]:
     }
 
 
-def _vocabulary_counts(words: Words) -> dict[str, np.ndarray]:
+def _vocabulary_counts(coded: pa.DictionaryArray, sizes: np.ndarray) -> dict[str, np.ndarray]:
     """Words and windows are compared by dictionary codes, which are exact."""
-    coded = pack(words.spaced, words.spaced_bounds).dictionary_encode()
     is_stop_word = pc.is_in(coded.dictionary, pa.array([f"{word} " for word in STOP_WORDS], pa.large_binary()))
     codes = coded.indices.to_numpy()
-    in_text = _pair_codes(words.text_of, codes)
-    windows = _pair_codes(_pair_codes(in_text[:-2], in_text[1:-1]), in_text[2:])
-    starts_repeat = np.bincount(windows)[windows] > 1
-    in_repeat = np.zeros(len(words), bool)
+    in_text = codes if len(sizes) == 1 else _pair_codes(np.repeat(np.arange(len(sizes)), sizes), codes)
+    starts_repeat = _is_repeated(in_text[:-2], in_text[1:-1], in_text[2:])
+    in_repeat = np.zeros(len(codes), bool)
     for place in range(3):
-        in_repeat[place : place + len(windows)] |= starts_repeat
+        in_repeat[place : place + len(starts_repeat)] |= starts_repeat
+    words_where, no_code = partial(count_between, bounds=bounds_of(sizes)), np.int32(-1)
     return {
-        "n_repeat_words": words.count_per_text(in_repeat),
-        "n_stop_words": words.count_per_text(is_stop_word.to_numpy(zero_copy_only=False)[codes]),
-        "n_distinct_words": words.count_per_text(np.diff(np.maximum.accumulate(in_text), prepend=-1) > 0),
-        "n_echoed_words": words.count_per_text(np.diff(in_text, prepend=-1) == 0),
+        "n_repeat_words": words_where(in_repeat),
+        "n_stop_words": words_where(is_stop_word.to_numpy(zero_copy_only=False)[codes]),
+        "n_distinct_words": words_where(np.diff(np.maximum.accumulate(in_text), prepend=no_code) > 0),
+        "n_echoed_words": words_where(np.diff(in_text, prepend=no_code) == 0),
     }
 
 
+def _is_repeated(*columns: np.ndarray) -> np.ndarray:
+    """Which rows of codes occur twice or more. Equal rows have equal sums, so many are counted in lots by their sum."""
+    repeated = np.zeros(len(columns[0]), bool)
+    lots = [slice(None)]
+    if (count := len(repeated) // _WINDOWS_AT_ONCE + 1) > 1:
+        lot_of = (sum(columns) % count).astype(np.min_scalar_type(count))
+        lots = (np.flatnonzero(lot_of == lot) for lot in range(count))
+    for rows in lots:
+        codes = reduce(_pair_codes, (column[rows] for column in columns))
+        repeated[rows] = (np.bincount(codes) > 1)[codes]
+    return repeated
+
+
 def _pair_codes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Number the different pairs of codes in the order in which they first appear."""
     return pa.array(left.astype(np.int64) << 32 | right).dictionary_encode().indices.to_numpy()
