@@ -21,11 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from grainhouse.llm.arrays import bounds_of, covered, pack, ranges, true_runs
+from grainhouse.llm.arrays import bounds_of, covered, outside, pack, ranges, true_runs
 from grainhouse.llm.documents import KEY, doc_id, keyed_texts, rewrite_texts, text, texts, with_findings
 from grainhouse.llm.recompression import window_anchors, word_names
-from grainhouse.llm.tasks import Columns, column_function, map_texts
-from grainhouse.llm.words import PORTION_BYTES, Words
+from grainhouse.llm.tasks import Columns, column_function, map_partitions, map_texts, text_portions
+from grainhouse.llm.words import PORTION_BYTES, Words, word_pieces
 from grainhouse.operators.joins import lookup
 from grainhouse.sources.scratch import freeing_shuffles, materialise, materialised
 
@@ -84,7 +84,7 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW) -> DataFrame:
 def _suspects(documents: DataFrame, window: int) -> Iterator[DataFrame]:
     """The stretches whose anchor occurs more than once, ``verified`` if all of that anchor's are alike."""
     schema = f"{_PLACE_AND_DIGEST}, length int, anchor long, recurs boolean"
-    found = map_texts(keyed_texts(texts(documents)), partial(_stretches, window=window), schema, PORTION_BYTES)
+    found = map_partitions(keyed_texts(texts(documents)), partial(_all_stretches, window=window), schema)
     with materialised(found) as stretches:
         shared = (
             stretches.groupBy("anchor")
@@ -115,9 +115,15 @@ def _text_if(findings: Column) -> Column:
     return F.when(findings.isNotNull(), F.col("text"))
 
 
-def _stretches(rows: pa.RecordBatch, window: int) -> Columns:
+def _all_stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Columns]:
+    """A stretch that crosses from one piece of a long text into the next becomes two, and so merely a suspect."""
+    for rows in text_portions(batches, PORTION_BYTES):
+        for before, words in word_pieces(rows["text"], window - 1):
+            yield _stretches(rows, words, before, window)
+
+
+def _stretches(rows: pa.RecordBatch, words: Words, before: int, window: int) -> Columns:
     """Texts are recompressed end to end, as an anchor doesn't depend on what lies beyond its window."""
-    words = Words(rows["text"])
     starts = ranges(words.first[:-1], np.maximum(words.counts - window + 1, 0))
     anchors, places = (each.take(starts) for each in window_anchors(word_names(words), window))
     is_new = np.diff(words.text_of.take(starts), prepend=-1) != 0
@@ -125,7 +131,7 @@ def _stretches(rows: pa.RecordBatch, window: int) -> Columns:
     opening = np.flatnonzero(is_new)
     lengths = np.diff(opening, append=len(starts))
     recurs = np.minimum.reduceat(places, opening) < np.maximum.reduceat(places, opening)
-    located = _place_and_digest(rows, words, starts[opening], lengths + window - 1)
+    located = _place_and_digest(rows, words, starts[opening], lengths + window - 1, before)
     return [*located, lengths, anchors[opening].view(np.int64), recurs]
 
 
@@ -134,10 +140,13 @@ def _windows(rows: pa.RecordBatch, window: int) -> Columns:
     return _place_and_digest(rows, words, _suspect_starts(words, rows["suspects"]), window)
 
 
-def _place_and_digest(rows: pa.RecordBatch, words: Words, first: np.ndarray, length: np.ndarray | int) -> Columns:
+def _place_and_digest(
+    rows: pa.RecordBatch, words: Words, first: np.ndarray, length: np.ndarray | int, before: int = 0
+) -> Columns:
     owner = words.text_of[first]
     digests = np.frombuffer(b"".join(map(xxh3_128_digest, words.phrases(first, first + length))), "<i8")
-    return [*(rows[part].take(owner) for part in KEY), first - words.first[owner], digests[::2], digests[1::2]]
+    start = before + first - words.first[owner]
+    return [*(rows[part].take(owner) for part in KEY), start, digests[::2], digests[1::2]]
 
 
 def _suspect_starts(words: Words, suspects: pa.ListArray) -> np.ndarray:
@@ -191,7 +200,7 @@ def _cut_passages(column: pa.Array, findings: pa.StructArray, window: int) -> pa
     starts = np.where(closes & ~opens, words.ends.take(first - 1, mode="clip"), words.starts[first])
     stops = np.where(closes, words.ends[end - 1], words.starts.take(end, mode="clip"))
     cut_before = bounds_of(stops - starts)[np.searchsorted(starts, words.text_bounds)]
-    left = words.data[~covered(len(words.data), starts, stops)]
+    left = words.data[outside(len(words.data), starts, stops)]
     return _without_last_byte(pack(left, words.text_bounds - cut_before))
 
 
