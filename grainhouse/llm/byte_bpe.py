@@ -36,6 +36,7 @@ _TO_LETTER = {byte: 0x100 + byte for byte in range(256)}
 _TO_BYTE = {letter: byte for byte, letter in _TO_LETTER.items()}
 # Scores are 32-bit floats, which hold whole numbers exactly up to here.
 _MAX_RANK = 1 << 24
+_IDS_AT_ONCE = 1 << 18
 
 # Field numbers and values of sentencepiece's public model schema.
 _MODEL_PIECE, _MODEL_TRAINER, _MODEL_NORMALISER = 1, 2, 3
@@ -60,7 +61,7 @@ def encode_documents(
     vocabulary = share_vocabulary(documents.sparkSession, rank_file)
 
     def encode(rows: pa.RecordBatch) -> Columns:
-        ids, bounds = _encoder(vocabulary.value, pattern).encode(rows["text"]).per_text()
+        ids, bounds = _encoder(vocabulary.value, pattern).ids_per_text(rows["text"])
         packed = pack(ids, bounds)
         decoded = [_model(vocabulary.value).decode(packed)] if round_trip else []
         return [rows["doc_id"], np.diff(bounds), packed, *decoded]
@@ -126,11 +127,16 @@ class RankedModel:
     def decode(self, column: pa.Array) -> pa.Array:
         """The bytes of each value of a column of binary ids."""
         data, bounds = unpack(column)
-        tokens = self._tokens.take(np.minimum(data.view(ID), len(self._tokens) - 1))
-        if tokens.null_count:
-            raise ValueError("Some ids are not in the vocabulary.")
-        decoded, token_bounds = unpack(tokens)
-        return pack(decoded, token_bounds[bounds // ID.itemsize]).cast(pa.binary())
+        ids, id_bounds = data.view(ID), bounds // ID.itemsize
+        parts, byte_bounds = [np.empty(0, np.uint8)], np.zeros_like(bounds)
+        for at in range(0, len(ids), _IDS_AT_ONCE):
+            tokens = self._tokens.take(np.minimum(ids[at : at + _IDS_AT_ONCE], len(self._tokens) - 1))
+            if tokens.null_count:
+                raise ValueError("Some ids are not in the vocabulary.")
+            decoded, token_bounds = unpack(tokens)
+            parts.append(decoded)
+            byte_bounds += token_bounds.take(id_bounds - at, mode="clip")
+        return pack(np.concatenate(parts), byte_bounds).cast(pa.binary())
 
 
 @lru_cache(maxsize=1)

@@ -107,7 +107,7 @@ def _pack(
     """The pieces of one portion are at hand together, so they are offered longest first, which packs tighter."""
     bins = OpenBins(capacity, limit)
     for rows in text_portions(batches, PORTION_BYTES):
-        ids, bounds = json_encoder(vocabulary.value).encode(rows["text"]).per_text(end_id)
+        ids, bounds = json_encoder(vocabulary.value).ids_per_text(rows["text"], end_id)
         sizes = np.diff(bounds)
         counts = -(-sizes // capacity)
         owners, numbers = np.repeat(np.arange(len(sizes)), counts), ranges(np.zeros_like(counts), counts)

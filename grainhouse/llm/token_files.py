@@ -96,7 +96,7 @@ def _located_frames(spark: SparkSession, folder: str) -> DataFrame:
 def _write_frames(vocabulary: Broadcast[str], end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     written = 0
     for rows in text_portions(batches, PORTION_BYTES):
-        ids, bounds = json_encoder(vocabulary.value).encode(rows["text"]).per_text(end_id)
+        ids, bounds = json_encoder(vocabulary.value).ids_per_text(rows["text"], end_id)
         listed = [pa.ListArray.from_arrays([0, len(rows)], values) for values in (rows["doc_id"], np.diff(bounds))]
         yield [[written], [len(ids)], *listed, *([part.tobytes()] for part in simple8b.encode(ids))]
         written += len(ids)

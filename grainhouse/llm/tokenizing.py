@@ -12,7 +12,7 @@ reads with ``numpy.frombuffer``. :func:`id_array` turns them into an array colum
 import json
 import os
 import string
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import batched, chain, pairwise
 from typing import NamedTuple
@@ -53,6 +53,7 @@ _LOCAL_STEPS = (
 )
 # The code points beyond ASCII that Unicode counts as white space.
 _WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+_WIDE_SPACE_BYTES = 3
 
 _MAX_REMEMBERED_BYTES = 24 * 1024 * 1024
 _SEGMENTS_PER_CALL = 4096
@@ -133,12 +134,29 @@ class SegmentEncoder:
         ids, bounds = unpack(self._ids_of(pack(data, cuts)))
         return Encoded(ids.view(ID), cuts, bounds // ID.itemsize, np.searchsorted(cuts, text_bounds))
 
+    def ids_per_text(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """:meth:`Encoded.per_text` for a portion of texts. A single long one is encoded piece by piece."""
+        if len(texts) != 1:
+            return self.encode(texts).per_text(end_id)
+        data, _ = unpack(texts)
+        pieces = np.split(data, list(self._sparse_cuts(data)))
+        parts = [self.encode(pack(piece, np.array([0, len(piece)]))).ids for piece in pieces]
+        ids = np.concatenate([*parts, np.array([] if end_id is None else [end_id], ID)])
+        return ids, np.array([0, len(ids)])
+
     def cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         """Every stable boundary, start and end of some texts that lie end to end. Nothing is encoded for it."""
         is_cut = self._boundaries.mask(data) if self._boundaries else np.zeros(len(data) + 1, bool)
         is_cut[text_bounds] = True
         return np.flatnonzero(is_cut)
 
+    def _sparse_cuts(self, data: np.ndarray) -> Iterator[int]:
+        """The first stable boundary, if there is one, in each ``PORTION_BYTES`` of a text but the first."""
+        for start in range(PORTION_BYTES, len(data), PORTION_BYTES) if self._boundaries else ():
+            stable = self._boundaries.mask(data[start - _WIDE_SPACE_BYTES : start + PORTION_BYTES])[_WIDE_SPACE_BYTES:]
+            if stable.any():
+                yield start + int(stable.argmax())
+
     def _ids_of(self, segments: pa.Array) -> pa.Array:
         """The remembered segments are looked up among the portion's, whose hash table is much the smaller."""
         coded = segments.dictionary_encode()
