@@ -20,6 +20,8 @@ COUNTS = np.array([240, 120, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = np.array([0, 0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 
 _WORD_BITS, _PAYLOAD_BITS, _ESCAPE_BITS = 64, 60, 32
+# Whole blocks, few enough for the arrays made from them to stay in the processor's cache.
+_IDS_AT_ONCE = 128 * BLOCK
 
 
 class Coded(NamedTuple):
@@ -37,7 +39,8 @@ DTYPES = Coded(np.dtype("<u8"), np.dtype("<u4"), np.dtype("<u4"), np.dtype("<u4"
 
 def encode(ids: np.ndarray) -> Coded:
     """Code ids, taking for each word the selector that spends the fewest bits on an id."""
-    best = _best_selectors(ids)
+    slabs = np.split(ids, range(_IDS_AT_ONCE, len(ids), _IDS_AT_ONCE))
+    best = np.concatenate([_best_selectors(slab) for slab in slabs])
     starts = _word_starts(best)
     selectors = best[starts]
     words = selectors.astype(np.uint64) << _PAYLOAD_BITS
