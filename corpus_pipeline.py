@@ -21,7 +21,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that have occurred before. Every document stays, if only with an empty text."""
+    """Delete the lines that have occurred before. Every document stays, if only with an empty text."""
     return dedup_lines(docs)
 
 

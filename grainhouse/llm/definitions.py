@@ -47,9 +47,13 @@ WITH split AS (
     SELECT doc_id, place AS first_place, max(place) OVER ahead AS last_place, list(line) OVER ahead AS run
     FROM lines
     WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
-    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 1 FOLLOWING)
+), runs AS (
+    SELECT * FROM windows WHERE len(run) = 2
+    UNION ALL
+    SELECT doc_id, first_place, first_place, run[:1] FROM windows
 ), later AS (
-    SELECT * FROM windows WHERE len(run) = 3
+    SELECT * FROM runs
     QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, first_place) > 1
 ), judged AS (
     SELECT *, EXISTS (FROM later WHERE doc_id = lines.doc_id AND place BETWEEN first_place AND last_place) AS removed

@@ -1,11 +1,12 @@
 """Line deduplication by winnowing (Schleimer, Wilkerson and Aiken, 2003), in built-in functions only.
 
-1. Of every window of ``min_run`` line hashes, the least is selected as a fingerprint. Equal windows
+1. Of every window of two line hashes, the least is selected as a fingerprint. Equal windows
    select the same line, so every repeated run is guaranteed to hold a shared fingerprint.
 2. The positions of fingerprints are joined to those that are selected more than once.
 3. Each such match is extended by the lines before and after it, to every window that selected it.
    Matches that extend alike meet in one group, so a line in a billion documents makes no pairs.
-4. All but the earliest of a group are deleted. Their overlapping windows add up to the whole run.
+4. A line that repeats alone fills no window, so every line is also grouped with its own copies.
+5. All but the earliest of a group are deleted. Their overlapping windows add up to the whole run.
 
 Only hashes and positions take part in these steps; the texts are joined once, at the end.
 """
@@ -17,15 +18,17 @@ from grainhouse.llm.documents import KEY, keyed_texts, rewrite_texts, text, with
 from grainhouse.operators.joins import lookup
 from grainhouse.sources.scratch import materialise, materialised
 
-MIN_RUN = 3
+WINDOW = 2
 
+_HAS_WORD = r"line RLIKE '[^ \\x09-\\x0D]'"
 
-def dedup_lines(documents: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
+
+def dedup_lines(documents: DataFrame, min_run: int | None = None) -> DataFrame:
     """The documents without their :func:`repeated_lines`. None is dropped, even if nothing is left of it."""
     return rewrite_texts(documents, repeated_lines(documents, min_run), _without_lines)
 
 
-def line_dedup_report(documents: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
+def line_dedup_report(documents: DataFrame, min_run: int | None = None) -> DataFrame:
     """Per document: ``doc_id``, ``n_lines`` before, ``n_removed``, the ``removed`` runs and the ``text`` left."""
     joined, name = with_findings(documents.select("doc_id", text()), repeated_lines(documents, min_run))
     findings = F.col(name)
@@ -39,26 +42,32 @@ def line_dedup_report(documents: DataFrame, min_run: int = MIN_RUN) -> DataFrame
     )
 
 
-def repeated_lines(documents: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
-    """Find every run of ``min_run`` or more lines that has occurred before.
+def repeated_lines(documents: DataFrame, min_run: int | None = None) -> DataFrame:
+    """Find every line, and every run of lines, that has occurred before.
 
-    Lines end at line feeds and are compared exactly, by a 64-bit hash each. A line without a word
+    Lines end at line feeds and are compared exactly, by their hashes. A line without a word
     neither counts nor breaks a run, and goes only if it lies within one. *Before* means in a document
     with a smaller id, or further up in the same one; a null id is the smallest, and texts that share
     an id go by their hashes. Rows that are equal in id and text stand at the same place, so neither
     is before the other. Runs are judged on the input, not on what is left of it.
 
+    Args:
+        min_run: If given, only runs of so many lines or more are found, with a window of that size.
+
     Returns:
         For each document that has any: its ``KEY`` and ``runs``, ascending ranges of line numbers
         from ``start``, counted from 0, up to ``stop``.
     """
-    if min_run < 1:
+    if min_run is not None and min_run < 1:
         raise ValueError("min_run must be at least 1.")
-    with materialised(_fingerprints(keyed_texts(documents), min_run)) as selected:
+    texts, window = keyed_texts(documents), min_run or WINDOW
+    with materialised(_fingerprints(texts, window)) as selected:
         shared = selected.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
         with materialised(shared) as shared:
-            matches = lookup(selected, shared, ["fingerprint"], "left_semi")
-            with materialised(_extended(matches, min_run)) as windows, materialised(_earliest(windows)) as earliest:
+            windows = _extended(lookup(selected, shared, ["fingerprint"], "left_semi"), window)
+            if min_run is None:
+                windows = windows.unionByName(_single_lines(texts))
+            with materialised(windows) as windows, materialised(_earliest(windows)) as earliest:
                 later = lookup(windows, earliest, ["lines"], "inner").where(_place() != F.col("earliest"))
                 return materialise(_joined_into_runs(later))
 
@@ -68,11 +77,11 @@ def _fingerprints(documents: DataFrame, window: int) -> DataFrame:
 
     The first of equal minima is selected, so the windows that select one line follow each other.
     """
-    hashed = r"""
+    hashed = rf"""
         filter(
             transform(
                 split(text, '\n'),
-                (line, number) -> if(line RLIKE '[^ \\x09-\\x0D]', struct(xxhash64(line) AS hash, number), NULL)
+                (line, number) -> if({_HAS_WORD}, struct(xxhash64(line) AS hash, number), NULL)
             ),
             line -> line IS NOT NULL
         )
@@ -108,6 +117,15 @@ def _extended(matches: DataFrame, window: int) -> DataFrame:
     )
 
 
+def _single_lines(documents: DataFrame) -> DataFrame:
+    """Each line with a word as a window of its own. It gets two hashes, as one would collide among billions."""
+    return (
+        documents.select(*KEY, F.posexplode(F.split("text", "\n")).alias("start", "line"))
+        .where(_HAS_WORD)
+        .selectExpr(*KEY, "array(xxhash64(1, line), xxhash64(2, line)) AS lines", "start", "start + 1 AS stop")
+    )
+
+
 def _place() -> Column:
     return F.struct(*KEY, "start")
 
@@ -119,7 +137,7 @@ def _earliest(windows: DataFrame) -> DataFrame:
 
 
 def _joined_into_runs(windows: DataFrame) -> DataFrame:
-    """Windows are equally long, so sorted by start they are sorted by stop, and a gap between two ends a run."""
+    """No window lies strictly within another, so once sorted their stops ascend, and a gap between two ends a run."""
     return (
         windows.groupBy(*KEY)
         .agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("windows"))

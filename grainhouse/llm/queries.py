@@ -52,7 +52,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the runs of three or more lines that have occurred before."""
+    """Each document without the lines, alone or in runs, that have occurred before."""
     return line_dedup_report(_table(spark, folder, "documents")).select("doc_id", "n_lines", "n_removed", "text")
 
 

@@ -48,12 +48,13 @@ def base_counts(text: str | None) -> tuple[int, ...]:
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated_places([words], 3)[0])
 
 
-def without_repeated_lines(texts: Iterable[str], min_run: int) -> list[str]:
-    """Texts, earliest first, without the runs of lines that have been seen."""
+def without_repeated_lines(texts: Iterable[str], *sizes: int) -> list[str]:
+    """Texts, earliest first, without the runs of lines, of any of these sizes, that have been seen."""
     seen, results = set(), []
     for text in texts:
         lines, removed = text.split("\n"), set()
-        for numbers in windows_of([at for at, line in enumerate(lines) if words_of(line)], min_run):
+        filled = [at for at, line in enumerate(lines) if words_of(line)]
+        for numbers in [window for size in sizes for window in windows_of(filled, size)]:
             run = tuple(lines[at] for at in numbers)
             if run in seen:
                 removed.update(range(numbers[0], numbers[-1] + 1))

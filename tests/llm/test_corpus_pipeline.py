@@ -17,7 +17,7 @@ def test_each_stage_does_its_whole_job_on_what_the_one_before_kept(spark, small_
     raw, sound, without_lines, distinct, without_passages = results
 
     assert sound.items() < raw.items() and len(sound) > 0.7 * len(raw)
-    assert sound != without_lines == dict(zip(sound, brute_force.without_repeated_lines(sound.values(), 3)))
+    assert sound != without_lines == dict(zip(sound, brute_force.without_repeated_lines(sound.values(), 1, 2, 3)))
     prints = {doc_id: brute_force.simhash(text) for doc_id, text in without_lines.items()}
     roots = brute_force.hamming_components(prints.values(), 3)
     leaders = {roots[value]: doc_id for doc_id, value in reversed(prints.items())}.values()

@@ -19,14 +19,36 @@ def test_later_runs_go_and_everything_else_stays(spark):
     report = line_dedup_report(table(spark, documents)).orderBy("doc_id").collect()
     assert [(row.n_lines, row.n_removed, list(map(tuple, row.removed)), row.text) for row in report] == [
         (4, 0, [], "a\nb\nc\nd"),
-        (10, 5, [(1, 6)], "x\n \ny\na\nb"),
+        (10, 7, [(1, 6), (8, 10)], "x\n \ny"),
         (3, 3, [(0, 3)], ""),
         (0, 0, [], ""),
-        (3, 0, [], "a\nb\nc\r"),
+        (3, 2, [(0, 2)], "c\r"),
     ]
 
 
-@pytest.mark.parametrize("min_run", [1, 3, 5])
+def test_repeats_of_one_or_two_lines_go_even_from_the_shortest_texts(any_spark):
+    texts_and_left = [
+        ("a\nb", "a\nb"),
+        ("a", ""),
+        ("a\n\nb", ""),
+        ("c\nb\nd", "c\nd"),
+        ("e\ne", "e"),
+        ("f\nb\n\na\ng", "f\n\ng"),
+    ]
+    texts, left = zip(*texts_and_left)
+    assert bag(dedup_lines(table(any_spark, enumerate(texts))), "doc_id", "text") == Counter(enumerate(left))
+
+
+def test_every_line_with_a_word_is_left_exactly_once(cramped_spark):
+    rng = random.Random(0)
+    lines = ["", "\t", "a", "b"] * 60 + [str(n) for n in range(400)]
+    texts = ["\n".join(rng.choices(lines, k=rng.randint(0, 20))) for _ in range(150)]
+    kept = dict(dedup_lines(table(cramped_spark, enumerate(texts))).select("doc_id", "text").collect())
+    assert kept == dict(enumerate(without_repeated_lines(texts, 1, 2, 3)))
+    assert sorted(" ".join(kept.values()).split()) == sorted(set(" ".join(texts).split()))
+
+
+@pytest.mark.parametrize("min_run", [1, 2, 3, 5])
 def test_winnowing_misses_no_run_among_few_distinct_lines(cramped_spark, min_run):
     rng = random.Random(min_run)
     lines = ["", "\t", *"aaaabcdé"] + [str(n) for n in range(40 // min_run**2)]
@@ -39,7 +61,7 @@ def test_awkward_rows_keep_their_columns_and_a_true_length(spark, documents):
     rows = table(spark, documents)
     distinct = rows.select("doc_id", "text").dropna(subset="text").distinct()
     places = distinct.orderBy("doc_id", F.xxhash64("text")).collect()
-    left = dict(zip(places, without_repeated_lines([text for _, text in places], 3)))
+    left = dict(zip(places, without_repeated_lines([text for _, text in places], 1, 2, 3)))
     kept = dedup_lines(rows)
     assert kept.dtypes == rows.dtypes
     assert bag(kept, "doc_id", "text") == Counter((row[0], left.get(row)) for row in documents)
