@@ -20,6 +20,7 @@ from grainhouse.quality.differences import DIFFERING_ROWS, IDENTITIES, build_dif
 from grainhouse.sources.schemas import INVENTORY
 from tests.builders import LOCAL_COMPANY, ONE_OF_EACH, UTC_COMPANY, extract, warehouse_of, write_extracts
 from tests.comparing import rows_of, values_of
+from tests.plans import executed_plans
 
 
 def test_nights_add_to_history_resume_after_any_step_and_never_change_earlier_figures(
@@ -109,6 +110,18 @@ def test_rows_are_paired_as_equal_then_as_changed_and_the_rest_left_over(cramped
     }
 
 
+def test_each_fact_is_shuffled_once_and_its_json_goes_straight_to_compressed_files(spark, store):
+    def build(value: float):
+        return warehouse_of(spark, work_orders=[{"estimated_value": value}])
+
+    with executed_plans(spark) as plans:
+        assert values_of(compare_builds(build(1.0), build(2.0), store), "changed_rows") == [1]
+    after_json = [plan.partition("StructsToJson")[0] for plan in plans if "StructsToJson" in plan]
+    assert after_json and not any("Exchange" in steps for steps in after_json)
+    assert all(plan.count("Exchange hashpartitioning(_hash") == 1 for plan in plans if "StructsToJson" in plan)
+    assert {path.split(".")[-2] for path in store.read(DIFFERING_ROWS).inputFiles()} == {"zstd"}
+
+
 def test_differences_of_awkward_builds_equal_those_of_multisets(spark, awkward):
     old, new = Warehouse(spark, awkward, Settings("UTC")), Warehouse(spark, awkward)
     old = old.with_tables({INVENTORY: old[INVENTORY].where("extract_date < '2025-01-01'")})
