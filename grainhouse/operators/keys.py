@@ -1,11 +1,13 @@
 """Greedy discovery of a table's natural key."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grainhouse.operators.joins import lookup_nulls_alike
+from grainhouse.operators.grouping import deal_by_key
+from grainhouse.operators.joins import union_all
+from grainhouse.operators.sizing import max_group_rows
 from grainhouse.sources.scratch import successive_copies
 
 
@@ -16,8 +18,10 @@ def greedy_key(rows: DataFrame) -> list[tuple[str, int]]:
     anything. Rows that the chosen columns already identify can't influence a later choice, so they
     are counted and set aside, and each step works on fewer rows than the one before.
     """
+    parts = deal_by_key(rows, rows.columns, rows.count())
+    distinct = union_all(part.distinct() for part in parts if part is not None).drop("_hash")
     with successive_copies() as keep:
-        return _search(keep(rows.distinct()), keep)
+        return _search(keep(distinct), keep)
 
 
 def _search(ambiguous: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> list[tuple[str, int]]:
@@ -26,9 +30,7 @@ def _search(ambiguous: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> lis
     reached, set_aside = 1, 0
     while reached < attainable:
         chosen = [column for column, _ in steps]
-        counts = ambiguous.agg(
-            *[F.count_distinct(F.struct(*chosen, column)) for column in candidates]
-        ).first()
+        counts = _combination_counts(ambiguous, attainable - set_aside, chosen, candidates)
         with_column = {c: n + set_aside for c, n in zip(candidates, counts, strict=True)}
         best = max(candidates, key=with_column.get)
         # A column that adds nothing now is determined by the chosen ones and never will.
@@ -38,8 +40,34 @@ def _search(ambiguous: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> lis
 
         # Every surplus row makes at most two rows ambiguous; narrow down once that halves the rest.
         if 0 < 4 * (attainable - reached) <= attainable - set_aside:
-            key = [*chosen, best]
-            shared = ambiguous.groupBy(*key).count().where("count > 1").select(*key)
-            ambiguous = keep(lookup_nulls_alike(ambiguous, shared, key, "left_semi"))
+            ambiguous = keep(_sharing_a_key(ambiguous, attainable - set_aside, [*chosen, best]))
             set_aside = attainable - ambiguous.count()
     return steps
+
+
+def _combination_counts(rows: DataFrame, row_count: int, chosen: Sequence[str], candidates: Sequence[str]) -> list[int]:
+    """For each candidate, the exact number of distinct combinations of it and the chosen columns.
+
+    A task holds a row once for each candidate, so the rows are dealt by the chosen columns to enough
+    tasks for that. Where those columns don't divide them, each candidate gets tasks of its own.
+    """
+    load = row_count * len(candidates)
+    if load <= max_group_rows(rows.sparkSession):
+        return list(rows.agg(*[F.count_distinct(F.struct(*chosen, column)) for column in candidates]).first())
+    dealt, undivided = deal_by_key(rows, chosen, load) if chosen else (None, rows)
+    found = []
+    if dealt is not None:
+        tried = dealt.withColumn("_candidate", F.explode(F.lit(list(candidates))))
+        values = [F.when(F.col("_candidate") == column, F.col(column)).alias(column) for column in candidates]
+        found.append(tried.select("_hash", "_candidate", *chosen, *values).distinct().select("_candidate"))
+    if undivided is not None:
+        found += [undivided.select(*chosen, c).distinct().select(F.lit(c).alias("_candidate")) for c in candidates]
+    counts = dict(union_all(found).groupBy("_candidate").count().collect())
+    return [counts[column] for column in candidates]
+
+
+def _sharing_a_key(rows: DataFrame, row_count: int, key: Sequence[str]) -> DataFrame:
+    """All rows that ``key`` doesn't identify. One that shares only its hash stays too, which changes no count."""
+    dealt, hot = deal_by_key(rows, key, row_count)
+    shared = dealt.withColumn("_rows", F.expr("count(*) OVER (PARTITION BY _hash)")).where("_rows > 1")
+    return union_all(part.select(rows.columns) for part in (shared, hot) if part is not None)

@@ -1,6 +1,7 @@
 """The skew-proof operators against brute force, on both their cheap and their scalable paths."""
 
 import random
+import re
 import statistics
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
@@ -20,10 +21,11 @@ from grainhouse.operators.medians import median_and_mad, median_and_mad_by_conde
 from grainhouse.operators.ordered import cut_into_slices, explode_range, scan_slices
 from grainhouse.operators.outliers import without_outliers
 from grainhouse.operators.quantiles import exact_quantile, overall_quantile
-from grainhouse.operators.sizing import fits_broadcast
+from grainhouse.operators.sizing import MAX_GROUP_ROWS, fits_broadcast
 from grainhouse.sources.literals import literal_frame
 from tests.brute_force import greedy_steps, mad, outlier_free
 from tests.comparing import rows_of, values_of
+from tests.plans import executed_plans
 
 
 @pytest.fixture(scope="module")
@@ -213,6 +215,18 @@ def test_greedy_key_equals_brute_force(any_spark):
     assert greedy_key(literal_frame(any_spark, rows, ", ".join(f"{name} int" for name in columns))) == expected
 
 
+def test_the_key_search_takes_more_tasks_for_more_rows_and_counts_a_hot_value_exactly(spark):
+    session, columns = spark.newSession(), ["moment", "line", "site"]
+    session.conf.set(MAX_GROUP_ROWS, "100")
+    rows = [(None if n % 3 == 0 else n // 4, n % 41, n % 5 or None) for n in range(900)]
+    frame = literal_frame(session, rows, "moment int, line int, site int")
+    with executed_plans(session) as plans:
+        assert greedy_key(frame) == greedy_steps(rows, columns)
+    assert not any("Expand" in plan for plan in plans)
+    second_step = next(plan for plan in plans if "Generate explode" in plan)
+    assert int(re.search(r"hashpartitioning\(_hash#\w+, (\d+)\)", second_step)[1]) * 100 >= 2 * len(set(rows))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, 2)] * 3])
 def test_no_column_is_needed_to_identify_at_most_one_row(spark, rows):
     assert greedy_key(literal_frame(spark, rows, "a int, b int")) == []
