@@ -54,12 +54,14 @@ def detection_evaluation(
     }
     truths = ", ".join(f"'{name}', {condition}" for name, condition in TARGETS.items())
     counts = (
-        judged.selectExpr("*", f"stack({len(TARGETS)}, {truths}) AS (target, positive)")
+        judged.groupBy("defect_type", *[F.expr(flags).alias(f"{name}flags") for name, flags in detectors.items()])
+        .agg(F.expr("count(*) AS alike"))
+        .selectExpr("*", f"stack({len(TARGETS)}, {truths}) AS (target, positive)")
         .groupBy("target")
         .agg(
-            F.expr("count(*) AS rows_scored"),
-            F.expr("count_if(positive) AS positives"),
-            *[c for name, flags in detectors.items() for c in metrics.confusion_counts(flags, "positive", name)],
+            F.expr("sum(alike) AS rows_scored"),
+            F.expr("sum(if(positive, alike, 0)) AS positives"),
+            *[c for name in detectors for c in metrics.confusion_counts(f"{name}flags", "positive", name, "alike")],
         )
     )
     ranking = curves.groupBy("target").agg(

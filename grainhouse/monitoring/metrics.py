@@ -95,12 +95,16 @@ def at_or_above(score: str, threshold: float | None) -> str:
     return "false" if threshold is None else f"{score} >= {threshold!r}D"
 
 
-def confusion_counts(flagged: str, positive: str, prefix: str = "") -> list[Column]:
-    """The aggregates ``tp``, ``fp`` and ``fn`` for two SQL conditions."""
+def confusion_counts(flagged: str, positive: str, prefix: str = "", weight: str = "1L") -> list[Column]:
+    """The aggregates ``tp``, ``fp`` and ``fn`` for two SQL conditions. Each row stands for ``weight`` rows."""
+
+    def count(condition: str, name: str) -> Column:
+        return F.expr(f"coalesce(sum(if({condition}, {weight}, 0L)), 0L) AS {prefix}{name}")
+
     return [
-        F.expr(f"count_if(({flagged}) AND ({positive})) AS {prefix}tp"),
-        F.expr(f"count_if(({flagged}) AND NOT ({positive})) AS {prefix}fp"),
-        F.expr(f"count_if(NOT ({flagged}) AND ({positive})) AS {prefix}fn"),
+        count(f"({flagged}) AND ({positive})", "tp"),
+        count(f"({flagged}) AND NOT ({positive})", "fp"),
+        count(f"NOT ({flagged}) AND ({positive})", "fn"),
     ]
 
 

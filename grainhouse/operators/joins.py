@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grainhouse.operators.sizing import fits_broadcast, max_group_rows
+from grainhouse.operators.sizing import fits_broadcast, fits_hash_join, max_group_rows
 from grainhouse.sources.scratch import materialise
 
 # Bounds the list of hot keys. A key that misses it holds under a ten-thousandth of the rows.
@@ -49,6 +49,7 @@ def lookup(
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         sample_from: Where to look for hot keys if ``rows`` is costly: the scan that it comes from.
         rows_per_key: A column of the table that has counted the rows already, which spares that search.
+            Such a summary is also hashed where its shares are small, so that the rows need no sorting.
     """
     keys = list(keys)
     if fits_broadcast(table):
@@ -64,6 +65,8 @@ def lookup(
     # The partition number splits even identical rows and is the same when a task is run again.
     dealt = _salted(rows, hot, keys, "pmod(spark_partition_id(), coalesce(_salts, 1))")
     copied = _salted(table, hot, keys, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    if rows_per_key and fits_hash_join(table):
+        copied = copied.hint("shuffle_hash")
     return dealt.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 

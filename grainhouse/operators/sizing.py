@@ -47,6 +47,12 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= max(threshold, floor)
 
 
+def fits_hash_join(frame: DataFrame) -> bool:
+    """Whether each shuffle partition of a frame with distinct keys is within the broadcast threshold."""
+    conf = frame.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(frame) <= conf.autoBroadcastJoinThreshold() * conf.numShufflePartitions()
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Give every core a share of an input too small to fill them, ahead of costly per-row work."""
     cores = frame.sparkSession.sparkContext.defaultParallelism

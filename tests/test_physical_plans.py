@@ -6,8 +6,11 @@ import pytest
 
 from grainhouse import Warehouse
 from grainhouse.models.lineage import FACTS, INVENTORY_FACT, LABOUR_FACT, ORDER_FACT
+from grainhouse.monitoring.evaluation import detection_evaluation
+from grainhouse.monitoring.features import contextual_features
 from grainhouse.monitoring.labels import labelled_transactions
 from grainhouse.monitoring.prices import daily_price_alerts
+from grainhouse.operators.forest import ForestSettings
 from grainhouse.operators.grouping import least_per_key
 from grainhouse.operators.sizing import MAX_GROUP_ROWS, MIN_BROADCAST_BYTES
 from grainhouse.reports.overview import company_month_scorecard, defect_impact_report
@@ -80,3 +83,19 @@ def test_price_alerts_join_the_statistics_once_and_limit_each_task_for_any_budge
 def test_the_rollup_sums_before_it_meets_the_items(cramped_spark, small_extracts):
     plan = plan_of(fiscal_spend_rollup(cramped_spark, small_extracts))
     assert re.search(r"SortMergeJoin \[item_code.*\n.*Sort.*\n.*Exchange.*\n.*HashAggregate", plan)
+
+
+def test_rows_are_not_sorted_to_meet_statistics_that_are_too_large_to_broadcast(spark, small_extracts):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1000")
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    session.conf.set(MIN_BROADCAST_BYTES, "-1")
+    features = contextual_features(session, small_extracts)
+    assert re.findall(r"(\w+Join) \[item_code", plan_of(features)) == ["ShuffledHashJoin"]
+    assert_same_rows(features, contextual_features(spark, small_extracts))
+
+
+def test_verdicts_are_counted_before_they_are_repeated_for_each_target(spark, small_extracts):
+    with executed_plans(spark) as plans:
+        detection_evaluation(spark, small_extracts, forest=ForestSettings(trees=4, sample_size=16))
+    assert re.search(r"Generate stack.*\n.*HashAggregate\(keys=\[defect_type", "".join(plans))
