@@ -10,7 +10,8 @@ from typing import NamedTuple
 import numpy as np
 
 # So many rows and trees are scored at a time that the working arrays stay in the processor's cache.
-_BLOCK_ROWS = 2000
+_BLOCK_ROWS = 4000
+_MASKED_ROWS = 500
 _TREES_PER_INDEX = 30
 # The indexed leaves of a tree are the bits of one word.
 _INDEXED_LEAVES = 64
@@ -90,7 +91,7 @@ class Scorer:
         total = np.zeros(len(rows))
         for index in self._indexes:
             intervals = np.stack(
-                [edges.searchsorted(values)[at] for edges, (values, at) in zip(index.edges, distinct, strict=True)]
+                [_edges_below(edges, values)[at] for edges, (values, at) in zip(index.edges, distinct, strict=True)]
             )
             for start in range(0, len(rows), _BLOCK_ROWS):
                 block = slice(start, start + _BLOCK_ROWS)
@@ -127,13 +128,22 @@ class _LeafIndex:
 
     def path_lengths(self, rows: np.ndarray, intervals: np.ndarray) -> np.ndarray:
         """Rows by trees. ``intervals`` holds, features by rows, how many ``edges`` lie below each value."""
-        common = np.full((len(rows), len(self._roots)), ~np.uint64(0))
-        for masks, interval in zip(self._masks, intervals, strict=True):
-            common &= masks.take(interval, axis=0, mode="clip")
-        bit_no = np.bitwise_count(common - 1)
-        lengths = self._leaf_lengths.take(bit_no + _INDEXED_LEAVES * np.arange(len(self._roots)), mode="clip")
-        row_no, tree_no = np.divmod(np.flatnonzero(common == 0), len(self._roots))
-        lengths[row_no, tree_no] = self._walk(rows, row_no, self._roots[tree_no])
+        tree_count = len(self._roots)
+        lengths = np.empty((len(rows), tree_count))
+        bit_no = np.empty(lengths.shape, dtype=np.uint8)
+        first_leaf = np.tile(_INDEXED_LEAVES * np.arange(tree_count), (_MASKED_ROWS, 1))
+        for start in range(0, len(rows), _MASKED_ROWS):
+            block = slice(start, start + _MASKED_ROWS)
+            common = self._masks[0].take(intervals[0, block], axis=0, mode="clip")
+            for masks, interval in zip(self._masks[1:], intervals[1:, block], strict=True):
+                common &= masks.take(interval, axis=0, mode="clip")
+            common -= 1
+            leaf_no = np.bitwise_count(common, out=bit_no[block]).astype(np.intp)
+            leaf_no += first_leaf[: len(leaf_no)]
+            self._leaf_lengths.take(leaf_no, mode="clip", out=lengths[block])
+        rare = np.flatnonzero(bit_no == _INDEXED_LEAVES)
+        row_no = rare // tree_count
+        lengths.ravel()[rare] = self._walk(rows, row_no, self._roots[rare - row_no * tree_count])
         return lengths
 
     def _walk(self, rows: np.ndarray, row_no: np.ndarray, node: np.ndarray) -> np.ndarray:
@@ -158,3 +168,9 @@ class _LeafIndex:
 def _fullest_leaves(tree: Tree) -> np.ndarray:
     leaves = np.flatnonzero(np.isinf(tree.cut))
     return leaves[np.argsort(-tree.size[leaves], kind="stable")[:_INDEXED_LEAVES]]
+
+
+def _edges_below(edges: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    """How many edges lie below each value. The few edges are sought among the many values, not the reverse."""
+    reached = ascending.searchsorted(edges, side="right")
+    return np.bincount(reached, minlength=len(ascending) + 1)[:-1].cumsum()

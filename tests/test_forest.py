@@ -112,3 +112,8 @@ def test_no_rows_give_no_forest(spark):
 def test_a_model_too_large_to_broadcast_is_refused():
     with pytest.raises(ValueError, match="must not exceed"):
         ForestSettings(trees=10_000)
+
+
+def test_intervals_are_found_for_values_on_between_and_beyond_the_edges():
+    edges, values = np.array([-np.inf, 1, 2, 2.5, 7, np.inf]), np.array([-3, 1, 1.5, 3, 7, 9])
+    assert list(trees._edges_below(edges, values)) == [1, 1, 2, 4, 4, 5]
