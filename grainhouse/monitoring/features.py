@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grainhouse.errors import LeakageError
 from grainhouse.models.warehouse import Source, Warehouse
-from grainhouse.operators.joins import lookup
+from grainhouse.operators.joins import SALT, lookup
 from grainhouse.operators.medians import MAD_TO_SIGMA, median_and_mad
 from grainhouse.sources.scratch import materialise
 
@@ -62,12 +62,16 @@ def _robust_z(name: str) -> str:
 
 
 def with_features(
-    transactions: DataFrame, statistics: DataFrame, *carried: str, features: Sequence[str] = FEATURES
+    transactions: DataFrame,
+    statistics: DataFrame,
+    *carried: str,
+    features: Sequence[str] = FEATURES,
+    together: Sequence[str] = (),
 ) -> DataFrame:
     """The ``IDENTIFIERS``, any ``carried`` columns and the ``features``, which are always finite.
 
     A row whose item has no :func:`item_statistics` looks ordinary: z-scores 0 and price ratio 1. The
-    statistics need cover only the measures that the chosen features use.
+    statistics need cover only the measures that the chosen features use. For ``together``, see :func:`lookup`.
     """
     definitions = {
         "quantity": _finite("quantity"),
@@ -82,7 +86,8 @@ def with_features(
         "is_wip": "coalesce(is_wip, 0)",
         "item_txn_count": "coalesce(row_count, 0)",
     }
-    described = lookup(transactions, statistics, ["item_code"], rows_per_key="row_count")
+    described = lookup(transactions, statistics, ["item_code"], rows_per_key="row_count", together=together)
+    carried = (*carried, SALT) if SALT in described.columns else carried
     return described.selectExpr(*IDENTIFIERS, *carried, *[f"{definitions[name]} AS {name}" for name in features])
 
 
@@ -91,8 +96,14 @@ def item_baselines(spark: SparkSession, source: Source) -> DataFrame:
     return item_statistics(Warehouse.open(spark, source).live_inventory())
 
 
-def contextual_features(spark: SparkSession, source: Source, *, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Describe each live inventory row relative to its item's history. No labels are read."""
+def contextual_features(
+    spark: SparkSession, source: Source, *, features: Sequence[str] = FEATURES, together: Sequence[str] = ()
+) -> DataFrame:
+    """Describe each live inventory row relative to its item's history. No labels are read.
+
+    Args:
+        together: Columns by which, with the item, the caller will group the rows. See :func:`lookup`.
+    """
     require_sound_features(features)
     transactions = Warehouse.open(spark, source).live_inventory()
-    return with_features(transactions, materialise(item_statistics(transactions)), features=features)
+    return with_features(transactions, materialise(item_statistics(transactions)), features=features, together=together)

@@ -9,7 +9,7 @@ from grainhouse.models.warehouse import Source, Warehouse
 from grainhouse.monitoring.features import FEATURES, LEAKY_COLUMNS, contextual_features
 from grainhouse.monitoring.metrics import AVERAGE_PRECISION, pr_steps
 from grainhouse.operators.grouping import least_per_key
-from grainhouse.operators.joins import lookup_nulls_alike, sparse_lookup, union_all
+from grainhouse.operators.joins import SALT, lookup_nulls_alike, sparse_lookup, union_all
 from grainhouse.operators.quantiles import exact_quantile
 from grainhouse.sources.literals import literal_frame
 from grainhouse.sources.schemas import INVENTORY, INVENTORY_CODES
@@ -56,7 +56,9 @@ def labelled_transactions(spark: SparkSession, source: Source) -> DataFrame:
     """
     warehouse = Warehouse.open(spark, source)
     verdicts = _prepared(warehouse.labels()).groupBy(*_MATCHED_ON).agg(F.expr("min(defect_type) AS defect_type"))
-    distinct = least_per_key(_to_label_precision(contextual_features(spark, warehouse)), ROW_KEY)
+    features = _to_label_precision(contextual_features(spark, warehouse, together=["txn_timestamp"]))
+    # With a salt, the copies of a row have met in one task already, and the wide rows need no shuffle.
+    distinct = least_per_key(features, (*ROW_KEY, SALT) if SALT in features.columns else ROW_KEY).drop(SALT)
     scanned = _to_label_precision(warehouse.live_inventory())
     return sparse_lookup(distinct, verdicts, _MATCHED_ON, sample_from=scanned).fillna({"defect_type": CLEAN})
 

@@ -16,7 +16,7 @@ _SALTS_AT_GROUP_LIMIT = 5
 # Hot keys are found in a sample that holds about this many rows for each task that a key needs.
 _SAMPLED_ROWS_PER_SALT = 100
 _MAX_SALTS = 4096
-_SALT = "_salt"
+SALT = "_salt"
 
 
 def union_all(frames: Iterable[DataFrame], *, fill_missing: bool = False) -> DataFrame:
@@ -37,6 +37,7 @@ def lookup(
     how: str = "left",
     sample_from: DataFrame | None = None,
     rows_per_key: str | None = None,
+    together: Sequence[str] = (),
 ) -> DataFrame:
     """Join many rows to a table that has one row per key, whatever the skew. Nulls never match.
 
@@ -50,6 +51,8 @@ def lookup(
         sample_from: Where to look for hot keys if ``rows`` is costly: the scan that it comes from.
         rows_per_key: A column of the table that has counted the rows already, which spares that search.
             Such a summary is also hashed where its shares are small, so that the rows need no sorting.
+        together: Columns by which to deal out the hot keys of such a hashed join, if they divide them well.
+            The result then keeps ``SALT``, and grouping it by that, the keys and these needs no shuffle.
     """
     keys = list(keys)
     if fits_broadcast(table):
@@ -62,12 +65,14 @@ def lookup(
         hot = None if rows.isStreaming else _sampled_hot_keys(sample_from or rows, keys)
     if hot is None:
         return rows.join(table, keys, how)
+    is_hashed = rows_per_key and fits_hash_join(table)
+    stays_together = is_hashed and together and _sampled_hot_keys(rows, [*keys, *together]) is None
     # The partition number splits even identical rows and is the same when a task is run again.
-    dealt = _salted(rows, hot, keys, "pmod(spark_partition_id(), coalesce(_salts, 1))")
+    dealt_by = f"xxhash64({', '.join(together)})" if stays_together else "spark_partition_id()"
+    dealt = _salted(rows, hot, keys, f"int(pmod({dealt_by}, coalesce(_salts, 1)))")
     copied = _salted(table, hot, keys, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-    if rows_per_key and fits_hash_join(table):
-        copied = copied.hint("shuffle_hash")
-    return dealt.join(copied, [*keys, _SALT], how).drop(_SALT)
+    joined = dealt.join(copied.hint("shuffle_hash") if is_hashed else copied, [*keys, SALT], how)
+    return joined if stays_together else joined.drop(SALT)
 
 
 def lookup_nulls_alike(
@@ -146,4 +151,4 @@ def _hot_keys(counts: DataFrame, limit: int) -> DataFrame | None:
 
 def _salted(frame: DataFrame, hot: DataFrame, keys: list[str], salt: str) -> DataFrame:
     marked = frame.join(F.broadcast(hot), F.struct(*keys) == F.col("_hot_key"), "left")
-    return marked.withColumn(_SALT, F.expr(salt)).drop("_hot_key", "_salts")
+    return marked.withColumn(SALT, F.expr(salt)).drop("_hot_key", "_salts")

@@ -1,6 +1,7 @@
 """Properties of Spark's plans that no result shows, but without which a job would not scale."""
 
 import re
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -15,6 +16,7 @@ from grainhouse.operators.grouping import least_per_key
 from grainhouse.operators.sizing import MAX_GROUP_ROWS, MIN_BROADCAST_BYTES
 from grainhouse.reports.overview import company_month_scorecard, defect_impact_report
 from grainhouse.reports.spend import fiscal_spend_rollup, monthly_stock_spend
+from tests.builders import write_extracts
 from tests.comparing import assert_same_rows
 from tests.plans import executed_plans, plan_of
 
@@ -99,3 +101,24 @@ def test_verdicts_are_counted_before_they_are_repeated_for_each_target(spark, sm
     with executed_plans(spark) as plans:
         detection_evaluation(spark, small_extracts, forest=ForestSettings(trees=4, sample_size=16))
     assert re.search(r"Generate stack.*\n.*HashAggregate\(keys=\[defect_type", "".join(plans))
+
+
+@pytest.mark.parametrize(("copies", "is_shuffled"), [(2, False), (60, True)])
+def test_feature_rows_are_shuffled_only_if_one_row_repeats_too_often(spark, tmp_path, copies, is_shuffled):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1000")
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    session.conf.set(MIN_BROADCAST_BYTES, "-1")
+    session.conf.set(MAX_GROUP_ROWS, "200")
+    moments = [datetime(2024, 6, 3) + timedelta(hours=n) for n in range(40)]
+    rows = [
+        {"item_code": item, "txn_timestamp": moment, "total_amount": amount}
+        for item in ("BOLT", None)
+        for moment in moments
+        for amount in (21.0, 20.0)
+    ]
+    source = write_extracts(tmp_path / "in", inventory_cost_txn=[*rows, *[{"item_code": "NUT"}] * copies])
+    labelled = labelled_transactions(session, source)
+    assert labelled.count() == 81
+    assert ("Exchange hashpartitioning(_hash" in plan_of(labelled)) == is_shuffled
+    assert_same_rows(labelled, labelled_transactions(spark, source))
