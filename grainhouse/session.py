@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -16,7 +18,7 @@ RECOMMENDED_CONF = {
     # No job adds classes to a session, and looking for them slows down every code generation.
     "spark.sql.artifact.isolation.enabled": "false",
     # Rows can then be dealt to a few parts as they come, without being sorted first.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    _OPEN_FILES: "6",
     "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
@@ -43,3 +45,13 @@ def default_conf(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[N
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def write_parts_unsorted(spark: SparkSession) -> None:
+    """Let tasks deal rows to a few parts as they come, unless the session has chosen otherwise.
+
+    By default Spark sorts all rows by their part first. The setting stays: a write of another thread
+    that was planned without the sort would fail if it were taken back in between.
+    """
+    if spark.conf.get(_OPEN_FILES, None) is None:
+        spark.conf.set(_OPEN_FILES, RECOMMENDED_CONF[_OPEN_FILES])

@@ -7,7 +7,7 @@ from contextlib import AbstractContextManager, ExitStack, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from grainhouse.errors import GrainhouseError
-from grainhouse.session import default_conf
+from grainhouse.session import default_conf, write_parts_unsorted
 from grainhouse.sources import files
 
 _PREFIX = "grainhouse"
@@ -64,5 +64,7 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 def _written(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    if partition_by:
+        write_parts_unsorted(frame.sparkSession)
     frame.write.parquet(path, partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from grainhouse.errors import MissingInputError
+from grainhouse.session import write_parts_unsorted
 from grainhouse.sources import files
 from grainhouse.sources.literals import literal_frame
 from grainhouse.sources.scratch import scratch_path
@@ -125,6 +126,7 @@ class TableStore:
         if PART not in frame.columns:
             writer.save(f"{folder}/{PART}={part}", file_format)
             return Snapshot(table, frame.schema, {part: write}, file_format)
+        write_parts_unsorted(frame.sparkSession)
         writer.partitionBy(PART).save(folder, file_format)
         names = files.matching_names(self.spark, f"{folder}/{PART}=*")
         parts = {name.removeprefix(f"{PART}="): write for name in names}

@@ -18,6 +18,28 @@ from tests.builders import NOON, arrow_extract, extract, write_extracts
 from tests.comparing import assert_same_rows, rows_of, values_of
 
 
+@pytest.mark.parametrize("is_scratch", [False, True])
+def test_rows_are_dealt_to_a_few_parts_unsorted_in_a_session_without_tuning(spark, tmp_path, is_scratch):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.maxConcurrentOutputFileWriters")
+    rows = session.range(20, numPartitions=2).selectExpr("id", f"concat('p', id % 5) AS {PART}")
+    written = materialise(rows, PART) if is_scratch else TableStore(session, str(tmp_path)).replace("t/dealt", rows)
+    assert values_of(written, "id") == list(range(20))
+
+    table = f"dealt_{int(is_scratch)}"
+    layout = f"USING parquet PARTITIONED BY ({PART}) LOCATION '{tmp_path}/planned'"
+    session.sql(f"CREATE TABLE {table} (id bigint, {PART} string) {layout}")
+    plan = session.sql(f"EXPLAIN INSERT INTO {table} SELECT id, string(id % 5) FROM range(20)").first()[0]
+    assert "WriteFiles" in plan and "Sort [" not in plan
+
+
+def test_a_session_keeps_its_own_limit_on_open_files(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxConcurrentOutputFileWriters", "0")
+    materialise(session.range(4).selectExpr("id", "id % 2 AS half"), "half")
+    assert session.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_a_failed_write_leaves_the_earlier_table_readable(spark, store):
     store.replace("t/numbers", spark.range(3))
     with pytest.raises(SparkRuntimeException):
