@@ -36,10 +36,10 @@ def forest_cross_validation(
     store = TableStore(spark, output_dir)
     fold_no = F.expr(f"coalesce(pmod(unix_date(date(txn_timestamp)), {folds}), 0)")
     rows = materialise(labelled_transactions(spark, source).withColumn("fold_no", fold_no), "fold_no")
+    models = IsolationForest.fit_without_each_fold(rows, FEATURES, forest, ROW_KEY, "fold_no", folds)
 
     def score(fold: int) -> Snapshot:
-        model = IsolationForest.fit(rows.where(f"fold_no <> {fold}"), FEATURES, forest, unique_by=ROW_KEY)
-        scored = with_score(rows.where(f"fold_no = {fold}"), model)
+        scored = with_score(rows.where(f"fold_no = {fold}"), models[fold])
         columns = ["fold_no", *ROW_KEY, "defect_type", "anomaly_score"]
         return store.draft(HELD_OUT_SCORES, scored.select(columns), f"fold-{fold}")
 

@@ -12,9 +12,11 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grainhouse.concurrency import map_concurrently
 from grainhouse.functions import surrogate_key
 from grainhouse.operators import trees
 from grainhouse.operators.sizing import spread
+from grainhouse.sources.scratch import materialise
 
 # The tree code travels with the tasks, so executors need NumPy but not this package.
 cloudpickle.register_pickle_by_value(trees)
@@ -74,15 +76,52 @@ class IsolationForest:
         row_count = rows.count()
         if row_count == 0:
             return None
-        groves = math.ceil(settings.trees / _TREES_PER_GROVE)
+        return cls._grown_on(_distinct_points(rows, features, unique_by, settings.seed), row_count, features, settings)
+
+    @classmethod
+    def fit_without_each_fold(
+        cls,
+        rows: DataFrame,
+        features: Sequence[str],
+        settings: ForestSettings,
+        unique_by: Sequence[str],
+        fold: str,
+        folds: int,
+    ) -> "list[IsolationForest | None]":
+        """For each fold, the forest that :meth:`fit` gives on all other folds, from one sampling pass for all.
+
+        Args:
+            unique_by: Columns that no two rows share.
+            fold: The column that numbers the ``folds`` from 0.
+        """
+        if not unique_by:
+            raise ValueError("Folds can share a sample only if some columns tell all rows apart")
+        sizes = dict(rows.groupBy(fold).count().collect())
+        others = [sum(sizes.values()) - sizes.get(number, 0) for number in range(folds)]
+        shares = [_pool_share(count, settings) if count else 0.0 for count in others]
+        points = _distinct_points(rows, features, unique_by, settings.seed, fold)
+        if _is_sparse(max(shares), settings):
+            points = materialise(_in_any_pool(points, max(shares), settings))
+
+        def fit_without(number: int) -> "IsolationForest | None":
+            training = points.where(f"{fold} <> {number}")
+            return cls._grown_on(training, others[number], features, settings) if others[number] else None
+
+        return map_concurrently(rows.sparkSession, fit_without, range(folds))
+
+    @classmethod
+    def _grown_on(
+        cls, points: DataFrame, row_count: int, features: Sequence[str], settings: ForestSettings
+    ) -> "IsolationForest":
+        """The forest of ``row_count`` rows. Of their points, those that fall in no pool may be missing."""
         grow = _grove_grower(features, settings, min(settings.sample_size, row_count))
         grown = (
-            _grove_pools(_distinct_points(rows, features, unique_by, settings.seed), row_count, groves, settings)
-            .repartitionById(groves, "grove")
+            _grove_pools(points, _pool_share(row_count, settings), settings)
+            .repartitionById(_grove_count(settings), "grove")
             .groupBy("grove")
             .applyInArrow(grow, _TREE_SCHEMA)
         )
-        return cls(rows.sparkSession, features, grown.toArrow())
+        return cls(points.sparkSession, features, grown.toArrow())
 
     @classmethod
     def from_frame(cls, saved: DataFrame) -> "IsolationForest | None":
@@ -122,26 +161,50 @@ class IsolationForest:
         return self.spark.sparkContext.broadcast(cloudpickle.dumps(trees.Scorer(forest, len(self.features))))
 
 
-def _distinct_points(rows: DataFrame, features: Sequence[str], unique_by: Sequence[str], seed: int) -> DataFrame:
+def _distinct_points(
+    rows: DataFrame, features: Sequence[str], unique_by: Sequence[str], seed: int, *carried: str
+) -> DataFrame:
     """Feature vectors with a hash to be sampled by. Rows that would share it are counted as ``copies``."""
     distinct = rows.withColumn("count", F.lit(1)) if unique_by else rows.groupBy(*features).count()
     return distinct.select(
         *[F.expr(f"double({name}) AS {name}") for name in features],
         surrogate_key(f"{seed}L", *(unique_by or features)).alias("identity"),
         F.expr("count AS copies"),
+        *carried,
     )
 
 
-def _grove_pools(points: DataFrame, row_count: int, groves: int, settings: ForestSettings) -> DataFrame:
-    """For each grove, a uniform sample of all rows that is as large as its trees' samples together.
+def _grove_count(settings: ForestSettings) -> int:
+    return math.ceil(settings.trees / _TREES_PER_GROVE)
+
+
+def _pool_share(row_count: int, settings: ForestSettings) -> float:
+    """The share of all rows that is as large as the samples of a grove's trees together."""
+    return min(1.0, max(_TREES_PER_GROVE * settings.sample_size, _MIN_POOL_ROWS) / row_count)
+
+
+def _is_sparse(share: float, settings: ForestSettings) -> bool:
+    """Whether all pools together hold fewer rows than there are."""
+    return 0 < share * _grove_count(settings) < 1
+
+
+def _pooled_copies(share: float, grove: str | int) -> str:
+    """SQL for a pool's share of a point's copies, rounded up or down at random. It never falls as either rises."""
+    return f"floor(copies * {share!r}D + shiftrightunsigned(xxhash64(identity, {grove}), 11) / {2**53}D)"
+
+
+def _in_any_pool(points: DataFrame, share: float, settings: ForestSettings) -> DataFrame:
+    """The points that some grove's pool takes."""
+    taken = " OR ".join(f"{_pooled_copies(share, grove)} > 0" for grove in range(_grove_count(settings)))
+    # A plain filter would be moved below ``identity``, and work that hash out again for each grove.
+    return points.withColumn("_once", F.expr(f"explode(if({taken}, array(0), NULL))")).drop("_once")
+
 
-    A pool takes its share of a point's copies, rounded up or down at random.
-    """
-    share = min(1.0, max(_TREES_PER_GROVE * settings.sample_size, _MIN_POOL_ROWS) / row_count)
-    uniform = f"shiftrightunsigned(xxhash64(identity, grove), 11) / {2**53}D"
+def _grove_pools(points: DataFrame, share: float, settings: ForestSettings) -> DataFrame:
+    """For each grove, a uniform sample of all rows."""
     return (
-        points.withColumn("grove", F.expr(f"explode(sequence(0, {groves - 1}))"))
-        .withColumn("copies", F.expr(f"floor(copies * {share!r}D + {uniform})"))
+        points.withColumn("grove", F.expr(f"explode(sequence(0, {_grove_count(settings) - 1}))"))
+        .withColumn("copies", F.expr(_pooled_copies(share, "grove")))
         .where("copies > 0")
     )
 

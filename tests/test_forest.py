@@ -5,6 +5,7 @@ from grainhouse.operators import trees
 from grainhouse.operators.forest import ForestSettings, IsolationForest
 from grainhouse.sources.literals import literal_frame
 from tests.comparing import rows_of, values_of
+from tests.plans import executed_plans
 
 SMALL = ForestSettings(trees=40, sample_size=64)
 FEATURES = ["x", "y"]
@@ -117,3 +118,13 @@ def test_a_model_too_large_to_broadcast_is_refused():
 def test_intervals_are_found_for_values_on_between_and_beyond_the_edges():
     edges, values = np.array([-np.inf, 1, 2, 2.5, 7, np.inf]), np.array([-3, 1, 1.5, 3, 7, 9])
     assert list(trees._edges_below(edges, values)) == [1, 1, 2, 4, 4, 5]
+
+
+def test_folds_share_one_sampling_pass_and_get_the_forests_of_separate_fits(spark):
+    rows = spark.range(20_000).selectExpr("id", "sin(id) AS x", "cos(3 * id) AS y", "int(id % 7 % 3) AS fold")
+    with executed_plans(spark) as plans:
+        models = IsolationForest.fit_without_each_fold(rows, FEATURES, SMALL, ["id"], "fold", 3)
+    assert sum("SIN(" in plan for plan in plans) == 1
+    for fold, model in enumerate(models):
+        alone = IsolationForest.fit(rows.where(f"fold <> {fold}"), FEATURES, SMALL, unique_by=["id"])
+        assert rows_of(model.to_frame()) == rows_of(alone.to_frame())
