@@ -7,15 +7,18 @@ from grainhouse.functions import month_start, trimmed
 from grainhouse.incremental.merge import merge_by_month
 from grainhouse.models import facts, staging
 from grainhouse.models.warehouse import Source, Warehouse
+from grainhouse.operators.joins import lookup
 from grainhouse.sources.literals import literal_frame
 from grainhouse.sources.schemas import INVENTORY, INVENTORY_CODES, SCHEMAS
-from grainhouse.sources.store import TableStore
-from grainhouse.streaming.feeds import Arrivals, apply_changes, keep_totals, read_feed, run_stream
+from grainhouse.sources.scratch import materialised
+from grainhouse.sources.store import PART, TableStore
+from grainhouse.streaming.feeds import Arrivals, keep_totals, read_feed, run_stream
 
 FACT = "streams/inventory_fact"
 BATCH_LOG = "streams/inventory_fact_batches"
 MONTHLY_SPEND = "streams/monthly_stock_spend"
 DUPLICATES = "streams/inventory_duplicates"
+SEEN_ROWS = "streams/inventory_rows_seen"
 
 
 def no_extract_rows(spark: SparkSession) -> DataFrame:
@@ -78,17 +81,46 @@ def stream_duplicate_watch(
 ) -> DataFrame:
     """Report inventory rows that a source sends again, however much later. The fact keeps them all.
 
-    The state counts every distinct row ever seen, on disk and spread over the cluster. Only the sets
-    of copies that a batch has changed are merged into the report.
+    Each batch is kept as a part of ``streams/inventory_rows_seen``, with a hash of each row. Only the
+    hashes of the batch's months are shuffled. The rows whose hash repeats are then compared value
+    by value, and the sets of copies among them are merged into the report.
     """
     warehouse, store = Warehouse.open(spark, source), TableStore(spark, output_dir)
-    rows = (
-        read_feed(warehouse, store, INVENTORY, arrivals)
-        .withColumnRenamed("company_code", "company_key")
-        .withColumns({code: trimmed(code) for code in INVENTORY_CODES})
-    )
-    content = [name for name in rows.columns if name != "extract_date"]
-    repeated = (
+    no_rows = _comparable(no_extract_rows(spark))
+    content = [name for name in no_rows.columns if name != "extract_date"]
+    marks = {
+        "_hash": F.xxhash64(*content),
+        "_month": F.expr("coalesce(year(txn_timestamp) * 100 + month(txn_timestamp), 0)"),
+    }
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        part = f"batch-{batch_id}"
+        arrived = store.read(store.put_part(SEEN_ROWS, part, _comparable(batch).withColumns(marks)))
+        months = [month for (month,) in arrived.select("_month").distinct().collect()]
+        seen = store.read(SEEN_ROWS, with_part=True).where(F.col("_month").isin(months))
+        with (
+            materialised(_repeated_hashes(seen, part)) as hashes,
+            materialised(_sets_of_copies(lookup(seen, hashes, ["_hash"], "left_semi"), content)) as changed,
+        ):
+            merge_by_month(store, DUPLICATES, changed, content, ["copies"], "txn_timestamp")
+
+    store.create_if_missing(DUPLICATES, _sets_of_copies(no_rows, content).schema)
+    return run_stream(read_feed(warehouse, store, INVENTORY, arrivals), store, DUPLICATES, update, arrivals)
+
+
+def _comparable(raw: DataFrame) -> DataFrame:
+    renamed = raw.withColumnRenamed("company_code", "company_key")
+    return renamed.withColumns({code: trimmed(code) for code in INVENTORY_CODES})
+
+
+def _repeated_hashes(seen: DataFrame, part: str) -> DataFrame:
+    """The hashes of one part that occur more than once, there or anywhere else."""
+    counts = seen.groupBy("_hash").agg(F.expr("count(*) AS copies"), F.expr(f"bool_or({PART} = '{part}') AS in_part"))
+    return counts.where("copies > 1 AND in_part").select("_hash").hint("rebalance")
+
+
+def _sets_of_copies(rows: DataFrame, content: list[str]) -> DataFrame:
+    return (
         rows.groupBy(*content)
         .agg(
             F.expr("count(*) AS copies"),
@@ -97,9 +129,3 @@ def stream_duplicate_watch(
         )
         .where("copies > 1")
     )
-
-    def update(changed: DataFrame) -> None:
-        merge_by_month(store, DUPLICATES, changed, content, ["copies"], "txn_timestamp")
-
-    store.create_if_missing(DUPLICATES, repeated.schema)
-    return apply_changes(repeated, store, DUPLICATES, update, arrivals)

@@ -151,6 +151,24 @@ def test_an_appending_stream_goes_on_after_its_batches_were_merged(spark, store,
     assert lines_after(2) == [(1,), (2,)]
 
 
+@pytest.mark.parametrize("session", ["spark", "cramped_spark"])
+def test_late_copies_are_found_by_value_without_a_state_entry_for_each_row(request, store, tmp_path, session):
+    def report_after(day: date, *rows: dict) -> list[tuple]:
+        deliver(tmp_path, INVENTORY, arrow_extract(INVENTORY, [row | {"extract_date": day} for row in rows]))
+        arrivals = Arrivals(str(tmp_path))
+        report = inventory.stream_duplicate_watch(spark, warehouse_of(spark), store.root, arrivals=arrivals)
+        return rows_of(report, "line_seq", "copies", "first_extract_date", "last_extract_date")
+
+    spark, june, july = request.getfixturevalue(session), date(2024, 6, 4), date(2025, 7, 4)
+    zero, undated = {"line_seq": 1, "quantity": 0.0}, {"line_seq": 2, "txn_timestamp": None}
+    # Spark's hash skips nulls, so these two different rows share one.
+    alike_in_hash = [{"item_code": "A", "warehouse_code": None}, {"item_code": None, "warehouse_code": "A"}]
+    assert report_after(june, zero, undated, undated, *alike_in_hash) == [(2, 2, june, june)] == report_after(june)
+    padded = zero | {"quantity": -0.0, "item_code": " BOLT "}
+    assert report_after(july, padded, undated) == [(1, 2, june, july), (2, 3, june, july)]
+    assert not list(Path(store.root, inventory.DUPLICATES, "checkpoint").glob("state/*"))
+
+
 def test_a_stream_says_which_folder_its_inbox_lacks(spark, tmp_path):
     with pytest.raises(MissingInputError, match=f"no folder .*{INVENTORY}"):
         inventory.stream_inventory_fact(spark, warehouse_of(spark), arrivals=Arrivals(str(tmp_path)))
