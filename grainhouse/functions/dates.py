@@ -63,18 +63,28 @@ def reporting_time(timestamp: str, stores_utc: str, settings: Settings) -> Colum
     Only sources that store UTC are converted. The others, and those of unknown kind, already hold
     local time, and converting them would shift their rows across midnight and month end.
     """
+    return F.expr(reporting_time_sql(timestamp, stores_utc, settings))
+
+
+def reporting_time_sql(timestamp: str, stores_utc: str, settings: Settings) -> str:
+    """:func:`reporting_time` as SQL."""
     first = _first_real_moment(settings)
-    return F.expr(f"""
+    return f"""
         CASE WHEN {stores_utc} = 1 THEN
                  CASE WHEN {timestamp} >= convert_timezone('{settings.reporting_zone}', 'UTC', {first})
                       THEN {_utc_to_wall_time(timestamp, settings)} END
              WHEN {timestamp} >= {first} THEN {timestamp}
-        END""")
+        END"""
 
 
 def null_if_epoch(timestamp: str, settings: Settings) -> Column:
     """The timestamp as it is, or null if it is a "no date" placeholder."""
-    return F.expr(f"CASE WHEN {timestamp} >= {_first_real_moment(settings)} THEN {timestamp} END")
+    return F.expr(null_if_epoch_sql(timestamp, settings))
+
+
+def null_if_epoch_sql(timestamp: str, settings: Settings) -> str:
+    """:func:`null_if_epoch` as SQL."""
+    return f"CASE WHEN {timestamp} >= {_first_real_moment(settings)} THEN {timestamp} END"
 
 
 def date_key(moment: str, settings: Settings) -> Column:

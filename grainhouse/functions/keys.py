@@ -10,7 +10,12 @@ _ALL_BUT_SIGN_BIT = 2**63 - 1
 
 def trimmed(text: str) -> Column:
     """Text without its fixed-width padding, or null if nothing is left. Only spaces are padding."""
-    return F.expr(f"CASE WHEN trim({text}) <> '' THEN trim({text}) END")
+    return F.expr(trimmed_sql(text))
+
+
+def trimmed_sql(text: str) -> str:
+    """:func:`trimmed` as SQL."""
+    return f"CASE WHEN trim({text}) <> '' THEN trim({text}) END"
 
 
 def surrogate_key(*parts: str) -> Column:

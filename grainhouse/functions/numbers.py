@@ -15,16 +15,21 @@ def rounded(value: str, decimals: int) -> Column:
     1.00499999999999989 and must still become 1.01. Everyday magnitudes are rounded in plain
     arithmetic, ten times faster than the decimal type that large ones need.
     """
+    return F.expr(rounded_sql(value, decimals))
+
+
+def rounded_sql(value: str, decimals: int) -> str:
+    """:func:`rounded` as SQL."""
     if not 0 <= decimals < _NOISE_DECIMALS:
         raise ValueError(f"decimals must lie between 0 and {_NOISE_DECIMALS - 1}")
     step = 10 ** (_NOISE_DECIMALS - decimals)
     steps = f"((floor(abs({value}) * 1e{_NOISE_DECIMALS} + 0.5D) + {step // 2}) DIV {step})"
     as_decimal = f"try_cast({value} AS DECIMAL(38, {_NOISE_DECIMALS}))"
-    return F.expr(f"""
+    return f"""
         CASE WHEN abs({value}) < {_EXACT_IN_DOUBLES}
              THEN if(({value}) < 0, -1, 1) * {steps} / 1e{decimals}
              ELSE coalesce(double(round({as_decimal}, {decimals})), {value})
-        END""")
+        END"""
 
 
 def safe_divide(numerator: str, denominator: str) -> Column:
@@ -39,4 +44,9 @@ def ratio_or_zero(numerator: str, denominator: str) -> Column:
 
 def flag(condition: str) -> Column:
     """1 if the condition holds, else 0, also when it is null. Unlike a boolean it can be summed."""
-    return F.expr(f"if({condition}, 1, 0)")
+    return F.expr(flag_sql(condition))
+
+
+def flag_sql(condition: str) -> str:
+    """:func:`flag` as SQL."""
+    return f"if({condition}, 1, 0)"

@@ -2,12 +2,18 @@
 
 Padding, time zones, units and "no date" placeholders end here. Doubtful rows are flagged, not
 dropped; the few that staging does drop are defined by the ``KEPT_ROWS`` conditions.
+
+Each model's columns are stated once, as SQL, for the frames here and for the catalog's views.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grainhouse.functions import flag, null_if_epoch, reporting_time, rounded, trimmed
+from grainhouse.functions.dates import null_if_epoch_sql, reporting_time_sql
+from grainhouse.functions.keys import trimmed_sql
+from grainhouse.functions.numbers import flag_sql, rounded_sql
 from grainhouse.models import codes
 from grainhouse.operators.grouping import least_per_key
 from grainhouse.operators.joins import lookup, union_all
@@ -23,10 +29,42 @@ KEPT_ROWS = {
 }
 
 
-def _text(*same_name: str, **renamed: str) -> list:
+def _text(*same_name: str, **renamed: str) -> list[str]:
     """Trimmed text columns, under their own name or as ``new_name="source_name"``."""
     sources = {**{name: name for name in same_name}, **renamed}
-    return [trimmed(source).alias(name) for name, source in sources.items()]
+    return [f"{trimmed_sql(source)} AS {name}" for name, source in sources.items()]
+
+
+_COMPANY_COLUMNS = (
+    "company_code AS company_key",
+    *_text("company_name", company_short_code="short_code", source_system="source_system"),
+    "stores_utc",
+    *_text("local_timezone"),
+    "is_manufacturing",
+)
+_ITEM_COLUMNS = (
+    *_text("item_code", item_description="description"),
+    *_text("item_family", "unit_of_measure"),
+    "standard_cost",
+)
+_WAREHOUSE_COLUMNS = (
+    "company_code AS company_key",
+    *_text("warehouse_code", warehouse_description="description"),
+    "is_wip",
+)
+_COST_COMPONENT_COLUMNS = _text("cost_component_code", cost_component_name="description")
+_WORK_CENTRE_COLUMNS = (
+    "company_code AS company_key",
+    *_text("work_centre_code", work_centre_description="description"),
+    "capacity_hours_per_week",
+    "labour_rate",
+)
+_LEAD_TIME = "datediff(date(completed_at), date(ordered_at))"
+_LEAD_TIME_COLUMNS = (
+    f"{flag_sql('ordered_at IS NOT NULL AND completed_at IS NOT NULL')} AS is_closed",
+    f"bigint({_LEAD_TIME}) AS lead_time_days",
+    f"{flag_sql(f'{_LEAD_TIME} >= 0')} AS is_lead_time_plausible",
+)
 
 
 def with_company_clock(raw: DataFrame, staged_companies: DataFrame) -> DataFrame:
@@ -37,23 +75,12 @@ def with_company_clock(raw: DataFrame, staged_companies: DataFrame) -> DataFrame
 
 def companies(raw: DataFrame) -> DataFrame:
     """The sister companies and the kind of system each one runs."""
-    return raw.select(
-        F.expr("company_code AS company_key"),
-        *_text("company_name", company_short_code="short_code", source_system="source_system"),
-        "stores_utc",
-        *_text("local_timezone"),
-        "is_manufacturing",
-    )
+    return raw.selectExpr(*_COMPANY_COLUMNS)
 
 
 def items(raw: DataFrame, *carried: str) -> DataFrame:
     """Catalogue items, or saved versions of them, with any ``carried`` columns as they are."""
-    return raw.select(
-        *_text("item_code", item_description="description"),
-        *_text("item_family", "unit_of_measure"),
-        "standard_cost",
-        *carried,
-    )
+    return raw.selectExpr(*_ITEM_COLUMNS, *carried)
 
 
 def distinct_items(raw: DataFrame, *attributes: str) -> DataFrame:
@@ -65,65 +92,63 @@ def distinct_items(raw: DataFrame, *attributes: str) -> DataFrame:
 
 def warehouses(raw: DataFrame) -> DataFrame:
     """Warehouses, whose codes have meaning only within a company."""
-    return raw.select(
-        F.expr("company_code AS company_key"),
-        *_text("warehouse_code", warehouse_description="description"),
-        "is_wip",
-    )
+    return raw.selectExpr(*_WAREHOUSE_COLUMNS)
 
 
 def cost_components(raw: DataFrame) -> DataFrame:
     """The kinds of cost that make up a stock movement."""
-    return raw.select(*_text("cost_component_code", cost_component_name="description"))
+    return raw.selectExpr(*_COST_COMPONENT_COLUMNS)
 
 
 def work_centres(raw: DataFrame) -> DataFrame:
     """The work centres of the manufacturing companies."""
-    return raw.select(
-        F.expr("company_code AS company_key"),
-        *_text("work_centre_code", work_centre_description="description"),
-        "capacity_hours_per_week",
-        "labour_rate",
-    )
+    return raw.selectExpr(*_WORK_CENTRE_COLUMNS)
 
 
 def inventory_transactions(raw: DataFrame, staged_companies: DataFrame, settings: Settings, *carried: str) -> DataFrame:
     """Every inventory cost row in reporting time, with absurd quantities flagged and any ``carried`` columns."""
-    return with_company_clock(raw, staged_companies).select(
+    return with_company_clock(raw, staged_companies).selectExpr(*_inventory_columns(settings), *carried)
+
+
+def _inventory_columns(settings: Settings) -> list[str]:
+    return [
         "company_key",
         *_text("item_code", "warehouse_code", "cost_component_code"),
-        reporting_time("txn_timestamp", "stores_utc", settings).alias("txn_timestamp"),
+        f"{reporting_time_sql('txn_timestamp', 'stores_utc', settings)} AS txn_timestamp",
         "line_seq",
         "quantity",
         "unit_cost",
         "total_amount",
         "is_wip",
         "is_deleted",
-        F.expr(f"if(quantity > {settings.max_quantity}, 0, 1) AS is_quantity_reliable"),
+        f"if(quantity > {settings.max_quantity}, 0, 1) AS is_quantity_reliable",
         "extract_date",
-        *carried,
-    )
+    ]
 
 
 def modern_time_entries(raw: DataFrame, staged_companies: DataFrame, settings: Settings) -> DataFrame:
     """Bookings of the newer system, with seconds turned into hours and the original kept."""
-    unit = F.upper(trimmed("hours_unit"))
-    hours = F.col("work_hours")
-    return with_company_clock(raw.where(KEPT_ROWS["time_entries_modern"]), staged_companies).select(
+    kept = raw.where(KEPT_ROWS["time_entries_modern"])
+    return with_company_clock(kept, staged_companies).selectExpr(*_modern_entry_columns(settings))
+
+
+def _modern_entry_columns(settings: Settings) -> list[str]:
+    unit = f"upper({trimmed_sql('hours_unit')})"
+    return [
         "company_key",
         *_text("employee_code"),
-        reporting_time("booking_timestamp", "stores_utc", settings).alias("booked_at"),
+        f"{reporting_time_sql('booking_timestamp', 'stores_utc', settings)} AS booked_at",
         "service_module_key",
         *_text("order_no"),
         "operation_seq",
         *_text("work_centre_code"),
-        F.when(unit == "SEC", hours / SECONDS_PER_HOUR).otherwise(hours).alias("work_hours"),
-        unit.alias("source_hours_unit"),
-        hours.alias("work_hours_as_sourced"),
+        f"CASE WHEN {unit} = 'SEC' THEN work_hours / {SECONDS_PER_HOUR} ELSE work_hours END AS work_hours",
+        f"{unit} AS source_hours_unit",
+        "work_hours AS work_hours_as_sourced",
         "hourly_rate",
         "is_deleted",
-        F.lit(codes.MODERN_SYSTEM).alias("source_system"),
-    )
+        f"'{codes.MODERN_SYSTEM}' AS source_system",
+    ]
 
 
 def legacy_time_entries(raw: DataFrame, settings: Settings) -> DataFrame:
@@ -131,23 +156,27 @@ def legacy_time_entries(raw: DataFrame, settings: Settings) -> DataFrame:
 
     What they don't record stays null. They keep local dates, book in hours and send only live rows.
     """
+    return raw.where(KEPT_ROWS["time_entries_legacy"]).selectExpr(*_legacy_entry_columns(settings))
+
+
+def _legacy_entry_columns(settings: Settings) -> list[str]:
     modules = " ".join(f"WHEN '{name}' THEN {key}" for name, key in codes.LEGACY_JOB_TYPES.items())
     module = f"CASE upper(trim(job_type)) {modules} ELSE {settings.unknown_key} END"
-    return raw.where(KEPT_ROWS["time_entries_legacy"]).select(
-        F.expr("co AS company_key"),
+    return [
+        "co AS company_key",
         *_text(employee_code="emp_id"),
-        F.expr("CAST(work_date AS TIMESTAMP_NTZ) AS booked_at"),
-        F.expr(f"{module} AS service_module_key"),
+        "CAST(work_date AS TIMESTAMP_NTZ) AS booked_at",
+        f"{module} AS service_module_key",
         *_text(order_no="job_ref"),
-        F.expr("CAST(NULL AS INT) AS operation_seq"),
-        F.expr("CAST(NULL AS STRING) AS work_centre_code"),
-        F.expr("hours_worked AS work_hours"),
-        F.lit(codes.ASSUMED_HOURS_UNIT).alias("source_hours_unit"),
-        F.expr("hours_worked AS work_hours_as_sourced"),
-        F.expr("rate AS hourly_rate"),
-        F.expr("0 AS is_deleted"),
-        F.lit(codes.LEGACY_SYSTEM).alias("source_system"),
-    )
+        "CAST(NULL AS INT) AS operation_seq",
+        "CAST(NULL AS STRING) AS work_centre_code",
+        "hours_worked AS work_hours",
+        f"'{codes.ASSUMED_HOURS_UNIT}' AS source_hours_unit",
+        "hours_worked AS work_hours_as_sourced",
+        "rate AS hourly_rate",
+        "0 AS is_deleted",
+        f"'{codes.LEGACY_SYSTEM}' AS source_system",
+    ]
 
 
 def unified_time_entries(modern: DataFrame, legacy: DataFrame) -> DataFrame:
@@ -163,41 +192,42 @@ def unified_time_entries(modern: DataFrame, legacy: DataFrame) -> DataFrame:
 
 def costed_entries(staged: DataFrame, *, has_time_of_day: bool) -> DataFrame:
     """One time system's share of :func:`unified_time_entries`."""
-    return staged.withColumns(
-        {
-            "has_time_of_day": F.lit(int(has_time_of_day)),
-            "labour_cost": rounded("work_hours * hourly_rate", 2),
-        }
-    )
+    return staged.selectExpr("*", *_cost_columns(has_time_of_day))
+
+
+def _cost_columns(has_time_of_day: bool) -> list[str]:
+    cost = rounded_sql("work_hours * hourly_rate", 2)
+    return [f"{int(has_time_of_day)} AS has_time_of_day", f"{cost} AS labour_cost"]
 
 
 def work_orders(raw: DataFrame, staged_companies: DataFrame, settings: Settings) -> DataFrame:
     """Customer orders with their lead time in calendar days, flagged if it is impossible."""
-    orders = with_company_clock(raw, staged_companies).select(
+    orders = with_company_clock(raw, staged_companies).selectExpr(*_order_columns(settings))
+    return orders.selectExpr("*", *_LEAD_TIME_COLUMNS)
+
+
+def _order_columns(settings: Settings) -> list[str]:
+    return [
         "company_key",
         *_text("order_no"),
-        reporting_time("order_timestamp", "stores_utc", settings).alias("ordered_at"),
-        reporting_time("completion_timestamp", "stores_utc", settings).alias("completed_at"),
+        f"{reporting_time_sql('order_timestamp', 'stores_utc', settings)} AS ordered_at",
+        f"{reporting_time_sql('completion_timestamp', 'stores_utc', settings)} AS completed_at",
         "order_status",
         "service_module_key",
         *_text("customer_code"),
         "estimated_value",
         "is_deleted",
-    )
-    lead_time = "datediff(date(completed_at), date(ordered_at))"
-    return orders.withColumns(
-        {
-            "is_closed": flag("ordered_at IS NOT NULL AND completed_at IS NOT NULL"),
-            "lead_time_days": F.expr(f"bigint({lead_time})"),
-            "is_lead_time_plausible": flag(f"{lead_time} >= 0"),
-        }
-    )
+    ]
 
 
 def production_operations(raw: DataFrame, settings: Settings) -> DataFrame:
     """Released and complete operations that have planned hours. Their time stays as stored."""
-    return raw.where(KEPT_ROWS["production_operations"]).select(
-        F.expr("company_code AS company_key"),
+    return raw.where(KEPT_ROWS["production_operations"]).selectExpr(*_operation_columns(settings))
+
+
+def _operation_columns(settings: Settings) -> list[str]:
+    return [
+        "company_code AS company_key",
         *_text("production_order"),
         "operation_seq",
         *_text("work_centre_code"),
@@ -205,5 +235,44 @@ def production_operations(raw: DataFrame, settings: Settings) -> DataFrame:
         "planned_hours",
         "planned_rate",
         "planned_amount",
-        null_if_epoch("order_timestamp", settings).alias("ordered_at"),
-    )
+        f"{null_if_epoch_sql('order_timestamp', settings)} AS ordered_at",
+    ]
+
+
+def view_queries(raw: Mapping[str, str], settings: Settings, *, few_companies: bool) -> dict[str, str]:
+    """Each staging and intermediate model as a Spark SQL query, which runs without this package.
+
+    Args:
+        raw: For each raw table, a query that gives its declared columns.
+        few_companies: Whether the company master is small enough to broadcast.
+    """
+
+    def select(columns: Sequence[str], rows: str) -> str:
+        return f"SELECT {', '.join(columns)} FROM ({rows})"
+
+    def clocked(rows: str) -> str:
+        return f"""
+            SELECT {"/*+ BROADCAST(clocks) */" if few_companies else ""}
+                   landed.*, landed.company_code AS company_key, clocks.stores_utc
+            FROM ({rows}) AS landed
+            LEFT JOIN ({staged_companies}) AS clocks ON landed.company_code = clocks.company_key"""
+
+    kept = {name: f"SELECT * FROM ({raw[name]}) WHERE {condition}" for name, condition in KEPT_ROWS.items()}
+    staged_companies = select(_COMPANY_COLUMNS, raw["company_master"])
+    modern = select(_modern_entry_columns(settings), clocked(kept["time_entries_modern"]))
+    legacy = select(_legacy_entry_columns(settings), kept["time_entries_legacy"])
+    orders = select(_order_columns(settings), clocked(raw["work_orders"]))
+    costed = [select(["*", *_cost_columns(True)], modern), select(["*", *_cost_columns(False)], legacy)]
+    return {
+        "stg_companies": staged_companies,
+        "stg_items": select(_ITEM_COLUMNS, raw["item_master"]),
+        "stg_warehouses": select(_WAREHOUSE_COLUMNS, raw["warehouse_master"]),
+        "stg_cost_components": select(_COST_COMPONENT_COLUMNS, raw["cost_component_master"]),
+        "stg_work_centres": select(_WORK_CENTRE_COLUMNS, raw["work_centre_master"]),
+        "stg_inventory_cost_txn": select(_inventory_columns(settings), clocked(raw["inventory_cost_txn"])),
+        "stg_time_entries_modern": modern,
+        "stg_time_entries_legacy": legacy,
+        "stg_work_orders": select(["*", *_LEAD_TIME_COLUMNS], orders),
+        "stg_production_operations": select(_operation_columns(settings), kept["production_operations"]),
+        "int_time_entries_unioned": " UNION ALL ".join(costed),
+    }

@@ -5,19 +5,23 @@ single catalog operation, and the folders of earlier versions stay, so readers n
 table or a row twice.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from grainhouse.concurrency import map_concurrently
 from grainhouse.models.lineage import MARTS, MODELS
+from grainhouse.models.staging import view_queries
 from grainhouse.models.warehouse import Warehouse
 from grainhouse.operators.grouping import row_counts
+from grainhouse.operators.sizing import fits_broadcast
 from grainhouse.plans.build import warehouse_build
 from grainhouse.sources import files
 from grainhouse.sources.landing import land_extracts
 from grainhouse.sources.literals import literal_frame
-from grainhouse.sources.schemas import LABELS, SOURCE_TABLES
+from grainhouse.sources.schemas import LABELS, SCHEMAS, SOURCE_TABLES
 from grainhouse.sources.store import TableStore
 
 SCHEMA_OF_LAYER = {
@@ -58,31 +62,43 @@ def publish_names(store: TableStore, with_staging: bool = True) -> list[str]:
 
     Args:
         with_staging: Whether staging and intermediate models get names too, if the raw tables are
-            there. SQL can't call their code, so their rows are written down for that.
+            there. They are views over the current version of those, so no row is written again.
     """
-    warehouse, raw_tables = Warehouse(store.spark, store.root), [f"raw/{name}" for name in SOURCE_TABLES]
-    views = {f"{model.layer}/{name}": name for name, model in MODELS.items() if name not in MARTS}
-    written = list(views) if with_staging and all(map(store.exists, raw_tables)) else []
-    map_concurrently(store.spark, lambda table: store.replace(table, warehouse[views[table]]), written)
-
-    stored = filter(store.exists, [*raw_tables, f"ml/{LABELS}", *written, *[f"marts/{mart}" for mart in MARTS]])
+    spark, raw_tables = store.spark, [f"raw/{name}" for name in SOURCE_TABLES]
+    views = _staging_views(store) if with_staging and all(map(store.exists, raw_tables)) else {}
+    tables = [*raw_tables, f"ml/{LABELS}", *views, *[f"marts/{mart}" for mart in MARTS]]
     for schema in SCHEMA_OF_LAYER.values():
         location = f"{store.root}/catalog/{schema}".replace("'", "\\'")
-        store.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{location}'")
-    return map_concurrently(store.spark, lambda table: _point_name_at(store, table), stored)
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{location}'")
 
+    def publish(table: str) -> str:
+        return _point_name_at(spark, table, views.get(table) or _current_rows(store, table))
 
-def _point_name_at(store: TableStore, table: str) -> str:
-    layer, name = table.split("/")
-    qualified, rows = f"{SCHEMA_OF_LAYER[layer]}.{name}", store.read(table)
+    return map_concurrently(spark, publish, [table for table in tables if table in views or store.exists(table)])
+
+
+def _staging_views(store: TableStore) -> dict[str, str]:
+    warehouse = Warehouse(store.spark, store.root)
+    raw = {name: _current_rows(store, f"raw/{name}", StructType.fromDDL(SCHEMAS[name]).names) for name in SOURCE_TABLES}
+    queries = view_queries(raw, warehouse.settings, few_companies=fits_broadcast(warehouse["company_master"]))
+    return {f"{MODELS[name].layer}/{name}": query for name, query in queries.items()}
+
+
+def _current_rows(store: TableStore, table: str, columns: Sequence[str] = ()) -> str:
+    """A query for some columns, or all, of a stored table's current version."""
     if folders := store.folders(table):
         # Later parts may have gained columns. Those of the oldest are in every file.
-        columns = store.spark.read.parquet(folders[0]).columns
-        query = f"SELECT {', '.join(map(_quoted, columns))} FROM parquet.{_quoted(files.glob_of(folders))}"
-    else:
-        query = f"SELECT {', '.join(f'NULL::{kind} AS {_quoted(column)}' for column, kind in rows.dtypes)} LIMIT 0"
-    is_new = not store.spark.catalog.tableExists(qualified)
-    store.spark.sql(f"{'CREATE' if is_new else 'ALTER'} VIEW {qualified} AS {query}")
+        columns = columns or store.spark.read.parquet(folders[0]).columns
+        return f"SELECT {', '.join(map(_quoted, columns))} FROM parquet.{_quoted(files.glob_of(folders))}"
+    rows = store.read(table).select(*(columns or ["*"]))
+    return f"SELECT {', '.join(f'NULL::{kind} AS {_quoted(column)}' for column, kind in rows.dtypes)} LIMIT 0"
+
+
+def _point_name_at(spark: SparkSession, table: str, query: str) -> str:
+    layer, name = table.split("/")
+    qualified = f"{SCHEMA_OF_LAYER[layer]}.{name}"
+    is_new = not spark.catalog.tableExists(qualified)
+    spark.sql(f"{'CREATE' if is_new else 'ALTER'} VIEW {qualified} AS {query}")
     return qualified
 
 

@@ -156,6 +156,19 @@ def test_plain_sql_in_another_session_sees_each_row_once_after_two_builds_and_a_
     assert reader.table(f"main_marts.{INVENTORY_FACT}").count() == 2
 
 
+def test_staging_names_show_the_models_rows_without_writing_them(spark, store, awkward, empty):
+    full_refresh(spark, awkward, store.root, stage="landing")
+    warehouse = Warehouse(spark, awkward, IN_TOKYO)
+    warehouse.save_settings(store)
+    publish_names(store)
+    full_refresh(spark, empty, store.root, stage="landing")
+    reader = spark.newSession()
+    reader.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    for name in MODELS.keys() - MARTS:
+        assert not store.exists(f"{MODELS[name].layer}/{name}")
+        assert_same_rows(reader.table(f"main_{MODELS[name].layer}.{name}"), warehouse[name])
+
+
 def test_a_stopped_refresh_resumes_without_redoing_finished_stages(spark, store, tmp_path, monkeypatch):
     def lose_the_cluster(*_):
         raise ConnectionError("cluster lost")
