@@ -68,7 +68,7 @@ class IsolationForest:
         """Fit on finite, non-null feature columns; None if there are no rows.
 
         Every random choice follows from the seed and the rows' values, so neither partitioning
-        nor row order nor a retried task changes the model. ``rows`` is read twice.
+        nor row order nor a retried task changes the model. ``rows`` is read up to three times.
 
         Args:
             unique_by: Columns that no two rows share, if there are any. They spare a shuffle.
@@ -76,6 +76,9 @@ class IsolationForest:
         row_count = rows.count()
         if row_count == 0:
             return None
+        share = _pool_share(row_count, settings)
+        if not unique_by and _is_sparse(share, settings):
+            rows = _rows_of_pooled_points(rows, features, share, settings)
         return cls._grown_on(_distinct_points(rows, features, unique_by, settings.seed), row_count, features, settings)
 
     @classmethod
@@ -200,6 +203,20 @@ def _in_any_pool(points: DataFrame, share: float, settings: ForestSettings) -> D
     return points.withColumn("_once", F.expr(f"explode(if({taken}, array(0), NULL))")).drop("_once")
 
 
+def _rows_of_pooled_points(
+    rows: DataFrame, features: Sequence[str], share: float, settings: ForestSettings
+) -> DataFrame:
+    """All copies of the points that some pool takes, found by shuffling hashes instead of features.
+
+    Points that share a hash are counted together, which can only keep more rows. No more hashes are
+    broadcast than the pools have rows, and that depends on the settings alone.
+    """
+    identity = surrogate_key(f"{settings.seed}L", *features)
+    counted = rows.groupBy(identity.alias("identity")).agg(F.expr("count(*) AS copies"))
+    pooled = _in_any_pool(counted, share, settings).selectExpr("identity AS _pooled")
+    return rows.join(F.broadcast(pooled), identity == F.col("_pooled"), "left_semi")
+
+
 def _grove_pools(points: DataFrame, share: float, settings: ForestSettings) -> DataFrame:
     """For each grove, a uniform sample of all rows."""
     return (

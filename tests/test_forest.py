@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pytest
 
@@ -128,3 +130,13 @@ def test_folds_share_one_sampling_pass_and_get_the_forests_of_separate_fits(spar
     for fold, model in enumerate(models):
         alone = IsolationForest.fit(rows.where(f"fold <> {fold}"), FEATURES, SMALL, unique_by=["id"])
         assert rows_of(model.to_frame()) == rows_of(alone.to_frame())
+
+
+def test_only_sampled_points_are_grouped_by_their_features_and_the_forest_is_the_same(spark, monkeypatch):
+    repeating = spark.range(30_000).selectExpr("if(id % 4 = 0, 0, id % 17000) AS n", "if(id % 8 = 0, -1D, 1D) AS sign")
+    rows = repeating.selectExpr("sign * sin(n) AS x", "cos(3 * n) AS y")
+    with executed_plans(spark) as plans:
+        model = IsolationForest.fit(rows, FEATURES, SMALL)
+    assert re.search(r"Exchange hashpartitioning\(x#.*BroadcastHashJoin[^\n]*LeftSemi", plans[-1], re.DOTALL)
+    monkeypatch.setattr("grainhouse.operators.forest._is_sparse", lambda *_: False)
+    assert rows_of(model.to_frame()) == rows_of(IsolationForest.fit(rows, FEATURES, SMALL).to_frame())
